@@ -1,0 +1,267 @@
+"""The NumPy work that one task does on one block of a matrix factorisation.
+
+:mod:`postlytics.operators.factorization` cuts the blocks and moves the messages between them.
+A factor is held as an array with one row per topic and one column per document or term.
+"""
+
+import sys
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+# Tasks receive this module's code with their closure, so executors need not install the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A sparse matrix in coordinate form. Its rows are the block's own documents or terms, and each of
+# its columns is a term that it shares with one ``peer`` block of the other side.
+BLOCK = pa.schema(
+    {
+        "block": pa.int32(),
+        "seeds": pa.list_(pa.int64()),
+        "terms": pa.list_(pa.string()),
+        "peers": pa.list_(pa.int32()),
+        "rows": pa.binary(),
+        "columns": pa.binary(),
+        "counts": pa.binary(),
+    }
+)
+
+# ``values`` belong to the columns that sender and receiver share, and ``sums`` are the sender's
+# part of the factor's Gram matrix and totals. A block's message to itself also carries its state:
+# the factor just updated, the other side's factor that is updated next, and the fit's history.
+MESSAGE = pa.schema(
+    {
+        "block": pa.int32(),
+        "sender": pa.int32(),
+        "values": pa.binary(),
+        "sums": pa.list_(pa.float64()),
+        "latest": pa.binary(),
+        "waiting": pa.binary(),
+        "history": pa.list_(pa.float64()),
+    }
+)
+
+Update = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+
+def multiplicative_update(factor: np.ndarray, product: np.ndarray, gram: np.ndarray) -> np.ndarray:
+    """The rule of Lee and Seung (NIPS 13, 2001). A zero denominator makes the entry 0."""
+    denominator = gram @ factor
+    return np.divide(factor * product, denominator, out=np.zeros_like(product), where=denominator > 0)
+
+
+def coordinate_descent(
+    factor: np.ndarray, product: np.ndarray, gram: np.ndarray, sweeps: int = 3
+) -> np.ndarray:
+    """Minimise the error exactly in one topic after the other (Cichocki and Phan, 2009).
+
+    Only elementwise operations are used, so equal columns give bitwise equal results.
+    """
+    factor = factor.copy()
+    for _ in range(sweeps):
+        for topic in np.flatnonzero(np.diag(gram)):
+            residual = product[topic].copy()
+            for other in np.flatnonzero(gram[topic]):
+                residual -= gram[topic, other] * factor[other]
+            factor[topic] = np.maximum(factor[topic] + residual / gram[topic, topic], 0.0)
+    return factor
+
+
+def modular_start(seeds: np.ndarray, topics: np.ndarray, modulus: int) -> np.ndarray:
+    """Positive start values that follow from the seeds alone: ``1 + seed * topic mod modulus``."""
+    return 1.0 + np.outer(topics, seeds % modulus) % modulus
+
+
+def anchored_start(seeds: np.ndarray, topics: np.ndarray) -> np.ndarray:
+    """Start each topic from the one term whose seed is the topic's number."""
+    return np.equal.outer(topics, seeds).astype(float)
+
+
+def zero_start(seeds: np.ndarray, topics: np.ndarray) -> np.ndarray:
+    """Start from nothing, for a factor that the first update determines."""
+    return np.zeros((len(topics), len(seeds)))
+
+
+@dataclass(frozen=True)
+class Solver:
+    """How a fit starts and steps. Models of several ``sizes`` share their passes over the matrix."""
+
+    sizes: tuple[int, ...]
+    update: Update = coordinate_descent
+    start_documents: Callable[[np.ndarray, np.ndarray], np.ndarray] = zero_start
+    start_terms: Callable[[np.ndarray, np.ndarray], np.ndarray] = anchored_start
+
+    @property
+    def topics(self) -> np.ndarray:
+        """The number, within its model, of each topic of all models side by side."""
+        return np.concatenate([np.arange(1, size + 1) for size in self.sizes])
+
+    @property
+    def same_model(self) -> np.ndarray:
+        """Which pairs of topics interact."""
+        model = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        return np.equal.outer(model, model)
+
+
+@dataclass(frozen=True)
+class HalfStep:
+    """Update one side's factor in a block, and tell the other side's blocks what they need of it.
+
+    ``span`` is the number of blocks per matrix. ``totals`` holds the other factor's ``sums`` per
+    matrix where Spark has added them up; otherwise every block sends its own to all the others.
+    """
+
+    solver: Solver
+    on_terms: bool
+    span: int
+    totals: dict[int, np.ndarray] | None
+
+    def run(self, key: tuple, blocks: pa.Table, inbox: pa.Table) -> pa.Table:
+        """Turn a block's inbox into its outbox. Without mail, the block announces its start."""
+        index = key[0].as_py()
+        mail = {row["sender"]: row for row in sorted(_records(inbox), key=lambda row: row["sender"])}
+        own = mail.get(index, {})
+        state = {"waiting": own.get("latest"), "history": own.get("history", np.empty(0))}
+        outbox = {index: state}
+        for block in _records(blocks):
+            factor = self._current_factor(block, own)
+            if mail:
+                product, gram, other_totals = self._gather(index, block, list(mail.values()))
+                factor = self.solver.update(factor, product, gram)
+            sums = np.vstack([factor @ factor.T, factor.sum(axis=1)])
+            if mail and self.on_terms:
+                gain = 2 * (factor * product).sum(axis=1) - (gram * sums[:-1]).sum(axis=1)
+                state["history"] = np.concatenate([state["history"], gain, other_totals * sums[-1]])
+            state["latest"] = factor.tobytes()
+            for peer, values in _scatter(block, factor):
+                outbox.setdefault(peer, {})["values"] = values.tobytes()
+            for receiver in self._receivers_of_sums(index):
+                outbox.setdefault(receiver, {})["sums"] = sums.ravel()
+        messages = [{"block": to, "sender": index, **message} for to, message in outbox.items()]
+        return pa.Table.from_pylist(messages, MESSAGE)
+
+    def _current_factor(self, block: dict, own: dict) -> np.ndarray:
+        if "waiting" in own:
+            return self._by_topic(own["waiting"])
+        start = self.solver.start_terms if self.on_terms else self.solver.start_documents
+        return start(block["seeds"], self.solver.topics)
+
+    def _gather(self, index: int, block: dict, mail: list[dict]) -> tuple[np.ndarray, ...]:
+        """The matrix times the other factor, and that factor's Gram matrix and totals."""
+        incoming = np.hstack([self._by_topic(row["values"]) for row in mail if "values" in row])
+        product = _multiply(block, incoming, "columns", "rows")
+        if self.totals is None:
+            sums = sum(row["sums"] for row in mail if "sums" in row)
+        else:
+            sums = self.totals[index // self.span]
+        sums = sums.reshape(-1, len(product))
+        return product, sums[:-1] * self.solver.same_model, sums[-1]
+
+    def _receivers_of_sums(self, index: int) -> range:
+        first = index - index % self.span
+        return range(first, first + self.span) if self.totals is None else range(index, index + 1)
+
+    def _by_topic(self, buffer: pa.Buffer) -> np.ndarray:
+        return np.frombuffer(buffer).reshape(sum(self.solver.sizes), -1)
+
+
+def as_task(step: HalfStep) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+    """The step as the plain three-argument function that a cogroup expects."""
+    return lambda key, blocks, inbox: step.run(key, blocks, inbox)
+
+
+def pack_documents(key: tuple, entries: pa.Table) -> pa.Table:
+    """A document block from its ``(id, term, peer, cnt)`` entries. ``terms`` names its columns."""
+    ids, rows = np.unique(entries["id"].to_numpy(), return_inverse=True)
+    first, columns = _number_columns(entries, _term_codes(entries))
+    counts = entries["cnt"].to_numpy()
+    return _pack(key, ids, entries["term"].take(first), entries["peer"].take(first), rows, columns, counts)
+
+
+def pack_terms(key: tuple, links: pa.Table) -> pa.Table:
+    """A term block from its ``(term, peer, seed)`` links. ``terms`` names its rows.
+
+    Its matrix holds a 1 for each link, so multiplying by it adds up what the peers send.
+    """
+    rows = _term_codes(links)
+    first, columns = _number_columns(links, rows)
+    own = links.take(np.unique(rows, return_index=True)[1])
+    peers = links["peer"].take(first)
+    return _pack(key, own["seed"].to_numpy(), own["term"], peers, rows, columns, np.ones(len(rows)))
+
+
+def unpack_factor(block: pa.Table, state: pa.Table) -> pa.Table:
+    """Rows of ``matrix``, ``key`` and ``weights`` from a block's ``keys`` and its ``factor``."""
+    keys, weights = pc.list_flatten(block["keys"]), pa.array([], pa.list_(pa.float64()))
+    if len(keys):
+        weights = _as_lists(np.frombuffer(state["factor"][0].as_buffer()).reshape(-1, len(keys)))
+    matrix = np.repeat(block["matrix"].to_numpy(), len(keys))
+    return pa.table({"matrix": matrix, "key": keys, "weights": weights})
+
+
+def weight_solver(gram: np.ndarray, sweeps: int) -> Callable[[pa.Array], pa.Array]:
+    """Map each document's product with fixed topics to its non-negative least-squares weights."""
+
+    def solve(products: pa.Array) -> pa.Array:
+        product = products.flatten().to_numpy().reshape(-1, len(gram)).T.copy()
+        return _as_lists(coordinate_descent(np.zeros_like(product), product, gram, sweeps))
+
+    return solve
+
+
+def _term_codes(table: pa.Table) -> np.ndarray:
+    """Each row's term as its position among the table's distinct terms in sorted order."""
+    encoded = table["term"].combine_chunks().dictionary_encode()
+    return (pc.rank(encoded.dictionary).to_numpy().astype(np.int64) - 1)[encoded.indices.to_numpy()]
+
+
+def _number_columns(table: pa.Table, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order the columns by peer and term, so both ends of a message agree on it without names."""
+    pairs = table["peer"].to_numpy().astype(np.int64) * len(codes) + codes
+    return np.unique(pairs, return_index=True, return_inverse=True)[1:]
+
+
+def _pack(key, seeds, terms, peers, rows, columns, counts) -> pa.Table:
+    # A fixed order of entries makes the sums the same however the shuffle delivered them.
+    order = np.argsort(rows * len(peers) + columns)
+    lists = [pa.array(seeds), terms.combine_chunks(), peers.combine_chunks()]
+    arrays = [rows[order].astype(np.int32), columns[order].astype(np.int32), counts[order].astype(float)]
+    cells = [pa.ListArray.from_arrays([0, len(items)], items) for items in lists]
+    return pa.table([[key[0].as_py()], *cells, *([array.tobytes()] for array in arrays)], schema=BLOCK)
+
+
+def _multiply(block: dict, dense: np.ndarray, source: str, target: str) -> np.ndarray:
+    """Multiply by the block's matrix or its transpose, from the ``source`` axis to the ``target``."""
+    take, put = (np.frombuffer(block[axis], np.int32).astype(np.intp) for axis in (source, target))
+    counts = np.frombuffer(block["counts"])
+    return np.stack([np.bincount(put, weights.take(take) * counts) for weights in dense])
+
+
+def _scatter(block: dict, factor: np.ndarray):
+    """The product of factor and matrix, cut into the part for each peer."""
+    peers, starts = np.unique(block["peers"], return_index=True)
+    parts = np.hsplit(_multiply(block, factor, "rows", "columns"), starts[1:])
+    return zip(peers.tolist(), parts, strict=True)
+
+
+def _records(table: pa.Table) -> list[dict]:
+    """The non-null cells of each row, with lists and bytes left in Arrow's memory."""
+
+    def view(cell: pa.Scalar):
+        if isinstance(cell, pa.ListScalar):
+            return cell.values.to_numpy()
+        return cell.as_buffer() if isinstance(cell, pa.BinaryScalar) else cell.as_py()
+
+    return [
+        {name: view(cell) for name, cell in zip(table.column_names, row, strict=True) if cell.is_valid}
+        for row in zip(*table.columns, strict=True)
+    ]
+
+
+def _as_lists(factor: np.ndarray) -> pa.Array:
+    offsets = np.arange(0, factor.size + 1, len(factor), dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, factor.T.ravel())
