@@ -165,7 +165,7 @@ class HalfStep:
         first = index - index % self.span
         return range(first, first + self.span) if self.totals is None else range(index, index + 1)
 
-    def _by_topic(self, buffer: pa.Buffer) -> np.ndarray:
+    def _by_topic(self, buffer: memoryview) -> np.ndarray:
         return np.frombuffer(buffer).reshape(sum(self.solver.sizes), -1)
 
 
@@ -254,7 +254,7 @@ def _records(table: pa.Table) -> list[dict]:
     def view(cell: pa.Scalar):
         if isinstance(cell, pa.ListScalar):
             return cell.values.to_numpy()
-        return cell.as_buffer() if isinstance(cell, pa.BinaryScalar) else cell.as_py()
+        return memoryview(cell.as_buffer()) if isinstance(cell, pa.BinaryScalar) else cell.as_py()
 
     return [
         {name: view(cell) for name, cell in zip(table.column_names, row, strict=True) if cell.is_valid}

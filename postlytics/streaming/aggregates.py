@@ -16,6 +16,7 @@ from postlytics.operators.terms import tokens, top_terms_per
 from postlytics.operators.tweets import prepare
 
 POST_COLUMNS = ("id", "user_id", "screen_name", "created_at", "full_text", "just_text")
+RANKINGS = "month string, rank int, term string, cnt bigint"
 
 
 def distinct_posts(tweets: DataFrame) -> DataFrame:
@@ -56,15 +57,13 @@ def monthly_token_counts(tweets: DataFrame, stopwords: DataFrame) -> DataFrame:
     return counts.withColumn("month", dates.month_label(F.col("month")))
 
 
-def revised_rankings(changed: DataFrame, rankings: DataFrame | None, n: int) -> DataFrame:
+def revised_rankings(changed: DataFrame, rankings: DataFrame, n: int) -> DataFrame:
     """Each month's top ``n`` tokens, from the counts that changed and the rankings so far.
 
     Counts only grow, so a token that neither changed nor was ranked cannot have moved up.
     """
-    candidates = top_terms_per(changed, "month", n)
-    if rankings is None:
-        return candidates
-    latest = candidates.unionByName(rankings).groupBy("month", "term").agg(F.expr("max(cnt) AS cnt"))
+    candidates = top_terms_per(changed, "month", n).unionByName(rankings)
+    latest = candidates.groupBy("month", "term").agg(F.expr("max(cnt) AS cnt"))
     return top_terms_per(latest, "month", n)
 
 

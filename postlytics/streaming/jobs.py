@@ -4,8 +4,6 @@ Late rows always count, and a job started again on the same ``output_dir`` neith
 any. The result is the same however the input is ordered or cut into batches.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.sources.tables import read_lexicon, read_stopwords
@@ -22,7 +20,8 @@ def stream_tweet_ingest(
 ) -> DataFrame:
     """Append each arriving post to a prepared table once, however often it is delivered."""
     posts = aggregates.distinct_posts(read_stream(spark, input_dir, "tweets", pace))
-    return run_into(_table(spark, output_dir, "posts"), posts, pace)
+    table = StreamTable(output_folder(spark, output_dir) / "posts", posts.schema)
+    return run_into(table, posts, pace)
 
 
 def stream_hourly_volume(
@@ -30,7 +29,8 @@ def stream_hourly_volume(
 ) -> DataFrame:
     """Keep the counts of posts, reposts, replies and public addresses of every clock hour."""
     hours = aggregates.hourly_volume(read_stream(spark, input_dir, "tweets", pace))
-    return run_into(_table(spark, output_dir, "hourly_volume", ["hour_start"]), hours, pace)
+    table = StreamTable(output_folder(spark, output_dir) / "hourly_volume", hours.schema, ["hour_start"])
+    return run_into(table, hours, pace)
 
 
 def stream_account_counters(
@@ -38,20 +38,21 @@ def stream_account_counters(
 ) -> DataFrame:
     """Keep each handle's counts of posts, reposts, public addresses, mentions and replies."""
     counters = aggregates.account_counters(read_stream(spark, input_dir, "tweets", pace))
-    return run_into(_table(spark, output_dir, "account_counters", ["screen_name"]), counters, pace)
+    table = StreamTable(output_folder(spark, output_dir) / "account_counters", counters.schema, ["screen_name"])
+    return run_into(table, counters, pace)
 
 
 def stream_monthly_top_terms(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the 20 most frequent words of every calendar month."""
-    table = _table(spark, output_dir, "monthly_top_terms", ["month", "rank"])
+    folder = output_folder(spark, output_dir)
+    table = StreamTable(folder / "monthly_top_terms", aggregates.RANKINGS, ["month", "rank"])
     tweets = read_stream(spark, input_dir, "tweets", pace)
     counts = aggregates.monthly_token_counts(tweets, read_stopwords(spark, input_dir))
 
     def rerank(changed: DataFrame, _batch_id: int) -> DataFrame:
-        rankings = None if table.is_empty() else table.read()
-        return aggregates.revised_rankings(changed, rankings, TERMS_PER_MONTH)
+        return aggregates.revised_rankings(changed, table.read(), TERMS_PER_MONTH)
 
     return run_into(table, counts, pace, rerank)
 
@@ -62,7 +63,8 @@ def stream_weekly_sentiment(
     """Keep the mean sentiment of seven-day periods that slide by a day."""
     tweets = read_stream(spark, input_dir, "tweets", pace)
     periods = aggregates.sliding_sentiment(tweets, read_lexicon(spark, input_dir))
-    return run_into(_table(spark, output_dir, "weekly_sentiment", ["period_start"]), periods, pace)
+    table = StreamTable(output_folder(spark, output_dir) / "weekly_sentiment", periods.schema, ["period_start"])
+    return run_into(table, periods, pace)
 
 
 def stream_latest_counters(
@@ -70,14 +72,16 @@ def stream_latest_counters(
 ) -> DataFrame:
     """Keep each refetched post's latest counters and their growth, whatever the order of fetches."""
     counters = aggregates.latest_counters(read_stream(spark, input_dir, "tweet_updates", pace))
-    return run_into(_table(spark, output_dir, "latest_counters", ["id"]), counters, pace)
+    table = StreamTable(output_folder(spark, output_dir) / "latest_counters", counters.schema, ["id"])
+    return run_into(table, counters, pace)
 
 
 def stream_posting_sessions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each author's bursts of posts, which more than half an hour of silence separates."""
-    table = _table(spark, output_dir, "posting_sessions", sessions.SESSION_KEY)
+    folder = output_folder(spark, output_dir)
+    table = StreamTable(folder / "posting_sessions", sessions.SESSIONS, sessions.SESSION_KEY)
     tweets = read_stream(spark, input_dir, "tweets", pace).select("user_id", "created_at")
     return run_into(table, tweets, pace, sessions.SessionTracker(table).changes)
 
@@ -86,11 +90,7 @@ def stream_reply_matches(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each reply with the post that it answers within a day, once both have arrived."""
-    table = _table(spark, output_dir, "reply_matches")
-    matcher = replies.ReplyMatcher(table, seen=StreamTable(table.folder / "seen_posts"))
+    table = StreamTable(output_folder(spark, output_dir) / "reply_matches", replies.MATCHES)
+    matcher = replies.ReplyMatcher(table, seen=StreamTable(table.folder / "seen_posts", replies.POSTS))
     tweets = read_stream(spark, input_dir, "tweets", pace).select(*replies.POST_COLUMNS)
     return run_into(table, tweets, pace, matcher.changes)
-
-
-def _table(spark: SparkSession, output_dir: str | None, name: str, key: Sequence[str] = ()) -> StreamTable:
-    return StreamTable(output_folder(spark, output_dir) / name, key)

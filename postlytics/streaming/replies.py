@@ -14,6 +14,8 @@ from postlytics.streaming.table import StreamTable
 
 POST_COLUMNS = ("id", "user_id", "created_at", "in_reply_to_status_id")
 MATCH_COLUMNS = ("reply_id", "reply_user_id", "parent_id", "parent_user_id", "delay_seconds")
+POSTS = ", ".join(f"{name} bigint" for name in POST_COLUMNS)
+MATCHES = ", ".join(f"{name} bigint" for name in MATCH_COLUMNS)
 
 
 def reply_matches(replies: DataFrame, parents: DataFrame, within: int = dates.DAY) -> DataFrame:

@@ -13,6 +13,7 @@ from postlytics.operators.joins import lookup_join
 from postlytics.sources.workspace import LoopState
 from postlytics.streaming.table import DELETED, StreamTable
 
+SESSIONS = "user_id bigint, session_start timestamp, session_end timestamp, tweet_count bigint"
 SESSION_KEY = ("user_id", "session_start")
 SESSION_GAP = 1_800
 

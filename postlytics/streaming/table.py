@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from postlytics.operators.ranking import top_per_group
 from postlytics.sources.locations import Location, OwnFolder
@@ -33,8 +34,10 @@ class StreamTable:
     merged into one, so the number of segments and of rewrites per row grows only logarithmically.
     """
 
-    def __init__(self, folder: Location, key: Sequence[str] = (), fan_in: int = 8) -> None:
-        self.folder, self.key, self._fan_in = folder, list(key), fan_in
+    def __init__(
+        self, folder: Location, schema: StructType | str, key: Sequence[str] = (), fan_in: int = 8
+    ) -> None:
+        self.folder, self.schema, self.key, self._fan_in = folder, schema, list(key), fan_in
         self._written: list[OwnFolder] = []
 
     def has_batch(self, batch_id: int) -> bool:
@@ -63,7 +66,7 @@ class StreamTable:
         """The table after the last committed batch."""
         folders = [segment.folder for segment in self._segments()]
         if not folders:
-            raise FileNotFoundError(f"No batch has been stored in {self.folder.path}")
+            return self.folder.spark.createDataFrame([], self.schema).limit(0)
         rows = read_folders(*folders)
         return _without_deleted(self._newest(rows) if folders[1:] else rows).drop(_BATCH, DELETED)
 
