@@ -15,8 +15,8 @@ WINDOW_ROWS = 500_000
 # A word list of up to this many entries is built into the plan; a longer one is joined.
 INLINE_WORDS = 50_000
 
-# Matrix entries that one task of a topic fit holds in memory, at about 100 bytes each.
-ENTRIES_PER_BLOCK = 2_000_000
+# Bytes of text times topics in one block of a topic fit. A task needs about 3 bytes for each.
+WORK_PER_BLOCK = 100_000_000
 
 # Up to this many blocks of a topic fit send their sums straight to each other.
 DIRECT_EXCHANGE_BLOCKS = 256

@@ -67,7 +67,8 @@ def retweet_source_counts(tweets: DataFrame, threshold: int = TYPED_HANDLE_THRES
 
 def reply_handle_counts(tweets: DataFrame, threshold: int = TYPED_HANDLE_THRESHOLD) -> DataFrame:
     """The ``@`` words typed in replies more than ``threshold`` times, most first."""
-    typed = views.reply_tweets(tweets).selectExpr("explode(handles) AS who")
+    text = F.col("text")
+    typed = tweets.where(handles.is_reply(text)).select(F.explode(handles.typed_handles(text)).alias("who"))
     return _most_frequent(typed, "cnt", threshold)
 
 

@@ -5,10 +5,11 @@ A factor is held as an array with one row per topic and one column per document
 """
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -16,15 +17,17 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with their closure, so executors need not install the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# A sparse matrix in coordinate form. Its rows are the block's own documents or terms, and each of
-# its columns is a term that it shares with one ``peer`` block of the other side.
+# A matrix in compressed rows. These are the block's own documents or terms, and each of
+# its columns is a term that it shares with one peer, a block of the other side. Columns are ordered
+# by peer and term, so both ends of a message agree on its layout without sending any names.
 BLOCK = pa.schema(
     {
         "block": pa.int32(),
         "seeds": pa.list_(pa.int64()),
         "terms": pa.list_(pa.string()),
         "peers": pa.list_(pa.int32()),
-        "rows": pa.binary(),
+        "squares": pa.list_(pa.int64()),
+        "row_lengths": pa.binary(),
         "columns": pa.binary(),
         "counts": pa.binary(),
     }
@@ -45,6 +48,9 @@ MESSAGE = pa.schema(
     }
 )
 
+# Where part of a matrix is made dense, it is this many rows at a time.
+_STRIP_ROWS = 2_048
+
 Update = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -129,15 +135,17 @@ class HalfStep:
         outbox = {index: state}
         for block in _records(blocks):
             factor = self._current_factor(block, own)
+            rows, columns, counts = _entries(block)
             if mail:
-                product, gram, other_totals = self._gather(index, block, list(mail.values()))
+                incoming, gram, other_totals = self._read(index, list(mail.values()))
+                product = _multiply(incoming, columns, rows, counts)
                 factor = self.solver.update(factor, product, gram)
             sums = np.vstack([factor @ factor.T, factor.sum(axis=1)])
             if mail and self.on_terms:
                 gain = 2 * (factor * product).sum(axis=1) - (gram * sums[:-1]).sum(axis=1)
                 state["history"] = np.concatenate([state["history"], gain, other_totals * sums[-1]])
             state["latest"] = factor.tobytes()
-            for peer, values in _scatter(block, factor):
+            for peer, values in _by_peer(block, _multiply(factor, rows, columns, counts)):
                 outbox.setdefault(peer, {})["values"] = values.tobytes()
             for receiver in self._receivers_of_sums(index):
                 outbox.setdefault(receiver, {})["sums"] = sums.ravel()
@@ -150,16 +158,15 @@ class HalfStep:
         start = self.solver.start_terms if self.on_terms else self.solver.start_documents
         return start(block["seeds"], self.solver.topics)
 
-    def _gather(self, index: int, block: dict, mail: list[dict]) -> tuple[np.ndarray, ...]:
-        """The matrix times the other factor, and that factor's Gram matrix and totals."""
+    def _read(self, index: int, mail: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The values for the block's columns, and the other factor's Gram matrix and totals."""
         incoming = np.hstack([self._by_topic(row["values"]) for row in mail if "values" in row])
-        product = _multiply(block, incoming, "columns", "rows")
         if self.totals is None:
             sums = sum(row["sums"] for row in mail if "sums" in row)
         else:
             sums = self.totals[index // self.span]
-        sums = sums.reshape(-1, len(product))
-        return product, sums[:-1] * self.solver.same_model, sums[-1]
+        sums = sums.reshape(-1, len(incoming))
+        return incoming, sums[:-1] * self.solver.same_model, sums[-1]
 
     def _receivers_of_sums(self, index: int) -> range:
         first = index - index % self.span
@@ -174,33 +181,71 @@ def as_task(step: HalfStep) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
     return lambda key, blocks, inbox: step.run(key, blocks, inbox)
 
 
-def pack_documents(key: tuple, entries: pa.Table) -> pa.Table:
-    """A document block from its ``(id, term, peer, cnt)`` entries. ``terms`` names its columns."""
-    ids, rows = np.unique(entries["id"].to_numpy(), return_inverse=True)
-    first, columns = _number_columns(entries, _term_codes(entries))
-    counts = entries["cnt"].to_numpy()
-    return _pack(key, ids, entries["term"].take(first), entries["peer"].take(first), rows, columns, counts)
+def document_packer(span: int) -> Callable[[tuple, pa.Table], pa.Table]:
+    """Count a block's ``(id, terms, copies)`` into its matrix. The block's ``terms`` name its columns."""
+
+    def pack(key: tuple, bags: pa.Table) -> pa.Table:
+        index = key[0].as_py()
+        occurrences = pc.split_pattern(bags["terms"].combine_chunks(), " ")
+        bag = occurrences.value_parent_indices().to_numpy()
+        terms, term = _sorted_dictionary(occurrences.flatten())
+        homes = index - index % span + pd.util.hash_array(terms.to_numpy(False), categorize=False) % span
+        by_home = np.argsort(homes, kind="stable")
+        ids, row_of_bag = np.unique(bags["id"].to_numpy(), return_inverse=True)
+        cells, cell = np.unique(row_of_bag[bag] * len(terms) + np.argsort(by_home)[term], return_inverse=True)
+        rows, columns = np.divmod(cells, len(terms))
+        counts = np.bincount(cell, bags["copies"].to_numpy()[bag])
+        squares = np.bincount(columns, counts**2).astype(np.int64)
+        lists = {"seeds": ids, "terms": terms.take(by_home), "peers": homes[by_home], "squares": squares}
+        return _block_row(index, lists, np.bincount(rows), columns, counts)
+
+    return pack
 
 
 def pack_terms(key: tuple, links: pa.Table) -> pa.Table:
-    """A term block from its ``(term, peer, seed)`` links. ``terms`` names its rows.
+    """A term block from its ``(term, peer, seed)`` links. The block's ``terms`` name its rows.
 
     Its matrix holds a 1 for each link, so multiplying by it adds up what the peers send.
     """
-    rows = _term_codes(links)
-    first, columns = _number_columns(links, rows)
-    own = links.take(np.unique(rows, return_index=True)[1])
-    peers = links["peer"].take(first)
-    return _pack(key, own["seed"].to_numpy(), own["term"], peers, rows, columns, np.ones(len(rows)))
+    terms, rows = _sorted_dictionary(links["term"].combine_chunks())
+    seeds, peers = np.empty(len(terms), np.int64), links["peer"].to_numpy()
+    seeds[rows] = links["seed"].to_numpy()
+    by_peer = np.lexsort((rows, peers))
+    columns = np.argsort(rows[by_peer], kind="stable")
+    lists = {"seeds": seeds, "terms": terms, "peers": peers[by_peer], "squares": []}
+    return _block_row(key[0].as_py(), lists, np.bincount(rows), columns, np.ones(len(rows)))
+
+
+def column_multiplier(terms: Mapping[int, Sequence[str]], span: int) -> Callable:
+    """Give each document block's dot products between the columns of its matrix's ``terms``."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (record for batch in batches for record in _records(batch)):
+            chosen = pd.Index(terms[block["block"] // span])
+            rows, columns, counts = _entries(block)
+            places = chosen.get_indexer(block["terms"])[columns]
+            products = np.zeros((len(chosen), len(chosen)))
+            wanted = np.flatnonzero(places >= 0)
+            for strip in np.split(wanted, np.flatnonzero(np.diff(rows[wanted] // _STRIP_ROWS)) + 1):
+                dense = np.zeros((_STRIP_ROWS, len(chosen)))
+                dense[rows[strip] % _STRIP_ROWS, places[strip]] = counts[strip]
+                products += dense.T @ dense
+            yield pa.record_batch({"block": np.int32([block["block"]]), "products": [products.ravel()]})
+
+    return multiply
+
+
+def factor_unpacker(topics: slice) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Make rows of ``matrix``, ``key`` and ``weights`` from a block's ``keys`` and its ``factor``."""
 
+    def unpack(block: pa.Table, state: pa.Table) -> pa.Table:
+        keys, weights = pc.list_flatten(block["keys"]), pa.array([], pa.list_(pa.float64()))
+        if len(keys):
+            weights = _as_lists(np.frombuffer(state["factor"][0].as_buffer()).reshape(-1, len(keys))[topics])
+        matrix = np.repeat(block["matrix"].to_numpy(), len(keys))
+        return pa.table({"matrix": matrix, "key": keys, "weights": weights})
 
-def unpack_factor(block: pa.Table, state: pa.Table) -> pa.Table:
-    """Rows of ``matrix``, ``key`` and ``weights`` from a block's ``keys`` and its ``factor``."""
-    keys, weights = pc.list_flatten(block["keys"]), pa.array([], pa.list_(pa.float64()))
-    if len(keys):
-        weights = _as_lists(np.frombuffer(state["factor"][0].as_buffer()).reshape(-1, len(keys)))
-    matrix = np.repeat(block["matrix"].to_numpy(), len(keys))
-    return pa.table({"matrix": matrix, "key": keys, "weights": weights})
+    return unpack
 
 
 def weight_solver(gram: np.ndarray, sweeps: int) -> Callable[[pa.Array], pa.Array]:
@@ -213,47 +258,47 @@ def weight_solver(gram: np.ndarray, sweeps: int) -> Callable[[pa.Array], pa.Arra
     return solve
 
 
-def _term_codes(table: pa.Table) -> np.ndarray:
-    """Each row's term as its position among the table's distinct terms in sorted order."""
-    encoded = table["term"].combine_chunks().dictionary_encode()
-    return (pc.rank(encoded.dictionary).to_numpy().astype(np.int64) - 1)[encoded.indices.to_numpy()]
+def _sorted_dictionary(terms: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The distinct terms in order, and each term's place among them, whatever order they came in."""
+    encoded = terms.dictionary_encode()
+    order = pc.sort_indices(encoded.dictionary).to_numpy()
+    return encoded.dictionary.take(order), np.argsort(order)[encoded.indices.to_numpy()]
 
 
-def _number_columns(table: pa.Table, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order the columns by peer and term, so both ends of a message agree on it without names."""
-    pairs = table["peer"].to_numpy().astype(np.int64) * len(codes) + codes
-    return np.unique(pairs, return_index=True, return_inverse=True)[1:]
+def _block_row(
+    index: int, lists: dict, row_lengths: np.ndarray, columns: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    """One row of :data:`BLOCK`. It is copied in every step, so counts take as few bytes as they can."""
+    cells = {name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()}
+    cells["row_lengths"] = [row_lengths.astype(np.int32).tobytes()]
+    cells["columns"] = [columns.astype(np.int32).tobytes()]
+    cells["counts"] = [counts.astype(np.min_scalar_type(int(counts.max()))).tobytes()]
+    return pa.table({"block": [index], **cells}).cast(BLOCK)
 
 
-def _pack(key, seeds, terms, peers, rows, columns, counts) -> pa.Table:
-    # A fixed order of entries makes the sums the same however the shuffle delivered them.
-    order = np.argsort(rows * len(peers) + columns)
-    lists = [pa.array(seeds), terms.combine_chunks(), peers.combine_chunks()]
-    arrays = [rows[order].astype(np.int32), columns[order].astype(np.int32), counts[order].astype(float)]
-    cells = [pa.ListArray.from_arrays([0, len(items)], items) for items in lists]
-    return pa.table([[key[0].as_py()], *cells, *([array.tobytes()] for array in arrays)], schema=BLOCK)
+def _entries(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the column and the count of each entry of a block's matrix."""
+    lengths, columns = (np.frombuffer(block[name], np.int32) for name in ("row_lengths", "columns"))
+    counts = np.frombuffer(block["counts"], f"u{len(block['counts']) // len(columns)}")
+    return np.repeat(np.arange(len(lengths)), lengths), columns.astype(np.intp), counts
 
 
-def _multiply(block: dict, dense: np.ndarray, source: str, target: str) -> np.ndarray:
-    """Multiply by the block's matrix or its transpose, from the ``source`` axis to the ``target``."""
-    take, put = (np.frombuffer(block[axis], np.int32).astype(np.intp) for axis in (source, target))
-    counts = np.frombuffer(block["counts"])
+def _multiply(dense: np.ndarray, take: np.ndarray, put: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The product of a dense array and a sparse matrix with ``counts`` at ``(take, put)``."""
     return np.stack([np.bincount(put, weights.take(take) * counts) for weights in dense])
 
 
-def _scatter(block: dict, factor: np.ndarray):
-    """The product of factor and matrix, cut into the part for each peer."""
+def _by_peer(block: dict, columns: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     peers, starts = np.unique(block["peers"], return_index=True)
-    parts = np.hsplit(_multiply(block, factor, "rows", "columns"), starts[1:])
-    return zip(peers.tolist(), parts, strict=True)
+    return zip(peers.tolist(), np.hsplit(columns, starts[1:]), strict=True)
 
 
-def _records(table: pa.Table) -> list[dict]:
+def _records(table: pa.Table | pa.RecordBatch) -> list[dict]:
     """The non-null cells of each row, with lists and bytes left in Arrow's memory."""
 
     def view(cell: pa.Scalar):
         if isinstance(cell, pa.ListScalar):
-            return cell.values.to_numpy()
+            return cell.values.to_numpy(zero_copy_only=False)
         return memoryview(cell.as_buffer()) if isinstance(cell, pa.BinaryScalar) else cell.as_py()
 
     return [

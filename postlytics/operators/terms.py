@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from postlytics.functions import dates, text
 from postlytics.operators.joins import lookup_join
 from postlytics.operators.ranking import top, top_per_group, with_position
-from postlytics.operators.wordlists import with_entries
+from postlytics.operators.wordlists import without_listed
 from postlytics.sources.workspace import materialize
 
 
@@ -23,13 +23,7 @@ def strip_filler_words(tweets: DataFrame) -> DataFrame:
 
 def clean_text(tweets: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Each row's ``tokens`` in order, and the same joined by spaces as ``text_no_sw``."""
-    pieces = tweets.select("id", text.lower_pieces(text.display_text()).alias("pieces"))
-    listed = stopwords.selectExpr("stopword AS word", "true AS entry")
-    return (
-        with_entries(pieces, "pieces", listed, "stopped")
-        .selectExpr("id", "filter(pieces, (piece, i) -> piece != '' AND stopped[i] IS NULL) AS tokens")
-        .withColumn("text_no_sw", F.array_join("tokens", " "))
-    )
+    return _token_lists(tweets, stopwords, ["id"]).withColumn("text_no_sw", F.array_join("tokens", " "))
 
 
 def word_counts(rows: DataFrame, column: str = "text") -> DataFrame:
@@ -106,15 +100,19 @@ def top_terms_per_account(tweets: DataFrame, stopwords: DataFrame, n: int = 20)
 
 def term_occurrences(tweets: DataFrame, stopwords: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per occurrence of a ``term`` of the topic model, beside the columns in ``keep``."""
-    kept = tokens(tweets, stopwords, keep)
-    return kept.select(*keep, F.explode(text.model_terms("term")).alias("term"))
+    terms = text.model_terms(F.array_join("tokens", " "))
+    return _token_lists(tweets, stopwords, keep).select(*keep, F.explode(terms).alias("term"))
+
 
+def term_bags(tweets: DataFrame, stopwords: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each row's ``id`` and its ``terms`` joined by spaces: :func:`doc_term_matrix` before counting."""
+    terms = F.array_join(text.model_terms(F.array_join("tokens", " ")), " ")
+    return _token_lists(tweets, stopwords, [*by, "id"]).select(*by, "id", terms.alias("terms"))
 
-def doc_term_matrix(tweets: DataFrame, stopwords: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+
+def doc_term_matrix(tweets: DataFrame, stopwords: DataFrame) -> DataFrame:
     """The sparse bag of words: the count ``cnt`` of each ``term`` under each ``id``."""
-    keys = [*by, "id"]
-    occurrences = term_occurrences(tweets, stopwords, keys)
-    return occurrences.groupBy(*keys, "term").agg(F.expr("count(*) AS cnt"))
+    return term_occurrences(tweets, stopwords, ["id"]).groupBy("id", "term").agg(F.expr("count(*) AS cnt"))
 
 
 def vocabulary(terms: DataFrame) -> DataFrame:
@@ -123,6 +121,11 @@ def vocabulary(terms: DataFrame) -> DataFrame:
     return numbered.select("term_id", "term")
 
 
+def _token_lists(tweets: DataFrame, stopwords: DataFrame, keep: Sequence[str]) -> DataFrame:
+    pieces = tweets.select(*keep, text.lower_pieces(text.display_text()).alias("tokens"))
+    return without_listed(pieces, "tokens", stopwords.selectExpr("stopword AS word"))
+
+
 def _pieces(tweets: DataFrame, keep: Sequence[str]) -> DataFrame:
     pieces = F.explode(text.lower_pieces(text.display_text()))
     return tweets.select(*keep, pieces.alias("term")).where("term != ''")

@@ -1,8 +1,10 @@
-"""Look up the words of each text in a word table while they stay in their row and their order."""
+"""Look up the words of each text in a word table while they stay in their row and their order.
 
-from collections.abc import Callable
+A table of ordinary size is built into the plan, so that nothing is shuffled and the rows may be a
+stream. A longer one is joined to the distinct texts.
+"""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics import limits
@@ -13,34 +15,48 @@ from postlytics.operators.joins import salted_join
 def with_entries(rows: DataFrame, words: str, table: DataFrame, name: str) -> DataFrame:
     """Add ``name``, a list parallel to the list ``words``, with each word's entry or null.
 
-    ``table`` has the columns ``word``, which is unique, and ``entry``. One of ordinary size is
-    built into the plan, so that nothing is shuffled and ``rows`` may be a stream. A longer one is
-    joined to the distinct texts.
+    ``table`` has the columns ``word``, which is unique, and ``entry``.
     """
-    find = _inline_lookup(table)
-    if find is not None:
-        return rows.withColumn(name, F.transform(words, find))
+    listed = _collect_if_short(table.selectExpr("word", "entry", "hash(word) AS code"), rows)
+    if listed is None:
+        entries = F.transform(words, lambda word: F.try_element_at("_known", word))
+        return _with_known_words(rows, words, table).select(*rows.columns, entries.alias(name))
+    # Spark searches a map from its start, so the words are hashed into many maps of about one entry.
+    buckets = [{} for _ in range(len(listed) + 1)]
+    for row in listed:
+        buckets[row["code"] % len(buckets)][row["word"]] = row["entry"]
+    maps = constant(buckets, f"array<map<string, {table.schema['entry'].dataType.simpleString()}>>")
+    entries = F.transform(words, lambda word: F.try_element_at(maps[F.pmod(F.hash(word), len(buckets))], word))
+    return rows.withColumn(name, entries)
+
+
+def without_listed(rows: DataFrame, words: str, table: DataFrame) -> DataFrame:
+    """Drop from the list ``words`` the empty string and every ``word`` of the table."""
+    listed = _collect_if_short(table.select("word"), rows)
+    if listed is None:
+        kept = F.expr(f"filter({words}, word -> word != '' AND try_element_at(_known, word) IS NULL)")
+        marked = _with_known_words(rows, words, table.withColumn("entry", F.lit(True)))
+        return marked.withColumn(words, kept).select(*rows.columns)
+    # Words are spelled as bytes, which need no quoting.
+    literals = ", ".join(["''", *(f"string(X'{row['word'].encode().hex()}')" for row in listed)])
+    return rows.withColumn(words, F.expr(f"filter({words}, word -> word NOT IN ({literals}))"))
+
+
+def _collect_if_short(table: DataFrame, rows: DataFrame) -> list[dict] | None:
+    listed = table.limit(limits.INLINE_WORDS + 1).toArrow()
+    if len(listed) <= limits.INLINE_WORDS:
+        return listed.to_pylist()
+    if rows.isStreaming:
+        raise ValueError(f"A stream can use at most limits.INLINE_WORDS = {limits.INLINE_WORDS} words.")
+    return None
+
+
+def _with_known_words(rows: DataFrame, words: str, table: DataFrame) -> DataFrame:
+    """Add ``_known``, the part of the table that the row's own words need, as a map."""
     occurrences = rows.select(words).distinct().withColumn("word", F.explode(F.array_distinct(words)))
     known = (
         salted_join(occurrences, table, "word")
         .groupBy(words)
         .agg(F.expr("map_from_entries(collect_list(struct(word, entry))) AS _known"))
     )
-    entries = F.transform(words, lambda word: F.try_element_at("_known", word))
-    return salted_join(rows, known, words, "left").select(*rows.columns, entries.alias(name))
-
-
-def _inline_lookup(table: DataFrame) -> Callable[[Column], Column] | None:
-    """The table as an expression from word to entry, or ``None`` if it is too long for that.
-
-    Spark searches a map from its start, so the words are hashed into many maps of about one entry.
-    """
-    listed = table.selectExpr("word", "entry", "hash(word) AS code").limit(limits.INLINE_WORDS + 1)
-    entries = listed.toArrow().to_pylist()
-    if len(entries) > limits.INLINE_WORDS:
-        return None
-    buckets = [{} for _ in range(len(entries) + 1)]
-    for row in entries:
-        buckets[row["code"] % len(buckets)][row["word"]] = row["entry"]
-    maps = constant(buckets, f"array<map<string, {table.schema['entry'].dataType.simpleString()}>>")
-    return lambda word: F.try_element_at(F.get(maps, F.pmod(F.hash(word), len(buckets))), word)
+    return salted_join(rows, known, words, "left")

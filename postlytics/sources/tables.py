@@ -1,8 +1,11 @@
 """Readers for the tables of an input folder, each a Parquet file or folder ``<table>.parquet``."""
 
 import hashlib
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from postlytics.sources import schemas
@@ -79,6 +82,13 @@ def read_lexicon(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_table(spark, input_dir, "sentiment_lexicon")
 
 
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows as a table. Going through Arrow lets the optimiser see how few they are."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
 def publish_views(**tables: DataFrame) -> None:
     """Make each table available to ``spark.sql`` under its keyword, replacing an earlier view."""
     for name, rows in tables.items():

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from postlytics.operators.ranking import top_per_group
 from postlytics.sources.locations import Location, OwnFolder
 from postlytics.sources.stored import commit_folder, is_committed, read_folders
+from postlytics.sources.tables import small_table
 
 DELETED = "_deleted"
 
@@ -66,7 +67,7 @@ class StreamTable:
         """The table after the last committed batch."""
         folders = [segment.folder for segment in self._segments()]
         if not folders:
-            return self.folder.spark.createDataFrame([], self.schema).limit(0)
+            return small_table(self.folder.spark, [], self.schema)
         rows = read_folders(*folders)
         return _without_deleted(self._newest(rows) if folders[1:] else rows).drop(_BATCH, DELETED)
 

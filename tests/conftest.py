@@ -62,7 +62,7 @@ def as_if_huge(monkeypatch):
         "ROWS_PER_KEY_SLICE": 3,
         "WINDOW_ROWS": 0,
         "INLINE_WORDS": 2,
-        "ENTRIES_PER_BLOCK": 100,
+        "WORK_PER_BLOCK": 5_000,
         "DIRECT_EXCHANGE_BLOCKS": 1,
         "TERMS_PER_TILE": 3,
     }
