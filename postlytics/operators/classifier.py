@@ -42,7 +42,7 @@ def train(tweets: DataFrame, lexicon: DataFrame, labels: DataFrame, min_posts: i
     rated = lookup_join(tweets, labels.select("id", "label"), "id")
     counts = materialize(
         _with_features(rated, lexicon)
-        .selectExpr("id", "label", "explode(features) AS feature")
+        .selectExpr("id", "label", "explode_outer(features) AS feature")
         .distinct()
         .groupBy("feature")
         .agg(*(F.expr(f"count_if(label = '{label}') + 1 AS {label}") for label in LABELS))

@@ -3,9 +3,9 @@
 The work of such a product is quadratic in a document's length, so it is cut down in exact ways:
 
 * A term in too few documents cannot be part of a frequent pair, and is dropped first.
-* A pair must occur in more than ``threshold`` documents, so the ``threshold`` longest cannot make
-  one frequent on their own. They are never paired up. Each term instead carries one bit for each
-  of them, and a pair found elsewhere adds the bits that its terms share.
+* A pair must occur in more than ``threshold`` documents, so that many cannot make one frequent on
+  their own. Up to that many giant documents are set aside and never paired up. Each term instead
+  carries one bit for each of them, and a pair found elsewhere adds the bits that its terms share.
 * Any other long document is cut into tiles of bounded size, which different tasks work on.
 """
 
@@ -20,6 +20,9 @@ from postlytics.sources.workspace import materialize
 
 _BITS_PER_TERM = 63
 
+# A document of fewer parts is cheaper to pair up than to set aside, which weakens the cut on pairs.
+_PARTS_TO_SET_ASIDE = 8
+
 
 def term_pairs(matrix: DataFrame, threshold: int = 10) -> DataFrame:
     """The pairs of terms that share more than ``threshold`` documents of the entries ``(id, term)``.
@@ -27,33 +30,28 @@ def term_pairs(matrix: DataFrame, threshold: int = 10) -> DataFrame:
     ``docs`` is their number, and ``lift`` its ratio to what independent terms would reach.
     """
     entries = materialize(matrix.select("id", "term"))
-    lengths = materialize(entries.groupBy("id").agg(F.expr(f"ceil(count(*) / {limits.TERMS_PER_TILE}) AS parts")))
-    long_documents = lengths.where("parts > 1")
-    longest = long_documents.orderBy(F.desc("parts"), "id").limit(min(threshold, _BITS_PER_TERM))
-    entries = entries.withColumn(
-        "bit", F.array_position(constant([row.id for row in longest.collect()], "array<bigint>"), F.col("id"))
-    )
-    frequent = (
-        entries.groupBy("term")
-        .agg(F.expr("count(*) AS own_docs"), F.expr("bit_or(if(bit > 0, shiftleft(1L, int(bit)), 0)) AS bits"))
-        .where(f"own_docs > {threshold}")
+    parts = F.expr(f"ceil(count(*) / {limits.TERMS_PER_TILE}) AS parts")
+    documents = materialize(entries.groupBy("id").agg(parts))
+    longest = documents.where(f"parts >= {_PARTS_TO_SET_ASIDE}").orderBy(F.desc("parts"), "id")
+    set_aside = [row.id for row in longest.take(min(threshold, _BITS_PER_TERM))]
+    entries = entries.withColumn("bit", F.array_position(constant(set_aside, "array<bigint>"), F.col("id")))
+
+    per_term = entries.groupBy("term").agg(
+        F.expr("count(*) AS own_docs"), F.expr("bit_or(if(bit > 0, shiftleft(1L, int(bit)), 0)) AS bits")
     )
-    terms, size = with_position(frequent, ["term"], "code")
+    terms, size = with_position(per_term.where(f"own_docs > {threshold}"), ["term"], "code")
     coded = lookup_join(entries.where("bit = 0"), terms.select("term", "code"), "term", size=size)
+    counted = _count_pairs(coded.select("id", "code"), documents.where("parts > 1"))
 
-    pairs = _count_pairs(coded.select("id", "code"), long_documents)
+    pairs = materialize(counted.where(f"count > {threshold - len(set_aside)}"))
     for side in ("a", "b"):
         details = terms.selectExpr(f"code AS code_{side}", f"struct(term, own_docs, bits) AS {side}")
         pairs = lookup_join(pairs, details, f"code_{side}", size=size)
+    lift = f"docs * {documents.count()}D / (double(a.own_docs) * b.own_docs) AS lift"
     return (
         pairs.withColumn("docs", F.expr("count + bit_count(a.bits & b.bits)"))
         .where(f"docs > {threshold}")
-        .selectExpr(
-            "a.term AS term_a",
-            "b.term AS term_b",
-            "docs",
-            f"docs * {lengths.count()}D / (double(a.own_docs) * b.own_docs) AS lift",
-        )
+        .selectExpr("a.term AS term_a", "b.term AS term_b", "docs", lift)
     )
 
 

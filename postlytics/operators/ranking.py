@@ -45,15 +45,20 @@ class ValueCounts:
         """
         return self._accumulate(self.table, wanted="true")
 
-    def values_at(self, positions: Mapping[str, str]) -> DataFrame:
-        """For each group with non-null values, those at the given places in ascending order.
+    def summary(self, places: Mapping[str, str], *aggregates: str) -> DataFrame:
+        """One row per group, with the values at the given places among its ascending non-null ones.
 
-        ``positions`` maps an output column to its one-based place, as SQL over the ``total``.
+        ``places`` maps an output column to its one-based position, as SQL over their ``total``.
+        ``aggregates`` are further output columns, as SQL over the columns of ``table``.
         """
-        holds = {name: f"({place}) - below BETWEEN 1 AND n" for name, place in positions.items()}
-        running = self._accumulate(self.table.where("value IS NOT NULL"), " OR ".join(holds.values()))
-        picks = [F.expr(f"max(value) FILTER (WHERE {test}) AS `{name}`") for name, test in holds.items()]
-        return running.groupBy(*self.by).agg(*picks)
+        holds = {name: f"({place}) - below BETWEEN 1 AND n" for name, place in places.items()}
+        found = self._accumulate(self.table.where("value IS NOT NULL"), " OR ".join(holds.values()))
+        picks = (F.expr(f"if({test}, value, NULL)").alias(name) for name, test in holds.items())
+        return (
+            self.table.unionByName(found.select(*self.by, *picks), allowMissingColumns=True)
+            .groupBy(*self.by)
+            .agg(*map(F.expr, aggregates), *(F.max(name).alias(name) for name in places))
+        )
 
     def _accumulate(self, counts: DataFrame, wanted: str) -> DataFrame:
         """Add ``below`` and ``total``, keeping the values that pass the test ``wanted``.

@@ -166,7 +166,6 @@ def monthly_trend(scored: DataFrame, months: int = 12) -> DataFrame:
 
 def engagement_by_tone(scored: DataFrame) -> DataFrame:
     """The reposts and likes of each year's negative, neutral and positive posts, reposts aside."""
-    keys = ["year", "tone"]
     tone = "CASE WHEN sentiment < 0 THEN 'negative' WHEN sentiment > 0 THEN 'positive' ELSE 'neutral' END"
     per_count = materialize(
         _with_year(scored)
@@ -178,13 +177,12 @@ def engagement_by_tone(scored: DataFrame) -> DataFrame:
             F.expr("sum(double(favorite_count)) AS likes"),
         )
     )
-    means = per_count.groupBy(*keys).agg(
-        F.expr("sum(n) AS tweet_count"),
-        F.expr("sum(double(value) * n) / sum(if(value IS NULL, NULL, n)) AS mean_retweets"),
-        F.expr("try_divide(sum(likes), sum(with_likes)) AS mean_favorites"),
+    return ValueCounts(per_count, ["year", "tone"]).summary(
+        {"median_retweets": MEDIAN["median"]},
+        "sum(n) AS tweet_count",
+        "sum(double(value) * n) / sum(if(value IS NULL, NULL, n)) AS mean_retweets",
+        "try_divide(sum(likes), sum(with_likes)) AS mean_favorites",
     )
-    medians = ValueCounts(per_count, keys).values_at({"median_retweets": MEDIAN["median"]})
-    return means.join(medians, keys, "left")
 
 
 def _with_year(tweets: DataFrame) -> DataFrame:

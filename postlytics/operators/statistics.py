@@ -38,18 +38,16 @@ def summarize(
     Nulls are left out of ``count``, ``mean`` (cut toward zero), ``mode`` (the smallest on ties),
     ``min``, ``max`` and the order statistics that ``places`` names.
     """
-    counts = ValueCounts.of(rows.select(F.struct(F.lit(0), *by).alias("_group"), column), column, ["_group"])
     present = "FILTER (WHERE value IS NOT NULL)"
-    sums = counts.table.groupBy("_group").agg(
-        F.expr("sum(n) AS row_count"),
-        F.expr(f"coalesce(sum(n) {present}, 0) AS count"),
-        F.expr(f"sum(CAST(value AS decimal(19, 0)) * n) div (sum(n) {present}) AS mean"),
-        F.expr(f"min_by(value, struct(-n, value)) {present} AS mode"),
-        F.expr("min(value) AS min"),
-        F.expr("max(value) AS max"),
+    return ValueCounts.of(rows, column, by).summary(
+        places,
+        "sum(n) AS row_count",
+        f"coalesce(sum(n) {present}, 0) AS count",
+        f"sum(CAST(value AS decimal(19, 0)) * n) div (sum(n) {present}) AS mean",
+        f"min_by(value, struct(-n, value)) {present} AS mode",
+        "min(value) AS min",
+        "max(value) AS max",
     )
-    joined = sums.join(counts.values_at(places), "_group", "left")
-    return joined.select(*(F.col("_group")[key].alias(key) for key in by), *joined.columns[1:])
 
 
 def as_stat_rows(summary: DataFrame, by: Sequence[str], stats: Sequence[str] = STATS) -> DataFrame:
@@ -70,7 +68,7 @@ def quartile_bounds(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each column as ``measure``, the largest value of every non-empty quarter of its values."""
     counts = ValueCounts.of(_by_measure(rows, columns), "value", ["measure"])
     return (
-        counts.values_at(QUARTILE_ENDS)
+        counts.summary(QUARTILE_ENDS)
         .select("measure", F.posexplode(F.array(*QUARTILE_ENDS)).alias("pos", "last_val"))
         .where("last_val IS NOT NULL")
         .selectExpr("measure", "pos + 1 AS tile", "(pos + 1) * 0.25D AS pct", "last_val")
@@ -83,9 +81,7 @@ def describe(rows: DataFrame) -> DataFrame:
     Unlike ``DataFrame.summary``, the quartiles are exact. ``rows`` is read twice.
     """
     columns = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
-    moments = rows.selectExpr(*(f"double(`{column}`) AS `{column}`" for column in columns)).select(
-        F.array(*(F.expr(_moments_of(column)) for column in columns)).alias("moments")
-    )
+    moments = rows.selectExpr(f"inline(array({', '.join(map(_moments_of, columns))}))")
     neighbours, quartiles = {}, []
     for percent in (25, 50, 75):
         lower, upper = f"below_{percent}", f"above_{percent}"
@@ -93,11 +89,9 @@ def describe(rows: DataFrame) -> DataFrame:
         neighbours[upper] = f"least(total, (total - 1) * {percent} div 100 + 2)"
         fraction = f"(cnt - 1) * {percent} % 100 / 100D"
         quartiles.append(f"{lower} + ({fraction}) * (double({upper}) - {lower}) AS p{percent}")
-    picked = ValueCounts.of(_by_measure(rows, columns), "value", ["measure"]).values_at(neighbours)
-    return (
-        moments.selectExpr("inline(moments)")
-        .join(picked, "measure", "left")
-        .selectExpr("measure AS column_name", "cnt", "mean", "std", "min_value", *quartiles, "max_value")
+    picked = ValueCounts.of(_by_measure(rows, columns), "value", ["measure"]).summary(neighbours)
+    return moments.join(picked, "measure", "left").selectExpr(
+        "measure AS column_name", "cnt", "mean", "std", "min_value", *quartiles, "max_value"
     )
 
 
@@ -128,21 +122,14 @@ def histogram(
     values = rows.where(F.col(column).isNotNull()).selectExpr(
         *keys, f"double(`{column}`) AS _value", f"bigint({weight}) AS _weight"
     )
-    inner_edges = ", ".join(f"low + {k} * ((high - low) / {bins})" for k in range(bins))
-    edges = (
-        values.groupBy(*keys)
-        .agg(F.expr("min(_value) AS low"), F.expr("max(_value) AS high"))
-        .selectExpr(*keys, "if(low = high, low - 0.5, low) AS low", "if(low = high, high + 0.5, high) AS high")
-        .selectExpr(*keys, f"array({inner_edges}, high) AS edges")
-    )
-    edges = materialize(edges)
+    edges = materialize(_bin_edges(values, keys, bins))
+    groups = edges.count() if by else None
 
     def with_edges(table: DataFrame) -> DataFrame:
         if by:
             return lookup_join(table, edges, by, size=groups)
         return table.withColumn("edges", edges.scalar())
 
-    groups = edges.count() if by else 1
     # Comparing with the edges themselves, not dividing by the width, is exact on an edge too.
     edges_passed = " + ".join(["0", *(f"int(_value >= edges[{k}])" for k in range(1, bins))])
     filled = (
@@ -154,20 +141,32 @@ def histogram(
         .agg(F.expr("map_from_entries(collect_list(struct(bin, cnt))) AS counts"))
         .where("size(counts) > 0")
     )
+    report = ("edges[bin] AS lo", "edges[bin + 1] AS hi", "coalesce(counts[bin], 0) AS cnt")
     return (
         with_edges(filled)
         .withColumn("bin", F.expr(f"explode(sequence(0, {bins - 1}))"))
-        .selectExpr(*keys, "bin", "edges[bin] AS lo", "edges[bin + 1] AS hi", "coalesce(counts[bin], 0) AS cnt")
+        .selectExpr(*keys, "bin", *report)
         .orderBy(*keys, "bin")
     )
 
 
+def _bin_edges(values: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
+    margin = "if(min(_value) = max(_value), 0.5D, 0D)"
+    lower_edges = ", ".join(f"low + {k} * ((high - low) / {bins})" for k in range(bins))
+    return (
+        values.groupBy(*keys)
+        .agg(F.expr(f"min(_value) - {margin} AS low"), F.expr(f"max(_value) + {margin} AS high"))
+        .selectExpr(*keys, f"array({lower_edges}, high) AS edges")
+    )
+
+
 def _by_measure(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.unpivot([], list(columns), "measure", "value")
 
 
 def _moments_of(column: str) -> str:
+    value = f"double(`{column}`)"
     return f"""struct(
-        '{column}' AS measure, count(`{column}`) AS cnt, avg(`{column}`) AS mean,
-        stddev_samp(`{column}`) AS std, min(`{column}`) AS min_value, max(`{column}`) AS max_value
+        '{column}' AS measure, count({value}) AS cnt, avg({value}) AS mean,
+        stddev_samp({value}) AS std, min({value}) AS min_value, max({value}) AS max_value
     )"""

@@ -68,7 +68,9 @@ def mention_arrays(tweets: DataFrame) -> DataFrame:
 
 def numbered_mentions(tweets: DataFrame) -> DataFrame:
     """One row per mention, with its position. Name and handle come from the same list entry."""
-    mentions = tweets.selectExpr("id", "posexplode(entities.user_mentions) AS (pos, mention)")
+    # Exploding the entries themselves would make the scan read their ids as well.
+    entries = "arrays_zip(entities.user_mentions.name, entities.user_mentions.screen_name)"
+    mentions = tweets.selectExpr("id", f"posexplode({entries}) AS (pos, mention)")
     return mentions.select("id", "pos", "mention.name", "mention.screen_name")
 
 

@@ -1,8 +1,10 @@
 """The whole core analysis as one job that can be stopped and started again."""
 
 from collections.abc import Callable
-from functools import cache, reduce
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.operators import activity, sentiment, terms
@@ -16,16 +18,40 @@ from postlytics.sources.workspace import materialize, output_folder
 
 _INPUTS = ("tweets", "tweet_user", "stopwords", "sentiment_lexicon")
 
+# The builders of results that share an intermediate table, by the name of each result.
+_Branch = dict[str, Callable[[], DataFrame]]
+
 
 def full_analysis_run(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the core analyses, store each under its job's name, and report the rows stored.
 
-    A result that an earlier run finished on the same input is kept. Texts are tokenised and scored
-    once for all the results that need them, and not at all if those are finished.
+    A result that an earlier run finished on the same input is kept. Independent analyses are
+    submitted side by side, so that the short stages of one do not leave the cluster idle.
     """
     folder = output_folder(spark, output_dir)
     fingerprint = tables.input_fingerprint(spark, input_dir, *_INPUTS)
 
+    def finish(branch: _Branch) -> list[tuple[str, int]]:
+        return [
+            (name, StoredTable(folder / name).read_or_build(fingerprint, build).count())
+            for name, build in branch.items()
+        ]
+
+    branches = _branches(spark, input_dir, folder.path)
+    with ThreadPoolExecutor(len(branches)) as pool:
+        # Wrapping anew for each branch gives every thread its own copy of the job properties.
+        running = [pool.submit(inheritable_thread_target(spark)(finish), branch) for branch in branches]
+    sizes = [size for branch in running for size in branch.result()]
+    return tables.small_table(spark, sizes, "result_name string, row_count bigint")
+
+
+def _branches(spark: SparkSession, input_dir: str, output_dir: str) -> list[_Branch]:
+    """All results. An intermediate table is built once, and only if an unfinished result needs it."""
+
+    @cache
+    def volume() -> DataFrame:
+        return materialize(posting_volume(spark, input_dir))
+
     @cache
     def yearly_counts() -> DataFrame:
         return materialize(terms.yearly_token_counts(*tables.read_corpus(spark, input_dir)))
@@ -36,21 +62,22 @@ def full_analysis_run(spark: SparkSession, input_dir: str, output_dir: str | Non
         scores = sentiment.with_sentiment(tweets, tables.read_lexicon(spark, input_dir))
         return materialize(scores.select("id", "created_at", "sentiment"))
 
-    def stored(name: str) -> DataFrame:
-        return StoredTable(folder / name).read_or_build(fingerprint, builders[name])
-
-    builders: dict[str, Callable[[], DataFrame]] = {
-        "prepare_tweets": lambda: prepare_tweets(spark, input_dir),
-        "account_profile": lambda: account_profile(spark, input_dir),
-        "stored_account_ranking": lambda: stored_account_ranking(spark, input_dir),
-        "posting_volume": lambda: posting_volume(spark, input_dir),
-        "posting_volume_statistics": lambda: activity.volume_statistics(stored("posting_volume")),
-        "top_terms": lambda: terms.top_terms(terms.across_groups(yearly_counts())),
-        "word_cloud_terms_by_year": lambda: terms.word_cloud_terms(yearly_counts()),
-        "score_sentiment": lambda: scored().drop("created_at"),
-        "sentiment_histogram": lambda: sentiment.sentiment_histogram(scored()),
-        "sentiment_histogram_by_year": lambda: sentiment.sentiment_histogram_by_year(scored()),
-        "topic_top_terms": lambda: topic_top_terms(spark, input_dir, folder.path),
-    }
-    sizes = [stored(name).selectExpr(f"'{name}' AS result_name", "count(*) AS row_count") for name in builders]
-    return reduce(DataFrame.union, sizes)
+    return [
+        {"topic_top_terms": lambda: topic_top_terms(spark, input_dir, output_dir)},
+        {"prepare_tweets": lambda: prepare_tweets(spark, input_dir)},
+        {"account_profile": lambda: account_profile(spark, input_dir)},
+        {"stored_account_ranking": lambda: stored_account_ranking(spark, input_dir)},
+        {
+            "posting_volume": volume,
+            "posting_volume_statistics": lambda: activity.volume_statistics(volume()),
+        },
+        {
+            "top_terms": lambda: terms.top_terms(terms.across_groups(yearly_counts())),
+            "word_cloud_terms_by_year": lambda: terms.word_cloud_terms(yearly_counts()),
+        },
+        {
+            "score_sentiment": lambda: scored().drop("created_at"),
+            "sentiment_histogram": lambda: sentiment.sentiment_histogram(scored()),
+            "sentiment_histogram_by_year": lambda: sentiment.sentiment_histogram_by_year(scored()),
+        },
+    ]

@@ -27,8 +27,12 @@ def distinct_posts(tweets: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.filter(~batch["_digest"].to_pandas().duplicated().to_numpy())
 
-    identity = "to_json(struct(id, user_id, screen_name, unix_seconds(created_at), full_text, just_text))"
-    posts = prepare(tweets, "user_id").selectExpr(*POST_COLUMNS, f"unhex(sha2({identity}, 256)) AS _digest")
+    # With the lengths in front, no two different posts are spelled alike.
+    texts = ("screen_name", "full_text", "just_text")
+    lengths = (f"coalesce(octet_length({text}), -1)" for text in texts)
+    spelled = f"concat_ws(':', id, user_id, unix_seconds(created_at), {', '.join([*lengths, *texts])})"
+    digest = f"unhex(sha2({spelled}, 256)) AS _digest"
+    posts = prepare(tweets, "user_id").selectExpr(*POST_COLUMNS, digest)
     return posts.mapInArrow(drop_nearby_copies, posts.schema).dropDuplicates(["_digest"]).drop("_digest")
 
 

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        .config("spark.sql.maxMetadataStringLength", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -54,6 +55,15 @@ def folder(spark, tmp_path):
     return Location(spark, str(tmp_path / "stored"))
 
 
+@pytest.fixture
+def without_coalescing(spark):
+    """Keep all shuffle partitions, which Spark would merge into one for tables this small."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture
 def as_if_huge(monkeypatch):
     """Lower every size limit, so that small tables take the paths meant for very large ones."""
