@@ -4,7 +4,8 @@ Unlike label propagation it weighs a community's size against its links, so hubs
 whole graph into one group.
 """
 
-from itertools import count
+from collections.abc import Iterable
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,69 +18,73 @@ _RESTING_ONE_IN = 3
 
 
 def louvain(edges: DataFrame, sweeps: int = 5, tolerance: float = 0.005) -> DataFrame:
-    """The ``community`` of each ``node`` of the edges ``(source, target, weight)``, without direction.
+    """The ``community`` of each ``node`` of the undirected edges ``(source, target, weight)``.
 
     Nodes move between communities for some ``sweeps``; then each community becomes a node of a
-    smaller graph. That is repeated until the modularity rises by less than ``tolerance``.
+    smaller graph. That is repeated until the modularity rises by less than ``tolerance``. Nodes
+    may have any type, but integers are fastest.
     """
-    graph_state, member_state = LoopState(), LoopState()
     # Each node also gets a loop of weight 0, through which it sees its own community.
-    ends = edges.selectExpr(
-        "stack(4, source, target, weight, target, source, weight, source, source, 0L, target, target, 0L)"
-        " AS (source, target, weight)"
-    )
-    graph = graph_state.advance(_summed(ends))
-    size, total, quality = _measure(graph)
-    members = member_state.advance(graph.where("source = target").selectExpr("source AS node", "source AS community"))
-    for level in count():
-        if size == 0:
-            break
-        labels = _move_nodes(graph, size, total, range(level * sweeps, (level + 1) * sweeps))
-        graph = graph_state.advance(_summed(_relabel(_relabel(graph, labels, "source", size), labels, "target", size)))
-        smaller, _, reached = _measure(graph)
-        if reached > quality:
-            members = member_state.advance(_relabel(members, labels, "community", size))
-        if reached < quality + tolerance:
-            break
-        size, quality = smaller, reached
+    both_ways_and_loops = """
+        stack(4, source, target, weight, target, source, weight, source, source, 0L, target, target, 0L)
+        AS (source, target, weight)"""
+    graph, saved = _Graph(edges.selectExpr(both_ways_and_loops)), LoopState()
+    members = graph.nodes.selectExpr("source AS node", "source AS community")
+    sweep_numbers, improvement = count(), tolerance
+    while graph.size and improvement >= tolerance:
+        labels = graph.move_nodes(islice(sweep_numbers, sweeps))
+        smaller = _Graph(graph.relabel(graph.edges, labels, "source", "target"))
+        improvement = smaller.modularity - graph.modularity
+        if improvement > 0:
+            members, graph = saved.advance(graph.relabel(members, labels, "community")), smaller
     return members.select("node", "community")
 
 
-def _move_nodes(graph: DataFrame, size: int, total: int, sweeps: range) -> DataFrame:
-    """Let each node join the neighbouring community, its ``label``, that gains most modularity."""
-    saved = LoopState()
-    degrees = materialize(graph.groupBy("source").agg(F.expr("double(sum(weight)) AS degree")))
-    labels = degrees.withColumn("label", F.col("source"))
-    weighted = lookup_join(graph, degrees, "source", size=size)
-    with repeated_join(weighted, "target", size) as look_around:
-        for sweep in sweeps:
-            volumes = labels.groupBy("label").agg(F.expr("sum(degree) AS volume"))
-            neighbours = lookup_join(labels.selectExpr("source AS target", "label"), volumes, "label", size=size)
-            gain = f"linked - degree * (volume - if(own, degree, 0)) / {total}"
-            labels = saved.advance(
-                look_around(neighbours)
-                .where(f"source = target OR pmod(xxhash64(source, {sweep}), {_RESTING_ONE_IN}) != 0")
-                .groupBy("source", "degree", "label", "volume")
-                .agg(F.expr("sum(if(source = target, 0, weight)) AS linked"), F.expr("max(source = target) AS own"))
-                .groupBy("source", "degree")
-                .agg(F.expr(f"max(struct({gain}, own, label)).label AS label"))
-            )
-    return labels
-
-
-def _relabel(rows: DataFrame, labels: DataFrame, column: str, size: int) -> DataFrame:
-    lookup = labels.select(F.col("source").alias(column), "label")
-    return lookup_join(rows, lookup, column, size=size).drop(column).withColumnRenamed("label", column)
-
+class _Graph:
+    """Stored, symmetric ``edges``, with the ``modularity`` that holds if every node is a community."""
 
-def _summed(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("source", "target").agg(F.expr("sum(weight) AS weight"))
-
-
-def _measure(graph: DataFrame) -> tuple[int, int, float]:
-    """The number of nodes, the total weight, and the modularity if every node is a community."""
-    per_node = graph.groupBy("source").agg(
-        F.expr("sum(weight) AS degree"), F.expr("sum(if(source = target, weight, 0)) AS inside")
-    )
-    modularity = "sum(inside) / sum(degree) - sum(pow(degree, 2)) / pow(sum(degree), 2)"
-    return tuple(per_node.selectExpr("count(*)", "sum(degree)", modularity).first())
+    def __init__(self, edges: DataFrame) -> None:
+        self.edges = materialize(edges.groupBy("source", "target").agg(F.expr("sum(weight) AS weight")))
+        self.nodes = materialize(
+            self.edges.groupBy("source").agg(
+                F.expr("double(sum(weight)) AS degree"),
+                F.expr("sum(if(source = target, weight, 0)) AS inside"),
+            )
+        )
+        modularity = "sum(inside) / sum(degree) - sum(pow(degree, 2)) / pow(sum(degree), 2)"
+        measures = self.nodes.selectExpr("count(*)", "sum(degree)", modularity).first()
+        self.size, self.total_weight, self.modularity = measures
+
+    def move_nodes(self, sweeps: Iterable[int]) -> DataFrame:
+        """Let each node join the neighbouring community, its ``label``, that gains most modularity."""
+        degrees, saved = self.nodes.select("source", "degree"), LoopState()
+        labels = degrees.withColumn("label", F.col("source"))
+        weighted = materialize(lookup_join(self.edges, degrees, "source", size=self.size))
+        with repeated_join(weighted, "target", self.size) as look_around:
+            for sweep in sweeps:
+                volumes = labels.groupBy("label").agg(F.expr("sum(degree) AS volume"))
+                members = labels.selectExpr("source AS target", "label")
+                seen = look_around(lookup_join(members, volumes, "label", size=self.size))
+                awake = f"pmod(xxhash64(source, {sweep}), {_RESTING_ONE_IN}) != 0"
+                labels = saved.advance(self._best_labels(seen.where(f"source = target OR {awake}")))
+        return labels
+
+    def relabel(self, rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+        """Replace the nodes in the columns by their labels."""
+        for column in columns:
+            lookup = labels.select(F.col("source").alias(column), "label")
+            labelled = lookup_join(rows, lookup, column, size=self.size)
+            rows = labelled.drop(column).withColumnRenamed("label", column)
+        return rows
+
+    def _best_labels(self, neighbours: DataFrame) -> DataFrame:
+        gain = f"linked - degree * (volume - if(own, degree, 0)) / {self.total_weight}D"
+        return (
+            neighbours.groupBy("source", "degree", "label", "volume")
+            .agg(
+                F.expr("sum(if(source = target, 0, weight)) AS linked"),
+                F.expr("max(source = target) AS own"),
+            )
+            .groupBy("source", "degree")
+            .agg(F.expr(f"max(struct({gain}, own, label)).label AS label"))
+        )

@@ -181,6 +181,11 @@ def as_task(step: HalfStep) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
     return lambda key, blocks, inbox: step.run(key, blocks, inbox)
 
 
+def as_first_task(step: HalfStep) -> Callable[[tuple, pa.Table], pa.Table]:
+    """The step before any mail has been sent, as the function that a grouped map expects."""
+    return lambda key, blocks: step.run(key, blocks, MESSAGE.empty_table())
+
+
 def document_packer(span: int) -> Callable[[tuple, pa.Table], pa.Table]:
     """Count a block's ``(id, terms, copies)`` into its matrix. The block's ``terms`` name its columns."""
 

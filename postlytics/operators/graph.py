@@ -4,48 +4,73 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.operators.joins import lookup_join, repeated_join
+from postlytics.sources.tables import small_table
 from postlytics.sources.workspace import LoopState, materialize
 
 _STEPS_PER_SAVE = 5
 
+# States of the PageRank chain besides its nodes. Nodes with edges are numbered from 0, and those
+# without, the dead ends, below _DEAD_ENDS.
+_POOL = -1
+_DEAD_ENDS = -2
 
-def pagerank(
-    nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
-) -> DataFrame:
-    """The ``score`` of each ``node``, a string, over edges ``(source, target, weight)``.
 
-    What is spread evenly, by damping and by nodes without edges, is kept in one extra state, the
-    pool, which passes it on as the average node would. An iteration is then a single join with no
-    global sum in between, so several iterations run as one query.
+def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """The ``score`` of each ``node`` over the edges ``(source, target, weight)`` between them.
+
+    What is spread evenly, by damping and by dead ends, is kept in one extra state, the pool, which
+    passes it on as the average node would. An iteration is then a single join with no global sum in
+    between, so several run as one query. Dead ends all act alike, and are one state until the last.
     """
-    sent = edges.selectExpr("source AS node", "weight").unionByName(nodes, allowMissingColumns=True)
-    senders = materialize(sent.groupBy(F.expr("node AS source")).agg(F.expr("sum(weight) AS sent")))
-    size = senders.count()
+    numbered = _numbered_nodes(nodes, edges)
+    size, senders = numbered.selectExpr("count(*)", "count(sent)").first()
     if size == 0:
-        return senders.selectExpr("source AS node", "0D AS score")
-    # Nodes get a prefix, so that none can be taken for the pool.
-    along_edges = lookup_join(edges, senders, "source", size=size).selectExpr(
-        "'@' || source AS source", "'@' || target AS target", f"{damping}D * weight / sent AS share"
-    )
-    into_pool = senders.selectExpr("'@' || source", "'pool'", f"if(sent IS NULL, 1, 1 - {damping}D)")
-    of_nodes = along_edges.union(into_pool)
-    of_pool = of_nodes.groupBy(F.expr("'pool' AS source"), "target").agg(F.sum("share") / size)
-
-    held, saved = nodes.sparkSession.sql("SELECT 'pool' AS source, 1D AS amount"), LoopState()
-    with repeated_join(materialize(of_nodes.union(of_pool)), "source", size + 1) as send:
-        for step in range(1, iterations + 1):
-            held = send(held).groupBy(F.expr("target AS source")).agg(F.expr("sum(amount * share) AS amount"))
-            if step % _STEPS_PER_SAVE == 0 or step == iterations:
+        return numbered.selectExpr("node", "0D AS score")
+    transitions = materialize(_transitions(numbered, edges, size, damping))
+    lumped = transitions.groupBy("source", F.expr(f"greatest(target, {_DEAD_ENDS}) AS target"))
+
+    def received(sent: DataFrame) -> DataFrame:
+        return sent.groupBy(F.expr("target AS source")).agg(F.expr("sum(amount * share) AS amount"))
+
+    held = small_table(nodes.sparkSession, [(_POOL, 1.0)], "source bigint, amount double")
+    saved, states = LoopState(), senders + 2
+    with repeated_join(materialize(lumped.agg(F.expr("sum(share) AS share"))), "source", states) as send:
+        for step in range(1, iterations):
+            held = received(send(held))
+            if step % _STEPS_PER_SAVE == 0:
                 held = saved.advance(held)
-
-    even_share = held.where("source = 'pool'").first().amount / size
-    return (
-        senders.selectExpr("source AS node", "'@' || source AS source")
-        .join(held, "source", "left")
-        .select("node", (F.coalesce("amount", F.lit(0.0)) + even_share).alias("score"))
+        held = saved.advance(received(lookup_join(transitions, held, "source", size=states)))
+
+    even_share = held.where(f"source = {_POOL}").first().amount / size
+    score = F.coalesce("amount", F.lit(0.0)) + even_share
+    return numbered.join(held, F.expr("number = source"), "left").select("node", score.alias("score"))
+
+
+def _numbered_nodes(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each distinct ``node`` with its ``number`` and the weight that it has ``sent``, if any."""
+    return materialize(
+        edges.selectExpr("source AS node", "weight")
+        .unionByName(nodes, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.expr("sum(weight) AS sent"))
+        .withColumn("number", F.monotonically_increasing_id())
+        .withColumn("number", F.expr(f"if(sent IS NULL, {_DEAD_ENDS - 1} - number, number)"))
     )
 
 
+def _transitions(numbered: DataFrame, edges: DataFrame, size: int, damping: float) -> DataFrame:
+    """The ``share`` of what a ``source`` state holds that goes to each ``target`` in one iteration."""
+    senders = numbered.selectExpr("node AS source", "number AS sender", "sent")
+    receivers = numbered.selectExpr("node AS target", "number AS receiver")
+    edges = lookup_join(lookup_join(edges, senders, "source", size=size), receivers, "target", size=size)
+    along_edges = edges.selectExpr("sender", "receiver", f"{damping}D * weight / sent")
+    into_pool = numbered.selectExpr("number", str(_POOL), f"if(sent IS NULL, 1, 1 - {damping}D)")
+    of_nodes = along_edges.union(into_pool).toDF("source", "target", "share")
+    of_pool = of_nodes.groupBy(F.lit(_POOL).cast("bigint"), "target").agg(F.sum("share") / size)
+    of_dead_ends = small_table(edges.sparkSession, [(_DEAD_ENDS, _POOL, 1.0)], of_nodes.schema)
+    return of_nodes.where("source >= 0").union(of_pool).union(of_dead_ends)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` that is linked to a smaller one, the smallest in its ``component``.
 

@@ -48,11 +48,14 @@ def mention_communities(tweets: DataFrame) -> DataFrame:
     A ``community`` is named after its best-connected member. ``mentions`` counts those that a
     handle made and received, and ``inside_share`` is the part of them that stayed in its bloc.
     """
-    edges = materialize(mention_edges(tweets))
-    members = louvain(edges)
+    # Handles are clustered by their hash. A rare collision only puts two of them in the same bloc.
+    edges = materialize(mention_edges(tweets)).withColumns(
+        {"source_node": F.xxhash64("source"), "target_node": F.xxhash64("target")}
+    )
+    members = louvain(edges.selectExpr("source_node AS source", "target_node AS target", "weight"))
     size = members.count()
     for end in ("source", "target"):
-        edges = lookup_join(edges, members.toDF(end, f"{end}_bloc"), end, size=size)
+        edges = lookup_join(edges, members.toDF(f"{end}_node", f"{end}_bloc"), f"{end}_node", size=size)
     handles = materialize(
         edges.selectExpr(
             "stack(2, source, source_bloc, target, target_bloc) AS (screen_name, bloc)",

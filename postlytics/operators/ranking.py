@@ -1,140 +1,49 @@
-"""Exact ranks, positions and tiles that never bring a table or a large group into one task."""
+"""Exact ranks, positions and tiles that never bring a table or a large group into one task.
 
-from collections.abc import Mapping, Sequence
+A window without a partition would do that. Here each partition of a distributed sort numbers its own
+rows, and learns from one collected total per partition how many rows come before it.
+"""
+
+from collections.abc import Sequence
 from itertools import accumulate
-from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from postlytics import limits
 from postlytics.functions.values import constant
 from postlytics.operators.joins import lookup_join
 from postlytics.sources.workspace import materialize
 
-# A 64-bit sort key is refined in three levels, so that no level has over 2^22 branches.
-_BLOCK_SHIFTS = (42, 21)
-
 # monotonically_increasing_id() counts the rows of a partition in this many low bits.
 _ROW_BITS = 33
 
 
-class ValueCounts:
-    """How often each value of a numeric column occurs in each group.
-
-    Counting first lets map-side aggregation absorb hot groups and common values. All order
-    statistics are then read from ``table``, which has the group columns, ``value`` and ``n``.
-    """
-
-    def __init__(self, table: DataFrame, by: Sequence[str] = ()) -> None:
-        self.table = table
-        self.by = list(by)
-        self.size = table.count()
-
-    @classmethod
-    def of(cls, rows: DataFrame, column: str, by: Sequence[str] = ()) -> Self:
-        """Count the values of ``column`` and store the counts, since they are read several times."""
-        counts = rows.groupBy(*by, F.col(column).alias("value")).agg(F.expr("count(*) AS n"))
-        return cls(materialize(counts), by)
-
-    def cumulative(self) -> DataFrame:
-        """The counts with ``below``, the group's rows that sort lower, and its ``total``.
-
-        Null is the lowest value.
-        """
-        return self._accumulate(self.table, wanted="true")
-
-    def summary(self, places: Mapping[str, str], *aggregates: str) -> DataFrame:
-        """One row per group, with the values at the given places among its ascending non-null ones.
-
-        ``places`` maps an output column to its one-based position, as SQL over their ``total``.
-        ``aggregates`` are further output columns, as SQL over the columns of ``table``.
-        """
-        holds = {name: f"({place}) - below BETWEEN 1 AND n" for name, place in places.items()}
-        found = self._accumulate(self.table.where("value IS NOT NULL"), " OR ".join(holds.values()))
-        picks = (F.expr(f"if({test}, value, NULL)").alias(name) for name, test in holds.items())
-        return (
-            self.table.unionByName(found.select(*self.by, *picks), allowMissingColumns=True)
-            .groupBy(*self.by)
-            .agg(*map(F.expr, aggregates), *(F.max(name).alias(name) for name in places))
-        )
-
-    def _accumulate(self, counts: DataFrame, wanted: str) -> DataFrame:
-        """Add ``below`` and ``total``, keeping the values that pass the test ``wanted``.
-
-        Too many values for one window are first summed in coarse, then in finer blocks. Each
-        level hands its offsets to the next, and only wanted blocks are opened.
-        """
-        if self.size <= limits.WINDOW_ROWS:
-            return _running_sums(counts, self.by, "value").where(wanted)
-        sort_key = _sort_key(counts)
-        within, inherited = counts, []
-        for shift in _BLOCK_SHIFTS:
-            block = F.struct(*self.by, F.shiftright(sort_key, shift).alias("_prefix"))
-            blocks = within.groupBy(*self.by, *inherited, block.alias("_block")).agg(
-                F.sum("n").alias("n")
-            )
-            offsets = (
-                _running_sums(blocks, self.by, "_block")
-                .where(wanted)
-                .selectExpr("_block AS _parent", "below AS _offset", "total")
-            )
-            within = lookup_join(counts.withColumn("_parent", block), offsets, "_parent")
-            inherited = offsets.columns
-        return _running_sums(within, self.by, "value").where(wanted).drop("_parent", "_offset")
-
-
-def _running_sums(counts: DataFrame, by: Sequence[str], order: str) -> DataFrame:
-    """Add ``below`` and ``total``, continuing from the parent block's offset if there is one."""
-    has_parent = "_parent" in counts.columns
-    ordered = Window.partitionBy(*(["_parent"] if has_parent else by)).orderBy(order)
-    below = F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
-    if has_parent:
-        return counts.withColumn("below", below + F.col("_offset"))
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return counts.withColumns({"below": below, "total": F.sum("n").over(whole)})
-
-
-def _sort_key(counts: DataFrame) -> Column:
-    """A 64-bit integer that never falls as ``value`` rises."""
-    if isinstance(counts.schema["value"].dataType, IntegralType):
-        return F.expr("bigint(value)")
-    # The logarithm of any finite double is below 710, and Spark sorts NaN above infinity.
-    return F.expr("bigint(nanvl(signum(value) * least(log1p(abs(value)), 710), 711) * pow(2, 52))")
+def sort_spreading_ties(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """A global sort in which a large group of tied rows can still span several partitions."""
+    return rows.orderBy(*order, F.spark_partition_id())
 
 
 def ranked(rows: DataFrame, column: str, *, descending: bool = False) -> DataFrame:
-    """Sort all rows by a numeric column and add their ``rank``. Ties share one; null is lowest.
+    """Sort all rows by a column and add their ``rank``. Ties share one, and null is the lowest value.
 
     Ranks are worked out on the distinct values and looked up, so that the rows themselves are
     shuffled only by the final sort. ``rows`` is read more than once.
     """
-    counts = ValueCounts.of(rows, column)
-    rank = "total - below - n + 1" if descending else "below + 1"
-    ranks = counts.cumulative().selectExpr("struct(value) AS _value", f"{rank} AS rank")
-    keyed = rows.withColumn("_value", F.struct(F.col(column).alias("value")))
-    with_rank = lookup_join(keyed, ranks, "_value", size=counts.size)
-    return sort_spreading_ties(with_rank.select(*rows.columns, "rank"), "rank")
-
-
-def sort_spreading_ties(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """A global sort in which a large group of tied rows can still span several partitions."""
-    return rows.orderBy(*order, F.spark_partition_id())
+    counts = rows.groupBy(column).agg(F.expr("count(*) AS _ties"))
+    values, size = _sorted_with_offsets(counts, [F.desc(column) if descending else column], "_ties")
+    earlier = Window.partitionBy("_offset").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    rank = F.col("_offset") + F.coalesce(F.sum("_ties").over(earlier), F.lit(0)) + 1
+    # Structs are equal even where the values in them are null.
+    key = F.struct(column).alias("_value")
+    ranks = values.select(key, rank.alias("rank"))
+    with_rank = lookup_join(rows.select("*", key), ranks, "_value", size=size)
+    return sort_spreading_ties(with_rank.drop("_value"), "rank")
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
-    """Number the rows from 0, without gaps, in the given order. Also returns how many there are.
-
-    Every partition of a distributed sort numbers its own rows; only their sizes are collected.
-    """
-    in_order = sort_spreading_ties(rows, *order)
-    stored = materialize(in_order.withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _ROW_BITS).cast("int")
-    sizes = dict(stored.groupBy(partition).count().collect())
-    offsets = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0) + 1))]
-    position = F.get(constant(offsets, "array<bigint>"), partition) + F.col(name) % (1 << _ROW_BITS)
-    return stored.withColumn(name, position), offsets[-1]
+    """Number the rows from 0, without gaps, in the given order. Also returns how many there are."""
+    stored, size = _sorted_with_offsets(rows, order)
+    return stored.withColumn(name, F.expr("_offset + _place")).drop("_offset", "_place"), size
 
 
 def tile_end(tile: int, tiles: int = 4, total: int | str = "total") -> str:
@@ -163,6 +72,30 @@ def top_per_group(
 
 def top(rows: DataFrame, count: str, label: str, n: int) -> DataFrame:
     """The ``n`` labels with the highest counts, ties by label, with their ``rank`` from 1."""
-    best = rows.orderBy(F.desc(count), label).limit(n)
-    in_order = best.agg(F.expr(f"sort_array(collect_list(struct(-{count}, {label}, {count}))) AS best"))
-    return in_order.selectExpr("posexplode(best)").selectExpr("pos + 1 AS rank", f"col.{label}", f"col.{count}")
+    in_order = f"sort_array(collect_list(struct(-{count}, {label}, {count})))"
+    return (
+        rows.orderBy(F.desc(count), label)
+        .limit(n)
+        .selectExpr(f"posexplode({in_order})")
+        .selectExpr("pos + 1 AS rank", f"col.{label}", f"col.{count}")
+    )
+
+
+def _sorted_with_offsets(
+    rows: DataFrame, order: Sequence[Column | str], weight: str = "1"
+) -> tuple[DataFrame, int]:
+    """Sort and store the rows, and count them.
+
+    Adds each row's ``_place`` in its partition, and as ``_offset`` the weight of the partitions before.
+    """
+    in_order = sort_spreading_ties(rows, *order)
+    stored = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()))
+    partition = F.expr(f"int(shiftright(_place, {_ROW_BITS}))")
+    totals = stored.groupBy(partition).agg(F.expr(f"sum({weight})"), F.expr("count(*)")).collect()
+    weights = {index: total for index, total, _ in totals}
+    offsets = [0, *accumulate(weights.get(index, 0) for index in range(max(weights, default=0)))]
+    numbering = {
+        "_offset": F.get(constant(offsets, "array<bigint>"), partition),
+        "_place": F.expr(f"_place % {1 << _ROW_BITS}"),
+    }
+    return stored.withColumns(numbering), sum(size for *_, size in totals)

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from postlytics.functions import dates, handles
 from postlytics.functions.text import display_text
 from postlytics.functions.values import evaluated_once, zero_if_negligible
-from postlytics.operators.ranking import ValueCounts, ranked
+from postlytics.operators.ranking import ranked
 from postlytics.operators.statistics import MEDIAN, histogram
 from postlytics.operators.tweets import prepare
+from postlytics.operators.value_counts import ValueCounts
 from postlytics.operators.wordlists import with_entries
 from postlytics.sources.workspace import materialize
 

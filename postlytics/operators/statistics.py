@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from postlytics.operators.joins import lookup_join
-from postlytics.operators.ranking import ValueCounts, tile_end
+from postlytics.operators.ranking import tile_end
+from postlytics.operators.value_counts import ValueCounts
 from postlytics.sources.workspace import materialize
 
 STATS = ("count", "mean", "median", "mode", "min", "max")

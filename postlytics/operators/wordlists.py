@@ -4,7 +4,7 @@ A table of ordinary size is built into the plan, so that nothing is shuffled and
 stream. A longer one is joined to the distinct texts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics import limits
@@ -26,8 +26,11 @@ def with_entries(rows: DataFrame, words: str, table: DataFrame, name: str) -> Da
     for row in listed:
         buckets[row["code"] % len(buckets)][row["word"]] = row["entry"]
     maps = constant(buckets, f"array<map<string, {table.schema['entry'].dataType.simpleString()}>>")
-    entries = F.transform(words, lambda word: F.try_element_at(maps[F.pmod(F.hash(word), len(buckets))], word))
-    return rows.withColumn(name, entries)
+
+    def entry_of(word: Column) -> Column:
+        return F.try_element_at(maps[F.pmod(F.hash(word), len(buckets))], word)
+
+    return rows.withColumn(name, F.transform(words, entry_of))
 
 
 def without_listed(rows: DataFrame, words: str, table: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ def stream_tweet_ingest(
 ) -> DataFrame:
     """Append each arriving post to a prepared table once, however often it is delivered."""
     posts = aggregates.distinct_posts(read_stream(spark, input_dir, "tweets", pace))
-    table = StreamTable(output_folder(spark, output_dir) / "posts", posts.schema)
-    return run_into(table, posts, pace)
+    folder = output_folder(spark, output_dir) / "posts"
+    return run_into(StreamTable(folder, posts.schema), posts, pace)
 
 
 def stream_hourly_volume(
@@ -29,8 +29,8 @@ def stream_hourly_volume(
 ) -> DataFrame:
     """Keep the counts of posts, reposts, replies and public addresses of every clock hour."""
     hours = aggregates.hourly_volume(read_stream(spark, input_dir, "tweets", pace))
-    table = StreamTable(output_folder(spark, output_dir) / "hourly_volume", hours.schema, ["hour_start"])
-    return run_into(table, hours, pace)
+    folder = output_folder(spark, output_dir) / "hourly_volume"
+    return run_into(StreamTable(folder, hours.schema, ["hour_start"]), hours, pace)
 
 
 def stream_account_counters(
@@ -38,8 +38,8 @@ def stream_account_counters(
 ) -> DataFrame:
     """Keep each handle's counts of posts, reposts, public addresses, mentions and replies."""
     counters = aggregates.account_counters(read_stream(spark, input_dir, "tweets", pace))
-    table = StreamTable(output_folder(spark, output_dir) / "account_counters", counters.schema, ["screen_name"])
-    return run_into(table, counters, pace)
+    folder = output_folder(spark, output_dir) / "account_counters"
+    return run_into(StreamTable(folder, counters.schema, ["screen_name"]), counters, pace)
 
 
 def stream_monthly_top_terms(
@@ -63,8 +63,8 @@ def stream_weekly_sentiment(
     """Keep the mean sentiment of seven-day periods that slide by a day."""
     tweets = read_stream(spark, input_dir, "tweets", pace)
     periods = aggregates.sliding_sentiment(tweets, read_lexicon(spark, input_dir))
-    table = StreamTable(output_folder(spark, output_dir) / "weekly_sentiment", periods.schema, ["period_start"])
-    return run_into(table, periods, pace)
+    folder = output_folder(spark, output_dir) / "weekly_sentiment"
+    return run_into(StreamTable(folder, periods.schema, ["period_start"]), periods, pace)
 
 
 def stream_latest_counters(
@@ -72,8 +72,8 @@ def stream_latest_counters(
 ) -> DataFrame:
     """Keep each refetched post's latest counters and their growth, whatever the order of fetches."""
     counters = aggregates.latest_counters(read_stream(spark, input_dir, "tweet_updates", pace))
-    table = StreamTable(output_folder(spark, output_dir) / "latest_counters", counters.schema, ["id"])
-    return run_into(table, counters, pace)
+    folder = output_folder(spark, output_dir) / "latest_counters"
+    return run_into(StreamTable(folder, counters.schema, ["id"]), counters, pace)
 
 
 def stream_posting_sessions(

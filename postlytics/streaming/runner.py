@@ -12,6 +12,9 @@ from postlytics.streaming.table import StreamTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# By default Spark silently skips a new file whose time stamp is a week older than the newest.
+_ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -33,8 +36,12 @@ def read_stream(spark: SparkSession, input_dir: str, table: str, pace: Pace = CA
     location = table_location(spark, input_dir, table)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     pattern = Location(spark, str(input_dir)) / f"{{{location.name}}}"
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet((pattern if location.is_file() else location).path)
+    return (
+        spark.readStream.schema(SCHEMAS[table])
+        .option("maxFilesPerTrigger", pace.files_per_batch)
+        .option("maxFileAge", _ANY_FILE_AGE)
+        .parquet((pattern if location.is_file() else location).path)
+    )
 
 
 def run_into(

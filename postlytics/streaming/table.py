@@ -75,20 +75,28 @@ class StreamTable:
         """Whether no batch has been committed yet."""
         return not self._segments()
 
+    def superseded(self) -> list[Location]:
+        """Segments that were absorbed or never finished, which the table's owner may delete."""
+        live = self._segments()
+        settled = (segment for segment in self._all_segments() if live and segment.last <= live[0].last)
+        return [segment.folder for segment in settled if segment not in live]
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         if not self.key:
             return rows
         return top_per_group(rows, self.key, [F.desc(_BATCH)], 1, name="_age").drop("_age")
 
-    def _segments(self) -> list[_Segment]:
-        """The committed segments that no later one has absorbed, newest first."""
-        found = [
+    def _all_segments(self) -> list[_Segment]:
+        return [
             _Segment(int(match[1]), int(match[2]), child)
             for child in self.folder.children()
             if (match := _SEGMENT_NAME.fullmatch(child.name))
         ]
+
+    def _segments(self) -> list[_Segment]:
+        """The committed segments that no later one has absorbed, newest first."""
         live: list[_Segment] = []
-        for segment in sorted(found, key=lambda segment: -segment.last):
+        for segment in sorted(self._all_segments(), key=lambda segment: -segment.last):
             if (not live or segment.last < live[-1].first) and is_committed(segment.folder):
                 live.append(segment)
         return live

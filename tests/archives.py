@@ -50,21 +50,23 @@ ODD_TEXTS = [
     ".@ann, hello",
     ".@zed\nhello there",
     " .@ann indented",
-    "@ann @bob @ann! thanks\x1c@ @cy x\x85@bob",
+    "@ann @bob\u00a0@ann! thanks\x1c@ @cy\u2003x\x85@bob",
     "It is a a cat an it is",
     "The  tax, &amp; the\nplan the, it's",
     "not very good! isn't awfully bad, never table good",
     "fine fair poor",
-    "😀 SCHÖN été 𝐀𝐁 ａｂ 東京 ½² a_b https://t.example/x1",
+    "😀 SCHÖN e\u0301te\u0301 𝐀𝐁 ａｂ 東京 ½² a_b https://t.example/x1",
 ]
-ODD_RANGES = [None, [], [3], [None, 4], [2, None], [9, 2], [-6, -1], [-99, 2**40], [0, 5, 9], [-(2**63), 2**63 - 1]]
+MALFORMED_RANGES = [None, [], [3], [None, 4], [2, None], [0, 5, 9]]
+ODD_RANGES = [*MALFORMED_RANGES, [9, 2], [-6, -1], [-99, 2**40], [-(2**63), 2**63 - 1]]
 HANDLES = ["ann", "Ann", "bob", "cy", "dee", "", "null", "NULL", "pool", "ａ", "𝐀"]
 WORDS = "tax jobs vote school farm port good bad very not great ! the a".split()
 
 
 def mentioning(*handles):
     """An ``entities`` value that mentions the handles."""
-    return {"user_mentions": [{"id": 1, "name": f"Name {handle}", "screen_name": handle} for handle in handles]}
+    mentions = [{"id": 1, "name": f"Name {handle}", "screen_name": handle} for handle in handles]
+    return {"user_mentions": mentions}
 
 
 def tweet(id, text="", **fields):
@@ -84,7 +86,8 @@ def tweet(id, text="", **fields):
 
 def fetch(id, text="", minute=0, **fields):
     """A row of ``tweet_updates``, fetched so many minutes into 2018."""
-    return tweet(id, text, **fields) | {"fetched_at": datetime(2018, 1, 1, tzinfo=UTC) + timedelta(minutes=minute)}
+    fetched_at = datetime(2018, 1, 1, tzinfo=UTC) + timedelta(minutes=minute)
+    return tweet(id, text, fetched_at=fetched_at, **fields)
 
 
 def arrow_table(table, rows):
@@ -129,7 +132,11 @@ def write_awkward_archive(folder: Path, seed: int = 7) -> str:
         for _ in range(300)
     ]
     return write_archive(
-        folder, tweets=tweets, tweet_updates=updates + updates[:20], tweet_user=profiles, tweet_ratings=ratings
+        folder,
+        tweets=tweets,
+        tweet_updates=updates + updates[:20],
+        tweet_user=profiles,
+        tweet_ratings=ratings,
     )
 
 
@@ -142,6 +149,7 @@ def _awkward_tweet(chance: random.Random, ids: list[int]) -> dict:
     text = pick([pick(ODD_TEXTS), pick(ODD_TEXTS), " ".join(chance.choices(WORDS, k=chance.randrange(14)))])
     counters = [None, -3, 0, 0, 0, 1, 2, 2, 40, 2**62, 2**63 - 1]
     mentions = [None, {"id": 2}, {"screen_name": "ann"}, *mentioning(*HANDLES, "zed")["user_mentions"]]
+    entities = {"hashtags": some(["tax", "Tax", None]), "urls": some([""]), "user_mentions": some(mentions)}
     moment = START_OF_2009 + pick([-40 * YEAR, 0, 0, 0, 29 * DAY, YEAR, 3 * YEAR])
     return tweet(
         pick(ids),
@@ -158,5 +166,5 @@ def _awkward_tweet(chance: random.Random, ids: list[int]) -> dict:
         in_reply_to_status_id_str=pick([None, "", "null", "None", "nan", "NaN", "12"]),
         in_reply_to_user_id=pick([None, 2**53 + 1]),
         quoted_status_id_str=pick([None, "nan", " "]),
-        entities=pick([None, *[{"hashtags": some(["tax", "Tax", None]), "urls": some([""]), "user_mentions": some(mentions)}] * 4]),
+        entities=entities if chance.random() < 0.8 else None,
     )

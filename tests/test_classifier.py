@@ -48,18 +48,21 @@ def test_every_post_gets_the_raters_consensus_and_a_prediction(spark, awkward_di
 
 def test_held_out_labels_have_no_influence(spark, tmp_path):
     posts, ratings = rated_posts()
-    altered = [rating | {"label": "negative"} if rating["tweet_id"] % 5 == 0 else rating for rating in ratings]
-    first, second = (
-        rows_of(sentiment_classifier(spark, write_archive(tmp_path / name, tweets=posts, tweet_ratings=table)).select("id", "predicted"))
-        for name, table in [("original", ratings), ("altered", altered)]
-    )
+    altered = [row | {"label": "negative"} if row["tweet_id"] % 5 == 0 else row for row in ratings]
+
+    def predictions(name, table):
+        input_dir = write_archive(tmp_path / name, tweets=posts, tweet_ratings=table)
+        return rows_of(sentiment_classifier(spark, input_dir).select("id", "predicted"))
+
+    first, second = predictions("original", ratings), predictions("altered", altered)
     assert first == second
     assert dict(first) == {rating["tweet_id"]: rating["label"] for rating in ratings}
 
 
 def test_the_stored_model_labels_later_posts(spark, tmp_path, folder):
     posts, ratings = rated_posts()
-    sentiment_classifier(spark, write_archive(tmp_path / "input", tweets=posts, tweet_ratings=ratings), folder.path)
+    input_dir = write_archive(tmp_path / "input", tweets=posts, tweet_ratings=ratings)
+    sentiment_classifier(spark, input_dir, folder.path)
     later = frame(spark, "tweets", [tweet(1, "So CHEERY today"), tweet(2, "dreary, dreary")])
     model = StoredTable(folder / "tone_model").read()
     predicted = classifier.predict(later, frame(spark, "sentiment_lexicon", LEXICON), model)

@@ -39,7 +39,8 @@ def test_calendar_parts_are_utc(spark, seconds):
     seconds = [*seconds, START_OF_2009 - 1, START_OF_2009]
 
     def spelled(column):
-        return F.concat_ws(" ", *dates.date_parts(column).values(), dates.month_label(dates.utc_month_number(column)))
+        month = dates.month_label(dates.utc_month_number(column))
+        return F.concat_ws(" ", *dates.date_parts(column).values(), month)
 
     expected = [f"{datetime.fromtimestamp(second, UTC):%H %m %Y %Y-%m}" for second in seconds]
     assert applied(spark, spelled, seconds, "bigint") == expected
@@ -57,10 +58,11 @@ def test_white_space_is_pythons(spark):
         (handles.retweet_source, {"RT @bob: hi": "bob", "RT @bob hi: x": "bob", "RT @bob:hi x": "bob:hi"}),
         (handles.retweet_source, {"RT @bob:": "bob:", "RT @: hi": "", "rt @bob: hi": None, None: None}),
         (handles.typed_handles, {"@ann @bob hi\n@ann!": ["@ann", "@bob", "@ann!"], "@a at @ 5": ["@a", "@"]}),
-        (handles.tweet_kind, {"RT @a": "retweet", ".@a": "public", "@a": "reply", "a @b": "other", None: "other"}),
+        (handles.tweet_kind, {"RT @a": "retweet", ".@a": "public", "@a": "reply"}),
+        (handles.tweet_kind, {"a @b": "other", None: "other"}),
         (text.without_filler_words, {"It is a a cat": "it a cat", "a b, a. an": "a b, a. an", None: None}),
         (text.lower_pieces, {"ΟΔΟΣ ΣΑΣ  İ": "ΟΔΟΣ ΣΑΣ  İ".lower().split(" ")}),
-        (text.model_terms, {"https://t.co/x1 a_b": ["https", "co", "x1", "a_b"], "𝐀 aébc": ["ae", "bc"]}),
+        (text.model_terms, {"https://t.co/x1 a_b": ["https", "co", "x1", "a_b"], "𝐀 ae\u0301bc": ["ae", "bc"]}),
     ],
 )
 def test_worked_examples(spark, function, examples):

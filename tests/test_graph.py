@@ -11,7 +11,8 @@ from tests.archives import mentioning, tweet, write_archive
 from tests.compare import run_sql
 
 MENTIONS = """
-    SELECT * FROM (SELECT screen_name AS source, unnest(entities.user_mentions).screen_name AS target FROM tweets)
+    SELECT *
+    FROM (SELECT screen_name AS source, unnest(entities.user_mentions).screen_name AS target FROM tweets)
     WHERE source <> target
 """
 
@@ -22,7 +23,8 @@ def mention_weights(input_dir):
 
 def plain_pagerank(input_dir, iterations):
     weights = mention_weights(input_dir)
-    nodes = {*run_sql(input_dir, "FROM tweets")["screen_name"].to_pylist(), *(target for _, target in weights)}
+    authors = run_sql(input_dir, "FROM tweets")["screen_name"].to_pylist()
+    nodes = {*authors, *(target for _, target in weights)}
     sent = Counter(source for source, _ in weights.elements())
     scores = dict.fromkeys(nodes, 1 / len(nodes))
     for _ in range(iterations):
@@ -53,7 +55,8 @@ def test_influence_by_shuffle_joins(spark, awkward_dir, as_if_huge):
 
 
 def test_without_mentions_all_authors_are_equal(spark, tmp_path):
-    input_dir = write_archive(tmp_path, tweets=[tweet(1, entities=mentioning("ann")), tweet(2, screen_name="bob")])
+    posts = [tweet(1, entities=mentioning("ann")), tweet(2, screen_name="bob")]
+    input_dir = write_archive(tmp_path, tweets=posts)
     assert dict(jobs.mention_influence(spark, input_dir).collect()) == pytest.approx({"ann": 0.5, "bob": 0.5})
     assert jobs.mention_communities(spark, input_dir).collect() == []
 
@@ -79,11 +82,12 @@ def test_roots_of_a_long_chain_and_a_wide_tree(spark, at_any_size):
 def test_planted_blocs_are_told_apart_although_all_mention_one_hub(spark, tmp_path):
     chance = random.Random(3)
     blocs = [[f"{name}{number}" for number in range(15)] for name in ("red", "blue", "green", "gold")]
-    posts = [
-        tweet(0, screen_name=member, entities=mentioning(*chance.sample(bloc, 8), "hub", chance.choice(chance.choice(blocs))))
-        for bloc in blocs
-        for member in bloc
-    ]
+
+    def post_by(member, bloc):
+        mentions = mentioning(*chance.sample(bloc, 8), "hub", chance.choice(chance.choice(blocs)))
+        return tweet(0, screen_name=member, entities=mentions)
+
+    posts = [post_by(member, bloc) for bloc in blocs for member in bloc]
     found = jobs.mention_communities(spark, write_archive(tmp_path, tweets=posts)).toPandas()
     groups = [sorted(set(members) - {"hub"}) for _, members in found.groupby("community").screen_name]
     assert sorted(filter(None, groups)) == sorted(map(sorted, blocs))

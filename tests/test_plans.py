@@ -21,7 +21,14 @@ def plan(spark, small_dir, monkeypatch):
 
 @pytest.mark.parametrize(
     "name",
-    ["prepare_tweets", "numbered_mentions", "normalize_ids", "strip_filler_words", "clean_text", "score_sentiment"],
+    [
+        "prepare_tweets",
+        "numbered_mentions",
+        "normalize_ids",
+        "strip_filler_words",
+        "clean_text",
+        "score_sentiment",
+    ],
 )
 def test_row_by_row_jobs_neither_shuffle_nor_leave_the_jvm(plan, name):
     assert not re.search("Exchange|Python|Arrow", plan(name))
@@ -63,7 +70,9 @@ def test_texts_are_split_only_once(plan, name, costly):
     assert plan(name).count(costly) == 1
 
 
-@pytest.mark.parametrize("name", ["word_cloud_terms_by_year", "top_terms_per_account", "top_tweets_per_account"])
+@pytest.mark.parametrize(
+    "name", ["word_cloud_terms_by_year", "top_terms_per_account", "top_tweets_per_account"]
+)
 def test_groups_are_cut_to_their_top_before_the_shuffle(plan, name):
     assert re.search("WindowGroupLimit .* Partial", plan(name))
 
@@ -81,8 +90,8 @@ def test_published_views_answer_sql_and_replace_earlier_ones(spark, small_dir, a
     for input_dir in (small_dir, awkward_dir):
         for name in ("prepare_tweets", "account_profile", "stored_account_ranking"):
             JOBS[name](spark, input_dir)
-    counts = ("tweets_per_user", "retweet_source_counts", "public_counts", "mention_counts", "replies_received")
-    for view in (*counts, "account_profile"):
+    counts = ("retweet_source_counts", "public_counts", "mention_counts", "replies_received")
+    for view in (*counts, "tweets_per_user", "account_profile"):
         assert_as_defined(spark.sql(f"SELECT * FROM {view}"), awkward_dir, view)
     assert_as_defined(spark.table("prepared_tweets"), awkward_dir, "prepare_tweets")
     assert spark.table("raw_tweets").count() == tables.read_tweets(spark, awkward_dir).count()

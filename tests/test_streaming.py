@@ -1,11 +1,13 @@
 """Streams give the batch result however their input is cut, and wherever they are stopped."""
 
+import os
 import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from postlytics.catalog import jobs
 from postlytics.sources.tables import SCHEMAS
@@ -27,7 +29,9 @@ def deliver(folder: Path, name: str, table) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_files_and_stops_around_commits_change_nothing(spark, awkward_dir, tmp_path, folder, monkeypatch, name):
+def test_shuffled_files_and_stops_around_commits_change_nothing(
+    spark, awkward_dir, tmp_path, folder, monkeypatch, name
+):
     inbox, held_back = tmp_path / "inbox", {}
     for table in SCHEMAS:
         rows = pq.read_table(Path(awkward_dir) / f"{table}.parquet")
@@ -59,9 +63,11 @@ def test_shuffled_files_and_stops_around_commits_change_nothing(spark, awkward_d
 
 def test_a_late_post_unites_two_sessions(spark, tmp_path, folder):
     def after_delivering(*seconds):
-        deliver(tmp_path, "tweets", arrow_table("tweets", [tweet(1, created_at=second) for second in seconds]))
+        posts = [tweet(1, created_at=second) for second in seconds]
+        deliver(tmp_path, "tweets", arrow_table("tweets", posts))
         result = stream_posting_sessions(spark, str(tmp_path), folder.path)
-        return sorted(result.selectExpr("unix_seconds(session_start)", "unix_seconds(session_end)", "tweet_count").collect())
+        bounds = F.unix_seconds("session_start"), F.unix_seconds("session_end")
+        return sorted(result.select(*bounds, "tweet_count").collect())
 
     assert after_delivering(0, 3_600, 5_401) == [(0, 0, 1), (3_600, 3_600, 1), (5_401, 5_401, 1)]
     assert after_delivering(1_800) == [(0, 3_600, 3), (5_401, 5_401, 1)]
@@ -74,12 +80,20 @@ def test_a_reply_waits_for_its_parent_and_is_matched_once(spark, tmp_path, folde
         return rows_of(stream_reply_matches(spark, str(tmp_path), folder.path))
 
     parent = tweet(1, created_at=0)
-    in_time, too_late = (tweet(id, user_id=7, created_at=DAY + id - 2, in_reply_to_status_id=1) for id in (2, 3))
+    in_time = tweet(2, user_id=7, created_at=DAY, in_reply_to_status_id=1)
+    too_late = tweet(3, user_id=7, created_at=DAY + 1, in_reply_to_status_id=1)
     assert after_delivering(in_time, too_late) == []
     assert after_delivering(parent) == [(2, 7, 1, 1, DAY)]
     assert after_delivering(parent, in_time) == [(2, 7, 1, 1, DAY)]
 
 
+def test_a_file_that_arrives_with_an_old_time_stamp_counts(spark, tmp_path, folder):
+    for part, modified_at in enumerate([None, (0, 0)]):
+        deliver(tmp_path, "tweets", arrow_table("tweets", [tweet(part)]))
+        os.utime(tmp_path / "tweets.parquet" / f"part-{part}.parquet", modified_at)
+        assert stream_hourly_volume(spark, str(tmp_path), folder.path).first().tweet_count == part + 1
+
+
 def test_a_folder_without_files_gives_an_empty_table(spark, tmp_path, folder):
     (tmp_path / "tweets.parquet").mkdir()
     result = stream_hourly_volume(spark, str(tmp_path), folder.path)
@@ -93,7 +107,8 @@ def test_a_stream_leaves_the_session_settings_alone(spark, awkward_dir):
 
 
 def test_upserts_and_deletions_survive_the_merging_of_segments(spark, folder):
-    table, expected, chance = StreamTable(folder, "key bigint, value bigint", ["key"], fan_in=2), {}, random.Random(4)
+    table = StreamTable(folder, "key bigint, value bigint", ["key"], fan_in=2)
+    expected, chance = {}, random.Random(4)
     for batch_id in range(11):
         changes = [(key, batch_id, chance.random() < 0.3) for key in chance.sample(range(8), 3)]
         table.commit(spark.createDataFrame(changes, ["key", "value", DELETED]), batch_id)
@@ -118,4 +133,4 @@ def test_segments_of_an_earlier_run_are_never_removed(spark, folder):
     later_run = StreamTable(folder, "id bigint", fan_in=2)
     for batch_id in (1, 2):
         later_run.commit(spark.range(1), batch_id)
-    assert earlier.exists() and later_run.read().count() == 3
+    assert later_run.superseded() == [earlier] and later_run.read().count() == 3
