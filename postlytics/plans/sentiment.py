@@ -5,6 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.operators import classifier, sentiment
+from postlytics.operators.tweets import preview
 from postlytics.sources.stored import StoredTable
 from postlytics.sources.tables import read_lexicon, read_ratings, read_tweets_for_text_work
 from postlytics.sources.workspace import materialize, output_folder
@@ -17,6 +18,11 @@ def score_sentiment(spark: SparkSession, input_dir: str) -> DataFrame:
     return _scored(spark, input_dir).select("id", "sentiment")
 
 
+def preview_scored_tweets(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Show the first five posts with their scores, to check the lexicon against real texts."""
+    return preview(sentiment.scored_texts(_scored(spark, input_dir)), 5)
+
+
 def nonnegative_tweets(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank the positive and neutral posts, most positive first."""
     return sentiment.nonnegative_tweets(_scored(spark, input_dir))

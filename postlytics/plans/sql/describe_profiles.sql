@@ -6,6 +6,8 @@ FROM unnest(['tweet_count', 'retweet_count', 'public_count', 'mention_count', 'r
 LEFT JOIN (
     SELECT column_name, value::DOUBLE AS value
     FROM {{account_profile}}
-    UNPIVOT (value FOR column_name IN (tweet_count, retweet_count, public_count, mention_count, replies_received))
+    UNPIVOT (
+        value FOR column_name IN (tweet_count, retweet_count, public_count, mention_count, replies_received)
+    )
 ) USING (column_name)
 GROUP BY column_name

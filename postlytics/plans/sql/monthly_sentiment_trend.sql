@@ -1,4 +1,6 @@
-WITH scored AS (SELECT date_trunc('month', posted_at)::TIMESTAMP AS start, id, sentiment FROM {{scored_tweets}}),
+WITH scored AS (
+    SELECT date_trunc('month', posted_at)::TIMESTAMP AS start, id, sentiment FROM {{scored_tweets}}
+),
 calendar AS (SELECT unnest(generate_series(min(start), max(start), INTERVAL 1 MONTH)) AS start FROM scored),
 months AS (
     SELECT start, count(id) AS tweet_count, count(sentiment) AS scored, avg(sentiment) AS own_mean,

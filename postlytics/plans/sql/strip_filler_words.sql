@@ -1,4 +1,4 @@
 SELECT id,
-    list_reduce([' a ', ' is ', ' it ', ' an '], lambda kept, filler: replace(kept, filler, ' '), lower(just_text))
+    lower(just_text).replace(' a ', ' ').replace(' is ', ' ').replace(' it ', ' ').replace(' an ', ' ')
         AS stripped
 FROM {{displayed_tweets}}

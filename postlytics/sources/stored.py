@@ -44,6 +44,7 @@ class StoredTable:
 
     def __init__(self, folder: Location) -> None:
         self.folder = folder
+        self._written: list[OwnFolder] = []
 
     def replace(
         self, rows: DataFrame, *, label: str = "", partition_by: Sequence[str] = ()
@@ -55,7 +56,13 @@ class StoredTable:
         versions = self._versions()
         number = int(_VERSION_NAME.fullmatch(versions[-1].name)["number"]) + 1 if versions else 1
         name = f"v{number:06d}-{label}" if label else f"v{number:06d}"
-        return read_folders(commit_folder(rows, self.folder / name, partition_by))
+        self._written.append(commit_folder(rows, self.folder / name, partition_by))
+        return read_folders(self._written[-1])
+
+    def discard_own_history(self) -> None:
+        """Remove the versions that this object has written and replaced again."""
+        while len(self._written) > 1:
+            self._written.pop(0).remove()
 
     def read_or_build(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Read the table if its content carries the label; otherwise build and store it first."""

@@ -6,29 +6,31 @@ executor, and unlike cached data they tell the optimiser their true size.
 
 import tempfile
 import uuid
-from weakref import WeakKeyDictionary
+from threading import RLock
 
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.sources.locations import Location, OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_scratch_folders: WeakKeyDictionary[SparkContext, OwnFolder] = WeakKeyDictionary()
+# The scratch folder that this process has made in each shared folder.
+_scratch_roots: dict[Location, OwnFolder] = {}
+_lock = RLock()
 
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
-    path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if path:
+    if path := spark.conf.get(CHECKPOINT_SETTING, None):
         return Location(spark, path)
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    local = OwnFolder(spark, f"file:{tempfile.mkdtemp(prefix='postlytics-')}")
-    local.remove_at_exit()
-    context.setCheckpointDir(local.path)
+    with _lock:
+        if context.getCheckpointDir() is None:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+            local = OwnFolder(spark, f"file:{tempfile.mkdtemp(prefix='postlytics-')}")
+            local.remove_at_exit()
+            context.setCheckpointDir(local.path)
     return Location(spark, context.getCheckpointDir())
 
 
@@ -41,12 +43,22 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
 
 def scratch_folder(spark: SparkSession) -> Location:
     """A path not used before, for data that is needed only until the application ends."""
-    context = spark.sparkContext
-    if context not in _scratch_folders:
-        root = (shared_folder(spark) / f"postlytics-scratch-{uuid.uuid4().hex}").make_folder()
-        root.remove_at_exit()
-        _scratch_folders[context] = root
-    return Location(spark, _scratch_folders[context].path) / uuid.uuid4().hex
+    shared = shared_folder(spark)
+    with _lock:
+        if shared not in _scratch_roots:
+            _scratch_roots[shared] = (shared / f"postlytics-scratch-{uuid.uuid4().hex}").make_folder()
+            _scratch_roots[shared].remove_at_exit()
+        return shared / _scratch_roots[shared].name / uuid.uuid4().hex
+
+
+def clear_scratch() -> None:
+    """Remove this application's intermediate tables before it ends, as a long session may need to.
+
+    Results that were not stored can no longer be read afterwards.
+    """
+    with _lock:
+        while _scratch_roots:
+            _scratch_roots.popitem()[1].remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

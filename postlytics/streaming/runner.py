@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 # By default Spark silently skips a new file whose time stamp is a week older than the newest.
 _ANY_FILE_AGE = "36500d"
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -70,7 +73,7 @@ def run_into(
         .trigger(**trigger)
         .foreachBatch(store)
     )
-    with _state_defaults(spark):
+    with _starting, _state_defaults(spark):
         query = writer.start()
     try:
         query.awaitTermination()

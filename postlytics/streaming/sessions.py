@@ -51,7 +51,7 @@ class SessionTracker:
 
     def __init__(self, table: StreamTable, gap: int = SESSION_GAP) -> None:
         self._table, self._gap = table, gap
-        self._arrived = LoopState()
+        self._arrived, self._nearby = LoopState(), LoopState()
 
     def changes(self, batch: DataFrame, _batch_id: int) -> DataFrame:
         """The new and the grown sessions, and deletions for those that were absorbed."""
@@ -62,11 +62,15 @@ class SessionTracker:
             F.expr(f"min(session_start) - INTERVAL {self._gap} SECONDS AS earliest"),
             F.expr(f"max(session_end) + INTERVAL {self._gap} SECONDS AS latest"),
         )
-        nearby = (
-            lookup_join(self._table.read(), reach, "user_id", size=arrived.count())
-            .where("session_end >= earliest AND session_start <= latest")
-            .drop("earliest", "latest")
-        )
+
+        def within_reach(stored: DataFrame) -> DataFrame:
+            return (
+                lookup_join(stored, reach, "user_id", size=arrived.count())
+                .where("session_end >= earliest AND session_start <= latest")
+                .drop("earliest", "latest")
+            )
+
+        nearby = self._nearby.advance(self._table.read(within_reach))
         united = unite(arrived.unionByName(nearby), self._gap)
         absorbed = nearby.join(united, list(SESSION_KEY), "left_anti")
         return united.withColumn(DELETED, F.lit(False)).unionByName(absorbed.withColumn(DELETED, F.lit(True)))

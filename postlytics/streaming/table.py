@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -63,12 +63,16 @@ class StreamTable:
         name = f"batches-{first:010d}-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
         self._written.append(commit_folder(rows, self.folder / name))
 
-    def read(self) -> DataFrame:
-        """The table after the last committed batch."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table after the last committed batch.
+
+        ``narrow`` may drop rows before the shuffle that combines the segments. If it keeps a row,
+        it must keep the newer rows of the same key too.
+        """
         folders = [segment.folder for segment in self._segments()]
         if not folders:
             return small_table(self.folder.spark, [], self.schema)
-        rows = read_folders(*folders)
+        rows = narrow(read_folders(*folders))
         return _without_deleted(self._newest(rows) if folders[1:] else rows).drop(_BATCH, DELETED)
 
     def is_empty(self) -> bool:

@@ -27,8 +27,9 @@ def defined_rows(input_dir, job_name) -> list[dict]:
 
 
 def assert_as_defined(result, input_dir, job_name):
-    """The result has the columns, types and rows of the job's SQL definition, in any order."""
-    actual, expected = result.toArrow(), run_sql(input_dir, DEFINITIONS[job_name])
+    """A DataFrame or Arrow table has the columns, types and rows of the job's SQL definition."""
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    expected = run_sql(input_dir, DEFINITIONS[job_name])
     assert actual.column_names == expected.column_names
     assert [_kind(t) for t in actual.schema.types] == [_kind(t) for t in expected.schema.types]
     assert actual.num_rows == expected.num_rows

@@ -4,9 +4,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from postlytics import limits
 from postlytics.sources.locations import Location
 from tests import archives
+from tests.sizes import lowered_limits
 
 
 @pytest.fixture(scope="session")
@@ -65,19 +65,9 @@ def without_coalescing(spark):
 
 
 @pytest.fixture
-def as_if_huge(monkeypatch):
-    """Lower every size limit, so that small tables take the paths meant for very large ones."""
-    lowered = {
-        "BROADCAST_ROWS": 0,
-        "ROWS_PER_KEY_SLICE": 3,
-        "WINDOW_ROWS": 0,
-        "INLINE_WORDS": 2,
-        "WORK_PER_BLOCK": 5_000,
-        "DIRECT_EXCHANGE_BLOCKS": 1,
-        "TERMS_PER_TILE": 3,
-    }
-    for name, value in lowered.items():
-        monkeypatch.setattr(limits, name, value)
+def as_if_huge():
+    with lowered_limits():
+        yield
 
 
 @pytest.fixture(params=["ordinary", "huge"])

@@ -4,6 +4,8 @@ import pytest
 
 from postlytics.catalog import jobs
 from tests.compare import DEFINITIONS, assert_as_defined, defined_rows
+from tests.parallel import run_for_selected_names
+from tests.sizes import lowered_limits
 
 JOBS = jobs()
 
@@ -24,25 +26,39 @@ ORDERED_BY = {
 }
 
 
+def check(result, input_dir, name):
+    assert_as_defined(result, input_dir, name)
+    if column := ORDERED_BY.get(name):
+        assert result[column].to_pylist() == [row[column] for row in defined_rows(input_dir, name)]
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def input_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, input_dir):
+    return run_for_selected_names(request, lambda name: JOBS[name](spark, input_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def results_as_if_huge(request, spark, awkward_dir):
+    with lowered_limits():
+        return run_for_selected_names(request, lambda name: JOBS[name](spark, awkward_dir).toArrow())
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
-@pytest.mark.parametrize("archive", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_its_definition(spark, request, archive, name):
-    input_dir = request.getfixturevalue(archive)
-    assert_as_defined(JOBS[name](spark, input_dir), input_dir, name)
+def test_job_matches_its_definition(results, input_dir, name):
+    check(results[name].result(), input_dir, name)
 
 
 @pytest.mark.parametrize("name", [name for name in DEFINITIONS if not name.startswith("stream_")])
-def test_methods_for_huge_tables_give_the_same_result(spark, awkward_dir, as_if_huge, name):
-    assert_as_defined(JOBS[name](spark, awkward_dir), awkward_dir, name)
+def test_methods_for_huge_tables_give_the_same_result(results_as_if_huge, awkward_dir, name):
+    check(results_as_if_huge[name].result(), awkward_dir, name)
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_the_archives_give_every_definition_some_rows(sample_dir, awkward_dir, name):
     assert defined_rows(sample_dir, name)
     assert defined_rows(awkward_dir, name)
-
-
-@pytest.mark.parametrize(("name", "column"), ORDERED_BY.items())
-def test_rankings_come_in_order(spark, sample_dir, name, column):
-    expected = [row[column] for row in defined_rows(sample_dir, name)]
-    assert [row[column] for row in JOBS[name](spark, sample_dir).collect()] == expected

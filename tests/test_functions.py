@@ -62,7 +62,8 @@ def test_white_space_is_pythons(spark):
         (handles.tweet_kind, {"a @b": "other", None: "other"}),
         (text.without_filler_words, {"It is a a cat": "it a cat", "a b, a. an": "a b, a. an", None: None}),
         (text.lower_pieces, {"ΟΔΟΣ ΣΑΣ  İ": "ΟΔΟΣ ΣΑΣ  İ".lower().split(" ")}),
-        (text.model_terms, {"https://t.co/x1 a_b": ["https", "co", "x1", "a_b"], "𝐀 ae\u0301bc": ["ae", "bc"]}),
+        (text.model_terms, {"https://t.co/x1 a_b": ["https", "co", "x1", "a_b"]}),
+        (text.model_terms, {"𝐀 ae\u0301bc": ["ae", "bc"]}),
     ],
 )
 def test_worked_examples(spark, function, examples):

@@ -16,7 +16,14 @@ from postlytics.sources import tables
 from postlytics.sources.locations import Location
 from postlytics.sources.schemas import TWEETS, SchemaError, require_schema
 from postlytics.sources.stored import StoredTable
-from postlytics.sources.workspace import CHECKPOINT_SETTING, LoopState, materialize, shared_folder
+from postlytics.sources.workspace import (
+    CHECKPOINT_SETTING,
+    LoopState,
+    clear_scratch,
+    materialize,
+    output_folder,
+    shared_folder,
+)
 from tests.archives import arrow_table, fetch, tweet, write_archive
 from tests.compare import DEFINITIONS, assert_as_defined, defined_rows, plan_of, rows_of
 
@@ -46,12 +53,30 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in path for path in files)
 
 
+def test_clearing_the_scratch_folder_spares_stored_tables(spark):
+    intermediate = materialize(spark.range(3, numPartitions=1))
+    (file,) = intermediate.inputFiles()
+    stored = StoredTable(output_folder(spark, None)).replace(intermediate)
+    clear_scratch()
+    assert not Location(spark, file).exists()
+    assert materialize(stored).count() == 3
+
+
+def test_a_table_discards_only_versions_that_it_wrote_itself(spark, folder):
+    StoredTable(folder).replace(spark.range(1))
+    table = StoredTable(folder)
+    for size in (2, 3):
+        table.replace(spark.range(size))
+    table.discard_own_history()
+    assert [version.name for version in folder.children()] == ["v000001", "v000003"]
+
+
 def test_a_loop_keeps_only_its_newest_state(spark):
     state = LoopState()
     first = state.advance(spark.range(3, numPartitions=1))
     (old_file,) = first.inputFiles()
     assert state.advance(first.where("id > 0")).count() == 2
-    assert not Path(old_file.removeprefix("file://")).exists()
+    assert not Location(spark, old_file).exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

@@ -3,6 +3,7 @@
 import os
 import random
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,6 +17,7 @@ from postlytics.streaming.runner import Pace
 from postlytics.streaming.table import DELETED, StreamTable
 from tests.archives import DAY, arrow_table, tweet
 from tests.compare import assert_as_defined, rows_of
+from tests.parallel import run_for_selected_names
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -28,37 +30,50 @@ def deliver(folder: Path, name: str, table) -> None:
     pq.write_table(table, target / f"part-{len(list(target.iterdir()))}.parquet")
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_shuffled_files_and_stops_around_commits_change_nothing(
-    spark, awkward_dir, tmp_path, folder, monkeypatch, name
-):
-    inbox, held_back = tmp_path / "inbox", {}
-    for table in SCHEMAS:
-        rows = pq.read_table(Path(awkward_dir) / f"{table}.parquet")
-        order = random.Random(2).sample(range(len(rows)), len(rows))
-        parts = [rows]
-        if table in ("tweets", "tweet_updates"):
-            *parts, held_back[table] = (rows.take(order[start::4]) for start in range(4))
-        for part in parts:
-            deliver(inbox, table, part)
+@pytest.fixture(scope="module")
+def interrupted_runs(request, spark, awkward_dir, tmp_path_factory):
+    """Each stream's table after a rough run, and once more after a run without new files.
 
-    commit, stops = StreamTable.commit, {1: "before", 2: "after"}
+    The rows are shuffled into four files. The stream is stopped just before it commits the second and
+    just after it commits the third, and the fourth arrives only then.
+    """
+    commit, stopped = StreamTable.commit, set()
 
     def stopping_commit(table, changes, batch_id):
-        stop = stops.pop(batch_id, None)
-        if stop != "before":
+        first_attempt = (table.folder, batch_id) not in stopped
+        stopped.add((table.folder, batch_id))
+        if not (first_attempt and batch_id == 1):
             commit(table, changes, batch_id)
-        if stop:
+        if first_attempt and batch_id in (1, 2):
             raise InterruptedError
 
-    monkeypatch.setattr(StreamTable, "commit", stopping_commit)
-    for _ in range(2):
-        with pytest.raises(StreamingQueryException, match="InterruptedError"):
-            STREAMS[name](spark, str(inbox), folder.path, FILE_BY_FILE)
-    for table, part in held_back.items():
-        deliver(inbox, table, part)
-    assert_as_defined(STREAMS[name](spark, str(inbox), folder.path, FILE_BY_FILE), awkward_dir, name)
-    assert_as_defined(STREAMS[name](spark, str(inbox), folder.path), awkward_dir, name)
+    def run(name):
+        inbox, output, held_back = root / name / "inbox", str(root / name / "output"), {}
+        for table in SCHEMAS:
+            rows = pq.read_table(Path(awkward_dir) / f"{table}.parquet")
+            order = random.Random(2).sample(range(len(rows)), len(rows))
+            parts = [rows]
+            if table in ("tweets", "tweet_updates"):
+                *parts, held_back[table] = (rows.take(order[start::4]) for start in range(4))
+            for part in parts:
+                deliver(inbox, table, part)
+        tables_written = 2 if name == "stream_reply_matches" else 1
+        for _ in range(2 * tables_written):
+            with pytest.raises(StreamingQueryException, match="InterruptedError"):
+                STREAMS[name](spark, str(inbox), output, FILE_BY_FILE)
+        for table, part in held_back.items():
+            deliver(inbox, table, part)
+        return [STREAMS[name](spark, str(inbox), output, FILE_BY_FILE).toArrow() for _ in range(2)]
+
+    root = tmp_path_factory.mktemp("streams")
+    with mock.patch.object(StreamTable, "commit", stopping_commit):
+        return run_for_selected_names(request, run)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_shuffled_files_and_stops_around_commits_change_nothing(interrupted_runs, awkward_dir, name):
+    for table in interrupted_runs[name].result():
+        assert_as_defined(table, awkward_dir, name)
 
 
 def test_a_late_post_unites_two_sessions(spark, tmp_path, folder):
