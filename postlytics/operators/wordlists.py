@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from postlytics import limits
 from postlytics.functions.values import constant
 from postlytics.operators.joins import salted_join
+from postlytics.sources.workspace import materialize
 
 
 def with_entries(rows: DataFrame, words: str, table: DataFrame, name: str) -> DataFrame:
@@ -56,10 +57,11 @@ def _collect_if_short(table: DataFrame, rows: DataFrame) -> list[dict] | None:
 
 def _with_known_words(rows: DataFrame, words: str, table: DataFrame) -> DataFrame:
     """Add ``_known``, the part of the table that the row's own words need, as a map."""
-    occurrences = rows.select(words).distinct().withColumn("word", F.explode(F.array_distinct(words)))
+    keyed = rows.withColumn("_text", F.unhex(F.sha2(F.to_json(words), 256)))
+    occurrences = materialize(keyed.select("_text", F.explode_outer(words).alias("word")).distinct())
     known = (
         salted_join(occurrences, table, "word")
-        .groupBy(words)
+        .groupBy("_text")
         .agg(F.expr("map_from_entries(collect_list(struct(word, entry))) AS _known"))
     )
-    return salted_join(rows, known, words, "left")
+    return salted_join(keyed, known, "_text", "left")
