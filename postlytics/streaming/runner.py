@@ -68,7 +68,8 @@ def run_into(
 
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     writer = (
-        stream.writeStream.outputMode("update")
+        stream.writeStream.queryName(table.folder.path)
+        .outputMode("update")
         .option("checkpointLocation", (table.folder / "_stream").path)
         .trigger(**trigger)
         .foreachBatch(store)

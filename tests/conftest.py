@@ -56,12 +56,17 @@ def folder(spark, tmp_path):
 
 
 @pytest.fixture
-def without_coalescing(spark):
-    """Keep all shuffle partitions, which Spark would merge into one for tables this small."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
+def full_shuffles(spark):
+    """Keep Spark from merging partitions and broadcasting, as it would for tables this small."""
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     yield
-    spark.conf.unset(setting)
+    for key in settings:
+        spark.conf.unset(key)
 
 
 @pytest.fixture

@@ -76,13 +76,13 @@ def test_tiles_are_those_of_ntile_even_within_copies(spark):
     assert rows_of(with_tiles(rows, ["x"], tiles=5)) == rows_of(expected)
 
 
-def test_positions_run_on_across_partitions(spark, without_coalescing):
+def test_positions_run_on_across_partitions(spark, full_shuffles):
     numbered, total = with_position(spark.range(1_000).selectExpr("id * 7 % 1000 AS x"), ["x"], "position")
     assert total == 1_000 and len(numbered.inputFiles()) > 1
     assert numbered.where("position != x").isEmpty()
 
 
-def test_a_rank_that_most_rows_share_is_sorted_by_several_tasks(spark, without_coalescing):
+def test_a_rank_that_most_rows_share_is_sorted_by_several_tasks(spark, full_shuffles):
     rows = spark.range(8_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 0) AS x")
     assert max(map(len, ranked(rows, "x").rdd.glom().collect())) < 8_000 / 3
 

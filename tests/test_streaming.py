@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest import mock
 
@@ -24,10 +26,11 @@ FILE_BY_FILE = Pace(files_per_batch=1)
 
 
 def deliver(folder: Path, name: str, table) -> None:
-    """Add one file to an input table."""
+    """Add one file to an input table, at once, so that no stream sees half of it."""
     target = folder / f"{name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, target / f"part-{len(list(target.iterdir()))}.parquet")
+    pq.write_table(table, folder / "arriving")
+    (folder / "arriving").rename(target / f"part-{len(list(target.iterdir()))}.parquet")
 
 
 @pytest.fixture(scope="module")
@@ -109,6 +112,24 @@ def test_a_file_that_arrives_with_an_old_time_stamp_counts(spark, tmp_path, fold
         assert stream_hourly_volume(spark, str(tmp_path), folder.path).first().tweet_count == part + 1
 
 
+def test_a_polling_stream_takes_up_new_files_until_it_is_stopped(spark, tmp_path, folder):
+    deliver(tmp_path, "tweets", arrow_table("tweets", [tweet(1)]))
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(poll_every="100 milliseconds")
+        running = pool.submit(stream_hourly_volume, spark, str(tmp_path), folder.path, pace)
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            deliver(tmp_path, "tweets", arrow_table("tweets", [tweet(2)]))
+            while query.isActive and sum(batch.numInputRows for batch in query.recentProgress) < 2:
+                time.sleep(0.1)
+        finally:
+            query.stop()
+        assert running.result().first().tweet_count == 2
+
+
 def test_a_folder_without_files_gives_an_empty_table(spark, tmp_path, folder):
     (tmp_path / "tweets.parquet").mkdir()
     result = stream_hourly_volume(spark, str(tmp_path), folder.path)
