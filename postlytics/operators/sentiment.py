@@ -76,7 +76,7 @@ def mean_sentiment() -> Column:
 
 
 def scored_texts(scored: DataFrame) -> DataFrame:
-    """What a reader needs in order to judge each score: author, time and display text."""
+    """What a reader needs in order to check each score: author, time and display text."""
     columns = ("id", "screen_name", "created_at", "just_text", "sentiment")
     return prepare(scored, "sentiment").select(*columns)
 
