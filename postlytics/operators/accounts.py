@@ -6,7 +6,7 @@ several display names, the first in code point order stands for it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions import dates, handles
@@ -122,26 +122,16 @@ def account_profile(tweets: DataFrame, threshold: int = TYPED_HANDLE_THRESHOLD)
     authors = materialize(_authors(tweets).drop("user_id"))
     attention = appearances(tweets).where("kind != 'post'")
     received = materialize(_counts_per_handle(attention, threshold).drop("tweet_count"))
-
-    def only(count: str) -> str:
-        kept = {count, "name"} if count == "mention_count" else {count}
-        fields = (f"{name if name in kept else 'NULL'} AS {name}" for name in ("name", *RECEIVED_COUNTS))
-        return f"struct({', '.join(fields)})"
-
-    unclaimed = (
-        received.join(authors.select("screen_name").distinct(), "screen_name", "left_anti")
-        .selectExpr(f"inline(array({', '.join(map(only, RECEIVED_COUNTS))}))")
-        .dropna(how="all", subset=RECEIVED_COUNTS)
-    )
-    claimed = salted_join(authors, received, "screen_name", "left")
-    profile = claimed.unionByName(unclaimed, allowMissingColumns=True)
+    of_others = received.join(authors.select("screen_name").distinct(), "screen_name", "left_anti")
+    of_authors = salted_join(authors, received, "screen_name", "left")
+    profile = of_authors.unionByName(_one_row_per_count(of_others), allowMissingColumns=True)
     return profile.select("screen_name", "name", *COUNTED_KINDS)
 
 
 def merged_profile(tweets: DataFrame, threshold: int = TYPED_HANDLE_THRESHOLD) -> DataFrame:
     """One row per handle, whether it posts or is only talked about. Missing counts are null."""
     named = appearances(tweets).where(handles.is_named(F.col("handle")))
-    return _counts_per_handle(named, threshold).dropna(how="all", subset=list(COUNTED_KINDS))
+    return _counts_per_handle(named, threshold)
 
 
 def named_accounts(profiles: DataFrame) -> DataFrame:
@@ -191,10 +181,20 @@ def _counts_per_handle(rows: DataFrame, threshold: int) -> DataFrame:
         count_appearances(rows, ["handle", "name"])
         .groupBy(F.expr("handle AS screen_name"))
         .agg(F.expr("min(name) AS name"), *map(F.expr, kept))
+        .dropna(how="all", subset=list(COUNTED_KINDS))
     )
 
 
-def _first_and_last() -> tuple:
+def _one_row_per_count(received: DataFrame) -> DataFrame:
+    """Split each row into one for every count that it has. The name stays with the mentions."""
+    columns = ("name", *RECEIVED_COUNTS)
+    parts = (["retweet_count"], ["public_count"], ["name", "mention_count"], ["replies_received"])
+    rows = (", ".join(name if name in part else f"NULL AS {name}" for name in columns) for part in parts)
+    split = received.select(F.inline(F.array(*(F.expr(f"struct({row})") for row in rows))))
+    return split.dropna(how="all", subset=RECEIVED_COUNTS)
+
+
+def _first_and_last() -> tuple[Column, Column]:
     return (
         dates.instant(F.min("created_at")).alias("first_at"),
         dates.instant(F.max("created_at")).alias("last_at"),

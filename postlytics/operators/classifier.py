@@ -59,7 +59,7 @@ def train(tweets: DataFrame, lexicon: DataFrame, labels: DataFrame, min_posts: i
 def predict(tweets: DataFrame, lexicon: DataFrame, model: DataFrame) -> DataFrame:
     """The ``predicted`` label of each distinct id."""
     weights = model.select(F.expr("feature AS word"), F.struct(*LABELS).alias("entry"))
-    evidence = (f"aggregate(known, 0L, (sum, entry) -> sum + entry.{label}) AS {label}" for label in LABELS)
+    evidence = (f"aggregate(known, 0D, (sum, entry) -> sum + entry.{label}) AS {label}" for label in LABELS)
     return (
         with_entries(_with_features(tweets, lexicon), "features", weights, "entries")
         .selectExpr("id", "array_compact(entries) AS known")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlytics import limits
 from postlytics.operators.joins import lookup_join, repeated_join
 from postlytics.sources.tables import small_table
 from postlytics.sources.workspace import LoopState, materialize
@@ -22,6 +23,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
     passes it on as the average node would. An iteration is then a single join with no global sum in
     between, so several run as one query. Dead ends all act alike, and are one state until the last.
     """
+    if iterations < 1:
+        raise ValueError("PageRank needs at least one iteration.")
     numbered = _numbered_nodes(nodes, edges)
     size, senders = numbered.selectExpr("count(*)", "count(sent)").first()
     if size == 0:
@@ -105,20 +108,22 @@ def _is_star_forest(links: DataFrame) -> bool:
 def forest_roots(parents: DataFrame) -> DataFrame:
     """The ``root`` and the ``depth`` of each ``node`` of a forest, given its ``parent``.
 
-    Each step replaces a node's ancestor by that ancestor's own, which halves the way that is left.
-    A chain of a million nodes takes twenty steps.
+    Each step replaces a node's ancestor by that ancestor's own, which halves the way that is left,
+    so a chain of a million nodes takes twenty steps. A node that has reached its root drops out.
     """
-    saved = LoopState()
-    paths = saved.advance(parents.selectExpr("node", "parent AS root", "1 AS depth", "false AS done"))
-    size = unfinished = paths.count()
-    while unfinished:
-        onward = paths.selectExpr("node AS root", "struct(root, depth, done) AS onward")
-        extended = lookup_join(paths.where("NOT done"), onward, "root", "left", size).selectExpr(
-            "node",
-            "coalesce(onward.root, root) AS root",
-            "depth + coalesce(onward.depth, 0) AS depth",
-            "coalesce(onward.done, true) AS done",
+    latest = materialize(parents.selectExpr("node", "parent AS root", "1 AS depth", "false AS done"))
+    settled = latest.limit(0)
+    while size := (climbing := latest.where("NOT done")).count():
+        onward = settled.union(latest).selectExpr("node AS root", "struct(root, depth, done) AS onward")
+        if size <= limits.BROADCAST_ROWS:
+            onward = onward.join(F.broadcast(climbing.select("root")), "root", "left_semi")
+        settled = settled.union(latest.where("done"))
+        latest = materialize(
+            lookup_join(climbing, onward, "root", "left", size).selectExpr(
+                "node",
+                "coalesce(onward.root, root) AS root",
+                "depth + coalesce(onward.depth, 0) AS depth",
+                "coalesce(onward.done, true) AS done",
+            )
         )
-        paths = saved.advance(extended.union(paths.where("done")))
-        unfinished = not paths.where("NOT done").isEmpty()
-    return paths.drop("done")
+    return settled.union(latest).drop("done")
