@@ -26,6 +26,11 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def sql_string(text: str) -> str:
+    """SQL for any string. It is spelled as bytes, which need no quoting under any parser setting."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def evaluated_once(value: Column) -> Column:
     """Shield a costly expression, so that later filters and projections use its result.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from postlytics.functions import dates, handles
 from postlytics.operators import tweets as views
-from postlytics.operators.joins import salted_join, with_group_size
+from postlytics.operators.joins import lookup_join, with_group_size
 from postlytics.operators.statistics import counts_above
 from postlytics.sources.workspace import materialize
 
@@ -120,10 +120,12 @@ def account_profile(tweets: DataFrame, threshold: int = TYPED_HANDLE_THRESHOLD)
     those handles instead. Missing counts are null.
     """
     authors = materialize(_authors(tweets).drop("user_id"))
-    attention = appearances(tweets).where("kind != 'post'")
-    received = materialize(_counts_per_handle(attention, threshold).drop("tweet_count"))
-    of_others = received.join(authors.select("screen_name").distinct(), "screen_name", "left_anti")
-    of_authors = salted_join(authors, received, "screen_name", "left")
+    # Each author appears once under its handle, which marks the handles that belong to someone.
+    claims = authors.selectExpr("screen_name AS handle", "'post' AS kind")
+    events = appearances(tweets).where("kind != 'post'").unionByName(claims, allowMissingColumns=True)
+    received = materialize(_counts_per_handle(events, threshold)).withColumnRenamed("tweet_count", "owners")
+    of_authors = lookup_join(authors, received.where("owners > 0"), "screen_name", size=authors.count())
+    of_others = received.where("owners IS NULL")
     profile = of_authors.unionByName(_one_row_per_count(of_others), allowMissingColumns=True)
     return profile.select("screen_name", "name", *COUNTED_KINDS)
 

@@ -29,12 +29,15 @@ class Upsert:
         """The stored rows that give way."""
         return self._match("left_semi")
 
-    def merged(self) -> DataFrame:
-        """The resulting table, with each row's ``action``: kept, updated or inserted."""
+    def arrivals(self) -> DataFrame:
+        """The fresh rows, each with its ``action``: updated or inserted."""
         known = self.replaced().select(self.key).distinct().withColumn("action", F.lit("updated"))
-        arrived = self.fresh.join(known, self.key, "left").fillna({"action": "inserted"})
+        return self.fresh.join(known, self.key, "left").fillna({"action": "inserted"})
+
+    def merged(self) -> DataFrame:
+        """The resulting table: the arrivals, and the other stored rows with the action ``kept``."""
         kept = self._match("left_anti").withColumn("action", F.lit("kept"))
-        return kept.unionByName(arrived, allowMissingColumns=True)
+        return kept.unionByName(self.arrivals(), allowMissingColumns=True)
 
     def _match(self, how: str) -> DataFrame:
         return lookup_join(self.stored, self.fresh.select(self.key), self.key, how, self._size)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlytics.functions import dates, handles
 from postlytics.functions.text import display_text
-from postlytics.functions.values import evaluated_once, zero_if_negligible
+from postlytics.functions.values import evaluated_once, sql_string, zero_if_negligible
 from postlytics.operators.ranking import ranked
 from postlytics.operators.statistics import MEDIAN, histogram
 from postlytics.operators.tweets import prepare
@@ -20,26 +20,28 @@ from postlytics.sources.workspace import materialize
 # Words, apostrophes included, and exclamation marks.
 TOKEN = r"[\p{L}']+|!"
 
+# The words that negate what follows them, and the ending that makes any word do so.
+NEGATIONS = ("no", "not", "never")
+NEGATING_ENDING = "n't"
+
 # A hit is scored in whole units of 1/80,000: hundredths of polarity, times hundredths of intensity,
 # times halves for negation, times quarters for an exclamation. So hits that cancel give exactly 0.
 _UNIT = 100 * 100 * 2 * 4
 
 
-def _is_negation(token: str) -> str:
-    return f"({token} IN ('no', 'not', 'never') OR endswith({token}, 'n\\'t'))"
+def _negates(position: str) -> str:
+    token = f"get(_tokens, {position})"
+    listed = ", ".join(map(sql_string, NEGATIONS))
+    return f"({token} IN ({listed}) OR endswith({token}, {sql_string(NEGATING_ENDING)}))"
 
 
-_HITS = f"""
-    array_compact(transform(_entries, (entry, i) -> CASE WHEN entry.polarity != 0 THEN
-        greatest(-{_UNIT}L, least({_UNIT}L,
-            entry.polarity
-            * coalesce(get(_entries, i - 1).intensity, 100)
-            * if({_is_negation("get(_tokens, i - 1)")}
-                 OR get(_entries, i - 1).intensity != 100 AND {_is_negation("get(_tokens, i - 2)")},
-                 -1, 2)
-            * if(get(_tokens, i + 1) = '!', 5, 4)))
-    END))"""
+# The factors on the polarity of the token at position i.
+_HUNDREDTHS = "coalesce(get(_entries, i - 1).intensity, 100)"
+_HALVES = f"if({_negates('i - 1')} OR ({_HUNDREDTHS} != 100 AND {_negates('i - 2')}), -1, 2)"
+_QUARTERS = "if(get(_tokens, i + 1) = '!', 5, 4)"
 
+_HIT = f"greatest(-{_UNIT}L, least({_UNIT}L, entry.polarity * {_HUNDREDTHS} * {_HALVES} * {_QUARTERS}))"
+_HITS = f"array_compact(transform(_entries, (entry, i) -> if(entry.polarity != 0, {_HIT}, NULL)))"
 _MEAN = f"aggregate(_hits, 0L, (total, hit) -> total + hit) / ({_UNIT}L * greatest(size(_hits), 1))"
 
 

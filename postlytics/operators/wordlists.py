@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics import limits
-from postlytics.functions.values import constant
+from postlytics.functions.values import constant, sql_string
 from postlytics.operators.joins import salted_join
 from postlytics.sources.workspace import materialize
 
@@ -41,8 +41,7 @@ def without_listed(rows: DataFrame, words: str, table: DataFrame) -> DataFrame:
         kept = F.expr(f"filter({words}, word -> word != '' AND try_element_at(_known, word) IS NULL)")
         marked = _with_known_words(rows, words, table.withColumn("entry", F.lit(True)))
         return marked.withColumn(words, kept).select(*rows.columns)
-    # Words are spelled as bytes, which need no quoting.
-    literals = ", ".join(["''", *(f"string(X'{row['word'].encode().hex()}')" for row in listed)])
+    literals = ", ".join(["''", *(sql_string(row["word"]) for row in listed)])
     return rows.withColumn(words, F.expr(f"filter({words}, word -> word NOT IN ({literals}))"))
 
 

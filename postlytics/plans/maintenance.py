@@ -54,6 +54,7 @@ def tweet_table_upsert(spark: SparkSession, input_dir: str, output_dir: str | No
     """Merge later fetches into the tweet table: add new posts and replace refetched ones.
 
     Stores ``merged_tweets`` with all columns, and with ``action`` for what became of each row.
+    Every run applies the whole log of fetches to the harvest, so their order does not matter.
     """
     table = StoredTable(output_folder(spark, output_dir) / "merged_tweets")
     merged = table.replace(_refetched(spark, input_dir).merged())
