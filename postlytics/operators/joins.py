@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics import limits
-from postlytics.sources.workspace import materialize
+from postlytics.sources.workspace import cache_in_place, materialize
 
 # Bounds the broadcast of hot keys. A key that misses the cut holds under 1/10,000 of the rows.
 _MOST_HOT_KEYS = 10_000
@@ -88,8 +88,8 @@ def repeated_join(rows: DataFrame, key: str, size: int) -> Iterator[Callable[[Da
         yield lambda lookup: rows.join(F.broadcast(lookup), key)
         return
     hot = materialize(hot_keys(rows, key))
-    placed = with_salt(rows, hot, key).repartition(key, "_salt").sortWithinPartitions(key, "_salt")
-    placed.persist()
+    salted = with_salt(rows, hot, key)
+    placed = cache_in_place(salted.repartition(key, "_salt").sortWithinPartitions(key, "_salt"))
     try:
         yield lambda lookup: placed.join(with_every_salt(lookup, hot, key), [key, "_salt"]).drop("_salt")
     finally:

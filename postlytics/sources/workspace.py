@@ -66,6 +66,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_scan(rows, scratch_folder(rows.sparkSession))
 
 
+def cache_in_place(rows: DataFrame) -> DataFrame:
+    """Cache partitioned rows at once. Spark plans a shuffle for them as long as the cache is empty."""
+    rows.persist().count()
+    return rows
+
+
 class LoopState:
     """The table that an iterative job carries from step to step. Only the newest copy is kept."""
 

@@ -47,6 +47,21 @@ def plan_of(result) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_cached_rows(result) -> bool:
+    """Whether any shuffle moves a cached table, rather than something that was computed from it."""
+
+    def visit(node, moved: bool) -> list[bool]:
+        name, children = node.nodeName(), node.children()
+        if name == "InMemoryTableScan":
+            return [moved]
+        moved = name == "Exchange" or (moved and name in ("Project", "Filter", "Sort"))
+        return [found for index in range(children.size()) for found in visit(children.apply(index), moved)]
+
+    scans = visit(result._jdf.queryExecution().executedPlan().executedPlan(), False)
+    assert scans, "The plan reads no cached table."
+    return any(scans)
+
+
 def _kind(data_type: pa.DataType) -> str:
     if pa.types.is_timestamp(data_type):
         return "timestamp"

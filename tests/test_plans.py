@@ -5,9 +5,12 @@ import re
 import pytest
 
 from postlytics.catalog import jobs
+from postlytics.operators.joins import repeated_join
+from postlytics.operators.nmf.factorization import BlockedMatrix, Factorization, Layout
+from postlytics.operators.nmf.solvers import AnchoredSolver
 from postlytics.operators.tweets import tweets_in_year
 from postlytics.sources import tables
-from tests.compare import assert_as_defined, plan_of
+from tests.compare import assert_as_defined, plan_of, shuffles_cached_rows
 
 JOBS = jobs()
 
@@ -86,6 +89,24 @@ def test_a_lookup_beyond_the_limit_is_joined_with_salt(plan, as_if_huge):
     assert re.search(r"Join \[.*_salt", plan("most_retweeted"))
 
 
+def test_a_repeated_join_leaves_its_large_side_in_place(spark, as_if_huge, full_shuffles):
+    rows = spark.range(100).selectExpr("id % 7 AS key", "id")
+    with repeated_join(rows, "key", size=7) as join:
+        joined = join(spark.range(7).toDF("key"))
+        assert not shuffles_cached_rows(joined)
+        assert joined.count() == 100
+
+
+def test_a_topic_fit_moves_messages_but_never_the_matrix(spark):
+    bags = spark.range(20).selectExpr("0 AS matrix", "id", "'tax w' || id AS terms", "1 AS copies")
+    seeds = tables.small_table(spark, [(0, "tax", 1)], "matrix int, term string, seed bigint")
+    with (
+        BlockedMatrix(bags, Layout(span=3, tasks=3)) as matrix,
+        Factorization(matrix, seeds, AnchoredSolver([2])) as fit,
+    ):
+        assert not shuffles_cached_rows(fit.iterate(fit.start(), 2))
+
+
 def test_published_views_answer_sql_and_replace_earlier_ones(spark, small_dir, awkward_dir):
     for input_dir in (small_dir, awkward_dir):
         for name in ("prepare_tweets", "account_profile", "stored_account_ranking"):

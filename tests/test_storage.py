@@ -12,7 +12,7 @@ from postlytics.__main__ import main
 from postlytics.operators.merge import Upsert, latest_fetches
 from postlytics.plans import analysis, maintenance
 from postlytics.plans.tweets import column_profile
-from postlytics.sources import tables
+from postlytics.sources import tables, workspace
 from postlytics.sources.locations import Location
 from postlytics.sources.schemas import TWEETS, SchemaError, require_schema
 from postlytics.sources.stored import StoredTable
@@ -85,6 +85,18 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_a_local_session_without_a_shared_folder_gets_a_temporary_one(spark, monkeypatch):
+    configured, context = spark.conf.get(CHECKPOINT_SETTING), spark.sparkContext
+    monkeypatch.setattr(workspace, "CHECKPOINT_SETTING", "spark.a.setting.that.is.unset")
+    context.setCheckpointDir(None)
+    try:
+        stored = materialize(spark.range(3, numPartitions=1))
+        assert stored.count() == 3 and configured not in stored.inputFiles()[0]
+        assert shared_folder(spark).path == context.getCheckpointDir()
+    finally:
+        context.setCheckpointDir(configured)
+
+
 def test_an_existing_folder_cannot_be_taken_over(folder):
     folder.make_folder()
     with pytest.raises(FileExistsError):
