@@ -6,9 +6,15 @@ They are read at call time, so an application can assign other values to suit it
 # A lookup table of up to this many narrow rows is broadcast; a larger one is joined by shuffle.
 BROADCAST_ROWS = 1_000_000
 
+# The same bound for a table whose rows may be wide, as bytes of Parquet.
+BROADCAST_BYTES = 32_000_000
+
 # A join key with more rows than this is split over several tasks.
 ROWS_PER_KEY_SLICE = 100_000
 
+# Such keys are announced to all tasks by their hash bucket, in at most this many rows.
+HOT_KEY_BUCKETS = 1_000_000
+
 # Up to this many distinct values are accumulated by one window; more are split into blocks.
 WINDOW_ROWS = 500_000
 

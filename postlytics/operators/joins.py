@@ -7,14 +7,11 @@ not so when one side is an aggregate on the join key. These joins split hot keys
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics import limits
-from postlytics.sources.workspace import cache_in_place, materialize
-
-# Bounds the broadcast of hot keys. A key that misses the cut holds under 1/10,000 of the rows.
-_MOST_HOT_KEYS = 10_000
+from postlytics.sources.workspace import cache_in_place, materialize, materialize_with_bytes
 
 
 def lookup_join(
@@ -22,33 +19,45 @@ def lookup_join(
 ) -> DataFrame:
     """Join a table that has few rows per key: by broadcast if it is small, otherwise salted.
 
-    ``size`` is a known bound on the rows of ``lookup``. Without it they are stored and counted.
+    ``size`` is a known bound on the rows of a narrow ``lookup``. Without it the table is stored, and
+    both its rows and its bytes are checked.
     """
+    stored_bytes = 0
     if size is None:
-        lookup = materialize(lookup)
+        lookup, stored_bytes = materialize_with_bytes(lookup)
         size = lookup.count()
-    if size <= limits.BROADCAST_ROWS:
+    if size <= limits.BROADCAST_ROWS and stored_bytes <= limits.BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), key, how)
     return salted_join(rows, lookup, key, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join that spreads each hot key of ``rows`` over many tasks."""
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join that spreads each hot key of ``rows`` over many tasks.
+
+    ``rows`` is read a second time to find those keys, unless ``counts`` gives each key's ``count``.
+    """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join copies lookup rows, so it cannot be a {how} join.")
-    hot = hot_keys(rows, key)
+    hot = hot_keys(rows, key) if counts is None else _slices_by_bucket(counts, key)
     copies = with_every_salt(lookup, hot, key)
     return with_salt(rows, hot, key).join(copies, [key, "_salt"], how).drop("_salt")
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The keys with too many rows for one task, each with the ``_slices`` that it needs."""
+    """The ``_slices`` that keys with too many rows for one task need, by the key's hash ``_bucket``.
+
+    Buckets bound this table however many keys are hot. Keys that share one are all split alike.
+    """
+    return _slices_by_bucket(rows.groupBy(key).count(), key)
+
+
+def _slices_by_bucket(counts: DataFrame, key: str) -> DataFrame:
     return (
-        rows.groupBy(key)
-        .agg(F.expr(f"ceil(count(*) / {limits.ROWS_PER_KEY_SLICE}) AS _slices"))
-        .where("_slices > 1")
-        .orderBy(F.desc("_slices"), key)
-        .limit(_MOST_HOT_KEYS)
+        counts.where(f"count > {limits.ROWS_PER_KEY_SLICE}")
+        .groupBy(_bucket(key).alias("_bucket"))
+        .agg(F.expr(f"ceil(max(count) / {limits.ROWS_PER_KEY_SLICE}) AS _slices"))
     )
 
 
@@ -60,13 +69,22 @@ def with_salt(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     """
     slices = f"if(`{key}` IS NULL, {2**31}, coalesce(_slices, 1))"
     salt = F.expr(f"spark_partition_id() % {slices}")
-    return rows.join(F.broadcast(hot), key, "left").withColumn("_salt", salt).drop("_slices")
+    return _with_slices(rows, hot, key).withColumn("_salt", salt).drop("_slices")
 
 
 def with_every_salt(lookup: DataFrame, hot: DataFrame, key: str) -> DataFrame:
     """Repeat each row once for every slice of its key, to meet the rows of :func:`with_salt`."""
     salts = F.expr("explode(sequence(0L, coalesce(_slices, 1) - 1))")
-    return lookup.join(F.broadcast(hot), key, "left").withColumn("_salt", salts).drop("_slices")
+    return _with_slices(lookup, hot, key).withColumn("_salt", salts).drop("_slices")
+
+
+def _with_slices(rows: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    return rows.withColumn("_bucket", _bucket(key)).join(F.broadcast(hot), "_bucket", "left").drop("_bucket")
+
+
+def _bucket(key: str) -> Column:
+    # Hashed as text, so that an int and a bigint that join get the same bucket.
+    return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(limits.HOT_KEY_BUCKETS))
 
 
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:

@@ -23,6 +23,11 @@ class Location:
         """The last component of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute address with its scheme, for libraries that don't know Spark's default one."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether a file or folder is there."""
         return self._file_system.exists(self._hadoop_path)

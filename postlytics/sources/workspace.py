@@ -66,6 +66,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_scan(rows, scratch_folder(rows.sparkSession))
 
 
+def materialize_with_bytes(rows: DataFrame) -> tuple[DataFrame, int]:
+    """As :func:`materialize`, and also the size of what was written."""
+    folder = scratch_folder(rows.sparkSession)
+    return _write_and_scan(rows, folder), folder.size()
+
+
 def cache_in_place(rows: DataFrame) -> DataFrame:
     """Cache partitioned rows at once. Spark plans a shuffle for them as long as the cache is empty."""
     rows.persist().count()

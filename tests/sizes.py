@@ -9,6 +9,7 @@ def lowered_limits():
         limits,
         BROADCAST_ROWS=0,
         ROWS_PER_KEY_SLICE=3,
+        HOT_KEY_BUCKETS=5,
         WINDOW_ROWS=0,
         INLINE_WORDS=2,
         WORK_PER_BLOCK=5_000,
