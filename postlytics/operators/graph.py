@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postlytics import limits
 from postlytics.operators.joins import lookup_join, repeated_join
 from postlytics.sources.tables import small_table
-from postlytics.sources.workspace import LoopState, materialize
+from postlytics.sources.workspace import LoopState, leaves_only_its_result, materialize
 
 _STEPS_PER_SAVE = 5
 
@@ -105,6 +105,7 @@ def _is_star_forest(links: DataFrame) -> bool:
     return roles.where("tangled").isEmpty()
 
 
+@leaves_only_its_result
 def forest_roots(parents: DataFrame) -> DataFrame:
     """The ``root`` and the ``depth`` of each ``node`` of a forest, given its ``parent``.
 

@@ -6,8 +6,12 @@ executor, and unlike cached data they tell the optimiser their true size.
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from threading import RLock
 
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.sources.locations import Location, OwnFolder
@@ -18,6 +22,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scratch_roots: dict[Location, OwnFolder] = {}
 _lock = RLock()
 
+# The folder of the innermost running call that leaves only its result.
+_enclosing: ContextVar[OwnFolder | None] = ContextVar("enclosing scratch folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -43,6 +50,8 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
 
 def scratch_folder(spark: SparkSession) -> Location:
     """A path not used before, for data that is needed only until the application ends."""
+    if (enclosing := _enclosing.get()) is not None:
+        return Location(spark, enclosing.path) / uuid.uuid4().hex
     shared = shared_folder(spark)
     with _lock:
         if shared not in _scratch_roots:
@@ -72,6 +81,22 @@ def materialize_with_bytes(rows: DataFrame) -> tuple[DataFrame, int]:
     return _write_and_scan(rows, folder), folder.size()
 
 
+def leaves_only_its_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame store its result, and remove the tables that it made on the way."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        result, workspace = scratch_folder(rows.sparkSession), scratch_folder(rows.sparkSession).make_folder()
+        token = _enclosing.set(workspace)
+        try:
+            return _write_and_scan(operator(rows, *arguments, **options), result)
+        finally:
+            _enclosing.reset(token)
+            workspace.remove()
+
+    return run
+
+
 def cache_in_place(rows: DataFrame) -> DataFrame:
     """Cache partitioned rows at once. Spark plans a shuffle for them as long as the cache is empty."""
     rows.persist().count()
@@ -94,6 +119,39 @@ class LoopState:
         return stored
 
 
+class LoopCheckpoint:
+    """The RDD that an iterative job carries from step to step: cached, and now and then checkpointed."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._cached: list[RDD] = []
+        self._checkpointed: list[RDD] = []
+
+    def advance(self, state: RDD, cut_lineage: bool) -> RDD:
+        """Keep the next state, which the caller computes before advancing again."""
+        self._keep_last(1)
+        self._cached.append(state.persist(StorageLevel.MEMORY_AND_DISK))
+        if cut_lineage:
+            shared = shared_folder(self._spark)
+            with _lock:
+                if state.context.getCheckpointDir() is None:
+                    state.context.setCheckpointDir(shared.path)
+            state.checkpoint()
+            self._checkpointed.append(state)
+        return state
+
+    def release(self) -> None:
+        """Drop all cached states, and the checkpoints that were written for them."""
+        self._keep_last(0)
+
+    def _keep_last(self, count: int) -> None:
+        while len(self._cached) > count:
+            self._cached.pop(0).unpersist()
+        while len(self._checkpointed) > count:
+            if written := self._checkpointed.pop(0).getCheckpointFile():
+                OwnFolder(self._spark, written).remove()
+
+
 def _write_and_scan(rows: DataFrame, folder: Location) -> DataFrame:
     rows.write.mode("append").parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
