@@ -15,7 +15,7 @@ ROWS_PER_KEY_SLICE = 100_000
 # Such keys are announced to all tasks by their hash bucket, in at most this many rows.
 HOT_KEY_BUCKETS = 1_000_000
 
-# Up to this many distinct values are accumulated by one window; more are split into blocks.
+# Up to this many values of a group are accumulated by one window; more are split into ranges.
 WINDOW_ROWS = 500_000
 
 # A word list of up to this many entries is built into the plan; a longer one is joined.
@@ -24,8 +24,8 @@ INLINE_WORDS = 50_000
 # Bytes of text times topics in one block of a topic fit. A task needs about 3 bytes for each.
 WORK_PER_BLOCK = 100_000_000
 
-# Up to this many blocks of a topic fit send their sums straight to each other.
-DIRECT_EXCHANGE_BLOCKS = 256
-
 # Term pairs of a document with more distinct terms than this are counted by several tasks.
 TERMS_PER_TILE = 256
+
+# A stream never rewrites appended rows once they lie in a segment of this many bytes.
+SETTLED_SEGMENT_BYTES = 128_000_000

@@ -1,13 +1,15 @@
 """Non-negative factorisation ``X ~ WH`` of a sparse document-term matrix, with both factors distributed.
 
 The vocabulary of posts grows with their number, as every link and handle is a new term, so ``H`` can
-be neither collected nor broadcast. Documents and terms are both hashed into blocks instead, which
-stay cached where they are. An iteration is two shuffles:
+be neither collected nor broadcast. Documents are cut into blocks by the size of their text, and terms
+by the size of the vocabulary. Each block stays cached where it is, together with its part of a factor.
+An iteration shuffles only messages:
 
 1. A document block receives the columns of ``H`` for its own terms and updates its rows of ``W``.
-2. A term block receives each document block's part of ``W'X`` and updates its columns of ``H``.
+2. A term block adds up the document blocks' parts of ``W'X``, one by one, and updates its columns of ``H``.
 
-A term costs one message entry per block however often it occurs, so frequent terms cause no skew.
+A term costs one message entry per block however often it occurs, and a term block remembers nothing
+about the document blocks. So at a given vocabulary the exchange grows linearly with the documents.
 
 :mod:`.factorization` is the Spark side. :mod:`.blocks`, :mod:`.steps` and :mod:`.solvers` are the
 NumPy that runs on one block, where a factor has a row per topic and a column per document or term.

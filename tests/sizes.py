@@ -10,9 +10,9 @@ def lowered_limits():
         BROADCAST_ROWS=0,
         ROWS_PER_KEY_SLICE=3,
         HOT_KEY_BUCKETS=5,
-        WINDOW_ROWS=0,
+        WINDOW_ROWS=2,
         INLINE_WORDS=2,
         WORK_PER_BLOCK=5_000,
-        DIRECT_EXCHANGE_BLOCKS=1,
         TERMS_PER_TILE=3,
+        SETTLED_SEGMENT_BYTES=0,
     )
