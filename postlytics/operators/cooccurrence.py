@@ -4,8 +4,8 @@ The work of such a product is quadratic in a document's length, so it is cut dow
 
 * A term in too few documents cannot be part of a frequent pair, and is dropped first.
 * A pair must occur in more than ``threshold`` documents, so that many cannot make one frequent on
-  their own. Up to that many giant documents are set aside and never paired up. Each term instead
-  carries one bit for each of them, and a pair found elsewhere adds the bits that its terms share.
+  their own. Up to that many giant documents are set aside and never paired up. Each term's code
+  carries one bit for each of them, and a pair found elsewhere adds the bits that its codes share.
 * Any other long document is cut into tiles of bounded size, which different tasks work on.
 """
 
@@ -18,11 +18,14 @@ from postlytics.operators.joins import lookup_join, salted_join
 from postlytics.operators.ranking import with_position
 from postlytics.sources.workspace import materialize
 
-_BITS_PER_TERM = 63
+# The low bits of a term's code that say which of the documents set aside hold it.
+_ASIDE_BITS = 16
 
-# A document of fewer parts is cheaper to pair up than to set aside, which weakens the cut on pairs.
+# A document of fewer parts is cheap enough to pair up.
 _PARTS_TO_SET_ASIDE = 8
 
+_TILES_PER_TASK = 32
+
 
 def term_pairs(matrix: DataFrame, threshold: int = 10) -> DataFrame:
     """The pairs of terms that share more than ``threshold`` documents of the entries ``(id, term)``.
@@ -33,26 +36,24 @@ def term_pairs(matrix: DataFrame, threshold: int = 10) -> DataFrame:
     parts = F.expr(f"ceil(count(*) / {limits.TERMS_PER_TILE}) AS parts")
     documents = materialize(entries.groupBy("id").agg(parts))
     longest = documents.where(f"parts >= {_PARTS_TO_SET_ASIDE}").orderBy(F.desc("parts"), "id")
-    set_aside = [row.id for row in longest.take(min(threshold, _BITS_PER_TERM))]
+    set_aside = [row.id for row in longest.take(min(threshold, _ASIDE_BITS))]
     entries = entries.withColumn("bit", F.array_position(constant(set_aside, "array<bigint>"), F.col("id")))
 
     per_term = entries.groupBy("term").agg(
-        F.expr("count(*) AS own_docs"), F.expr("bit_or(if(bit > 0, shiftleft(1L, int(bit)), 0)) AS bits")
+        F.expr("count(*) AS own_docs"), F.expr("bit_or(if(bit > 0, shiftleft(1L, int(bit) - 1), 0)) AS bits")
     )
     terms, size = with_position(per_term.where(f"own_docs > {threshold}"), ["term"], "code")
+    terms = terms.withColumn("code", F.expr(f"shiftleft(code, {_ASIDE_BITS}) | bits"))
     coded = lookup_join(entries.where("bit = 0"), terms.select("term", "code"), "term", size=size)
     counted = _count_pairs(coded.select("id", "code"), documents.where("parts > 1"))
 
-    pairs = materialize(counted.where(f"count > {threshold - len(set_aside)}"))
+    docs = f"count + bit_count(code_a & code_b & {(1 << _ASIDE_BITS) - 1}) AS docs"
+    pairs = materialize(counted.selectExpr("code_a", "code_b", docs).where(f"docs > {threshold}"))
     for side in ("a", "b"):
-        details = terms.selectExpr(f"code AS code_{side}", f"struct(term, own_docs, bits) AS {side}")
+        details = terms.selectExpr(f"code AS code_{side}", f"struct(term, own_docs) AS {side}")
         pairs = lookup_join(pairs, details, f"code_{side}", size=size)
     lift = f"docs * {documents.count()}D / (double(a.own_docs) * b.own_docs) AS lift"
-    return (
-        pairs.withColumn("docs", F.expr("count + bit_count(a.bits & b.bits)"))
-        .where(f"docs > {threshold}")
-        .selectExpr("a.term AS term_a", "b.term AS term_b", "docs", lift)
-    )
+    return pairs.selectExpr("a.term AS term_a", "b.term AS term_b", "docs", lift)
 
 
 def _count_pairs(coded: DataFrame, long_documents: DataFrame) -> DataFrame:
@@ -68,9 +69,10 @@ def _count_pairs(coded: DataFrame, long_documents: DataFrame) -> DataFrame:
     )
     split = parts.where("parts > 1")
     tiles = salted_join(split, split.selectExpr("id", "part AS other_part", "codes AS others"), "id")
+    tile_count = split.selectExpr("coalesce(sum(parts - 1) div 2, 0)").first()[0]
     across_parts = (
         tiles.where("part < other_part")
-        .repartition(coded.sparkSession.sparkContext.defaultParallelism, "id", "part", "other_part")
+        .repartition(tile_count // _TILES_PER_TASK + 1, "id", "part", "other_part")
         .selectExpr("explode(codes) AS code", "others")
         .selectExpr("code", "explode(others) AS other")
         .selectExpr("least(code, other) AS code_a", "greatest(code, other) AS code_b")
