@@ -5,12 +5,14 @@ the lexicon and which words the lexicon lacks. The model is an ordinary table of
 integer log-likelihoods: it has no vocabulary limit, and the same ratings always give the same one.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlytics import limits
 from postlytics.operators.joins import lookup_join
 from postlytics.operators.sentiment import with_sentiment
-from postlytics.operators.wordlists import with_entries
+from postlytics.sources.tables import small_table
 from postlytics.sources.workspace import materialize
 
 LABELS = ("negative", "neutral", "positive")
@@ -34,42 +36,66 @@ def consensus_labels(ratings: DataFrame) -> DataFrame:
     )
 
 
-def train(tweets: DataFrame, lexicon: DataFrame, labels: DataFrame, min_posts: int = 20) -> DataFrame:
+def train(tweets: DataFrame, lexicon: DataFrame, labels: DataFrame, shrinkage: float = 100.0) -> DataFrame:
     """Learn from the posts in ``labels``: one row per ``feature``, with a weight for each label.
 
-    Words in fewer than ``min_posts`` of them are left out, as they add more noise than evidence.
+    Every word is kept. It counts as if it had also occurred in ``shrinkage`` posts with the usual mix
+    of labels, so a rare word's weights stay near 0 until there is evidence.
     """
     rated = lookup_join(tweets, labels.select("id", "label"), "id")
     counts = materialize(
-        _with_features(rated, lexicon)
-        .selectExpr("id", "label", "explode_outer(features) AS feature")
+        _features(rated, lexicon, "id", "label")
         .distinct()
         .groupBy("feature")
-        .agg(*(F.expr(f"count_if(label = '{label}') + 1 AS {label}") for label in LABELS))
-        .where(f"{' + '.join(LABELS)} - {len(LABELS)} >= {min_posts} OR startswith(feature, '#')")
-    )
-    totals = counts.where(f"feature != '{_PRIOR}'").select(*map(F.sum, LABELS)).first()
-    weights = (
-        f"bigint(ln({label} / if(feature = '{_PRIOR}', 1, {total or 1})) * {_LOG_SCALE}) AS {label}"
-        for label, total in zip(LABELS, totals, strict=True)
+        .agg(*(F.expr(f"count_if(label = '{label}') AS {label}") for label in LABELS))
     )
-    return counts.selectExpr("feature", *weights)
+    totals = [(total or 0) + 1 for total in counts.select(*map(F.sum, LABELS)).first()]
+    added = f"if(startswith(feature, '#'), {len(LABELS)}, {shrinkage}D)"
+
+    def weight(label: str, usual: float) -> str:
+        share = f"({label} + {added} * {usual}D) / ({' + '.join(LABELS)} + {added})"
+        return f"bigint(ln({share} / if(feature = '{_PRIOR}', 1, {usual}D)) * {_LOG_SCALE}) AS {label}"
+
+    return counts.selectExpr("feature", *map(weight, LABELS, (total / sum(totals) for total in totals)))
 
 
 def predict(tweets: DataFrame, lexicon: DataFrame, model: DataFrame) -> DataFrame:
-    """The ``predicted`` label of each distinct id."""
-    weights = model.select(F.expr("feature AS word"), F.struct(*LABELS).alias("entry"))
-    evidence = (f"aggregate(known, 0D, (sum, entry) -> sum + entry.{label}) AS {label}" for label in LABELS)
+    """The ``predicted`` label of each distinct id, under a stored ``model``."""
+    features, size = _features(tweets, lexicon, "id"), model.count()
+    if size > limits.BROADCAST_ROWS:
+        # The salted join reads its rows twice, and they should be scored only once.
+        features = materialize(features)
     return (
-        with_entries(_with_features(tweets, lexicon), "features", weights, "entries")
-        .selectExpr("id", "array_compact(entries) AS known")
-        .selectExpr("id", *evidence)
+        lookup_join(features, model, "feature", "left", size)
         .groupBy("id")
-        .agg(*(F.sum(label).alias(label) for label in LABELS))
+        .agg(*(F.expr(f"coalesce(sum(double({label})), 0) AS {label}") for label in LABELS))
         .selectExpr("id", f"{_highest_label()} AS predicted")
     )
 
 
+def lexicon_agreement(tweets: DataFrame, lexicon: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rated ``posts`` of each ``label`` and lexicon ``tone``, their ``share``, and Cohen's kappa.
+
+    A post's tone is the sign of the lowest score among its rows. Only rated posts are scored.
+    """
+    rated = with_sentiment(lookup_join(tweets, labels.select("id", "label"), "id"), lexicon)
+    signs = rated.groupBy("id", "label").agg(F.expr("int(signum(min(sentiment))) AS sign")).dropna()
+    table = np.zeros((len(LABELS), len(LABELS)), np.int64)
+    for label, sign, posts in signs.groupBy("label", "sign").count().collect():
+        table[LABELS.index(label), sign + 1] = posts
+
+    labelled, toned = table.sum(axis=1).tolist(), table.sum(axis=0).tolist()
+    total, by_chance = sum(labelled), sum(a * b for a, b in zip(labelled, toned, strict=True))
+    achieved, possible = int(table.trace()) * total - by_chance, total**2 - by_chance
+    kappa = achieved / possible if possible else None
+    rows = [
+        (LABELS[label], LABELS[tone], posts, posts / labelled[label] if labelled[label] else None, kappa)
+        for (label, tone), posts in np.ndenumerate(table)
+    ]
+    columns = "label string, tone string, posts bigint, share double, kappa double"
+    return small_table(tweets.sparkSession, rows, columns)
+
+
 def with_labels(predictions: DataFrame, labels: DataFrame) -> DataFrame:
     """Set each prediction beside the raters' label, where there is one."""
     joined = predictions.join(labels, "id", "left").fillna({"held_out": False})
@@ -86,9 +112,11 @@ def held_out_accuracy(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _with_features(tweets: DataFrame, lexicon: DataFrame) -> DataFrame:
+def _features(tweets: DataFrame, lexicon: DataFrame, *keep: str) -> DataFrame:
     features = f"array_union(array('{_PRIOR}', {_SCORE_BAND}), coalesce(words, array()))"
-    return with_sentiment(tweets, lexicon, tokens_as="words").withColumn("features", F.expr(features))
+    return with_sentiment(tweets, lexicon, tokens_as="words").selectExpr(
+        *keep, f"explode({features}) AS feature"
+    )
 
 
 def _highest_label() -> str:

@@ -1,7 +1,5 @@
-import os
 import random
 from collections import Counter
-from pathlib import Path
 
 import pytest
 
@@ -22,8 +20,8 @@ def rated_posts():
     return posts, [{"tweet_id": id, "rater": "r1", "label": label} for id, label in labels.items()]
 
 
-def test_held_out_accuracy_is_reported_and_well_above_the_commonest_label(spark, folder):
-    result = sentiment_classifier(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"), folder.path)
+def test_held_out_accuracy_is_reported_and_well_above_the_commonest_label(spark, samples, folder):
+    result = sentiment_classifier(spark, str(samples / "sf0.1"), folder.path)
     held_out = result.where("held_out").collect()
     accuracy = sum(row.label == row.predicted for row in held_out) / len(held_out)
     majority = max(Counter(row.label for row in held_out).values()) / len(held_out)
@@ -74,3 +72,14 @@ def test_too_few_ratings_still_label_every_post(spark, tmp_path, ratings):
     input_dir = write_archive(tmp_path, tweets=[tweet(1, "good"), tweet(2, None)], tweet_ratings=ratings)
     result = sentiment_classifier(spark, input_dir).collect()
     assert len(result) == 2 and all(row.predicted in classifier.LABELS for row in result)
+
+
+def test_a_word_seen_once_is_kept_but_weighs_little(spark, tmp_path, folder):
+    posts, ratings = rated_posts()
+    posts.append(tweet(601, "singular"))
+    ratings.append({"tweet_id": 601, "rater": "r1", "label": "positive"})
+    sentiment_classifier(
+        spark, write_archive(tmp_path / "input", tweets=posts, tweet_ratings=ratings), folder.path
+    )
+    weights = dict(StoredTable(folder / "tone_model").read().select("feature", "positive").collect())
+    assert 0 < weights["singular"] < weights["cheery"] / 10
