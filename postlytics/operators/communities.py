@@ -4,24 +4,28 @@ Unlike label propagation it weighs a community's size against its links, so hubs
 whole graph into one group.
 """
 
-from collections.abc import Iterable
-from itertools import count, islice
+from collections.abc import Iterator
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.operators.joins import lookup_join, repeated_join
-from postlytics.sources.workspace import LoopState, materialize
+from postlytics.sources.workspace import LoopState, leaves_only_its_result, materialize
 
 # In each sweep one node in this many stays put, so that neighbours do not swap places forever.
 _RESTING_ONE_IN = 3
 
+# Simultaneous moves can cancel out, so the gain counts as settled only after this many idle sweeps.
+_IDLE_SWEEPS = 2
 
-def louvain(edges: DataFrame, sweeps: int = 5, tolerance: float = 0.005) -> DataFrame:
+
+@leaves_only_its_result
+def louvain(edges: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """The ``community`` of each ``node`` of the undirected edges ``(source, target, weight)``.
 
-    Nodes move between communities for some ``sweeps``; then each community becomes a node of a
-    smaller graph. That is repeated until the modularity rises by less than ``tolerance``. Nodes
+    Nodes move between communities until that raises the modularity by less than ``tolerance``; then
+    each community becomes a node of a smaller graph. That is repeated until it gains as little. Nodes
     may have any type, but integers are fastest.
     """
     # Each node also gets a loop of weight 0, through which it sees its own community.
@@ -32,7 +36,7 @@ def louvain(edges: DataFrame, sweeps: int = 5, tolerance: float = 0.005) -> Data
     members = graph.nodes.selectExpr("source AS node", "source AS community")
     sweep_numbers, improvement = count(), tolerance
     while graph.size and improvement >= tolerance:
-        labels = graph.move_nodes(islice(sweep_numbers, sweeps))
+        labels = graph.move_nodes(sweep_numbers, tolerance)
         smaller = _Graph(graph.relabel(graph.edges, labels, "source", "target"))
         improvement = smaller.modularity - graph.modularity
         if improvement > 0:
@@ -55,18 +59,23 @@ class _Graph:
         measures = self.nodes.selectExpr("count(*)", "sum(degree)", modularity).first()
         self.size, self.total_weight, self.modularity = measures
 
-    def move_nodes(self, sweeps: Iterable[int]) -> DataFrame:
+    def move_nodes(self, sweeps: Iterator[int], tolerance: float) -> DataFrame:
         """Let each node join the neighbouring community, its ``label``, that gains most modularity."""
         degrees, saved = self.nodes.select("source", "degree"), LoopState()
         labels = degrees.withColumn("label", F.col("source"))
         weighted = materialize(lookup_join(self.edges, degrees, "source", size=self.size))
+        best, idle = float("-inf"), 0
         with repeated_join(weighted, "target", self.size) as look_around:
-            for sweep in sweeps:
+            while idle < _IDLE_SWEEPS:
                 volumes = labels.groupBy("label").agg(F.expr("sum(degree) AS volume"))
                 members = labels.selectExpr("source AS target", "label")
                 seen = look_around(lookup_join(members, volumes, "label", size=self.size))
-                awake = f"pmod(xxhash64(source, {sweep}), {_RESTING_ONE_IN}) != 0"
-                labels = saved.advance(self._best_labels(seen.where(f"source = target OR {awake}")))
+                labels = saved.advance(self._sweep(seen, next(sweeps)))
+                # The first sum is the modularity before this sweep, but for a constant.
+                reached, offered = labels.selectExpr("sum(present)", "2 * sum(possible - present)").first()
+                if offered < tolerance:
+                    break
+                best, idle = max(best, reached), 0 if reached >= best + tolerance else idle + 1
         return labels
 
     def relabel(self, rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
@@ -77,8 +86,11 @@ class _Graph:
             rows = labelled.drop(column).withColumnRenamed("label", column)
         return rows
 
-    def _best_labels(self, neighbours: DataFrame) -> DataFrame:
-        gain = f"linked - degree * (volume - if(own, degree, 0)) / {self.total_weight}D"
+    def _sweep(self, neighbours: DataFrame, number: int) -> DataFrame:
+        """Each node's next ``label``, and its ``present`` and best ``possible`` part of the modularity."""
+        total = f"{self.total_weight}D"
+        gain = f"(linked - degree * (volume - if(own, degree, 0)) / {total}) / {total}"
+        stays = f"own AND pmod(xxhash64(source, {number}), {_RESTING_ONE_IN}) = 0"
         return (
             neighbours.groupBy("source", "degree", "label", "volume")
             .agg(
@@ -86,5 +98,9 @@ class _Graph:
                 F.expr("max(source = target) AS own"),
             )
             .groupBy("source", "degree")
-            .agg(F.expr(f"max(struct({gain}, own, label)).label AS label"))
+            .agg(
+                F.expr(f"max(struct({stays}, {gain}, own, label)).label AS label"),
+                F.expr(f"max(if(own, {gain}, NULL)) AS present"),
+                F.expr(f"max({gain}) AS possible"),
+            )
         )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postlytics.operators.communities import louvain
 from postlytics.operators.graph import connected_components, forest_roots, pagerank
 from postlytics.operators.joins import lookup_join, salted_join
+from postlytics.operators.ranking import with_position
 from postlytics.operators.statistics import summarize
 from postlytics.sources.workspace import materialize
 
@@ -48,12 +49,13 @@ def mention_communities(tweets: DataFrame) -> DataFrame:
     A ``community`` is named after its best-connected member. ``mentions`` counts those that a
     handle made and received, and ``inside_share`` is the part of them that stayed in its bloc.
     """
-    # Handles are clustered by their hash. A rare collision only puts two of them in the same bloc.
-    edges = materialize(mention_edges(tweets)).withColumns(
-        {"source_node": F.xxhash64("source"), "target_node": F.xxhash64("target")}
-    )
+    edges = materialize(mention_edges(tweets))
+    names = edges.selectExpr("explode(array(source, target)) AS handle").distinct()
+    numbered, size = with_position(names, ["handle"], "node")
+    for end in ("source", "target"):
+        edges = lookup_join(edges, numbered.toDF(end, f"{end}_node"), end, size=size)
+    edges = materialize(edges)
     members = louvain(edges.selectExpr("source_node AS source", "target_node AS target", "weight"))
-    size = members.count()
     for end in ("source", "target"):
         edges = lookup_join(edges, members.toDF(f"{end}_node", f"{end}_bloc"), f"{end}_node", size=size)
     handles = materialize(
