@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from postlytics.functions import dates
 from postlytics.operators.terms import tokens
+from postlytics.operators.value_counts import ValueCounts
 
 # HyperLogLog with 2^14 registers has a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# The rank of an estimated percentile is off by at most one part in this many.
-_RANK_ACCURACY = 10_000
+# Sketches of the whole table are first merged in this many groups, so that no task gets them all.
+_MERGE_GROUPS = 256
 
 
 def distinct_by_year(tweets: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -43,20 +44,19 @@ def distinct_by_year(tweets: DataFrame, stopwords: DataFrame) -> DataFrame:
 def percentiles_by_year(
     tweets: DataFrame, columns: Sequence[str], percentiles: Sequence[int] = (25, 50, 75, 99)
 ) -> DataFrame:
-    """Estimated percentiles of each column per year, beside the exact number of its values."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    return (
+    """Percentiles of each column per year, beside the number of its values.
+
+    Counters take few distinct values, so their counts are as small as a sketch, and keep all 64 bits.
+    """
+    values = (
         tweets.withColumn("year", dates.utc_year(F.col("created_at")))
         .unpivot("year", list(columns), "measure", "value")
         .where("value IS NOT NULL")
-        .groupBy("year", "measure")
-        .agg(
-            F.count("*").alias("cnt"),
-            F.percentile_approx("value", fractions, _RANK_ACCURACY).alias("estimate"),
-        )
-        .withColumn("percentile", F.lit(list(percentiles)))
-        .selectExpr("year", "measure", "cnt", "inline(arrays_zip(percentile, estimate))")
-        .select("year", "measure", "percentile", "cnt", "estimate")
+    )
+    places = {f"p{percent}": f"greatest((total * {percent} + 99) div 100, 1)" for percent in percentiles}
+    picked = ValueCounts.of(values, "value", ["year", "measure"]).summary(places, "sum(n) AS cnt")
+    return picked.unpivot(["year", "measure", "cnt"], list(places), "place", "estimate").selectExpr(
+        "year", "measure", "int(substr(place, 2)) AS percentile", "cnt", "estimate"
     )
 
 
@@ -69,8 +69,11 @@ def frequent_terms(tweets: DataFrame, stopwords: DataFrame, share: float = 0.001
     counters, candidates = math.ceil(4 * 3.5 / share), math.ceil(2 / share)
     return (
         tokens(tweets, stopwords)
-        .selectExpr(f"approx_top_k(term, {candidates}, {counters}) AS top", "count(*) AS total")
-        .selectExpr("inline(top) AS (term, estimate)", "total")
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.expr(f"approx_top_k_accumulate(term, {counters}) AS sketch"), F.expr("count(*) AS total"))
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(total) AS total"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {candidates})) AS (term, estimate)", "total")
         .where(F.col("estimate") >= F.col("total") * (0.75 * share))
     )
 

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -39,8 +39,12 @@ def summarize(
     Nulls are left out of ``count``, ``mean`` (cut toward zero), ``mode`` (the smallest on ties),
     ``min``, ``max`` and the order statistics that ``places`` names.
     """
+    return _summary_of(ValueCounts.of(rows, column, by), places)
+
+
+def _summary_of(counts: ValueCounts, places: Mapping[str, str]) -> DataFrame:
     present = "FILTER (WHERE value IS NOT NULL)"
-    return ValueCounts.of(rows, column, by).summary(
+    return counts.summary(
         places,
         "sum(n) AS row_count",
         f"coalesce(sum(n) {present}, 0) AS count",
@@ -58,11 +62,20 @@ def as_stat_rows(summary: DataFrame, by: Sequence[str], stats: Sequence[str] = S
 
 def descriptive_stats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Six rows of ``measure``, ``stat`` and ``value`` for each integer column, from one scan."""
-    # One row of nulls changes no statistic, and keeps the measures of an empty table in the report.
-    padded = rows.select(*columns).unionByName(
-        rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True
+    return as_stat_rows(summarize(_every_measure(rows, columns), "value", ["measure"]), ["measure"])
+
+
+def column_report(rows: DataFrame, columns: Sequence[str], threshold: int = 10) -> DataFrame:
+    """:func:`descriptive_stats` and quartile bounds of integer columns, and their frequent values.
+
+    A value that occurs more than ``threshold`` times gives a ``FREQUENT`` row, with that number as ``cnt``.
+    """
+    counts = ValueCounts.of(_every_measure(rows, columns), "value", ["measure"])
+    stats = as_stat_rows(_summary_of(counts, MEDIAN | QUARTILE_ENDS), ["measure"], [*STATS, *QUARTILE_ENDS])
+    frequent = counts.table.where(F.col("n") > threshold).selectExpr(
+        "measure", "'FREQUENT' AS stat", "value", "n AS cnt"
     )
-    return as_stat_rows(summarize(_by_measure(padded, columns), "value", ["measure"]), ["measure"])
+    return stats.unionByName(frequent, allowMissingColumns=True).where("value IS NOT NULL")
 
 
 def quartile_bounds(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -79,7 +92,8 @@ def quartile_bounds(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def describe(rows: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and interpolated quartiles of each numeric column.
 
-    Unlike ``DataFrame.summary``, the quartiles are exact. ``rows`` is read twice.
+    Unlike ``DataFrame.summary``, the quartiles are exact. ``rows`` is read a few times, but of a large
+    table only the values near a quartile are shuffled.
     """
     columns = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     moments = rows.selectExpr(f"inline(array({', '.join(map(_moments_of, columns))}))")
@@ -90,7 +104,8 @@ def describe(rows: DataFrame) -> DataFrame:
         neighbours[upper] = f"least(total, (total - 1) * {percent} div 100 + 2)"
         fraction = f"(cnt - 1) * {percent} % 100 / 100D"
         quartiles.append(f"{lower} + ({fraction}) * (double({upper}) - {lower}) AS p{percent}")
-    picked = ValueCounts.of(_by_measure(rows, columns), "value", ["measure"]).summary(neighbours)
+    entries = _by_measure(rows, columns).withColumn("n", F.lit(1))
+    picked = ValueCounts(entries, ["measure"], most_entries=rows.count()).summary(neighbours)
     return moments.join(picked, "measure", "left").selectExpr(
         "measure AS column_name", "cnt", "mean", "std", "min_value", *quartiles, "max_value"
     )
@@ -110,6 +125,23 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return totals.selectExpr("inline(columns)", "row_count")
 
 
+def profile_of_changes(rows: DataFrame, changes: Mapping[str, Column]) -> DataFrame:
+    """:func:`column_profile` after some columns are replaced or added, beside the ``raw`` figures."""
+    before = dict(rows.dtypes)
+    columns = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(dtype).alias("dtype"),
+            F.count(changes.get(name, f"`{name}`")).alias("non_null"),
+            F.lit(before.get(name)).cast("string").alias("raw_dtype"),
+            (F.count(f"`{name}`") if name in before else F.lit(None).cast("bigint")).alias("raw_non_null"),
+        )
+        for name, dtype in rows.withColumns(dict(changes)).dtypes
+    ]
+    totals = rows.agg(F.array(*columns).alias("columns"), F.expr("count(*) AS row_count"))
+    return totals.selectExpr("inline(columns)", "row_count")
+
+
 def histogram(
     rows: DataFrame, column: str, bins: int = 10, by: str | None = None, weight: str = "1"
 ) -> DataFrame:
@@ -165,6 +197,12 @@ def _by_measure(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.unpivot([], list(columns), "measure", "value")
 
 
+def _every_measure(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    # One row of nulls changes no statistic, and keeps the measures of an empty table in the report.
+    nulls = rows.sparkSession.range(1, numPartitions=1).select()
+    return _by_measure(rows.select(*columns).unionByName(nulls, allowMissingColumns=True), columns)
+
+
 def _moments_of(column: str) -> str:
     value = f"double(`{column}`)"
     return f"""struct(

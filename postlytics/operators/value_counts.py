@@ -1,12 +1,15 @@
 """Exact order statistics, such as medians, of groups of any size.
 
-Spark's own ``percentile`` and ``mode`` hold all distinct values of a group in one task's memory.
+Spark's own ``percentile`` and ``mode`` hold all distinct values of a group in one task's memory. Here a
+small group is accumulated by one window. A large one is counted in equal parts of its own range, on the
+map side, and only the parts that hold a wanted place are looked at again.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -14,24 +17,28 @@ from postlytics import limits
 from postlytics.operators.joins import lookup_join
 from postlytics.sources.workspace import materialize
 
-# A 64-bit sort key is narrowed down in three levels, so that none has over 2^22 branches.
-_BLOCK_SHIFTS = (42, 21)
+# A range with too many values for one window is cut into about this many parts.
+_PARTS = 2**14
+
+_EXTENT = ("min(value) AS low", "max(value) AS high", "count(*) AS size", "sum(n) AS n")
 
 
 class ValueCounts:
     """How often each value of a numeric column occurs in each group.
 
-    Counting first lets map-side aggregation absorb hot groups and common values. ``table`` is a
-    stored table with the group columns ``by``, the ``value`` and its number of rows ``n``.
+    ``table`` has the group columns ``by``, the ``value`` and a number of rows ``n``. A value may have
+    several entries. The table is read more than once, so it should be stored or cheap to compute.
+    ``most_entries`` is a known bound on the entries of one group; without it they are counted.
     """
 
-    def __init__(self, table: DataFrame, by: Sequence[str] = ()) -> None:
+    def __init__(self, table: DataFrame, by: Sequence[str] = (), most_entries: int | None = None) -> None:
         self.table = table
         self.by = list(by)
+        self._most_entries = table.count() if most_entries is None else most_entries
 
     @classmethod
     def of(cls, rows: DataFrame, column: str, by: Sequence[str] = ()) -> Self:
-        """Count the values of ``column``, nulls included, in one pass over the rows."""
+        """Count and store the values of ``column``, nulls included, in one pass over the rows."""
         counts = rows.groupBy(*by, F.col(column).alias("value")).agg(F.expr("count(*) AS n"))
         return cls(materialize(counts), by)
 
@@ -39,52 +46,66 @@ class ValueCounts:
         """One row per group, with the values at the given places among its ascending non-null ones.
 
         ``places`` maps an output column to its one-based position, as SQL over their ``total``.
-        ``aggregates`` are further output columns, as SQL over the columns of ``table``.
+        ``aggregates`` are further output columns, as SQL over the columns of ``table``. Without any,
+        a group of only nulls has no row.
         """
         holds = {name: f"({place}) - below BETWEEN 1 AND n" for name, place in places.items()}
         picks = (F.expr(f"if({test}, value, NULL)").alias(name) for name, test in holds.items())
-        found = self._find(" OR ".join(holds.values())).select(*self.by, *picks)
-        return (
-            self.table.unionByName(found, allowMissingColumns=True)
-            .groupBy(*self.by)
-            .agg(*map(F.expr, aggregates), *(F.max(name).alias(name) for name in places))
+        found = self._find(" OR ".join(holds.values())).select("group.*", *picks)
+        if aggregates:
+            found = self.table.unionByName(found, allowMissingColumns=True)
+        return found.groupBy(*self.by).agg(
+            *map(F.expr, aggregates), *(F.max(name).alias(name) for name in places)
         )
 
     def _find(self, wanted: str) -> DataFrame:
-        """The values that pass a test on ``n``, the rows ``below`` them and their group's ``total``.
-
-        Too many values for one window are first summed in coarse blocks. Only the blocks that pass
-        the test are opened, into finer blocks and at last into values.
-        """
-        counts = self.table.where("value IS NOT NULL")
-        if self.table.count() <= limits.WINDOW_ROWS:
-            return self._with_running_sums(counts, "value").where(wanted)
-        opened, inherited = counts, []
-        for shift in _BLOCK_SHIFTS:
-            block = F.struct(*self.by, F.shiftright(self._sort_key(), shift).alias("_prefix"))
-            blocks = opened.groupBy(*self.by, *inherited, block.alias("_block")).agg(F.expr("sum(n) AS n"))
-            chosen = (
-                self._with_running_sums(blocks, "_block")
-                .where(wanted)
-                .selectExpr("_block AS _parent", "below AS _offset", "total")
-            )
-            opened = lookup_join(counts.withColumn("_parent", block), chosen, "_parent")
-            inherited = chosen.columns
-        return self._with_running_sums(opened, "value").where(wanted)
-
-    def _with_running_sums(self, counts: DataFrame, order: str) -> DataFrame:
-        """Add ``below`` and ``total``, going on from the offset of the parent block if there is one."""
-        has_parent = "_parent" in counts.columns
-        ordered = Window.partitionBy(["_parent"] if has_parent else self.by).orderBy(order)
-        below = F.sum("n").over(ordered.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")
-        if has_parent:
-            return counts.withColumn("below", below + F.col("_offset"))
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return counts.withColumns({"below": below, "total": F.sum("n").over(whole)})
-
-    def _sort_key(self) -> Column:
-        """A 64-bit integer that never falls as ``value`` rises."""
+        """The values that pass a test on ``n``, the rows ``below`` them and their ``group``'s ``total``."""
+        # As a struct, a group is equal to itself even where its columns are null.
+        group = F.struct(*self.by, F.lit(0).alias("_never_empty")).alias("group")
+        entries = self.table.where("value IS NOT NULL").select(group, "value", "n")
+        if self._most_entries <= limits.WINDOW_ROWS:
+            return _whole_groups(entries).where(wanted)
+
+        extent = [F.expr(measure) for measure in _EXTENT]
+        too_large = f"size > {limits.WINDOW_ROWS} AND low < high"
+        groups = entries.groupBy("group").agg(*extent).where(too_large)
+        ranges = materialize(groups.selectExpr("*", "0L AS below", "n AS total"))
+        small = lookup_join(entries, ranges.select("group"), "group", "left_anti", ranges.count())
+        levels = [ranges]
+        while count := (large := ranges.where(too_large)).count():
+            parts = _within(entries, large, count).groupBy("group", "offset", "total", F.expr(self._part()))
+            ranges = materialize(_with_below(parts.agg(*extent), "low").where(wanted).select(*ranges.columns))
+            levels.append(ranges)
+        narrow = reduce(DataFrame.union, levels).where(f"NOT ({too_large})")
+        opened = _with_below(_merged(_within(entries, narrow, narrow.count()).drop("low", "high")), "value")
+        return _whole_groups(_merged(small)).unionByName(opened).where(wanted)
+
+    def _part(self) -> str:
+        """SQL for a number that never falls as ``value`` rises, and that differs for ``low`` and ``high``."""
         if isinstance(self.table.schema["value"].dataType, IntegralType):
-            return F.expr("bigint(value)")
-        # The logarithm of any finite double is below 710, and Spark sorts NaN above infinity.
-        return F.expr("bigint(nanvl(signum(value) * least(log1p(abs(value)), 710), 711) * pow(2, 52))")
+            return f"value div (high div {_PARTS} - low div {_PARTS} + 1)"
+        # Halves cannot overflow. An infinite or NaN end becomes a part of its own, leaving a finite range.
+        share = "coalesce(nanvl(try_divide(value / 2D - low / 2D, high / 2D - low / 2D), 0D), 0D)"
+        return f"CASE value WHEN low THEN -1 WHEN high THEN {_PARTS + 1} ELSE floor({share} * {_PARTS}) END"
+
+
+def _within(entries: DataFrame, ranges: DataFrame, count: int) -> DataFrame:
+    """The entries that lie in one of so many ranges, with the rows of their group before it as ``offset``."""
+    bounds = ranges.selectExpr("group", "low", "high", "below AS offset", "total")
+    return lookup_join(entries, bounds, "group", size=count).where("value BETWEEN low AND high")
+
+
+def _merged(entries: DataFrame) -> DataFrame:
+    """One entry per value, since a range of a single value may have any number."""
+    return entries.groupBy(*entries.drop("n").columns).agg(F.expr("sum(n) AS n"))
+
+
+def _whole_groups(entries: DataFrame) -> DataFrame:
+    return _with_below(
+        entries.selectExpr("*", "0L AS offset", "sum(n) OVER (PARTITION BY `group`) AS total"), "value"
+    )
+
+
+def _with_below(counts: DataFrame, order: str) -> DataFrame:
+    so_far = Window.partitionBy("group", "offset").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return counts.withColumn("below", F.col("offset") + F.sum("n").over(so_far) - F.col("n"))

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from postlytics.operators import statistics
+from postlytics import limits
+from postlytics.operators import statistics, value_counts
 from postlytics.operators.joins import hot_keys, lookup_join, salted_join, with_salt
 from postlytics.operators.ranking import ranked, with_position, with_tiles
 from postlytics.sources.tables import small_table
@@ -47,6 +48,41 @@ def test_describe_is_pandas_describe(spark, at_any_size):
     np.testing.assert_allclose(found, rows.toPandas().describe().T, rtol=1e-12)
 
 
+@pytest.fixture
+def stored_ranges(monkeypatch):
+    """Every table that the search for order statistics stores, under a limit of 100 values per window."""
+    tables, materialize = [], value_counts.materialize
+
+    def recording(rows):
+        tables.append(materialize(rows))
+        return tables[-1]
+
+    monkeypatch.setattr(limits, "WINDOW_ROWS", 100)
+    monkeypatch.setattr(value_counts, "materialize", recording)
+    return tables
+
+
+def test_only_large_groups_are_narrowed_and_each_level_shrinks(spark, stored_ranges):
+    large = spark.range(20_000).selectExpr("-1L AS key", "if(id = 0, 1000000000000000L, id) AS x")
+    rows = large.union(spark.range(20_000).selectExpr("id % 1000", "id"))
+    medians = dict(statistics.summarize(rows, "x", ["key"]).select("key", "median").collect())
+    assert medians == {-1: 10_001} | {key: 10_000 + key for key in range(1_000)}
+    levels = [level.collect() for level in stored_ranges[1:]]
+    assert [(only.group.key, only.size) for (only,) in levels] == [(-1, 20_000), (-1, 19_999), (-1, 2)]
+
+
+def test_describe_stores_no_table_of_all_values(spark, stored_ranges):
+    assert statistics.describe(spark.range(50_001)).first()[5:8] == (12_500, 25_000, 37_500)
+    assert sum(table.count() for table in stored_ranges) < 10
+
+
+def test_ranges_of_doubles_may_end_at_infinity_or_nan(spark, as_if_huge):
+    values = [-np.inf, -1e300, -1.5, 0.0, 5e-324, 0.3, 0.1 + 0.2, np.inf, np.nan]
+    counts = value_counts.ValueCounts.of(column_of(spark, values, "double"), "x")
+    found = counts.summary({f"place{n}": str(n + 1) for n in range(len(values))}).first()
+    np.testing.assert_array_equal(found, values)
+
+
 @pytest.mark.parametrize("values", [[n / 10 for n in range(-10, 11)], [3.0, 3.0], [0.0, 0.1, 1e9]])
 @pytest.mark.parametrize("bins", [1, 10])
 def test_histogram_is_numpys(spark, values, bins):
@@ -108,6 +144,13 @@ def test_exact_copies_of_a_hot_key_are_spread_over_slices(spark):
     assert len(slices) == 100 + 4
 
 
+def test_every_hot_key_is_split_however_many_there_are(spark, as_if_huge):
+    rows = spark.range(8_000, numPartitions=8).selectExpr("id % 1000 AS key")
+    hot = hot_keys(rows, "key")
+    assert hot.count() <= limits.HOT_KEY_BUCKETS
+    assert with_salt(rows, hot, "key").groupBy("key", "_salt").count().agg(F.max("count")).first()[0] <= 3
+
+
 def test_a_salted_join_refuses_to_keep_unmatched_lookup_rows(spark):
     with pytest.raises(ValueError, match="full"):
         salted_join(spark.range(1), spark.range(1), "id", "full")
