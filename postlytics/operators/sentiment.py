@@ -55,7 +55,7 @@ def with_sentiment(tweets: DataFrame, lexicon: DataFrame, tokens_as: str = "_tok
 
     A word's polarity is multiplied by the intensity of the word before it, by -0.5 if a negation
     precedes it or its intensifier, and by 1.25 before an exclamation mark. Scoring happens within
-    each row, so it needs no shuffle and works on streams. Give ``tokens_as`` to keep the tokens.
+    each row, so a lexicon of ordinary size needs no shuffle. Give ``tokens_as`` to keep the tokens.
     """
     hundredths = lexicon.selectExpr(
         "word",

@@ -41,7 +41,16 @@ def tokens(tweets: DataFrame, stopwords: DataFrame, keep: Sequence[str] = ()) ->
 def token_counts(tweets: DataFrame, stopwords: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The occurrences ``cnt`` of each token, as ``term``, in each group of rows."""
     # Stop words go after counting, when each of them is one row and no longer a hot key.
-    counts = _pieces(tweets, by).groupBy(*by, "term").agg(F.expr("count(*) AS cnt"))
+    return without_stopwords(piece_counts(tweets, by), stopwords)
+
+
+def piece_counts(tweets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """:func:`token_counts` with the stop words still in."""
+    return _pieces(tweets, by).groupBy(*by, "term").agg(F.expr("count(*) AS cnt"))
+
+
+def without_stopwords(counts: DataFrame, stopwords: DataFrame) -> DataFrame:
+    """The counts whose ``term`` is no stop word."""
     return counts.join(stopwords, F.expr("term = stopword"), "left_anti")
 
 

@@ -1,7 +1,7 @@
 """Look up the words of each text in a word table while they stay in their row and their order.
 
-A table of ordinary size is built into the plan, so that nothing is shuffled and the rows may be a
-stream. A longer one is joined to the distinct texts.
+A table of ordinary size is built into the plan, so that nothing is shuffled. A longer one is joined to
+the distinct texts.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ def with_entries(rows: DataFrame, words: str, table: DataFrame, name: str) -> Da
 
     ``table`` has the columns ``word``, which is unique, and ``entry``.
     """
-    listed = _collect_if_short(table.selectExpr("word", "entry", "hash(word) AS code"), rows)
+    listed = _collect_if_short(table.selectExpr("word", "entry", "hash(word) AS code"))
     if listed is None:
         entries = F.transform(words, lambda word: F.try_element_at("_known", word))
         return _with_known_words(rows, words, table).select(*rows.columns, entries.alias(name))
@@ -36,7 +36,7 @@ def with_entries(rows: DataFrame, words: str, table: DataFrame, name: str) -> Da
 
 def without_listed(rows: DataFrame, words: str, table: DataFrame) -> DataFrame:
     """Drop from the list ``words`` the empty string and every ``word`` of the table."""
-    listed = _collect_if_short(table.select("word"), rows)
+    listed = _collect_if_short(table.select("word"))
     if listed is None:
         kept = F.expr(f"filter({words}, word -> word != '' AND try_element_at(_known, word) IS NULL)")
         marked = _with_known_words(rows, words, table.withColumn("entry", F.lit(True)))
@@ -45,13 +45,9 @@ def without_listed(rows: DataFrame, words: str, table: DataFrame) -> DataFrame:
     return rows.withColumn(words, F.expr(f"filter({words}, word -> word NOT IN ({literals}))"))
 
 
-def _collect_if_short(table: DataFrame, rows: DataFrame) -> list[dict] | None:
+def _collect_if_short(table: DataFrame) -> list[dict] | None:
     listed = table.limit(limits.INLINE_WORDS + 1).toArrow()
-    if len(listed) <= limits.INLINE_WORDS:
-        return listed.to_pylist()
-    if rows.isStreaming:
-        raise ValueError(f"A stream can use at most limits.INLINE_WORDS = {limits.INLINE_WORDS} words.")
-    return None
+    return listed.to_pylist() if len(listed) <= limits.INLINE_WORDS else None
 
 
 def _with_known_words(rows: DataFrame, words: str, table: DataFrame) -> DataFrame:

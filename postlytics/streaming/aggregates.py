@@ -1,39 +1,35 @@
-"""Running results that Spark keeps in its state store. They work on batch tables too.
+"""Running results, most of which Spark keeps in its state store. They work on batch tables too.
 
 None has a watermark: posts arrive years late and must still count.
 """
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions import dates, handles
+from postlytics.functions.values import zero_if_negligible
 from postlytics.operators.accounts import appearances, count_appearances
-from postlytics.operators.sentiment import mean_sentiment, with_sentiment
-from postlytics.operators.terms import tokens, top_terms_per
+from postlytics.operators.sentiment import with_sentiment
+from postlytics.operators.terms import piece_counts, top_terms_per
 from postlytics.operators.tweets import prepare
 
 POST_COLUMNS = ("id", "user_id", "screen_name", "created_at", "full_text", "just_text")
 RANKINGS = "month string, rank int, term string, cnt bigint"
+PERIOD_SUMS = "period_start timestamp, scored bigint, negative bigint, total double, mean_sentiment double"
 
 
 def distinct_posts(tweets: DataFrame) -> DataFrame:
     """Each prepared post the first time that it is seen. The state holds digests, not texts."""
-
-    # Streaming de-duplication has no map-side step, so many copies of a post would meet in one task.
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch["_digest"].to_pandas().duplicated().to_numpy())
-
     # With the lengths in front, no two different posts are spelled alike.
     texts = ("screen_name", "full_text", "just_text")
     lengths = (f"coalesce(octet_length({text}), -1)" for text in texts)
     spelled = f"concat_ws(':', id, user_id, unix_seconds(created_at), {', '.join([*lengths, *texts])})"
     digest = f"unhex(sha2({spelled}, 256)) AS _digest"
     posts = prepare(tweets, "user_id").selectExpr(*POST_COLUMNS, digest)
-    return posts.mapInArrow(drop_nearby_copies, posts.schema).dropDuplicates(["_digest"]).drop("_digest")
+    # Streaming de-duplication has no map-side step, so each input partition's copies are dropped first.
+    # Otherwise all copies of a post would meet in one task.
+    posts = posts.withColumn("_origin", F.spark_partition_id()).dropDuplicates(["_digest", "_origin"])
+    return posts.dropDuplicates(["_digest"]).select(*POST_COLUMNS)
 
 
 def hourly_volume(tweets: DataFrame) -> DataFrame:
@@ -54,10 +50,9 @@ def account_counters(tweets: DataFrame) -> DataFrame:
     return count_appearances(named.withColumnRenamed("handle", "screen_name"), ["screen_name"])
 
 
-def monthly_token_counts(tweets: DataFrame, stopwords: DataFrame) -> DataFrame:
-    """The occurrences of each token in each UTC calendar month."""
-    dated = tweets.withColumn("month", dates.utc_month_number(F.col("created_at")))
-    counts = tokens(dated, stopwords, ["month"]).groupBy("month", "term").agg(F.expr("count(*) AS cnt"))
+def monthly_word_counts(tweets: DataFrame) -> DataFrame:
+    """The occurrences of each token and stop word in each UTC calendar month."""
+    counts = piece_counts(tweets.withColumn("month", dates.utc_month_number(F.col("created_at"))), ["month"])
     return counts.withColumn("month", dates.month_label(F.col("month")))
 
 
@@ -71,14 +66,34 @@ def revised_rankings(changed: DataFrame, rankings: DataFrame, n: int) -> DataFra
     return top_terms_per(latest, "month", n)
 
 
-def sliding_sentiment(tweets: DataFrame, lexicon: DataFrame, days: int = 7) -> DataFrame:
-    """The tone of every period of ``days`` days that starts at a UTC midnight."""
-    return (
-        with_sentiment(tweets, lexicon)
+def revised_periods(batch: DataFrame, lexicon: DataFrame, stored: DataFrame, days: int = 7) -> DataFrame:
+    """The new :data:`PERIOD_SUMS` of each period of ``days`` days, from a UTC midnight, that a batch touches.
+
+    The batch is an ordinary table here, so a lexicon of any size can be joined to it.
+    """
+    day = dates.period_number(F.col("created_at"), dates.DAY).alias("day")
+    daily = (
+        with_sentiment(batch, lexicon)
         .where("sentiment IS NOT NULL")
-        .groupBy(F.window(dates.instant("created_at"), f"{days} days", "1 day"))
-        .agg(F.expr("count(*) AS scored"), F.expr("count_if(sentiment < 0) AS negative"), mean_sentiment())
-        .selectExpr("window.start AS period_start", "scored", "negative", "mean_sentiment")
+        .groupBy(day)
+        .agg(
+            F.expr("count(*) AS scored"),
+            F.expr("count_if(sentiment < 0) AS negative"),
+            F.expr("sum(sentiment) AS total"),
+        )
+    )
+    added = daily.withColumn("day", F.expr(f"explode(sequence(day - {days - 1}, day))"))
+    return (
+        added.withColumn("period_start", dates.instant(F.col("day") * dates.DAY))
+        .unionByName(stored, allowMissingColumns=True)
+        .groupBy("period_start")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("scored", "negative", "total")),
+            F.count("day").alias("news"),
+        )
+        .where("news > 0")
+        .drop("news")
+        .withColumn("mean_sentiment", zero_if_negligible(F.expr("total / scored")))
     )
 
 

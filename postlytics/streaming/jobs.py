@@ -6,6 +6,7 @@ any. The result is the same however the input is ordered or cut into batches.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postlytics.operators.terms import without_stopwords
 from postlytics.sources.tables import read_lexicon, read_stopwords
 from postlytics.sources.workspace import output_folder
 from postlytics.streaming import aggregates, replies, sessions
@@ -48,11 +49,11 @@ def stream_monthly_top_terms(
     """Keep the 20 most frequent words of every calendar month."""
     folder = output_folder(spark, output_dir)
     table = StreamTable(folder / "monthly_top_terms", aggregates.RANKINGS, ["month", "rank"])
-    tweets = read_stream(spark, input_dir, "tweets", pace)
-    counts = aggregates.monthly_token_counts(tweets, read_stopwords(spark, input_dir))
+    counts = aggregates.monthly_word_counts(read_stream(spark, input_dir, "tweets", pace))
 
     def rerank(changed: DataFrame, _batch_id: int) -> DataFrame:
-        return aggregates.revised_rankings(changed, table.read(), TERMS_PER_MONTH)
+        tokens = without_stopwords(changed, read_stopwords(spark, input_dir))
+        return aggregates.revised_rankings(tokens, table.read(), TERMS_PER_MONTH)
 
     return run_into(table, counts, pace, rerank)
 
@@ -61,10 +62,14 @@ def stream_weekly_sentiment(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep the mean sentiment of seven-day periods that slide by a day."""
-    tweets = read_stream(spark, input_dir, "tweets", pace)
-    periods = aggregates.sliding_sentiment(tweets, read_lexicon(spark, input_dir))
-    folder = output_folder(spark, output_dir) / "weekly_sentiment"
-    return run_into(StreamTable(folder, periods.schema, ["period_start"]), periods, pace)
+    folder = output_folder(spark, output_dir)
+    table = StreamTable(folder / "weekly_sentiment", aggregates.PERIOD_SUMS, ["period_start"])
+    tweets = read_stream(spark, input_dir, "tweets", pace).select("created_at", "text", "display_text_range")
+
+    def revise(batch: DataFrame, _batch_id: int) -> DataFrame:
+        return aggregates.revised_periods(batch, read_lexicon(spark, input_dir), table.read())
+
+    return run_into(table, tweets, pace, revise).drop("total")
 
 
 def stream_latest_counters(
@@ -80,8 +85,7 @@ def stream_posting_sessions(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each author's bursts of posts, which more than half an hour of silence separates."""
-    folder = output_folder(spark, output_dir)
-    table = StreamTable(folder / "posting_sessions", sessions.SESSIONS, sessions.SESSION_KEY)
+    table = sessions.session_table(output_folder(spark, output_dir) / "posting_sessions")
     tweets = read_stream(spark, input_dir, "tweets", pace).select("user_id", "created_at")
     return run_into(table, tweets, pace, sessions.SessionTracker(table).changes)
 
@@ -90,7 +94,6 @@ def stream_reply_matches(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each reply with the post that it answers within a day, once both have arrived."""
-    table = StreamTable(output_folder(spark, output_dir) / "reply_matches", replies.MATCHES)
-    matcher = replies.ReplyMatcher(table, seen=StreamTable(table.folder / "seen_posts", replies.POSTS))
+    matcher = replies.ReplyMatcher(output_folder(spark, output_dir) / "reply_matches")
     tweets = read_stream(spark, input_dir, "tweets", pace).select(*replies.POST_COLUMNS)
-    return run_into(table, tweets, pace, matcher.changes)
+    return run_into(matcher.matches, tweets, pace, matcher.changes)

@@ -4,11 +4,13 @@ A stream-stream join would keep all replies to a popular post under one state ke
 the posts seen so far are a narrow stored table, and each batch is matched by joins that split hot keys.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions import dates
 from postlytics.operators.joins import lookup_join, salted_join
+from postlytics.operators.statistics import union_distinct
+from postlytics.sources.locations import Location
 from postlytics.sources.workspace import LoopState
 from postlytics.streaming.table import StreamTable
 
@@ -34,37 +36,45 @@ def reply_matches(replies: DataFrame, parents: DataFrame, within: int = dates.DA
 
 
 class ReplyMatcher:
-    """Works out which matches each batch of posts adds to a stored table of them."""
+    """Keeps the ``matches`` in a folder, and works out which ones each batch of posts adds.
 
-    def __init__(self, matches: StreamTable, seen: StreamTable, within: int = dates.DAY) -> None:
-        self._matches, self._seen, self._within = matches, seen, within
+    The seen posts are laid out by day, and the matches by ranges of reply ids, which rise with time. A
+    batch reads only the days and ranges within its reach.
+    """
+
+    def __init__(self, folder: Location, within: int = dates.DAY) -> None:
+        self.matches = StreamTable(folder, MATCHES, zone=F.shiftright("reply_id", 48))
+        self._seen = StreamTable(folder / "seen_posts", POSTS, zone=_day(0))
+        self._within = within
         self._arrived, self._related, self._found = LoopState(), LoopState(), LoopState()
 
     def changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The matches that involve a post of this batch and are not stored yet."""
-        posts = batch.select(*POST_COLUMNS).distinct()
-        if self._matches.is_empty():
-            self._seen.commit(posts, batch_id)
-            return reply_matches(self._seen.read(), self._seen.read(), self._within)
-        arrived = self._arrived.advance(posts)
+        arrived = self._arrived.advance(batch.select(*POST_COLUMNS).distinct())
         self._seen.commit(arrived, batch_id)
+        if self.matches.is_empty():
+            return reply_matches(arrived, arrived, self._within)
         related = self._related.advance(self._related_to(arrived))
-        found = self._found.advance(
-            reply_matches(arrived, related, self._within)
-            .union(reply_matches(related, arrived, self._within))
-            .distinct()
+        both_ways = (
+            reply_matches(*sides, self._within) for sides in [(arrived, related), (related, arrived)]
         )
-        replies = found.select("reply_id")
-        stored = lookup_join(self._matches.read(), replies, "reply_id", "left_semi", found.count())
+        found = self._found.advance(union_distinct(*both_ways))
+        nearby = self.matches.read(zones=found.select(self.matches.zone))
+        stored = lookup_join(nearby, found.select("reply_id"), "reply_id", "left_semi", found.count())
         return found.join(stored, list(MATCH_COLUMNS), "left_anti")
 
     def _related_to(self, arrived: DataFrame) -> DataFrame:
-        """The seen posts that the batch answers or is answered by. The others are only scanned."""
-        seen, size = self._seen.read(), arrived.count()
+        """The seen posts that the batch answers or is answered by, from one scan of the days within reach."""
+
+        def links(as_parent: str, as_reply: str) -> Column:
+            ends = f"struct(true AS parent, {as_parent} AS post), struct(false AS parent, {as_reply} AS post)"
+            return F.expr(f"explode(filter(array({ends}), link -> link.post IS NOT NULL)) AS link")
+
+        days = arrived.select(F.explode(F.sequence(_day(-self._within), _day(self._within))))
+        offered = self._seen.read(zones=days).select("*", links("id", "in_reply_to_status_id"))
+        sought = arrived.select(links("in_reply_to_status_id", "id")).distinct()
+        return lookup_join(offered, sought, "link", "left_semi", 2 * arrived.count()).drop("link").distinct()
 
-        def seen_where(column: str, among: str) -> DataFrame:
-            keys = arrived.select(F.col(among).alias(column)).distinct()
-            return lookup_join(seen, keys, column, "left_semi", size).select(*POST_COLUMNS)
 
-        parents = seen_where("id", among="in_reply_to_status_id")
-        return parents.union(seen_where("in_reply_to_status_id", among="id")).distinct()
+def _day(seconds_later: int) -> Column:
+    return dates.period_number(F.col("created_at") + seconds_later, dates.DAY)

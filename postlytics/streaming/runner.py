@@ -16,6 +16,8 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 # By default Spark silently skips a new file whose time stamp is a week older than the newest.
 _ANY_FILE_AGE = "36500d"
 
+_STATE_PARTITIONS = 64
+
 _starting = Lock()
 
 
@@ -25,10 +27,14 @@ class Pace:
 
     By default it works off the files that are there and stops, which suits a scheduled job. With
     ``poll_every``, such as ``"1 minute"``, it keeps watching the folder until it is stopped.
+
+    A stream keeps for good the number of ``state_partitions`` that it first started with. By default that
+    is the session's ``spark.sql.shuffle.partitions``, or 64 if the session does not set it.
     """
 
     files_per_batch: int = 1_000
     poll_every: str | None = None
+    state_partitions: int | None = None
 
 
 CATCH_UP = Pace()
@@ -74,7 +80,7 @@ def run_into(
         .trigger(**trigger)
         .foreachBatch(store)
     )
-    with _starting, _state_defaults(spark):
+    with _starting, _state_settings(spark, pace):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -84,22 +90,27 @@ def run_into(
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, pace: Pace) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, for a stream started meanwhile.
 
     Late rows always count, so state is never evicted and belongs on disk rather than on the heap.
     """
     defaults = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(_STATE_PARTITIONS),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
-    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+    before = {key: spark.conf.get(key, None) for key in defaults}
+    for key, value in defaults.items():
+        spark.conf.set(key, before[key] or value)
+    if pace.state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", pace.state_partitions)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -5,11 +5,12 @@ one task. Here posts are first summed per slot of time as long as the gap. A slo
 and an author has no more slots than the calendar does, however much they post.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions import dates
 from postlytics.operators.joins import lookup_join
+from postlytics.sources.locations import Location
 from postlytics.sources.workspace import LoopState
 from postlytics.streaming.table import DELETED, StreamTable
 
@@ -46,31 +47,47 @@ def unite(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     )
 
 
+def session_table(folder: Location) -> StreamTable:
+    """Stored sessions, laid out by their first day. Those that outlast the next day are always read."""
+    first_day, last_day = _day(F.col("session_start")), _day(F.col("session_end"))
+    return StreamTable(folder, SESSIONS, SESSION_KEY, zone=F.when(last_day <= first_day + 1, first_day))
+
+
 class SessionTracker:
-    """Works out how each batch of posts changes a stored table of sessions."""
+    """Works out how each batch of posts changes a :func:`session_table`."""
 
     def __init__(self, table: StreamTable, gap: int = SESSION_GAP) -> None:
         self._table, self._gap = table, gap
-        self._arrived, self._nearby = LoopState(), LoopState()
+        self._arrived, self._touched = LoopState(), LoopState()
 
     def changes(self, batch: DataFrame, _batch_id: int) -> DataFrame:
-        """The new and the grown sessions, and deletions for those that were absorbed."""
+        """The new and the grown sessions, and deletions for those that were absorbed. No other is written."""
         if self._table.is_empty():
             return sessions(batch, self._gap).withColumn(DELETED, F.lit(False))
         arrived = self._arrived.advance(sessions(batch, self._gap))
-        reach = arrived.groupBy("user_id").agg(
-            F.expr(f"min(session_start) - INTERVAL {self._gap} SECONDS AS earliest"),
-            F.expr(f"max(session_end) + INTERVAL {self._gap} SECONDS AS latest"),
+        gap = F.expr(f"INTERVAL {self._gap} SECONDS")
+        earliest, latest = F.col("session_start") - gap, F.col("session_end") + gap
+        reach = arrived.select(
+            _author_days(earliest, latest), earliest.alias("earliest"), latest.alias("latest")
         )
 
         def within_reach(stored: DataFrame) -> DataFrame:
-            return (
-                lookup_join(stored, reach, "user_id", size=arrived.count())
-                .where("session_end >= earliest AND session_start <= latest")
-                .drop("earliest", "latest")
-            )
-
-        nearby = self._nearby.advance(self._table.read(within_reach))
-        united = unite(arrived.unionByName(nearby), self._gap)
-        absorbed = nearby.join(united, list(SESSION_KEY), "left_anti")
-        return united.withColumn(DELETED, F.lit(False)).unionByName(absorbed.withColumn(DELETED, F.lit(True)))
+            by_day = stored.select("*", _author_days(F.col("session_start"), F.col("session_end")))
+            near = lookup_join(by_day, reach, "author_day", size=reach.count())
+            touching = near.where("session_end >= earliest AND session_start <= latest")
+            return touching.select(*stored.columns).distinct()
+
+        start_days = reach.selectExpr("explode(array(author_day.day - 1, author_day.day))")
+        touched = self._touched.advance(self._table.read(within_reach, start_days))
+        united = unite(arrived.unionByName(touched), self._gap)
+        absorbed = touched.join(united, list(SESSION_KEY), "left_anti").withColumn(DELETED, F.lit(True))
+        return united.withColumn(DELETED, F.lit(False)).unionByName(absorbed)
+
+
+def _day(instant: Column) -> Column:
+    return dates.period_number(F.unix_seconds(instant), dates.DAY)
+
+
+def _author_days(start: Column, end: Column) -> Column:
+    days = F.sequence(_day(start), _day(end))
+    return F.explode(F.transform(days, lambda day: F.struct("user_id", day.alias("day")))).alias("author_day")

@@ -4,12 +4,14 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postlytics.operators.ranking import top_per_group
+from postlytics import limits
+from postlytics.operators.ranking import sort_spreading_ties, top_per_group
 from postlytics.sources.locations import Location, OwnFolder
 from postlytics.sources.stored import commit_folder, is_committed, read_folders
 from postlytics.sources.tables import small_table
@@ -17,8 +19,12 @@ from postlytics.sources.tables import small_table
 DELETED = "_deleted"
 
 _BATCH = "_batch"
+_ZONE = "_zone"
 _SEGMENT_NAME = re.compile(r"batches-(\d+)-(\d+)-\w+")
 
+# A reader who asks for more zones than this is given the whole table, which bounds the filter.
+_MOST_ZONES = 10_000
+
 
 @dataclass(frozen=True)
 class _Segment:
@@ -33,12 +39,21 @@ class StreamTable:
     Without a ``key`` rows are appended. With one, a key's newest row counts, and a row whose
     :data:`DELETED` column is true removes its key. Every ``fan_in`` segments of equal span are
     merged into one, so the number of segments and of rewrites per row grows only logarithmically.
+    Appended rows are left alone once their segment is large.
+
+    Segments are sorted by ``zone``, an integer of few values such as the day, so that a reader of some
+    zones skips the rest of the Parquet files. Rows with a null zone are always read.
     """
 
     def __init__(
-        self, folder: Location, schema: StructType | str, key: Sequence[str] = (), fan_in: int = 8
+        self,
+        folder: Location,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        fan_in: int = 8,
+        zone: Column | None = None,
     ) -> None:
-        self.folder, self.schema, self.key, self._fan_in = folder, schema, list(key), fan_in
+        self.folder, self.schema, self.key, self._fan_in, self.zone = folder, schema, list(key), fan_in, zone
         self._written: list[OwnFolder] = []
 
     def has_batch(self, batch_id: int) -> bool:
@@ -54,25 +69,35 @@ class StreamTable:
         span = 1
         while (batch_id + 1) % (span * self._fan_in) == 0:
             span *= self._fan_in
-        first = batch_id + 1 - span
+        absorbed = list(
+            takewhile(lambda old: old.first > batch_id - span and self._may_rewrite(old), segments)
+        )
+        first = absorbed[-1].first if absorbed else batch_id
         rows = changes.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
-        if absorbed := [segment.folder for segment in segments if segment.first >= first]:
-            rows = self._newest(rows.unionByName(read_folders(*absorbed)))
-        if first == 0:
+        if absorbed:
+            rows = self._newest(rows.unionByName(read_folders(*(old.folder for old in absorbed)).drop(_ZONE)))
+        if absorbed == segments:
             rows = _without_deleted(rows)
+        if self.zone is not None:
+            rows = sort_spreading_ties(rows.withColumn(_ZONE, self.zone.cast("bigint")), _ZONE)
         name = f"batches-{first:010d}-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
         self._written.append(commit_folder(rows, self.folder / name))
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The table after the last committed batch.
+    def read(
+        self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows, zones: DataFrame | None = None
+    ) -> DataFrame:
+        """The table after the last committed batch, or at least its rows in the one column of ``zones``.
 
-        ``narrow`` may drop rows before the shuffle that combines the segments. If it keeps a row,
-        it must keep the newer rows of the same key too.
+        ``narrow`` may drop rows before the shuffle that combines the segments. If it or ``zones`` keeps
+        a row, it must keep the newer rows of the same key too.
         """
         folders = [segment.folder for segment in self._segments()]
         if not folders:
             return small_table(self.folder.spark, [], self.schema)
-        rows = narrow(read_folders(*folders))
+        rows = read_folders(*folders)
+        if zones is not None and len(wanted := zones.distinct().take(_MOST_ZONES + 1)) <= _MOST_ZONES:
+            rows = rows.where(F.col(_ZONE).isin([zone for (zone,) in wanted]) | F.isnull(_ZONE))
+        rows = narrow(rows.drop(_ZONE))
         return _without_deleted(self._newest(rows) if folders[1:] else rows).drop(_BATCH, DELETED)
 
     def is_empty(self) -> bool:
@@ -85,6 +110,9 @@ class StreamTable:
         settled = (segment for segment in self._all_segments() if live and segment.last <= live[0].last)
         return [segment.folder for segment in settled if segment not in live]
 
+    def _may_rewrite(self, segment: _Segment) -> bool:
+        return bool(self.key) or segment.folder.size() < limits.SETTLED_SEGMENT_BYTES
+
     def _newest(self, rows: DataFrame) -> DataFrame:
         if not self.key:
             return rows

@@ -12,13 +12,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from postlytics import limits
 from postlytics.catalog import jobs
 from postlytics.sources.tables import SCHEMAS
 from postlytics.streaming.jobs import stream_hourly_volume, stream_posting_sessions, stream_reply_matches
 from postlytics.streaming.runner import Pace
 from postlytics.streaming.table import DELETED, StreamTable
 from tests.archives import DAY, arrow_table, tweet
-from tests.compare import assert_as_defined, rows_of
+from tests.compare import assert_as_defined, plan_of, rows_of
 from tests.parallel import run_for_selected_names
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
@@ -92,6 +93,44 @@ def test_a_late_post_unites_two_sessions(spark, tmp_path, folder):
     assert after_delivering(-1_800, 3_600) == [(-1_800, 3_600, 5), (5_401, 5_401, 1)]
 
 
+def test_two_far_apart_rows_write_only_the_sessions_that_they_touch(spark, tmp_path, folder):
+    marathon = range(400 * DAY, 404 * DAY, 1_800)
+    for seconds in ([*range(0, 300 * DAY, DAY // 2), *marathon], [60, 404 * DAY]):
+        deliver(
+            tmp_path, "tweets", arrow_table("tweets", [tweet(1, created_at=second) for second in seconds])
+        )
+        result = stream_posting_sessions(spark, str(tmp_path), folder.path)
+    (latest,) = Path(folder.path).glob("posting_sessions/batches-0000000001-*")
+    assert sorted(
+        row.tweet_count for row in spark.read.parquet(str(latest)).collect()
+    ) == [2, len(marathon) + 1]
+    assert result.count() == 601
+
+
+def test_a_reader_of_some_zones_skips_the_files_of_others(spark, folder, full_shuffles):
+    table = StreamTable(folder, "id bigint", zone=F.expr("nullif(id % 100, 99)"))
+    table.commit(spark.range(1_000), 0)
+    rows = table.read(zones=spark.range(2))
+    assert sorted(row.id for row in rows.collect()) == [id for id in range(1_000) if id % 100 in (0, 1, 99)]
+    assert "PushedFilters: [Or(In(_zone, [0,1]),IsNull(_zone))]" in plan_of(rows)
+    assert rows.select(F.input_file_name()).distinct().count() == 1 < len(rows.inputFiles())
+
+
+def test_large_appended_segments_are_not_rewritten(spark, folder, monkeypatch):
+    monkeypatch.setattr(limits, "SETTLED_SEGMENT_BYTES", 100_000)
+    table = StreamTable(folder, "id bigint", fan_in=2)
+    for batch_id, size in enumerate([100_000, 1, 1, 1]):
+        table.commit(spark.range(size), batch_id)
+    spans = {tuple(map(int, Path(file).parent.name.split("-")[1:3])) for file in table.read().inputFiles()}
+    assert (spans, table.read().count()) == ({(0, 0), (1, 3)}, 100_003)
+
+
+def test_the_pace_sets_the_number_of_state_partitions(spark, awkward_dir, folder):
+    stream_hourly_volume(spark, awkward_dir, folder.path, Pace(state_partitions=3))
+    assert len(list(Path(folder.path).glob("hourly_volume/_stream/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_reply_waits_for_its_parent_and_is_matched_once(spark, tmp_path, folder):
     def after_delivering(*rows):
         deliver(tmp_path, "tweets", arrow_table("tweets", rows))
