@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.operators.joins import lookup_join
-from postlytics.operators.ranking import top_per_group
+from postlytics.operators.ranking import sort_spreading_ties, top_per_group
 from postlytics.operators.terms import yearly_token_counts
+from postlytics.operators.tweets import making_room_for
+from postlytics.sources.stored import StoredTable
 from postlytics.sources.workspace import materialize
 
 
 def latest_fetches(updates: DataFrame) -> DataFrame:
     """One row per post: a single copy of its fetch with the latest ``fetched_at``."""
-    return top_per_group(updates, ["id"], [F.desc("fetched_at")], 1).drop("rank")
+    return top_per_group(updates, ["id"], [F.desc("fetched_at")], 1, "_age").drop("_age")
 
 
 class Upsert:
@@ -43,6 +45,39 @@ class Upsert:
         return lookup_join(self.stored, self.fresh.select(self.key), self.key, how, self._size)
 
 
+def merge_fetches(table: StoredTable, harvest: DataFrame, updates: DataFrame, label: str) -> DataFrame:
+    """Keep in ``table`` the harvest with each post's latest fetch, its ``fetched_at`` and its ``action``.
+
+    The table is built, in ranges of ids, unless it already carries the harvest's ``label``. After that,
+    only the files that hold a post with a newer fetch are rewritten. All columns of the harvest are kept,
+    and are null for a fetch that lacks them.
+    """
+    harvest = making_room_for(harvest, "action", "fetched_at")
+    updates = making_room_for(updates, "action")
+    latest = latest_fetches(updates.drop(*set(updates.columns) - {*harvest.columns, "fetched_at"}))
+    if table.label() != label:
+        return table.replace(sort_spreading_ties(Upsert(harvest, latest, "id").merged(), "id"), label=label)
+
+    stored, latest = table.read(), materialize(latest)
+    places = stored.selectExpr("id", "action", "fetched_at AS stored_at", "_metadata.file_name AS file")
+    places = materialize(
+        lookup_join(places, latest.select("id", "fetched_at"), "id", size=latest.count()).distinct()
+    )
+    outdated = "coalesce(stored_at < fetched_at, true)"
+    actions = places.selectExpr(
+        "id", f"if({outdated}, if(action = 'kept', 'updated', action), 'none') AS action"
+    )
+    judged = latest.join(actions.distinct(), "id", "left").fillna({"action": "inserted"})
+    arrivals = judged.where("action != 'none'")
+    if not (size := arrivals.count()):
+        return stored
+    touched = {row.file for row in places.where(outdated).select("file").distinct().collect()}
+    neighbours = stored.where(F.col("_metadata.file_name").isin(touched))
+    neighbours = lookup_join(neighbours, arrivals.select("id"), "id", "left_anti", size)
+    rows = stored.limit(0).unionByName(neighbours).unionByName(arrivals, allowMissingColumns=True)
+    return table.replace_files(touched, sort_spreading_ties(rows, "id"))
+
+
 def token_count_changes(upsert: Upsert, stopwords: DataFrame) -> DataFrame:
     """By how much an upsert of posts moves each yearly token count. Only its rows are tokenised."""
     gained = yearly_token_counts(upsert.fresh, stopwords).withColumnRenamed("cnt", "delta")

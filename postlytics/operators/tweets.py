@@ -1,6 +1,6 @@
 """Row-by-row views of the nested tweet table. None of them needs a shuffle."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions import dates, handles
@@ -76,12 +76,16 @@ def numbered_mentions(tweets: DataFrame) -> DataFrame:
 
 def normalize_ids(tweets: DataFrame) -> DataFrame:
     """The reply and quote ids as exact integers, beside their text twins with real nulls."""
-    columns = []
-    for name in LINKING_IDS:
-        twin = f"{name}_str"
-        columns.append(F.col(name).try_cast("bigint").alias(name))
-        columns.append(null_if_missing(F.col(twin).cast("string")).alias(twin))
-    return tweets.select("id", *columns)
+    normalized = _normalized_ids()
+    return tweets.withColumns(normalized).select("id", *normalized)
+
+
+def conversions() -> dict[str, Column]:
+    """The columns that :func:`normalize_ids` and :func:`prepare` convert or unpack, by name."""
+    start, stop = range_bounds("display_text_range")
+    return _normalized_ids() | {
+        "created_at": dates.instant("created_at"), "text_start": start, "text_stop": stop
+    }
 
 
 def public_tweets(tweets: DataFrame) -> DataFrame:
@@ -114,6 +118,12 @@ def texts_by_year(tweets: DataFrame) -> DataFrame:
     return tweets.select(year.alias("year"), "id", display_text().alias("just_text"))
 
 
+def as_posts(texts: DataFrame) -> DataFrame:
+    """The rows of :func:`texts_by_year` as posts that display all of their text, for the text operators."""
+    whole = F.array(F.lit(0), F.length("just_text"))
+    return texts.withColumns({"text": F.col("just_text"), "display_text_range": whole}).drop("just_text")
+
+
 def tweets_in_year(tweets: DataFrame, year: int) -> DataFrame:
     """The rows posted in one UTC year. The scan skips the row groups of other years."""
     return tweets.where(dates.in_year(F.col("created_at"), year))
@@ -122,4 +132,21 @@ def tweets_in_year(tweets: DataFrame, year: int) -> DataFrame:
 def with_status(tweets: DataFrame) -> DataFrame:
     """Add ``status``: the first of :data:`FAULTS` that the row has, or ``ok``."""
     checks = " ".join(f"WHEN {test} THEN '{fault}'" for fault, test in FAULTS.items())
-    return tweets.withColumn("status", F.expr(f"CASE {checks} ELSE '{SOUND}' END"))
+    return making_room_for(tweets, "status").withColumn("status", F.expr(f"CASE {checks} ELSE '{SOUND}' END"))
+
+
+def making_room_for(rows: DataFrame, *names: str) -> DataFrame:
+    """Put ``input_`` before the name of each column that one of the new ``names`` would overwrite."""
+    for column in rows.columns:
+        if column.lower() in names:
+            renamed = f"input_{column}"
+            rows = making_room_for(rows, renamed.lower()).withColumnRenamed(column, renamed)
+    return rows
+
+
+def _normalized_ids() -> dict[str, Column]:
+    columns = {}
+    for name in LINKING_IDS:
+        columns[name] = F.col(name).try_cast("bigint")
+        columns[f"{name}_str"] = null_if_missing(F.col(f"{name}_str").cast("string"))
+    return columns

@@ -1,35 +1,79 @@
 """Jobs that store, check and refresh tables. Inputs are never changed, and each job can be rerun."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.operators import accounts, merge, tweets
+from postlytics.operators import accounts, merge, terms, tweets
 from postlytics.operators.ranking import sort_spreading_ties
-from postlytics.operators.terms import yearly_token_counts
+from postlytics.operators.sentiment import with_sentiment
+from postlytics.operators.statistics import histogram
 from postlytics.sources import schemas, tables
 from postlytics.sources.stored import StoredTable
 from postlytics.sources.workspace import materialize, output_folder
 
+ARCHIVE_YEARS = tuple(range(2008, 2018))
+
 
 def validate_tweets(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Check every row against what the analyses assume, and set the faulty ones aside.
 
-    Stores ``valid_tweets``, and ``quarantined_tweets`` with the reason as ``status``.
+    Stores ``checked_tweets`` in one step. Its folder ``quarantined=false`` is the table of sound rows, and
+    ``quarantined=true`` that of the others, with the reason as ``status``. An input column that has one of
+    these two names is kept with ``input_`` before it.
     """
     raw = tables.read_as_stored(spark, input_dir, "tweets")
     schemas.require_schema(raw.schema, schemas.TWEETS, "tweets")
-    folder = output_folder(spark, output_dir)
-    checked, is_sound = tweets.with_status(raw), F.col("status") == tweets.SOUND
-    valid = StoredTable(folder / "valid_tweets").replace(checked.where(is_sound).drop("status"))
-    faulty = StoredTable(folder / "quarantined_tweets").replace(checked.where(~is_sound))
-    return faulty.select("id", "status").union(valid.select("id", F.lit(tweets.SOUND)))
+    checked = tweets.with_status(tweets.making_room_for(raw, "quarantined"))
+    checked = checked.withColumn("quarantined", (F.col("status") != tweets.SOUND).cast("string"))
+    table = StoredTable(output_folder(spark, output_dir) / "checked_tweets")
+    return table.replace(checked, partition_by=["quarantined"]).select("id", "status")
 
 
 def yearly_text_store(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the display texts as ``yearly_texts``, one folder per year, so a year can be read alone."""
-    texts = tweets.texts_by_year(tables.read_tweets(spark, input_dir))
-    table = StoredTable(output_folder(spark, output_dir) / "yearly_texts")
-    return table.replace(texts, partition_by=["year"])
+    """Store the display texts as ``yearly_texts``, one folder per year, so a year can be read alone.
+
+    A store that was made from the same input is left as it is.
+    """
+    return StoredTable(output_folder(spark, output_dir) / "yearly_texts").read_or_build(
+        tables.input_fingerprint(spark, input_dir, "tweets"),
+        lambda: tweets.texts_by_year(tables.read_tweets(spark, input_dir)),
+        partition_by=["year"],
+    )
+
+
+def stored_year_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, years: Sequence[int] = ARCHIVE_YEARS
+) -> DataFrame:
+    """Give the word cloud and the distribution of sentiment of some years, from their stored texts alone."""
+    stored = yearly_text_store(spark, input_dir, output_dir)
+    posts = tweets.as_posts(stored.where(F.col("year").isin(list(years))))
+    clouds = terms.word_cloud_terms(
+        terms.token_counts(posts, tables.read_stopwords(spark, input_dir), ["year"])
+    )
+    scored = with_sentiment(posts, tables.read_lexicon(spark, input_dir))
+    scores = materialize(scored.groupBy("year", "sentiment").count())
+    bins = histogram(scores, "sentiment", by="year", weight="count")
+
+    def listed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("year").agg(F.sort_array(F.collect_list(F.struct(*rows.columns))).alias(name))
+
+    return (
+        tables.small_table(spark, [(year,) for year in sorted(set(years))], "year int")
+        .join(scores.groupBy("year").agg(F.expr("sum(count) AS posts")), "year", "left")
+        .join(listed(clouds, "cloud"), "year", "left")
+        .join(listed(bins, "bins"), "year", "left")
+        .selectExpr(
+            "year",
+            "coalesce(posts, 0) AS tweet_count",
+            "coalesce(cloud.term, array()) AS cloud_terms",
+            "coalesce(cloud.cnt, array()) AS cloud_counts",
+            "array_min(bins.lo) AS sentiment_lo",
+            "array_max(bins.hi) AS sentiment_hi",
+            "coalesce(bins.cnt, array()) AS sentiment_counts",
+        )
+    )
 
 
 def account_table_store(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,11 +97,15 @@ def account_table_upsert(spark: SparkSession, input_dir: str, output_dir: str |
 def tweet_table_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge later fetches into the tweet table: add new posts and replace refetched ones.
 
-    Stores ``merged_tweets`` with all columns, and with ``action`` for what became of each row.
-    Every run applies the whole log of fetches to the harvest, so their order does not matter.
+    Stores ``merged_tweets`` with all columns, and with ``action`` for what became of each row. Later
+    runs on the same harvest build on that table, and rewrite only the files that newer fetches touch.
     """
-    table = StoredTable(output_folder(spark, output_dir) / "merged_tweets")
-    merged = table.replace(_refetched(spark, input_dir).merged())
+    merged = merge.merge_fetches(
+        StoredTable(output_folder(spark, output_dir) / "merged_tweets"),
+        tables.read_as_stored(spark, input_dir, "tweets"),
+        tables.read_as_stored(spark, input_dir, "tweet_updates"),
+        tables.input_fingerprint(spark, input_dir, "tweets"),
+    )
     return merged.select(
         "id", "user_id", "screen_name", "created_at", "text", "retweet_count", "favorite_count", "action"
     )
@@ -73,7 +121,7 @@ def term_counts_refresh(spark: SparkSession, input_dir: str, output_dir: str | N
     folder = output_folder(spark, output_dir)
     harvest = StoredTable(folder / "harvest_term_counts").read_or_build(
         tables.input_fingerprint(spark, input_dir, "tweets", "stopwords"),
-        lambda: yearly_token_counts(*tables.read_corpus(spark, input_dir)),
+        lambda: terms.yearly_token_counts(*tables.read_corpus(spark, input_dir)),
     )
     changes = merge.token_count_changes(_refetched(spark, input_dir), tables.read_stopwords(spark, input_dir))
     refreshed = materialize(merge.apply_count_changes(harvest, changes))

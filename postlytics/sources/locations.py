@@ -23,6 +23,11 @@ class Location:
         """The last component of the path."""
         return self.path.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> Location:
+        """The folder that holds this one."""
+        return Location(self.spark, self.path.rstrip("/").rpartition("/")[0])
+
     @property
     def uri(self) -> str:
         """The absolute address with its scheme, for libraries that don't know Spark's default one."""

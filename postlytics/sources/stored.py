@@ -6,7 +6,7 @@ Parquet folder, and a marker file, written last, makes that folder the table.
 
 import json
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -15,14 +15,22 @@ from postlytics.sources.locations import Location, OwnFolder
 
 _SCHEMA_FILE = "_schema.json"
 _MARKER_FILE = "_COMMITTED"
+_KEPT_FILES = "_kept_files.json"
 _VERSION_NAME = re.compile(r"v(?P<number>\d{6})(?:-(?P<label>.+))?")
 
 
-def commit_folder(rows: DataFrame, target: Location, partition_by: Sequence[str] = ()) -> OwnFolder:
-    """Write the rows to a new folder and mark it as complete."""
+def commit_folder(
+    rows: DataFrame, target: Location, partition_by: Sequence[str] = (), kept_files: Sequence[str] = ()
+) -> OwnFolder:
+    """Write the rows to a new folder and mark it as complete.
+
+    ``kept_files`` names, as ``folder/file``, the files of neighbouring folders that belong to it too.
+    """
     folder = target.make_folder()
     rows.write.mode("append").partitionBy(*partition_by).parquet(folder.path)
     (folder / _SCHEMA_FILE).create(rows.schema.json())
+    if kept_files:
+        (folder / _KEPT_FILES).create(json.dumps(kept_files))
     (folder / _MARKER_FILE).create()
     return folder
 
@@ -35,8 +43,14 @@ def is_committed(folder: Location) -> bool:
 def read_folders(*folders: Location) -> DataFrame:
     """Scan committed folders that share a schema."""
     schema = StructType.fromJson(json.loads((folders[0] / _SCHEMA_FILE).read_text()))
-    scan = folders[0].spark.read.schema(schema).parquet(*(folder.path for folder in folders))
-    return scan.select(*schema.names)
+    kept = [folder.parent / name for folder in folders for name in _kept_files(folder)]
+    scan = folders[0].spark.read.schema(schema).parquet(*(place.path for place in [*folders, *kept]))
+    return scan.select(*(f"`{name}`" for name in schema.names))
+
+
+def _kept_files(folder: Location) -> list[str]:
+    listing = folder / _KEPT_FILES
+    return json.loads(listing.read_text()) if listing.exists() else []
 
 
 class StoredTable:
@@ -53,20 +67,30 @@ class StoredTable:
 
         ``label`` notes what the version was made from, so that a restart can tell if it still holds.
         """
-        versions = self._versions()
-        number = int(_VERSION_NAME.fullmatch(versions[-1].name)["number"]) + 1 if versions else 1
-        name = f"v{number:06d}-{label}" if label else f"v{number:06d}"
-        self._written.append(commit_folder(rows, self.folder / name, partition_by))
+        self._written.append(commit_folder(rows, self._next_version(label), partition_by))
+        return read_folders(self._written[-1])
+
+    def replace_files(self, file_names: Collection[str], rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in the place of some files of an unpartitioned table. The others stay as they are."""
+        files = ("/".join(path.split("/")[-2:]) for path in self.read().inputFiles())
+        kept = sorted(file for file in files if file.partition("/")[2] not in file_names)
+        self._written.append(commit_folder(rows, self._next_version(self.label()), kept_files=kept))
         return read_folders(self._written[-1])
 
     def discard_own_history(self) -> None:
         """Remove the versions that this object has written and replaced again."""
-        while len(self._written) > 1:
-            self._written.pop(0).remove()
+        unused = {version.path for version in self.superseded()}
+        for version in [version for version in self._written if version.path in unused]:
+            self._written.remove(version)
+            version.remove()
 
-    def read_or_build(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    def read_or_build(
+        self, label: str, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Read the table if its content carries the label; otherwise build and store it first."""
-        return self.read() if self.label() == label else self.replace(build(), label=label)
+        if self.label() == label:
+            return self.read()
+        return self.replace(build(), label=label, partition_by=partition_by)
 
     def read(self) -> DataFrame:
         """Scan the table's current content."""
@@ -76,7 +100,10 @@ class StoredTable:
         return read_folders(current)
 
     def current(self) -> Location | None:
-        """The plain Parquet folder with the current content, if a write has ever finished."""
+        """The current version's plain Parquet folder, if a write has ever finished.
+
+        It holds the whole table, unless :meth:`replace_files` made it.
+        """
         return next(filter(is_committed, reversed(self._versions())), None)
 
     def label(self) -> str | None:
@@ -85,9 +112,16 @@ class StoredTable:
         return None if current is None else _VERSION_NAME.fullmatch(current.name)["label"] or ""
 
     def superseded(self) -> list[Location]:
-        """Versions older than the current one, which the table's owner may delete."""
-        current = self.current()
-        return [old for old in self._versions() if current is not None and old.name < current.name]
+        """Older versions that the current one does not use, which the table's owner may delete."""
+        if (current := self.current()) is None:
+            return []
+        used = {file.partition("/")[0] for file in _kept_files(current)}
+        return [old for old in self._versions() if old.name < current.name and old.name not in used]
+
+    def _next_version(self, label: str) -> Location:
+        versions = self._versions()
+        number = int(_VERSION_NAME.fullmatch(versions[-1].name)["number"]) + 1 if versions else 1
+        return self.folder / (f"v{number:06d}-{label}" if label else f"v{number:06d}")
 
     def _versions(self) -> list[Location]:
         return [child for child in self.folder.children() if _VERSION_NAME.fullmatch(child.name)]

@@ -1,6 +1,5 @@
 """Readers for the tables of an input folder, each a Parquet file or folder ``<table>.parquet``."""
 
-import hashlib
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -96,12 +95,8 @@ def publish_views(**tables: DataFrame) -> None:
 
 
 def input_fingerprint(spark: SparkSession, input_dir: str, *tables: str) -> str:
-    """A digest of the tables' file names and sizes, by which a restart knows its input again."""
-    digest = hashlib.sha256()
-    for table in tables:
-        location = table_location(spark, input_dir, table)
-        files = sorted(read_table(spark, input_dir, table).inputFiles())
-        # Object stores report no stable time for a folder.
-        changed = location.modified_at() if location.is_file() else None
-        digest.update(repr((files, location.size(), changed)).encode())
-    return digest.hexdigest()[:16]
+    """A digest of the path, length and time of the tables' files, by which a restart knows its input."""
+    paths = [table_location(spark, input_dir, table).path for table in tables]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    digest = files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+    return f"{(digest or 0) % 2**64:016x}"
