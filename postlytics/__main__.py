@@ -3,7 +3,8 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
 
@@ -27,20 +28,34 @@ def build_parser() -> argparse.ArgumentParser:
         if "pace" in inspect.signature(job).parameters:
             command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch, metavar="N")
             command.add_argument("--poll-every", metavar="INTERVAL", help="keep running, as in '1 minute'")
+            command.add_argument("--state-partitions", type=int, metavar="N", help="fixed at the first start")
+        for parameter in _tunable_parameters(job):
+            command.add_argument(
+                f"--{parameter.name.replace('_', '-')}",
+                type=next(iter(get_args(parameter.annotation)), parameter.annotation),
+                nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+                default=parameter.default,
+                help="default: %(default)s",
+            )
     return parser
 
 
+def _tunable_parameters(job: Callable) -> list[inspect.Parameter]:
+    parameters = inspect.signature(job).parameters.values()
+    return [each for each in parameters if each.name not in ("spark", "input_dir", "output_dir", "pace")]
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job. Its result is stored under the job's name unless it stores tables of its own."""
     parser = build_parser()
     arguments = parser.parse_args(argv)
     job = jobs()[arguments.job]
     accepted = inspect.signature(job).parameters
-    options = {}
+    options = {each.name: getattr(arguments, each.name) for each in _tunable_parameters(job)}
     if "output_dir" in accepted:
         options["output_dir"] = arguments.output
     if "pace" in accepted:
-        options["pace"] = Pace(arguments.files_per_batch, arguments.poll_every)
+        options["pace"] = Pace(arguments.files_per_batch, arguments.poll_every, arguments.state_partitions)
 
     builder = SparkSession.builder.appName(f"postlytics {arguments.job}")
     spark = builder.config("spark.ui.enabled", "false").getOrCreate()

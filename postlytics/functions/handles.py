@@ -54,6 +54,13 @@ def retweet_source(text: Column) -> Column:
     return F.when(text.startswith(RETWEET_PREFIX), F.substring_index(before_colon, " ", 1))
 
 
+def retweet_body(text: Column) -> Column:
+    """What a repost says after the ``": "`` or space that ends the handle; null for other posts."""
+    rest = _after(text, RETWEET_PREFIX)
+    body = F.substr(rest, F.length(F.substring_index(rest, " ", 1)) + 2)
+    return F.when(text.startswith(RETWEET_PREFIX), body)
+
+
 def public_target(text: Column) -> Column:
     """The publicly addressed handle, which ends at the first space; null for other posts."""
     target = F.substring_index(_after(text, PUBLIC_PREFIX), " ", 1)

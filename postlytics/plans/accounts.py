@@ -24,19 +24,19 @@ def tweets_per_user(spark: SparkSession, input_dir: str) -> DataFrame:
     return accounts.tweets_per_user(read_tweets(spark, input_dir))
 
 
-def public_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def public_counts(spark: SparkSession, input_dir: str, threshold: int = 5) -> DataFrame:
     """Find the accounts that are addressed in public more than five times."""
-    return accounts.public_counts(read_tweets(spark, input_dir))
+    return accounts.public_counts(read_tweets(spark, input_dir), threshold)
 
 
-def reply_handle_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def reply_handle_counts(spark: SparkSession, input_dir: str, threshold: int = 5) -> DataFrame:
     """Find the handles that are typed in replies more than five times."""
-    return accounts.reply_handle_counts(read_tweets(spark, input_dir))
+    return accounts.reply_handle_counts(read_tweets(spark, input_dir), threshold)
 
 
-def retweet_source_counts(spark: SparkSession, input_dir: str) -> DataFrame:
+def retweet_source_counts(spark: SparkSession, input_dir: str, threshold: int = 5) -> DataFrame:
     """Find the accounts that are reposted more than five times."""
-    return accounts.retweet_source_counts(read_tweets(spark, input_dir))
+    return accounts.retweet_source_counts(read_tweets(spark, input_dir), threshold)
 
 
 def account_profile(spark: SparkSession, input_dir: str) -> DataFrame:

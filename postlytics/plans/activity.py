@@ -1,5 +1,7 @@
 """Jobs on posting volume and on the response that posts draw. All times are UTC."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from postlytics.operators import activity, sketches, statistics
@@ -23,9 +25,9 @@ def posting_volume_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
     return activity.volume_statistics(posting_volume(spark, input_dir))
 
 
-def time_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
+def time_histogram(spark: SparkSession, input_dir: str, bins: int = 10) -> DataFrame:
     """Spread the posts over ten equal stretches of the whole period, in epoch seconds."""
-    return statistics.histogram(read_tweets(spark, input_dir), "created_at")
+    return statistics.histogram(read_tweets(spark, input_dir), "created_at", bins)
 
 
 def daily_volume_spikes(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -38,9 +40,9 @@ def tweet_kinds_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
     return activity.tweet_kinds_by_year(read_tweets(spark, input_dir))
 
 
-def frequent_entities(spark: SparkSession, input_dir: str) -> DataFrame:
+def frequent_entities(spark: SparkSession, input_dir: str, threshold: int = 10) -> DataFrame:
     """Find the hashtags, media, symbols and links that occur more than ten times."""
-    return activity.frequent_entities(read_tweets(spark, input_dir))
+    return activity.frequent_entities(read_tweets(spark, input_dir), threshold)
 
 
 def describe_tweets(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -48,9 +50,11 @@ def describe_tweets(spark: SparkSession, input_dir: str) -> DataFrame:
     return statistics.describe(prepare(read_tweets(spark, input_dir)))
 
 
-def engagement_statistics(spark: SparkSession, input_dir: str) -> DataFrame:
+def engagement_statistics(
+    spark: SparkSession, input_dir: str, columns: Sequence[str] = activity.COUNTERS
+) -> DataFrame:
     """Give the exact count, mean, median, mode and extremes of reposts and of likes."""
-    return statistics.descriptive_stats(read_tweets(spark, input_dir), activity.COUNTERS)
+    return statistics.descriptive_stats(read_tweets(spark, input_dir), columns)
 
 
 def quartile_bounds(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -76,13 +80,13 @@ def account_engagement(spark: SparkSession, input_dir: str) -> DataFrame:
     return activity.account_engagement(read_tweets(spark, input_dir))
 
 
-def top_tweets_per_account(spark: SparkSession, input_dir: str) -> DataFrame:
+def top_tweets_per_account(spark: SparkSession, input_dir: str, top: int = 5) -> DataFrame:
     """Find each author's five most reposted posts of their own."""
-    return activity.top_tweets_per_account(read_tweets(spark, input_dir))
+    return activity.top_tweets_per_account(read_tweets(spark, input_dir), top)
 
 
 def approx_engagement_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimate each year's quartiles and 99th percentile of reposts and likes in one pass."""
+    """Give each year's quartiles and 99th percentile of reposts and likes, from one pass over the posts."""
     return sketches.percentiles_by_year(read_tweets(spark, input_dir), activity.COUNTERS)
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlytics.operators import accounts, network
+from postlytics.operators import accounts, network, reposts
 from postlytics.sources.tables import read_tweets
 
 
@@ -11,9 +11,11 @@ def interaction_edges(spark: SparkSession, input_dir: str) -> DataFrame:
     return accounts.interaction_edges(read_tweets(spark, input_dir))
 
 
-def mention_influence(spark: SparkSession, input_dir: str) -> DataFrame:
+def mention_influence(
+    spark: SparkSession, input_dir: str, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Score accounts by PageRank, so that a mention by an influential account weighs more."""
-    return network.mention_influence(read_tweets(spark, input_dir))
+    return network.mention_influence(read_tweets(spark, input_dir), iterations, damping)
 
 
 def mutual_mention_groups(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -34,3 +36,8 @@ def reply_threads(spark: SparkSession, input_dir: str) -> DataFrame:
 def reply_delays(spark: SparkSession, input_dir: str) -> DataFrame:
     """Measure how quickly each author's posts draw replies from others."""
     return network.reply_delays(read_tweets(spark, input_dir))
+
+
+def repost_origins(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Trace each repost to the collected post that it repeats, also if cut short, and measure the delay."""
+    return reposts.repost_origins(read_tweets(spark, input_dir))

@@ -3,11 +3,14 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from postlytics.operators import classifier, sentiment
-from postlytics.operators.tweets import preview
+from postlytics.functions.dates import instant
+from postlytics.functions.text import display_text
+from postlytics.operators import classifier, regression, sentiment
+from postlytics.operators.tweets import as_posts, preview
 from postlytics.sources.stored import StoredTable
-from postlytics.sources.tables import read_lexicon, read_ratings, read_tweets_for_text_work
+from postlytics.sources.tables import read_lexicon, read_ratings, read_tweets, read_tweets_for_text_work
 from postlytics.sources.workspace import materialize, output_folder
 
 _log = logging.getLogger(__name__)
@@ -18,9 +21,15 @@ def score_sentiment(spark: SparkSession, input_dir: str) -> DataFrame:
     return _scored(spark, input_dir).select("id", "sentiment")
 
 
-def preview_scored_tweets(spark: SparkSession, input_dir: str) -> DataFrame:
+def preview_scored_tweets(spark: SparkSession, input_dir: str, rows: int = 5) -> DataFrame:
     """Show the first five posts with their scores, to check the lexicon against real texts."""
-    return preview(sentiment.scored_texts(_scored(spark, input_dir)), 5)
+    texts = read_tweets(spark, input_dir).select(
+        "id", "screen_name", "created_at", display_text().alias("just_text")
+    )
+    chosen = as_posts(materialize(preview(texts, rows)))
+    scored = sentiment.with_sentiment(chosen, read_lexicon(spark, input_dir))
+    when, text = instant("created_at").alias("created_at"), F.col("text").alias("just_text")
+    return preview(scored.select("id", "screen_name", when, text, "sentiment"), rows)
 
 
 def nonnegative_tweets(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -33,14 +42,14 @@ def negative_tweets(spark: SparkSession, input_dir: str) -> DataFrame:
     return sentiment.negative_tweets(_scored(spark, input_dir))
 
 
-def sentiment_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
+def sentiment_histogram(spark: SparkSession, input_dir: str, bins: int = 10) -> DataFrame:
     """Spread the scores of all posts over ten bins of equal width."""
-    return sentiment.sentiment_histogram(_scored(spark, input_dir))
+    return sentiment.sentiment_histogram(_scored(spark, input_dir), bins)
 
 
-def sentiment_histogram_by_year(spark: SparkSession, input_dir: str) -> DataFrame:
+def sentiment_histogram_by_year(spark: SparkSession, input_dir: str, bins: int = 10) -> DataFrame:
     """Spread each year's scores over ten bins of that year's own range."""
-    return sentiment.sentiment_histogram_by_year(_scored(spark, input_dir))
+    return sentiment.sentiment_histogram_by_year(_scored(spark, input_dir), bins)
 
 
 def account_sentiment(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -53,9 +62,9 @@ def sentiment_toward_handles(spark: SparkSession, input_dir: str) -> DataFrame:
     return sentiment.sentiment_toward_handles(_scored(spark, input_dir))
 
 
-def monthly_sentiment_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+def monthly_sentiment_trend(spark: SparkSession, input_dir: str, months: int = 12) -> DataFrame:
     """Follow volume and mean sentiment month by month, with a twelve-month trailing mean."""
-    return sentiment.monthly_trend(_scored(spark, input_dir))
+    return sentiment.monthly_trend(_scored(spark, input_dir), months)
 
 
 def sentiment_and_engagement(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -63,6 +72,17 @@ def sentiment_and_engagement(spark: SparkSession, input_dir: str) -> DataFrame:
     return sentiment.engagement_by_tone(_scored(spark, input_dir))
 
 
+def engagement_drivers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Estimate jointly how tone, kind, entities and year go with reposts, given each author's reach."""
+    return regression.engagement_drivers(_scored(spark, input_dir))
+
+
+def lexicon_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Set the lexicon's tone against the hand ratings, to judge how far its scores can be trusted."""
+    labels = classifier.consensus_labels(read_ratings(spark, input_dir))
+    return classifier.lexicon_agreement(read_tweets(spark, input_dir), read_lexicon(spark, input_dir), labels)
+
+
 def sentiment_classifier(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the tone of posts from hand ratings, and label every post.
 

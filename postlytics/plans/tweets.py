@@ -1,26 +1,40 @@
 """Jobs that flatten, inspect and select posts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from postlytics.operators import statistics, tweets
+from postlytics.operators.activity import COUNTERS
+from postlytics.operators.ranking import with_position
+from postlytics.sources.schemas import PROFILES, SchemaError
 from postlytics.sources.tables import publish_views, read_as_stored, read_tweets
 
+_PROFILE_COUNTS = [field.name for field in PROFILES if isinstance(field.dataType, IntegralType)]
+
+_NAMES_BY_HANDLE = """
+    SELECT screen_names AS screen_name, names AS name, count(*) AS cnt
+    FROM name JOIN screen_name USING (number)
+    GROUP BY screen_names, names"""
+
 
-def prepare_tweets(spark: SparkSession, input_dir: str) -> DataFrame:
+def prepare_tweets(spark: SparkSession, input_dir: str, year: int | None = None) -> DataFrame:
     """Build the flat working table, with real timestamps and the displayed part of each text.
 
-    Publishes the views ``raw_tweets`` and ``prepared_tweets``.
+    Publishes the views ``raw_tweets`` and ``prepared_tweets``. With a ``year``, only its posts are prepared.
     """
     raw = read_tweets(spark, input_dir)
-    prepared = tweets.prepare(raw)
+    prepared = tweets.prepare(raw if year is None else tweets.tweets_in_year(raw, year))
     publish_views(raw_tweets=raw, prepared_tweets=prepared)
     return prepared
 
 
-def preview_tweets(spark: SparkSession, input_dir: str) -> DataFrame:
+def preview_tweets(spark: SparkSession, input_dir: str, rows: int = 25) -> DataFrame:
     """Show the first 25 posts, to check the display text against the full text."""
     prepared = tweets.prepare(read_tweets(spark, input_dir))
-    return tweets.preview(prepared.select("id", "screen_name", "created_at", "full_text", "just_text"))
+    return tweets.preview(prepared.select("id", "screen_name", "created_at", "full_text", "just_text"), rows)
 
 
 def column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -28,6 +42,55 @@ def column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     return statistics.column_profile(read_as_stored(spark, input_dir, "tweets"))
 
 
+def converted_column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Report each column's type and completeness before and after ids, times and ranges are converted."""
+    return statistics.profile_of_changes(read_as_stored(spark, input_dir, "tweets"), tweets.conversions())
+
+
+def column_report(
+    spark: SparkSession,
+    input_dir: str,
+    table: str | None = None,
+    columns: Sequence[str] = (),
+    threshold: int = 10,
+) -> DataFrame:
+    """Give statistics, quartile bounds and the values above a threshold for integer columns of any table.
+
+    Without ``columns``, all of the table's integer columns are taken. Without a ``table``, the report
+    covers the counts of the stored accounts and the counters of the later fetches.
+    """
+    if table is None:
+        return column_report(spark, input_dir, "tweet_user", _PROFILE_COUNTS, 5).union(
+            column_report(spark, input_dir, "tweet_updates", COUNTERS, threshold)
+        )
+    rows = read_as_stored(spark, input_dir, table)
+    integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    if wrong := sorted(set(columns) - set(integers)):
+        raise SchemaError(f"Table '{table}' has no integer column {', '.join(wrong)}.")
+    report = statistics.column_report(rows, sorted(set(columns or integers)), threshold)
+    return report.select(
+        F.lit(table).alias("table_name"), F.col("measure").alias("column_name"), "stat", "value", "cnt"
+    )
+
+
+def entity_sql_views(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Publish entities and mentions for SQL, and list the display names under which each handle is mentioned.
+
+    The views are ``entities``, ``user_mentions``, ``name`` and ``screen_name``. The last two have one row per
+    mention, and the same ``number`` for the same mention.
+    """
+    raw = read_tweets(spark, input_dir)
+    mentions = tweets.numbered_mentions(raw).select("screen_name", "name")
+    mentions, _ = with_position(mentions, mentions.columns, "position")
+    publish_views(
+        entities=tweets.flatten_entities(raw),
+        user_mentions=tweets.mention_arrays(raw),
+        name=mentions.selectExpr("position + 1 AS number", "name AS names"),
+        screen_name=mentions.selectExpr("position + 1 AS number", "screen_name AS screen_names"),
+    )
+    return spark.sql(_NAMES_BY_HANDLE)
+
+
 def flatten_entities(spark: SparkSession, input_dir: str) -> DataFrame:
     """Lift each post's hashtags, media, symbols, links and mentions into columns of their own."""
     return tweets.flatten_entities(read_tweets(spark, input_dir))

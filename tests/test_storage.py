@@ -20,6 +20,7 @@ from postlytics.sources.workspace import (
     CHECKPOINT_SETTING,
     LoopState,
     clear_scratch,
+    leaves_only_its_result,
     materialize,
     output_folder,
     shared_folder,
@@ -79,6 +80,20 @@ def test_a_loop_keeps_only_its_newest_state(spark):
     assert not Location(spark, old_file).exists()
 
 
+def test_an_operator_can_leave_only_its_result(spark):
+    made = []
+
+    @leaves_only_its_result
+    def doubled(rows):
+        copy = materialize(rows)
+        made.extend(copy.inputFiles())
+        return rows.union(copy)
+
+    given = materialize(spark.range(3, numPartitions=1))
+    assert (doubled(given).count(), given.count()) == (6, 3)
+    assert not Location(spark, made[0]).exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
@@ -127,11 +142,20 @@ def test_stops_and_reruns_change_neither_result_nor_input(spark, awkward_dir, fo
 
 def test_validation_puts_every_row_unchanged_into_one_table(spark, awkward_dir, folder):
     maintenance.validate_tweets(spark, awkward_dir, folder.path)
-    valid, faulty = (StoredTable(folder / name).read() for name in ("valid_tweets", "quarantined_tweets"))
-    assert rows_of(valid.union(faulty.drop("status"))) == rows_of(tables.read_tweets(spark, awkward_dir))
+    version = StoredTable(folder / "checked_tweets").current()
+    valid, faulty = (spark.read.parquet((version / f"quarantined={side}").path) for side in ("false", "true"))
+    assert rows_of(valid.union(faulty).drop("status")) == rows_of(tables.read_tweets(spark, awkward_dir))
     assert faulty.select("status").distinct().count() == 5
 
 
+def test_validation_loses_no_extra_column(spark, tmp_path, folder):
+    rows = arrow_table("tweets", [tweet(1)]).append_column("status", [["a"]])
+    pq.write_table(rows.append_column("input_status", [["b"]]), tmp_path / "tweets.parquet")
+    maintenance.validate_tweets(spark, str(tmp_path), folder.path)
+    stored = StoredTable(folder / "checked_tweets").read()
+    assert stored.select("status", "input_status", "input_input_status").collect() == [("ok", "a", "b")]
+
+
 def test_validation_names_every_missing_or_mistyped_column(spark, tmp_path):
     rows = arrow_table("tweets", [tweet(1)]).drop(["text", "id"]).append_column("id", [["one"]])
     pq.write_table(rows, tmp_path / "tweets.parquet")
@@ -165,12 +189,43 @@ def test_one_year_of_texts_is_read_without_the_others(spark, awkward_dir, folder
 
 def test_merging_the_same_fetches_again_changes_no_row(spark, awkward_dir, folder):
     maintenance.tweet_table_upsert(spark, awkward_dir, folder.path)
-    merged = StoredTable(folder / "merged_tweets").read().drop("action")
+    merged = StoredTable(folder / "merged_tweets").read().drop("action", "fetched_at")
     assert merged.columns == TWEETS.names
     latest = latest_fetches(tables.read_updates(spark, awkward_dir)).drop("fetched_at")
     assert rows_of(Upsert(merged, latest, "id").merged().drop("action")) == rows_of(merged)
 
 
+def test_later_fetches_rewrite_only_their_files_and_extra_columns_stay(
+    spark, tmp_path, folder, full_shuffles
+):
+    def merged_after(*fetches):
+        pq.write_table(arrow_table("tweet_updates", fetches), tmp_path / "tweet_updates.parquet")
+        maintenance.tweet_table_upsert(spark, str(tmp_path), folder.path)
+        return table.read()
+
+    table = StoredTable(folder / "merged_tweets")
+    harvest = arrow_table(
+        "tweets", [tweet(id) for id in [*range(400), 7]]
+    ).append_column("lang", [["en"] * 401])
+    pq.write_table(harvest, tmp_path / "tweets.parquet")
+    log = [fetch(3, "first"), fetch(-1, "new")]
+    before = merged_after(*log)
+    log += [
+        fetch(3, "older", minute=-1), fetch(-1, "newer", minute=1), fetch(7, "refetched"), fetch(-2, "added")
+    ]
+    after = merged_after(*log)
+    assert len(set(before.inputFiles()) - set(after.inputFiles())) == 1 < len(before.inputFiles())
+    assert after.where("action = 'kept' AND lang = 'en'").count() == 398
+    assert sorted(after.where("action != 'kept'").select("id", "text", "action").collect()) == [
+        (-2, "added", "inserted"),
+        (-1, "newer", "inserted"),
+        (3, "first", "updated"),
+        (7, "refetched", "updated"),
+    ]
+    assert sorted(merged_after(*log).inputFiles()) == sorted(after.inputFiles())
+    assert table.superseded() == []
+
+
 def test_a_refresh_drops_vanished_words_and_counts_the_harvest_once(spark, tmp_path, folder):
     posts = [tweet(1, "old tax"), tweet(1, "old tax"), tweet(2, "tax")]
     input_dir = write_archive(tmp_path / "input", tweets=posts, tweet_updates=[fetch(1, "new tax")])
@@ -192,6 +247,21 @@ def test_a_changed_input_has_another_fingerprint(spark, tmp_path):
     assert fingerprint() != before
 
 
+def test_a_file_rewritten_with_the_same_name_and_size_is_noticed(spark, tmp_path, folder):
+    input_dir, part, sizes = write_archive(tmp_path / "input"), tmp_path / "posts" / "part-0.parquet", set()
+    part.parent.mkdir()
+    (tmp_path / "input" / "tweets.parquet").unlink()
+    (tmp_path / "input" / "tweets.parquet").symlink_to(part.parent)
+    for word in ("tax", "war"):
+        pq.write_table(arrow_table("tweets", [tweet(1, word)]), part)
+        sizes.add(part.stat().st_size)
+        assert maintenance.term_counts_refresh(spark, input_dir, folder.path).first().term == word
+        analysis.full_analysis_run(spark, input_dir, folder.path)
+        assert StoredTable(folder / "top_terms").read().first().term == word
+        assert StoredTable(folder / "topic_top_terms").read().first().terms == word
+    assert len(sizes) == 1
+
+
 def test_a_stopped_analysis_keeps_its_finished_results(spark, small_dir, folder, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(analysis.sentiment, "sentiment_histogram", stop)
@@ -214,3 +284,23 @@ def test_the_command_line_runs_a_job_and_stores_its_result(spark, small_dir, fol
     main([job, small_dir, "--output", folder.path, "--show", "3", *options])
     assert "only showing top 3 rows" in capsys.readouterr().out
     assert [table.name for table in folder.children()] == [job.removeprefix("stream_")]
+
+
+def test_the_command_line_passes_a_jobs_parameters(spark, small_dir, folder):
+    options = ["--table", "tweets", "--columns", "user_id", "retweet_count", "--threshold", "50"]
+    main(["column_report", small_dir, "--output", folder.path, *options])
+    report = StoredTable(folder / "column_report").read().collect()
+    assert {row[:2] for row in report} == {("tweets", "user_id"), ("tweets", "retweet_count")}
+    assert min(row.cnt for row in report if row.stat == "FREQUENT") > 50
+    with pytest.raises(SystemExit):
+        main(["column_report", small_dir, "--table", "tweets", "--columns", "text"])
+
+
+def test_a_year_is_reported_from_its_own_stored_folder(spark, small_dir, folder):
+    maintenance.yearly_text_store(spark, small_dir, folder.path)
+    for other_year in Path(folder.path).glob("yearly_texts/*/year=201[^6]/*.parquet"):
+        # Deliberately corrupted, so that reading it would fail.
+        other_year.write_bytes(b"not Parquet")
+    (found,) = maintenance.stored_year_report(spark, small_dir, folder.path, [2016, 2016]).collect()
+    (expected,) = (row for row in defined_rows(small_dir, "stored_year_report") if row["year"] == 2016)
+    assert found.asDict() == expected
