@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from postlytics.functions.values import evaluated_once
 from postlytics.llm.expressions import let
 from postlytics.operators.joins import lookup_join, salted_join
-from postlytics.sources.workspace import materialize
+from postlytics.sources.workspace import leaves_only_its_result, materialize
 
 # Strings on one side of a tile. A fuller bucket of the index is spread over several tasks.
 TILE_STRINGS = 2_000
@@ -22,13 +22,20 @@ TILE_STRINGS = 2_000
 # The band of twice as many cells plus one has to fit into a signed 64-bit number, with a carry.
 MOST_EDITS = 30
 
+_FIRST_TRIES = 3
 
-def similar_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
-    """All pairs of different strings that are at most ``max_edits`` apart, with their ``distance``.
 
-    ``lines`` has a string ``line`` and an ``id`` of any sortable type, and is read twice. A string that
+@leaves_only_its_result
+def similar_pairs(lines: DataFrame, max_edits: int, every_pair: bool = True) -> DataFrame:
+    """The pairs of different strings that are at most ``max_edits`` apart, with their ``distance``.
+
+    ``lines`` has a string ``line`` and a unique, sortable ``id``, and is read twice. A string that
     repeats stands under its smallest id, and a pair's ids are ``earlier`` and ``later``. Null strings are
     ignored. An edit inserts, deletes or replaces one code point.
+
+    Without ``every_pair``, each string that has an earlier partner still occurs as ``later``, but it
+    tries a few likely partners first, and the others only if those all fail. That spares the quadratic
+    output of families such as numbered footers.
     """
     if not 1 <= max_edits <= MOST_EDITS:
         raise ValueError(f"The number of edits must lie between 1 and {MOST_EDITS}.")
@@ -41,20 +48,15 @@ def similar_pairs(lines: DataFrame, max_edits: int) -> DataFrame:
         .select("*", evaluated_once(F.expr(_code_points("line"))).alias("codes"))
         .select("digest", "id", "line", _projections(max_edits), _bigram_parity())
     )
-    candidates = materialize(_candidates(postings.join(strings, "digest"), max_edits))
-    one = strings.select("digest", "id", "line")
-    other = one.toDF("other_digest", "other_id", "other_line")
-    pairs = salted_join(
-        salted_join(candidates, one, "digest"),
-        other,
-        "other_digest",
-        counts=candidates.groupBy("other_digest").count(),
-    )
-    return pairs.select(
-        F.least("id", "other_id").alias("earlier"),
-        F.greatest("id", "other_id").alias("later"),
-        evaluated_once(banded_distance("line", "other_line", max_edits)).alias("distance"),
-    ).where(f"distance <= {max_edits}")
+    tiled = _tiled(postings.join(strings, "digest"))
+    if every_pair:
+        return _verified(_candidates(tiled, max_edits).drop("gap").distinct(), strings, max_edits)
+    lots = _candidates(tiled, max_edits).groupBy("later", F.pmod("earlier", _FIRST_TRIES))
+    likeliest = lots.agg(F.min_by("earlier", "gap").alias("earlier")).select("earlier", "later")
+    found = materialize(_verified(likeliest, strings, max_edits))
+    settled = found.selectExpr("later AS id", "true AS settled").distinct()
+    rest = _candidates(lookup_join(tiled.drop("settled"), settled, "id", "left", found.count()), max_edits)
+    return found.union(_verified(rest.drop("gap").distinct(), strings, max_edits))
 
 
 def banded_distance(one: str, other: str, max_edits: int) -> Column:
@@ -114,46 +116,64 @@ def _postings_that_meet(lines: DataFrame, max_edits: int) -> DataFrame:
     return lookup_join(postings, met.select("key"), "key")
 
 
-def _candidates(postings: DataFrame, max_edits: int) -> DataFrame:
-    """Distinct pairs of digests that meet in a bucket, and that their bigrams do not tell apart.
+def _tiled(postings: DataFrame) -> DataFrame:
+    """Split the buckets, and say into how many tiles each is cut along its indexed and its probing strings.
 
-    Variants of one long line share most segments. The projections split such buckets again, and what
-    is still too full is cut into tiles.
+    Variants of one long line share most segments, but few projections.
     """
-    postings = postings.selectExpr(
-        "digest", "indexed", "parity", "explode(transform(projections, p -> p ^ key)) AS key"
-    )
+    split = "explode(transform(projections, projection -> projection ^ key)) AS key"
+    postings = materialize(postings.selectExpr("digest", "id", "indexed", "parity", split))
     sides = postings.groupBy("key").agg(
         F.expr(f"ceil(count_if(indexed) / {TILE_STRINGS}) AS index_tiles"),
         F.expr(f"ceil(count(*) / {TILE_STRINGS}) AS probe_tiles"),
     )
-    postings = lookup_join(
-        postings, sides.where("index_tiles > 0 AND probe_tiles > 1"), "key", "left"
-    ).fillna(1)
-    index = postings.where("indexed").selectExpr(
+    tiled = lookup_join(postings, sides.where("index_tiles > 0 AND probe_tiles > 1"), "key", "left")
+    return tiled.fillna(1, ["index_tiles", "probe_tiles"]).withColumn("settled", F.lit(False))
+
+
+def _candidates(tiled: DataFrame, max_edits: int) -> DataFrame:
+    """The digests that meet in a tile, perhaps repeatedly, and the ``gap`` between their bigram parities.
+
+    Left out are pairs whose gap is too wide for the edits, and those whose later string is ``settled``.
+    """
+    member = F.struct("digest", "id", "indexed", "parity", "settled")
+    index = tiled.where("indexed").select(
         "key",
-        "pmod(digest, index_tiles) AS i",
-        "explode(sequence(0L, probe_tiles - 1)) AS j",
-        "digest AS other_digest",
-        "parity AS other_parity",
+        F.expr("pmod(digest, index_tiles) AS i"),
+        F.expr("explode(sequence(0L, probe_tiles - 1)) AS j"),
+        member.alias("other"),
     )
-    probes = postings.selectExpr(
+    probes = tiled.select(
         "key",
-        "explode(sequence(0L, index_tiles - 1)) AS i",
-        "pmod(digest, probe_tiles) AS j",
-        "digest",
-        "parity",
-        "indexed",
+        F.expr("explode(sequence(0L, index_tiles - 1)) AS i"),
+        F.expr("pmod(digest, probe_tiles) AS j"),
+        member.alias("one"),
     )
     return (
         probes.join(index, ["key", "i", "j"])
-        .where("if(indexed, digest < other_digest, digest != other_digest)")
-        .where(f"bit_count(parity ^ other_parity) <= {4 * max_edits}")
-        .selectExpr("least(digest, other_digest) AS digest", "greatest(digest, other_digest) AS other_digest")
-        .distinct()
+        .withColumn("gap", F.expr("bit_count(one.parity ^ other.parity)"))
+        .where(f"gap <= {4 * max_edits}")
+        .where("if(one.indexed, one.digest < other.digest, one.digest != other.digest)")
+        .where("if(one.id > other.id, one.settled, other.settled) IS NOT TRUE")
+        .selectExpr(
+            "if(one.id > other.id, other.digest, one.digest) AS earlier",
+            "if(one.id > other.id, one.digest, other.digest) AS later",
+            "gap",
+        )
     )
 
 
+def _verified(candidates: DataFrame, strings: DataFrame, max_edits: int) -> DataFrame:
+    """The pairs of digests whose strings are within the edits, as pairs of ids."""
+    pairs = candidates = materialize(candidates)
+    for side in ("earlier", "later"):
+        texts = strings.selectExpr(f"digest AS {side}", f"id AS {side}_id", f"line AS {side}_line")
+        pairs = salted_join(pairs, texts, side, counts=candidates.groupBy(side).count())
+    distance = evaluated_once(banded_distance("earlier_line", "later_line", max_edits)).alias("distance")
+    measured = pairs.select(F.col("earlier_id").alias("earlier"), F.col("later_id").alias("later"), distance)
+    return measured.where(f"distance <= {max_edits}")
+
+
 def _projections(max_edits: int) -> Column:
     """Hashes of a string reduced to each of several classes of characters.
 

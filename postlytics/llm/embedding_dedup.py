@@ -21,7 +21,7 @@ from postlytics.llm.proximity_graph import GraphSearch, padded_rows, paired_dots
 from postlytics.llm.vector_shards import overlapping_shards, unit_matrix
 from postlytics.operators.graph import connected_components
 from postlytics.operators.joins import lookup_join
-from postlytics.sources.workspace import materialize
+from postlytics.sources.workspace import leaves_only_its_result, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +33,7 @@ class RecallError(RuntimeError):
     """Even the widest search found too few of the links that brute force finds."""
 
 
+@leaves_only_its_result
 def embedding_groups(
     embeddings: DataFrame,
     threshold: float = 0.98,
@@ -57,12 +58,10 @@ def embedding_groups(
         raise ValueError("The cosine threshold must lie between 0 and 1.")
     usable = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
         AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
-    rows = embeddings.select(
-        F.col("vec_id").cast("bigint"), (F.col(within) if within else F.lit(0)).alias("label"), "embedding"
-    ).selectExpr(
-        "*",
-        f"if({usable}, struct(xxhash64(label, embedding) AS node, hash(label, embedding)), NULL) AS point",
-    )
+    label = F.col(within) if within else F.lit(0)
+    fingerprint = "struct(xxhash64(label, embedding) AS node, hash(label, embedding) AS check)"
+    rows = embeddings.select(F.col("vec_id").cast("bigint"), label.alias("label"), "embedding")
+    rows = rows.withColumn("point", F.expr(f"if({usable}, {fingerprint}, NULL)"))
     points = materialize(
         rows.where(usable)
         .groupBy("point", F.expr("xxhash64(label, size(embedding)) AS family"), "embedding")
@@ -190,12 +189,9 @@ def _partners_by_brute_force(points: DataFrame, threshold: float, audit_size: in
                     rows.filter(pc.equal(rows["family"], family)) for rows in (sample.value, block)
                 )
                 linked = unit_matrix(queries) @ unit_matrix(others).T >= threshold
-                counts = (
-                    linked & np.not_equal.outer(queries["node"].to_numpy(), others["node"].to_numpy())
-                ).sum(1)
-                yield from pa.table(
-                    {"point": queries["point"], "count": counts}
-                ).filter(counts > 0).to_batches()
+                linked &= np.not_equal.outer(queries["node"].to_numpy(), others["node"].to_numpy())
+                counts = pa.table({"point": queries["point"], "count": linked.sum(axis=1)})
+                yield from counts.filter(linked.any(axis=1)).to_batches()
 
     counted = columns.mapInArrow(count_partners, f"point {dict(points.dtypes)['point']}, count bigint")
     return counted.groupBy("point").agg(F.sum("count").alias("expected"))

@@ -33,6 +33,5 @@ def without_repeats(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """
     repeated = keys.groupBy("document").count().where("count > 1")
     rows = lookup_join(packed(docs, document_key()), repeated, "document", "left")
-    return rows.where("count IS NULL").union(
-        rows.where("count > 1").dropDuplicates(["document"])
-    ).select("row.*")
+    once_each = rows.where("count > 1").dropDuplicates(["document"])
+    return rows.where("count IS NULL").union(once_each).select("row.*")

@@ -93,9 +93,8 @@ def train(docs: DataFrame, features: Features = Features(), smoothing: float = 0
             used = np.flatnonzero(total)
             yield pa.record_batch({"cell": number * features.buckets + used, "count": total[used]})
 
-    cells = examples.mapInArrow(
-        count_ngrams, "cell bigint, count bigint"
-    ).groupBy("cell").sum("count").toArrow()
+    parts = examples.mapInArrow(count_ngrams, "cell bigint, count bigint")
+    cells = parts.groupBy("cell").sum("count").toArrow()
     counts = np.zeros((len(sizes), features.buckets))
     counts.flat[cells[0].to_numpy()] = cells[1].to_numpy()
     seen = counts.any(axis=0)

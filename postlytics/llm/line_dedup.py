@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.functions.values import sql_string
+from postlytics.functions.values import evaluated_once, sql_string
 from postlytics.llm.edit_join import similar_pairs
 from postlytics.llm.expressions import document_key, let, packed
 from postlytics.operators.joins import lookup_join
 from postlytics.sources.workspace import materialize
 
 _NEWLINE = sql_string("\n")
-_MARGINS = sql_string(" \t\r")
+_MARGINS = " \t\r"
 
 
 def deduplicate_lines(
@@ -28,14 +28,13 @@ def deduplicate_lines(
     text stays null, and a text that loses all its lines is empty. Other columns pass through, but one
     named ``removed_lines`` is replaced.
     """
-    lines = (
-        docs.select(document_key(), F.expr(f"posexplode(split(text, {_NEWLINE})) AS (number, raw)"))
-        .selectExpr("struct(document, number) AS id", f"explode(array(btrim(raw, {_MARGINS}))) AS line")
-    )
+    raw = docs.select(document_key(), F.expr(f"posexplode(split(text, {_NEWLINE})) AS (number, raw)"))
+    trimmed = evaluated_once(F.btrim("raw", F.lit(_MARGINS)))
+    lines = raw.select(F.struct("document", "number").alias("id"), trimmed.alias("line"))
     removed = _later_copies(lines.where(_at_least(min_length)))
     if max_edits:
-        edited = similar_pairs(lines.where(_at_least(max(min_length, min_edited_length))), max_edits)
-        removed = removed.union(edited.select("later"))
+        editable = lines.where(_at_least(max(min_length, min_edited_length)))
+        removed = removed.union(similar_pairs(editable, max_edits, every_pair=False).select("later"))
     cuts = removed.groupBy("id.document").agg(F.expr("sort_array(collect_set(id.number)) AS cuts"))
 
     remaining = let(
@@ -44,9 +43,8 @@ def deduplicate_lines(
     )
     row = F.col("row").withField("text", F.expr(f"if(cuts IS NULL, row.text, {remaining})"))
     row = row.withField("removed_lines", F.expr("coalesce(cuts, array())"))
-    return lookup_join(
-        packed(docs, document_key()), cuts, "document", "left"
-    ).select(row.alias("row")).select("row.*")
+    rows = lookup_join(packed(docs, document_key()), cuts, "document", "left")
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def _later_copies(lines: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from postlytics.llm.expressions import document_key, let, packed, without_repeat
 from postlytics.llm.shingles import Shingling
 from postlytics.operators.graph import connected_components
 from postlytics.operators.joins import lookup_join, salted_join
-from postlytics.sources.workspace import materialize
+from postlytics.sources.workspace import leaves_only_its_result, materialize
 
 # The chance that the sketches hide a pair which is exactly at the threshold. It falls fast above it.
 MISS_CHANCE = 1e-6
@@ -58,7 +58,7 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, sketch_size: int = 128
 ) -> DataFrame:
     """The unchanged rows that :func:`near_duplicate_groups` keeps. Rows equal in id and text stay once."""
-    groups = materialize(_groups(docs, shingle_words, threshold, sketch_size))
+    groups = _groups(docs, shingle_words, threshold, sketch_size)
     dropped = groups.where("NOT kept").select("doc_id").distinct()
     kept = lookup_join(packed(docs, "doc_id"), dropped, "doc_id", "left_anti").select("row.*")
     return without_repeats(kept, groups.where("kept"))
@@ -71,6 +71,7 @@ def least_shared(sketch_size: int, threshold: float) -> int:
     return sum(at_most <= MISS_CHANCE for at_most in accumulate(chances))
 
 
+@leaves_only_its_result
 def _groups(docs: DataFrame, shingle_words: int, threshold: float, sketch_size: int) -> DataFrame:
     if shingle_words < 1 or not 0 < threshold <= 1 or not least_shared(sketch_size, threshold):
         raise ValueError("Shingles need a word, and the sketch must be large enough for the threshold.")

@@ -71,9 +71,8 @@ class GraphSearch:
             starts = np.tile(medoids, (len(rows), 1))
             starts = np.column_stack([starts, rows]) if own else starts
             seen = np.zeros((len(rows), len(vectors) + 1), bool)
-            seen[
-                np.arange(len(rows))[:, None], self._greedy_search(vectors, graph, queries[rows], starts)
-            ] = True
+            visited = self._greedy_search(vectors, graph, queries[rows], starts)
+            seen[np.arange(len(rows))[:, None], visited] = True
             fresh = seen = seen[:, :-1]
             while len(rows):
                 query, node = np.nonzero(fresh)

@@ -65,9 +65,8 @@ def tokenize(texts: pa.Array) -> Tokens:
     blanked = pc.replace_substring_regex(texts.fill_null(""), r"[^\x00-\x7F\pL\pM\pN]", " ")
     encoded = blanked.cast(pa.large_binary()).to_pylist()
     stream = b"\n".join([b"", *encoded, b""])
-    data, classes = np.frombuffer(stream, np.uint8), np.frombuffer(
-        stream.translate(_BYTE_CLASSES), np.uint8
-    ).copy()
+    data = np.frombuffer(stream, np.uint8)
+    classes = np.frombuffer(stream.translate(_BYTE_CLASSES), np.uint8).copy()
     between_digits = np.flatnonzero((classes[:-2] == _DIGIT) & (classes[2:] == _DIGIT)) + 1
     classes[between_digits[np.isin(data[between_digits], list(b".,"))]] = _DIGIT
 

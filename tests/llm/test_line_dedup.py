@@ -60,6 +60,15 @@ def test_the_join_equals_all_pairs(request, spark, monkeypatch, strings, distanc
     assert sorted(similar_pairs(lines, max_edits).collect()) == expected
 
 
+def test_one_partner_suffices_and_no_string_that_has_one_is_missed(spark, strings, distances):
+    footers = [f"You are visitor number {number:04d} of this page" for number in range(1_000)]
+    lines = small_table(spark, list(enumerate(strings + footers)), "id int, line string")
+    pairs = similar_pairs(lines, 2, every_pair=False).collect()
+    expected = {later for (_, later), distance in distances.items() if distance <= 2}
+    assert {pair.later for pair in pairs} == expected | set(range(len(strings) + 1, len(strings) + 1_000))
+    assert sum(pair.later > len(strings) for pair in pairs) < 10 * len(footers)
+
+
 def test_only_the_first_of_similar_lines_stays(spark, at_any_size):
     footer, own = "Subscribe to our newsletter today", [prose(seed, 8) for seed in range(3)]
     long_line = prose("long", 4_000)
