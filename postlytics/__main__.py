@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from pyspark.sql import SparkSession
@@ -15,13 +15,14 @@ from postlytics.sources.stored import StoredTable
 from postlytics.streaming.runner import Pace
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(offered: Mapping[str, Callable]) -> argparse.ArgumentParser:
     """One sub-command per job, with the options that the job understands."""
-    parser = argparse.ArgumentParser(prog="postlytics", description="Analyse a tweet archive on Spark.")
+    parser = argparse.ArgumentParser(prog="postlytics", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         purpose = inspect.getdoc(job)
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        summary = purpose.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=purpose)
         command.add_argument("input_dir", help="folder with the input tables")
         command.add_argument("--output", metavar="DIR", help="folder in which to store tables")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
@@ -45,11 +46,12 @@ def _tunable_parameters(job: Callable) -> list[inspect.Parameter]:
     return [each for each in parameters if each.name not in ("spark", "input_dir", "output_dir", "pace")]
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Callable] | None = None) -> None:
     """Run one job. Its result is stored under the job's name unless it stores tables of its own."""
-    parser = build_parser()
+    offered = offered or jobs()
+    parser = build_parser(offered)
     arguments = parser.parse_args(argv)
-    job = jobs()[arguments.job]
+    job = offered[arguments.job]
     accepted = inspect.signature(job).parameters
     options = {each.name: getattr(arguments, each.name) for each in _tunable_parameters(job)}
     if "output_dir" in accepted:

@@ -2,8 +2,9 @@
 
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from importlib.resources import files
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,11 +25,11 @@ _JOB_MODULES = (tweets, accounts, activity, terms, sentiment, topics, network, m
 _SQL_FOLDERS = (files("postlytics.plans") / "sql", files("postlytics.streaming") / "sql")
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job, by name. Each takes a session and an input folder."""
+def jobs(modules: Sequence[ModuleType] = _JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """Every job of the modules, by name. Each takes a session and an input folder."""
     return {
         name: member
-        for module in _JOB_MODULES
+        for module in modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }

@@ -298,7 +298,7 @@ def test_the_command_line_passes_a_jobs_parameters(spark, small_dir, folder):
 
 def test_a_year_is_reported_from_its_own_stored_folder(spark, small_dir, folder):
     maintenance.yearly_text_store(spark, small_dir, folder.path)
-    for other_year in Path(folder.path).glob("yearly_texts/*/year=201[^6]/*.parquet"):
+    for other_year in Path(folder.path).glob("yearly_texts/*/year=201[!6]/*.parquet"):
         # Deliberately corrupted, so that reading it would fail.
         other_year.write_bytes(b"not Parquet")
     (found,) = maintenance.stored_year_report(spark, small_dir, folder.path, [2016, 2016]).collect()
