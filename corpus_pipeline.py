@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from postlytics.llm import decontamination, language, mixing
 from postlytics.llm.expressions import packed
-from postlytics.llm.jobs import SOURCE_WEIGHTS, read_documents
+from postlytics.llm.jobs import SOURCE_WEIGHTS
 from postlytics.llm.line_dedup import deduplicate_lines
 from postlytics.llm.near_duplicates import drop_near_duplicates
-from postlytics.sources.tables import read_as_stored
+from postlytics.llm.tables import read_benchmark, read_documents
 from postlytics.sources.workspace import LoopState
 
 
@@ -50,7 +50,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str)
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Drop every row that contains an item of the ``benchmark`` table. Null and empty texts stay."""
-    hits = decontamination.benchmark_hits(docs, read_as_stored(spark, input_dir, "benchmark"))
+    hits = decontamination.benchmark_hits(docs, read_benchmark(spark, input_dir))
     return decontamination.drop_contaminated(docs, hits)
 
 

@@ -1,8 +1,4 @@
-"""The corpus operators applied to the tables of an input folder.
-
-The tables are ``documents (doc_id, text, lang, source)``, ``benchmark (item_id, text)`` and
-``embeddings (vec_id, embedding, label)``.
-"""
+"""The corpus operators applied to the :mod:`.tables` of an input folder."""
 
 import logging
 
@@ -15,7 +11,7 @@ from postlytics.llm.license_scan import scan_licenses
 from postlytics.llm.line_dedup import deduplicate_lines
 from postlytics.llm.near_duplicates import near_duplicate_groups
 from postlytics.llm.pseudonyms import pseudonymize
-from postlytics.sources.tables import read_as_stored
+from postlytics.llm.tables import read_benchmark, read_documents, read_embeddings
 
 logger = logging.getLogger(__name__)
 
@@ -27,11 +23,6 @@ TRIAL_KEY = "public key for trials"
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
-def read_documents(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The corpus, with all the columns that it has."""
-    return read_as_stored(spark, input_dir, "documents")
-
-
 def pseudonymized_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replace cards, phone numbers, addresses and dates in every text by pseudonyms of the same format.
 
@@ -100,7 +91,7 @@ def document_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     """Flag the documents that contain a benchmark item, verbatim or with other numbers, names or units."""
     docs = read_documents(spark, input_dir)
-    hits = decontamination.benchmark_hits(docs, read_as_stored(spark, input_dir, "benchmark"))
+    hits = decontamination.benchmark_hits(docs, read_benchmark(spark, input_dir))
     return decontamination.contamination_report(docs, hits)
 
 
@@ -114,7 +105,7 @@ def deduplicated_lines(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def near_duplicate_embeddings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group the embeddings of each label that have a cosine of 0.98, and mark which of them to keep."""
-    return embedding_groups(read_as_stored(spark, input_dir, "embeddings"), threshold=0.98)
+    return embedding_groups(read_embeddings(spark, input_dir), threshold=0.98)
 
 
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -57,7 +57,9 @@ def write_token_files(docs: DataFrame, folder: str, encoding: tiktoken.Encoding)
 
     Returns each row's ``doc_id``, its ``file`` and its ``ordinal`` there. Every row is written, also
     repeats and rows without id; a null text is an empty document. No text can produce the separator.
-    A file is named after its content and appears only when complete, so a repeated task does no harm.
+
+    A file is named after its content and appears only when complete, so a repeated task writes the same
+    one again. Only if ``docs`` comes in a changing order can a file be left that the result does not name.
     """
     spark = docs.sparkSession
     uri = Location(spark, folder).make_folder().uri

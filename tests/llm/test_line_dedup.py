@@ -3,7 +3,7 @@ from itertools import combinations
 
 import pytest
 
-from postlytics.llm import edit_join, jobs
+from postlytics.llm import edit_join, jobs, tables
 from postlytics.llm.edit_join import banded_distance, similar_pairs
 from postlytics.llm.line_dedup import deduplicate_lines
 from postlytics.sources.tables import small_table
@@ -107,7 +107,7 @@ def test_the_job_leaves_no_line_twice_and_keeps_the_unique_ones(spark, small_dir
             line.strip() for row in rows.values() for line in row.text.split("\n") if len(line.strip()) >= 10
         ]
 
-    before = long_lines(by_id(jobs.read_documents(spark, small_dir)))
+    before = long_lines(by_id(tables.read_documents(spark, small_dir)))
     result = by_id(jobs.deduplicated_lines(spark, small_dir))
     after = long_lines(result)
     assert len(after) == len(set(after)) == len(before) - sum(row.n_removed_lines for row in result.values())

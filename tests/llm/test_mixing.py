@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from postlytics.llm import jobs
+from postlytics.llm import jobs, tables
 from postlytics.llm.mix_schedule import Schedule, capped_targets, multinomial_parts, permute
 from postlytics.llm.mixing import mix_sources, repeating_weights
 from tests.compare import rows_of
@@ -125,7 +125,7 @@ def test_an_empty_table(spark):
 
 def test_the_job_on_the_sample(spark, sample_dir):
     sizes = Counter()
-    for doc in jobs.read_documents(spark, sample_dir).collect():
+    for doc in tables.read_documents(spark, sample_dir).collect():
         sizes[doc.source] += len(doc.text.encode().split())
     names = sorted(sizes)
     targets = by_resharing([sizes[name] for name in names], [5, 2, 1] * len(names))

@@ -1,3 +1,5 @@
+import runpy
+
 import pytest
 
 import corpus_pipeline
@@ -58,3 +60,13 @@ def test_a_run_ends_in_blocks_of_the_kept_documents(spark, corpus_dir):
 def test_every_stage_takes_an_empty_table(spark, corpus_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, [], DOCUMENTS), corpus_dir).collect() == []
+
+
+def test_the_command_line_lists_and_runs_the_corpus_jobs(spark, corpus_dir, monkeypatch, capsys):
+    monkeypatch.setattr("sys.argv", ["postlytics.llm", "--help"])
+    with pytest.raises(SystemExit):
+        runpy.run_module("postlytics.llm", run_name="__main__")
+    assert "near_duplicate_documents" in capsys.readouterr().out
+    monkeypatch.setattr("sys.argv", ["postlytics.llm", "document_secrets", corpus_dir])
+    runpy.run_module("postlytics.llm", run_name="__main__")
+    assert "n_assign" in capsys.readouterr().out

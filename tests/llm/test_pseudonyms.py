@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from postlytics.llm import jobs
+from postlytics.llm import jobs, tables
 from postlytics.llm.pseudonyms import pseudonymize, restore
 from tests.llm.corpora import CLASHING, by_id, documents, prose
 
@@ -114,7 +114,7 @@ def test_odd_rows(spark):
 def test_the_job_hides_the_samples_data_and_changes_nothing_else(spark, sample_dir):
     result = by_id(jobs.pseudonymized_texts(spark, sample_dir))
     personal = re.compile(r"\b\d{16}\b|[\w.]+@[\w.]+|\+1 \(\d+\) [\d-]+|\b(?:\d+\.){3}\d+")
-    for doc in jobs.read_documents(spark, sample_dir).collect():
+    for doc in tables.read_documents(spark, sample_dir).collect():
         new = result[doc.doc_id].text
         for value in personal.findall(doc.text):
             assert (value in new) == (value.isdigit() and not passes_luhn(value))
