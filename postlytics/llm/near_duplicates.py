@@ -9,8 +9,8 @@ Three things keep frequent shingles and large groups from producing all their pa
 - Equal sets are collapsed first.
 - Similar sketches share most of their values, so a document is listed only under its rarest ones.
 - The members of a long list form a *crowd* around their most central document, and are compared with
-  that leader alone. The *strays* that it does not link are compared exactly with the rest of their
-  crowd, in tiles of bounded size that return a forest instead of pairs.
+  that leader alone. The *strays* that it does not link, and that an exact bound does not rule out, are
+  compared with the rest of their crowd in tiles of bounded size, which return a forest instead of pairs.
 """
 
 import math
@@ -99,7 +99,8 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float, sketch_size:
     candidates = materialize(to_leaders.union(_pairs_across_crowds(prefixes, crowds, main_crowds)))
     involved = materialize(_involved(candidates, sketched, texts))
     verified = materialize(_verified(candidates, involved, shingling))
-    links = verified.select("source", "target").union(_links_of_strays(crowds, verified, involved, shingling))
+    members = _members(crowds, verified, involved, shingling)
+    links = verified.select("source", "target").union(_links_of_strays(members, shingling))
 
     components = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
     rows = sketched.select("document", "doc_id", "n_shingles")
@@ -219,35 +220,52 @@ def _verified(candidates: DataFrame, involved: DataFrame, shingling: Shingling)
         smallest=f"slice(sort_array(array_union(sketch, other_sketch)), 1, {k})",
         shared="size(array_intersect(array_intersect(smallest, sketch), other_sketch))",
     )
+    sizes = "n_shingles, other_n_shingles"
+    pairs = salted_join(candidates, involved, "row")
     return (
-        salted_join(
-            salted_join(candidates, involved, "row"),
-            others,
-            "other",
-            counts=candidates.groupBy("other").count(),
-        )
-        .where(
-            f"least(n_shingles, other_n_shingles) * {unit} >= greatest(n_shingles, other_n_shingles) * {t}"
-        )
+        salted_join(pairs, others, "other", counts=candidates.groupBy("other").count())
+        .where(f"least({sizes}) * {unit} >= greatest({sizes}) * {t}")
         .where(estimate_suffices)
         .selectExpr("row", "to_leader", "doc_id AS source", "other_doc_id AS target", "text", "other_text")
         .mapInArrow(shingling.verify, "row bigint, to_leader boolean, source bigint, target bigint")
     )
 
 
-def _links_of_strays(
-    crowds: DataFrame, verified: DataFrame, involved: DataFrame, shingling: Shingling
-) -> DataFrame:
-    """Every block of a crowd's strays meets every block of all its members in one tile."""
+def _members(crowds: DataFrame, verified: DataFrame, involved: DataFrame, shingling: Shingling) -> DataFrame:
+    """The followers of each crowd. A ``stray`` is one that the leader did not link, but another member might.
+
+    The shingles that a member has ``alone`` in its crowd enlarge every union and no intersection. That
+    rules out most unlinked members, such as pages that only share a template.
+    """
+    t, unit = shingling.threshold.as_integer_ratio()
+    followers = crowds.where("row != crowd").join(involved, "row")
+    own_shingles = (
+        followers.select("row", "crowd", "text")
+        .mapInArrow(shingling.count_holders, "shingle bigint, row bigint, holders bigint")
+        .groupBy("shingle")
+        .agg(F.min("row").alias("row"), F.sum("holders").alias("holders"))
+        .where("holders = 1")
+        .groupBy("row")
+        .agg(F.count("*").alias("alone"))
+    )
     linked = verified.where("to_leader").select("row", "to_leader")
-    members = (
-        crowds.where("row != crowd")
-        .join(linked, "row", "left")
-        .join(involved, "row")
-        .selectExpr(
-            "crowd", "doc_id", "text", "to_leader IS NULL AS stray", "greatest(n_shingles, 256) AS weight"
-        )
+    members = followers.drop("sketch").join(linked, "row", "left").join(own_shingles, "row", "left")
+    members = materialize(members.fillna({"alone": 0}))
+    least = members.groupBy("crowd").agg(
+        F.min("n_shingles").alias("smallest"), F.min("alone").alias("fewest")
+    )
+    may_link = f"(n_shingles - alone) * {unit} >= greatest(n_shingles + fewest, smallest + alone) * {t}"
+    return lookup_join(members, least, "crowd", size=members.count()).selectExpr(
+        "crowd",
+        "doc_id",
+        "text",
+        f"to_leader IS NULL AND {may_link} AS stray",
+        "greatest(n_shingles, 256) AS weight",
     )
+
+
+def _links_of_strays(members: DataFrame, shingling: Shingling) -> DataFrame:
+    """Every block of a crowd's strays meets every block of all its members in one tile."""
     blocks = members.groupBy("crowd").agg(
         F.expr(f"ceil(sum(if(stray, weight, 0)) / {TILE_SHINGLES}) AS stray_blocks"),
         F.expr(f"ceil(sum(weight) / {TILE_SHINGLES}) AS blocks"),

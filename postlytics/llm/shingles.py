@@ -63,6 +63,17 @@ class Shingling:
             ]
             yield batch.drop_columns(["text", "other_text"]).filter(pa.array(linked))
 
+    def count_holders(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each shingle of a ``crowd``: how many rows of a batch hold it, and one such ``row``."""
+        for batch in text_slices(batches):
+            sets = self.sets(batch["text"])
+            owners = np.repeat(np.arange(len(sets)), [len(members) for members in sets])
+            tagged = np.concatenate(sets) ^ batch["crowd"].to_numpy()[owners]
+            shingles, first, holders = np.unique(tagged, return_index=True, return_counts=True)
+            yield pa.record_batch(
+                {"shingle": shingles, "row": batch["row"].take(owners[first]), "holders": holders}
+            )
+
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """Compare the ``asking`` texts of a tile with all of its texts. Returns a forest of the links."""
         sets = self.sets(tile["text"].combine_chunks())
