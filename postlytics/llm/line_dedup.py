@@ -28,7 +28,9 @@ def deduplicate_lines(
     text stays null, and a text that loses all its lines is empty. Other columns pass through, but one
     named ``removed_lines`` is replaced.
     """
-    raw = docs.select(document_key(), F.expr(f"posexplode(split(text, {_NEWLINE})) AS (number, raw)"))
+    # In one select with the lines, the key would hash the whole text again for each of them.
+    texts = docs.select(document_key(), "text")
+    raw = texts.selectExpr("document", f"posexplode(split(text, {_NEWLINE})) AS (number, raw)")
     trimmed = evaluated_once(F.btrim("raw", F.lit(_MARGINS)))
     lines = raw.select(F.struct("document", "number").alias("id"), trimmed.alias("line"))
     removed = _later_copies(lines.where(_at_least(min_length)))
