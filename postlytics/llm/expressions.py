@@ -16,6 +16,14 @@ def let(body: str, /, **bindings: str) -> str:
     return body
 
 
+def stretch(array: str, start: str, length: str | int) -> str:
+    """SQL for one or more items of an array from a zero-based start; those past its end are null.
+
+    Inside a lambda, Spark's ``slice`` copies the whole array on every call.
+    """
+    return f"transform(sequence({start}, {start} + {length} - 1), item -> get({array}, int(item)))"
+
+
 def document_key() -> Column:
     """What identifies a ``document`` even where ids are null or shared. It sorts by ``doc_id``."""
     return F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("document")

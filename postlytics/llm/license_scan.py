@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.values import constant, evaluated_once, sql_string
+from postlytics.llm.expressions import stretch
 from postlytics.llm.license_notices import PHRASES, TEMPLATES
 from postlytics.sources.tables import small_table
 from postlytics.sources.workspace import materialize
@@ -90,7 +91,7 @@ def _mentions(phrases: Mapping[str, str]) -> str:
 
 def _blocks(vocabulary: set[str], stride: int) -> str:
     """SQL for the blocks of ``words``, without the words that no template has and so cannot share."""
-    known = f"filter(slice(words, i + 1, {2 * stride}), w -> w IN ({_listed(sorted(vocabulary))}))"
+    known = f"filter({stretch('words', 'i', 2 * stride)}, w -> w IN ({_listed(sorted(vocabulary))}))"
     starts = f"sequence(0, greatest(size(words) - {stride} - 1, 0), {stride})"
     return f"transform({starts}, i -> struct(bigint(i) AS start, array_distinct({known}) AS tokens))"
 

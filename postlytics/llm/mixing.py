@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from postlytics.functions.values import sql_string
-from postlytics.llm.expressions import document_key, let, without_repeats
+from postlytics.llm.expressions import document_key, let, stretch, without_repeats
 from postlytics.llm.mix_schedule import Schedule, capped_targets
 from postlytics.operators.joins import lookup_join
 from postlytics.sources.tables import small_table
@@ -56,7 +56,7 @@ class Mix:
         cuts = self.placements.groupBy("document", "source", "offset").agg(
             F.expr("collect_list(struct(shard, slot, position, first_token, tokens)) AS cuts")
         )
-        piece = "array_join(slice(words, cut.first_token + 1, cut.tokens), '') AS text"
+        piece = f"array_join({stretch('words', 'cut.first_token', 'cut.tokens')}, '') AS text"
         pieces = let(
             f"transform(cuts, cut -> struct(cut.shard, cut.slot, cut.position, cut.tokens, {piece}))",
             words=_TOKENS,
