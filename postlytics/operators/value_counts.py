@@ -78,7 +78,7 @@ class ValueCounts:
             levels.append(ranges)
         narrow = reduce(DataFrame.union, levels).where(f"NOT ({too_large})")
         opened = _with_below(_merged(_within(entries, narrow, narrow.count()).drop("low", "high")), "value")
-        return _whole_groups(_merged(small)).unionByName(opened).where(wanted)
+        return _whole_groups(small).unionByName(opened).where(wanted)
 
     def _part(self) -> str:
         """SQL for a number that never falls as ``value`` rises, and that differs for ``low`` and ``high``."""
@@ -101,9 +101,8 @@ def _merged(entries: DataFrame) -> DataFrame:
 
 
 def _whole_groups(entries: DataFrame) -> DataFrame:
-    return _with_below(
-        entries.selectExpr("*", "0L AS offset", "sum(n) OVER (PARTITION BY `group`) AS total"), "value"
-    )
+    values = _merged(entries).selectExpr("*", "0L AS offset", "sum(n) OVER (PARTITION BY `group`) AS total")
+    return _with_below(values, "value")
 
 
 def _with_below(counts: DataFrame, order: str) -> DataFrame:
