@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.llm.arrays import list_array, text_slices
+from postlytics.llm.arrays import bound_arrow_batches, list_array, text_slices
 from postlytics.llm.expressions import document_key, let, packed
 from postlytics.llm.question_templates import LITERAL, NAME, Tokens, tokenize
 from postlytics.operators.joins import lookup_join
@@ -156,6 +156,7 @@ def _may_hold(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _map_texts(docs: DataFrame, windows_of: Callable) -> DataFrame:
+    bound_arrow_batches(docs.sparkSession)
     texts = docs.select(document_key(), "text")
     return texts.mapInArrow(windows_of, f"document {dict(texts.dtypes)['document']}, {_WINDOW}")
 

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.llm.arrays import offsets_of, text_ranges, text_slices
+from postlytics.llm.arrays import bound_arrow_batches, offsets_of, text_ranges, text_slices
 
 UNDETERMINED = "und"
 
@@ -93,6 +93,7 @@ def train(docs: DataFrame, features: Features = Features(), smoothing: float = 0
             used = np.flatnonzero(total)
             yield pa.record_batch({"cell": number * features.buckets + used, "count": total[used]})
 
+    bound_arrow_batches(docs.sparkSession)
     parts = examples.mapInArrow(count_ngrams, "cell bigint, count bigint")
     cells = parts.groupBy("cell").sum("count").toArrow()
     counts = np.zeros((len(sizes), features.buckets))
@@ -148,6 +149,7 @@ def _guess(spark: SparkSession, model: LanguageModel) -> Column:
             )
         return pa.StructArray.from_arrays([pa.array(names[best]), pa.array(scores)], ["language", "score"])
 
+    bound_arrow_batches(spark)
     return identify("text")
 
 

@@ -20,6 +20,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.llm.arrays import bound_arrow_batches
 from postlytics.llm.expressions import document_key, let, packed, without_repeats
 from postlytics.llm.shingles import Shingling
 from postlytics.operators.graph import connected_components
@@ -76,6 +77,7 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float, sketch_size:
     if shingle_words < 1 or not 0 < threshold <= 1 or not least_shared(sketch_size, threshold):
         raise ValueError("Shingles need a word, and the sketch must be large enough for the threshold.")
     shingling = Shingling(shingle_words, Fraction(threshold).limit_denominator(10_000), sketch_size)
+    bound_arrow_batches(docs.sparkSession)
     texts = docs.select(document_key(), "text")
     key = dict(texts.dtypes)["document"]
     columns = f"document {key}, n_shingles bigint, fingerprint binary, sketch array<bigint>"

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlytics.llm.arrays import text_slices
+from postlytics.llm.arrays import bound_arrow_batches, text_slices
 from postlytics.sources.locations import Location
 from postlytics.sources.workspace import materialize
 
@@ -62,6 +62,7 @@ def write_token_files(docs: DataFrame, folder: str, encoding: tiktoken.Encoding)
     one again. Only if ``docs`` comes in a changing order can a file be left that the result does not name.
     """
     spark = docs.sparkSession
+    bound_arrow_batches(spark)
     uri = Location(spark, folder).make_folder().uri
     vocabulary, ids_as = spark.sparkContext.broadcast(encoding), id_type(encoding)
 
