@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from postlytics.llm.arrays import bound_arrow_batches
 from postlytics.llm.expressions import document_key, let, packed, without_repeats
 from postlytics.llm.shingles import Shingling
-from postlytics.operators.graph import connected_components
+from postlytics.operators.graph import connected_components, forest_roots
 from postlytics.operators.joins import lookup_join, salted_join
 from postlytics.sources.workspace import leaves_only_its_result, materialize
 
@@ -150,18 +150,22 @@ def _prefixes(sets: DataFrame, shingling: Shingling) -> DataFrame:
     )
 
 
-def _may_overlap(one: str, other: str) -> Column:
-    """Whether two summaries allow enough shared values. Each differing parity bit proves an unshared one."""
+def _may_overlap(one: str, other: str, share: float = 1.0) -> Column:
+    """Whether two summaries allow a share of the needed overlap. Each differing bit is an unshared value."""
     unshared = " + ".join(
         f"bit_count({one}.parity{word} ^ {other}.parity{word})" for word in range(_PARITY_WORDS)
     )
-    return F.expr(f"{one}.held + {other}.held - ({unshared}) >= 2 * greatest({one}.needed, {other}.needed)")
+    needed = f"{share}D * greatest({one}.needed, {other}.needed)"
+    return F.expr(f"{one}.held + {other}.held - ({unshared}) >= 2 * {needed}")
 
 
 def _crowds(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``crowd`` of each ``row`` that resembles a leader, and the ``main_crowd`` of each long list.
 
     A list's leader is its document with the fewest rare values, which is the nearest to a common original.
+    Any division into crowds gives the same links, but one family should make one crowd. So a distant
+    relative joins too if it is in two of the leader's lists, and a leader that follows a better one takes
+    its followers along.
     """
     postings = prefixes.selectExpr("row", "rarity", "summary", "explode(prefix) AS value")
     long_lists = postings.groupBy("value").count().where(f"count > {LONG_LIST}").select("value")
@@ -169,12 +173,19 @@ def _crowds(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
     leaders = materialize(
         postings.groupBy("value").agg(F.expr("min(struct(rarity, row, summary)) AS leader"))
     )
-    crowds = materialize(
+    followers = materialize(
         lookup_join(postings, leaders, "value", size=leaders.count())
-        .where(_may_overlap("summary", "leader.summary"))
+        .where(_may_overlap("summary", "leader.summary", share=0.6))
+        .groupBy("row", "leader", _may_overlap("summary", "leader.summary").alias("close"))
+        .count()
+        .where("close OR count > 1")
         .groupBy("row")
-        .agg(F.expr("min(struct(leader.rarity, leader.row)).row AS crowd"))
+        .agg(F.expr("min(struct(leader.rarity, leader.row)).row AS node"))
     )
+    led_leaders = followers.join(leaders.select("leader.row"), "row", "left_semi").where("row != node")
+    heads = forest_roots(led_leaders.toDF("node", "parent"))
+    placed = lookup_join(followers, heads, "node", "left", heads.count())
+    crowds = materialize(placed.selectExpr("row", "coalesce(root, node) AS crowd"))
     main_crowds = leaders.select("value", "leader.row").join(crowds, "row")
     return crowds, main_crowds.selectExpr("value", "crowd AS main_crowd")
 
