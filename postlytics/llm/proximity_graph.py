@@ -30,9 +30,8 @@ class GraphSearch:
         """At most ``count`` centres by spherical k-means, too far apart to divide a group of copies."""
         centres = self._apart(vectors, count)
         for _ in range(5):
-            sums = centres * 1e-3
-            np.add.at(sums, nearest(vectors, centres, 1)[:, 0], vectors)
-            centres = unit_rows(sums).astype(np.float32)
+            members = nearest(vectors, centres, 1) == np.arange(len(centres))
+            centres = unit_rows(members.T @ vectors + centres * 1e-3).astype(np.float32)
         return self._apart(centres, count)
 
     def medoids(self, vectors: np.ndarray) -> np.ndarray:
@@ -44,7 +43,7 @@ class GraphSearch:
         graph, medoids = np.full((len(vectors), self.degree), -1), self.medoids(vectors)
         done = 0
         while done < len(vectors):
-            nodes = np.arange(done, min(done + np.clip(done, 8, _BATCH), len(vectors)))
+            nodes = np.arange(done, min(done + np.clip(done, self.degree, _BATCH), len(vectors)))
             visited = self._greedy_search(vectors, graph, vectors[nodes], np.tile(medoids, (len(nodes), 1)))
             graph[nodes] = self._robust_prune(vectors, nodes, np.hstack([graph[nodes], visited]))
             targets, sources = _incoming(nodes, graph[nodes], self.degree)
@@ -63,9 +62,8 @@ class GraphSearch:
         own = queries is None
         queries = vectors if own else queries
         medoids, found = self.medoids(vectors), np.zeros((len(queries), len(vectors)), bool)
-        edges = np.zeros((len(vectors), len(vectors) + 1), np.float32)
-        edges[np.arange(len(vectors))[:, None], graph] = 1
-        edges = edges[:, :-1] + edges[:, :-1].T
+        edges, (sources, slots) = np.zeros((len(vectors), len(vectors)), np.float32), np.nonzero(graph >= 0)
+        edges[sources, graph[sources, slots]] = edges[graph[sources, slots], sources] = 1
         for start in range(0, len(queries), _BATCH):
             rows = np.arange(start, min(start + _BATCH, len(queries)))
             starts = np.tile(medoids, (len(rows), 1))
@@ -90,25 +88,29 @@ class GraphSearch:
         self, vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, starts: np.ndarray
     ) -> np.ndarray:
         """The nodes that a beam search expands for each query, padded with -1."""
+        # Column 0 stands for the padding, which counts as seen.
         seen = np.zeros((len(queries), len(vectors) + 1), bool)
-        seen[:, -1] = True
+        seen[:, 0] = True
         active, fresh, visited = np.arange(len(queries)), starts, []
         nodes, cosines, waiting = (np.empty((len(queries), 0), kind) for kind in (np.intp, np.float32, bool))
         while len(active):
-            is_new = ~seen[active[:, None], fresh]
-            seen[active[:, None], fresh] = True
-            scores = np.where(is_new, (vectors[fresh] @ queries[active, :, None])[..., 0], -np.inf)
+            cells = _row_starts(seen, active) + 1 + fresh
+            is_new = ~seen.take(cells)
+            seen.put(cells, True)
+            scores = np.where(
+                is_new, (vectors.take(fresh, axis=0) @ queries[active, :, None])[..., 0], -np.inf
+            )
             nodes, cosines = np.hstack([nodes, fresh]), np.hstack([cosines, scores])
             waiting = np.hstack([waiting, is_new])
-            best = np.argsort(-cosines, axis=1)[:, : self.beam]
-            going_on = np.flatnonzero(np.take_along_axis(waiting, best, axis=1).any(axis=1))
-            kept = going_on[:, None], best[going_on]
-            active, nodes, cosines, waiting = active[going_on], nodes[kept], cosines[kept], waiting[kept]
+            best = _row_starts(nodes, np.arange(len(active))) + np.argsort(-cosines, axis=1)[:, : self.beam]
+            going_on = waiting.take(best).any(axis=1)
+            active, best = active[going_on], best[going_on]
+            nodes, cosines, waiting = nodes.take(best), cosines.take(best), waiting.take(best)
             expanded = np.arange(len(active)), waiting.argmax(axis=1)
             waiting[expanded] = False
             visited.append(np.full(len(queries), -1))
             visited[-1][active] = nodes[expanded]
-            fresh = graph[nodes[expanded]]
+            fresh = graph.take(nodes[expanded], axis=0)
         return np.column_stack(visited)
 
     def _robust_prune(self, vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
@@ -117,12 +119,16 @@ class GraphSearch:
         Near copies get only half of a node's edges, or a large group of them would have no way out.
         """
         if len(nodes) > _BATCH:
-            parts = (slice(start, start + _BATCH) for start in range(0, len(nodes), _BATCH))
-            return np.vstack([self._robust_prune(vectors, nodes[part], candidates[part]) for part in parts])
-        rows, around = np.arange(len(nodes)), vectors[candidates]
+            # Nodes with about as many candidates go together, so that little of the work is padding.
+            order = np.argsort((candidates >= 0).sum(axis=1), kind="stable")
+            parts = (order[start : start + _BATCH] for start in range(0, len(nodes), _BATCH))
+            pruned = [self._robust_prune(vectors, nodes[part], candidates[part]) for part in parts]
+            return np.vstack(pruned)[np.argsort(order)]
+        candidates = np.sort(candidates)[:, -(candidates >= 0).sum(axis=1).max(initial=1) :].copy()
+        rows, around = np.arange(len(nodes)), vectors.take(candidates, axis=0)
         # Half the squared distance between unit vectors is one minus their cosine.
         distances = 1 - (around @ vectors[nodes, :, None])[..., 0]
-        between = self.alpha**2 * (1 - around @ around.transpose(0, 2, 1))
+        between = around @ around.transpose(0, 2, 1).copy()
         distances[(candidates < 0) | (candidates == nodes[:, None])] = np.inf
         neighbours = np.full((len(nodes), self.degree), -1)
         for slot in range(self.degree):
@@ -130,7 +136,8 @@ class GraphSearch:
                 distances[distances <= 1 - self.reach] = np.inf
             best = distances.argmin(axis=1)
             neighbours[:, slot] = np.where(distances[rows, best] < np.inf, candidates[rows, best], -1)
-            distances[(between[rows, best] < distances) | (candidates == neighbours[:, slot, None])] = np.inf
+            occluded = self.alpha**2 * (1 - between[rows, best]) < distances
+            np.putmask(distances, occluded | (candidates == neighbours[:, slot, None]), np.inf)
         return neighbours
 
     def _apart(self, vectors: np.ndarray, count: int) -> np.ndarray:
@@ -161,7 +168,10 @@ def paired_dots(
     """The dot product of each given pair of rows, in bounded memory."""
     parts = (slice(start, start + 4096) for start in range(0, max(len(left_rows), 1), 4096))
     return np.concatenate(
-        [np.einsum("ij,ij->i", left[left_rows[part]], right[right_rows[part]]) for part in parts]
+        [
+            np.einsum("ij,ij->i", left.take(left_rows[part], 0), right.take(right_rows[part], 0))
+            for part in parts
+        ]
     )
 
 
@@ -173,6 +183,11 @@ def padded_rows(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return matrix
 
 
+def _row_starts(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """A column of the rows' flat positions. Those index several times as fast as rows and columns."""
+    return rows[:, None] * matrix.shape[1]
+
+
 def _incoming(nodes: np.ndarray, neighbours: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """The targets of new edges, each with the ``most`` sources that rank it highest."""
     rank, source = np.nonzero(neighbours.T >= 0)
