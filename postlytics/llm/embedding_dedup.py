@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.llm.arrays import list_array, spanning_links
-from postlytics.llm.proximity_graph import GraphSearch, padded_rows, paired_dots
+from postlytics.llm.proximity_graph import GraphSearch, padded_rows, paired_dots, true_cells
 from postlytics.llm.vector_shards import overlapping_shards, unit_matrix
 from postlytics.operators.graph import connected_components
 from postlytics.operators.joins import lookup_join
@@ -150,7 +150,7 @@ def _search_tile(tile: pa.Table, search: GraphSearch) -> pa.Table:
     for shard in np.unique(shards):
         found[np.ix_(holders[shards == shard], holders[shards == shard])] = False
 
-    left, right = np.nonzero(np.triu(found | found.T, 1))
+    left, right = true_cells(np.triu(found | found.T, 1))
     verified = paired_dots(exact, left, exact, right) >= search.threshold
     left, right = left[verified], right[verified]
     ends, others = np.concatenate([left, right]), np.concatenate([right, left])

@@ -10,6 +10,11 @@ import numpy as np
 
 _BATCH = 256
 _ENTRY_POINTS = 8
+_ROWS_IN_CACHE = 32
+
+# The lowest bit of a beam entry, and an entry that sorts last and is never expanded.
+_EXPANDED = 1
+_NO_ENTRY = np.int64(2**63 - 1)
 
 
 @dataclass(frozen=True)
@@ -73,7 +78,7 @@ class GraphSearch:
             seen[np.arange(len(rows))[:, None], visited] = True
             fresh = seen = seen[:, :-1]
             while len(rows):
-                query, node = np.nonzero(fresh)
+                query, node = true_cells(fresh)
                 cosines = paired_dots(queries, rows[query], vectors, node)
                 found[rows[query], node] = cosines >= self.threshold - 1e-4
                 frontier = np.zeros(fresh.shape, np.float32)
@@ -88,29 +93,29 @@ class GraphSearch:
         self, vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, starts: np.ndarray
     ) -> np.ndarray:
         """The nodes that a beam search expands for each query, padded with -1."""
-        # Column 0 stands for the padding, which counts as seen.
-        seen = np.zeros((len(queries), len(vectors) + 1), bool)
-        seen[:, 0] = True
+        # Each query has one cell per node, and before them one for the padding, which counts as seen.
+        stride = len(vectors) + 1
+        seen = np.zeros(len(queries) * stride, bool)
+        seen[::stride] = True
         active, fresh, visited = np.arange(len(queries)), starts, []
-        nodes, cosines, waiting = (np.empty((len(queries), 0), kind) for kind in (np.intp, np.float32, bool))
+        beams = np.empty((len(queries), 0), np.int64)
         while len(active):
-            cells = _row_starts(seen, active) + 1 + fresh
-            is_new = ~seen.take(cells)
-            seen.put(cells, True)
-            scores = np.where(
-                is_new, (vectors.take(fresh, axis=0) @ queries[active, :, None])[..., 0], -np.inf
-            )
-            nodes, cosines = np.hstack([nodes, fresh]), np.hstack([cosines, scores])
-            waiting = np.hstack([waiting, is_new])
-            best = _row_starts(nodes, np.arange(len(active))) + np.argsort(-cosines, axis=1)[:, : self.beam]
-            going_on = waiting.take(best).any(axis=1)
-            active, best = active[going_on], best[going_on]
-            nodes, cosines, waiting = nodes.take(best), cosines.take(best), waiting.take(best)
-            expanded = np.arange(len(active)), waiting.argmax(axis=1)
-            waiting[expanded] = False
+            cells = (active * stride + 1)[:, None] + fresh
+            entries = _beam_entries(fresh, _cosines(vectors, fresh, queries.take(active, axis=0)))
+            entries |= seen.take(cells) * _NO_ENTRY
+            seen[cells] = True
+            beams = np.concatenate([beams, entries], axis=1)
+            beams.sort()
+            beams = beams[:, : self.beam]
+            best = np.arange(len(active)), (beams & _EXPANDED).argmin(axis=1)
+            chosen = beams[best]
+            beams[best] = chosen | _EXPANDED
+            if not (going_on := chosen & _EXPANDED == 0).all():
+                active, beams, chosen = active[going_on], beams[going_on], chosen[going_on]
+            nodes = (chosen & 0xFFFFFFFF) >> 1
             visited.append(np.full(len(queries), -1))
-            visited[-1][active] = nodes[expanded]
-            fresh = graph.take(nodes[expanded], axis=0)
+            visited[-1][active] = nodes
+            fresh = graph.take(nodes, axis=0)
         return np.column_stack(visited)
 
     def _robust_prune(self, vectors: np.ndarray, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
@@ -128,16 +133,19 @@ class GraphSearch:
         rows, around = np.arange(len(nodes)), vectors.take(candidates, axis=0)
         # Half the squared distance between unit vectors is one minus their cosine.
         distances = 1 - (around @ vectors[nodes, :, None])[..., 0]
-        between = around @ around.transpose(0, 2, 1).copy()
-        distances[(candidates < 0) | (candidates == nodes[:, None])] = np.inf
+        between = (around @ around.transpose(0, 2, 1).copy()).reshape(-1, candidates.shape[1])
+        occluded_above = 1 - distances / self.alpha**2
+        unfit = (np.diff(candidates, prepend=-1) == 0) | (candidates == nodes[:, None])
+        # Positive for as long as a candidate is eligible, and largest for the nearest.
+        merits = (3 - distances) * ~unfit
         neighbours = np.full((len(nodes), self.degree), -1)
         for slot in range(self.degree):
             if slot == self.degree // 2:
-                distances[distances <= 1 - self.reach] = np.inf
-            best = distances.argmin(axis=1)
-            neighbours[:, slot] = np.where(distances[rows, best] < np.inf, candidates[rows, best], -1)
-            occluded = self.alpha**2 * (1 - between[rows, best]) < distances
-            np.putmask(distances, occluded | (candidates == neighbours[:, slot, None]), np.inf)
+                merits *= distances > 1 - self.reach
+            best = rows * candidates.shape[1] + merits.argmax(axis=1)
+            neighbours[:, slot] = np.where(merits.take(best) > 0, candidates.take(best), -1)
+            merits *= between.take(best, axis=0) <= occluded_above
+            merits.put(best, 0)
         return neighbours
 
     def _apart(self, vectors: np.ndarray, count: int) -> np.ndarray:
@@ -175,6 +183,11 @@ def paired_dots(
     )
 
 
+def true_cells(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns at which a boolean matrix is true. Searching it flat is much faster."""
+    return np.divmod(np.flatnonzero(matrix), matrix.shape[1])
+
+
 def padded_rows(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     """A matrix of ``count`` rows that holds each value in its row, padded with -1. ``rows`` is sorted."""
     places = np.arange(len(rows)) - np.searchsorted(rows, rows)
@@ -183,9 +196,21 @@ def padded_rows(rows: np.ndarray, values: np.ndarray, count: int) -> np.ndarray:
     return matrix
 
 
-def _row_starts(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """A column of the rows' flat positions. Those index several times as fast as rows and columns."""
-    return rows[:, None] * matrix.shape[1]
+def _cosines(vectors: np.ndarray, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """The cosines of each query with its row of nodes, a few rows at a time so that they stay in cache."""
+    cosines = np.empty((*nodes.shape, 1), np.float32)
+    for start in range(0, len(nodes), _ROWS_IN_CACHE):
+        part = slice(start, start + _ROWS_IN_CACHE)
+        np.matmul(vectors.take(nodes[part], axis=0), queries[part, :, None], out=cosines[part])
+    return cosines[..., 0]
+
+
+def _beam_entries(nodes: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+    """One integer per node: its distance, its number and a clear ``_EXPANDED`` bit, from high to low.
+
+    Floats that are not negative sort as their bits do, so one plain sort keeps a whole beam in order.
+    """
+    return np.abs(1 - cosines).view(np.int32).astype(np.int64) << 32 | np.maximum(nodes, 0) << 1
 
 
 def _incoming(nodes: np.ndarray, neighbours: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:

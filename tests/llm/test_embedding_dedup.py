@@ -1,4 +1,5 @@
 import math
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -34,6 +35,29 @@ def test_the_graph_finds_small_groups_beside_a_large_one(dimensions):
     assert recalls.mean() > 0.99
 
 
+def test_a_batch_of_searches_expands_the_same_nodes_as_one_search_at_a_time():
+    vectors, search = clustered([1] * 300), GraphSearch(0.98, degree=6, beam=5)
+    graph, queries = search.build(vectors), clustered([1] * 40, seed=1)
+    batched = search._greedy_search(vectors, graph, queries, np.zeros((len(queries), 1), int))
+    for query, visited in zip(queries, batched, strict=True):
+        seen, expanded, distances = {0}, [], 1 - vectors @ query
+        while waiting := [n for n in sorted(seen, key=distances.item)[: search.beam] if n not in expanded]:
+            expanded.append(waiting[0])
+            seen |= set(graph[waiting[0]].tolist()) - {-1}
+        assert visited[visited >= 0].tolist() == expanded
+
+
+@pytest.mark.parametrize("size", [1, 2, 400])
+def test_no_edge_is_repeated_a_loop_or_occluded_by_a_shorter_one(size):
+    vectors, search = clustered([1] * size, dimensions=8), GraphSearch(0.98)
+    distances = np.linalg.norm(vectors[:, None] - vectors, axis=2)
+    for node, row in enumerate(search.build(vectors)):
+        neighbours = row[row >= 0].tolist()
+        assert len({node, *neighbours}) == len(neighbours) + 1
+        for nearer, farther in combinations(neighbours, 2):
+            assert search.alpha * distances[nearer, farther] >= distances[node, farther] - 1e-4
+
+
 def test_overlapping_and_sliced_shards_agree_with_brute_force(spark, at_any_size):
     vectors = clustered([500, 30, *[3] * 100, *[1] * 700])
     labels = (np.arange(len(vectors)) % 10 == 0).astype(int)
