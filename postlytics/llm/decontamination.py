@@ -2,8 +2,9 @@
 
 Both sides are reduced to templates with typed slots, and windows of those are hash-joined. Windows that
 line a document up with an item in the same way must then fill the slots consistently: what is one value
-in the item is one value in the document, and different names stay different. Verbatim windows are
-joined too, which catches copies in another case.
+in the item is one value in the document, and different names stay different. Together they must also
+share some wording with the item, as any list of names or numbers has the template of any other. Verbatim
+windows are joined too, which catches copies in another case.
 
 A Bloom filter of bounded size keeps almost all windows of the corpus from ever becoming rows, so the
 benchmark itself may be of any size.
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from postlytics.llm.arrays import bound_arrow_batches, list_array, text_slices
 from postlytics.llm.expressions import document_key, let, packed
-from postlytics.llm.question_templates import LITERAL, NAME, Tokens, tokenize
+from postlytics.llm.question_templates import LITERAL, NAME, NUMBER, Tokens, tokenize
 from postlytics.operators.joins import lookup_join
 from postlytics.sources.workspace import materialize
 
@@ -52,7 +53,9 @@ def benchmark_hits(
     found = materialize(_likely_windows(docs, item_windows).drop("n_words", "kinds"))
     filled = "transform(kinds, (kind, i) -> struct(kind AS kind, item_values[i] AS old, `values`[i] AS new))"
     slots = f"filter({filled}, slot -> slot.kind != {LITERAL})"
-    matched = f"struct(item_position AS start, size(kinds) AS width, {slots} AS slots)"
+    places = "sequence(item_position, item_position + size(kinds) - 1)"
+    literals = f"filter({places}, (place, i) -> kinds[i] = {LITERAL})"
+    matched = f"struct({places} AS places, {literals} AS literals, {slots} AS slots)"
     alignments = (
         lookup_join(found, index, "key")
         .groupBy("document", "item", "n_words", F.expr("position - item_position AS shift"))
@@ -60,7 +63,7 @@ def benchmark_hits(
     )
     return (
         alignments.selectExpr("document", "item", "n_words", "shift", f"inline({_consistent_windows()})")
-        .withColumn("word", F.expr("explode(sequence(start, start + width - 1))"))
+        .withColumn("word", F.explode("places"))
         .groupBy("document", "item", "n_words")
         .agg(
             F.expr("bigint(size(collect_set(word))) AS matched_words"),
@@ -104,14 +107,22 @@ def drop_contaminated(docs: DataFrame, hits: DataFrame) -> DataFrame:
 
 
 def _consistent_windows() -> str:
-    """SQL for the ``windows`` of one alignment that are verbatim, or have no contradicted slot."""
+    """SQL for the ``windows`` of one alignment that are verbatim, or have no contradicted slot.
+
+    The latter count if all of them together hold half a window of the item's wording: its literal words,
+    and once each the names and units that are unchanged. Numbers agree by chance too often to be wording.
+    """
     contradicts = f"if(one.old = other.old, one.new != other.new, one.kind = {NAME} AND one.new = other.new)"
     rivals = "if(one.old = one.new, changed, filled)"
+    verbatim = "NOT arrays_overlap(w.slots, changed)"
     return let(
-        "filter(windows, w -> NOT arrays_overlap(w.slots, changed) OR NOT arrays_overlap(w.slots, broken))",
+        f"filter(consistent, w -> {verbatim} OR 2 * wording >= size(w.places))",
         filled="array_distinct(flatten(windows.slots))",
         changed="filter(filled, slot -> slot.old != slot.new)",
         broken=f"filter(filled, one -> exists({rivals}, other -> {contradicts}))",
+        consistent=f"filter(windows, w -> {verbatim} OR NOT arrays_overlap(w.slots, broken))",
+        same=f"filter(flatten(consistent.slots), slot -> slot.old = slot.new AND slot.kind != {NUMBER})",
+        wording="size(array_distinct(flatten(consistent.literals))) + size(array_distinct(same))",
     )
 
 

@@ -46,14 +46,14 @@ class Tokens:
     def window_keys(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each window's key and whether it counts, by position: first verbatim, then as a template.
 
-        A template counts only if it has a slot, and at least as many literal words as slots.
+        A template counts only if it has a slot, since it is otherwise the verbatim window again.
         """
         verbatim = window_hashes(self.values, width)
         yield verbatim, np.ones(len(verbatim), bool)
         slots_before = offsets_of(self.kinds != LITERAL)
         slots = slots_before[width:] - slots_before[: len(verbatim)]
         template = np.where(self.kinds == LITERAL, self.values, _PLACEHOLDERS[self.kinds])
-        yield window_hashes(template, width), (slots > 0) & (2 * slots <= width)
+        yield window_hashes(template, width), slots > 0
 
 
 def tokenize(texts: pa.Array) -> Tokens:
