@@ -8,11 +8,13 @@ with all rows by brute force, and the search is repeated more widely if it found
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ logger = logging.getLogger(__name__)
 # The shards per vector and the beam width of each attempt.
 ATTEMPTS = ((2, 24), (3, 64), (4, 192))
 
+# The blocks of the audit double up to this many vectors, which bounds a broadcast but not the audit.
+_LARGEST_AUDIT_BLOCK = 16_384
+
 
 class RecallError(RuntimeError):
     """Even the widest search found too few of the links that brute force finds."""
@@ -41,14 +46,16 @@ def embedding_groups(
     shard_size: int = 2048,
     min_recall: float = 0.95,
     audit_size: int = 2000,
+    min_audited: int = 200,
 ) -> DataFrame:
     """Each row's ``vec_id``, ``n_links``, ``component_id`` and ``kept``, and the ``audited_recall``.
 
     Rows are linked if their ``embedding`` has a cosine of at least ``threshold``, and if they agree in its
     length and in the column ``within``. No pair below the threshold is ever linked. ``component_id`` is the
     smallest id that links lead to, and that vector is the one kept. The recall is the mean share of its
-    partners that each of ``audit_size`` sampled vectors found; :class:`RecallError` is raised if it stays
-    below ``min_recall``.
+    partners that each sampled vector found; :class:`RecallError` is raised if it stays below
+    ``min_recall``. The sample starts at ``audit_size`` distinct vectors, and grows until ``min_audited`` of
+    them have a partner or it is the whole table. The recall is null if no two distinct vectors are partners.
 
     A row is linked with nothing and kept if its id or label is null, or if its vector is null, empty,
     zero, or has a null or non-finite component. There is one result per input row. Repeated rows count
@@ -69,15 +76,15 @@ def embedding_groups(
         .withColumn("node", F.col("point.node"))
     )
 
-    expected = materialize(_partners_by_brute_force(points, threshold, audit_size))
+    expected = _audit_sample(points, threshold, audit_size, min_audited)
     for overlap, beam in ATTEMPTS:
         search = GraphSearch(threshold, beam=beam)
         found = materialize(_search(overlapping_shards(points, search, shard_size, overlap), search))
         totals = found.groupBy("point").agg(F.sum("partners").alias("partners"), F.sum("rows").alias("rows"))
         audit = expected.join(totals, "point", "left")
-        recall = audit.selectExpr("coalesce(avg(least(coalesce(partners, 0) / expected, 1)), 1D)").first()[0]
-        logger.info("Recall %.4f with %d shards per vector and a beam of %d.", recall, overlap, beam)
-        if recall >= min_recall:
+        recall = audit.selectExpr("avg(least(coalesce(partners, 0) / expected, 1))").first()[0]
+        logger.info("Recall %s with %d shards per vector and a beam of %d.", recall, overlap, beam)
+        if recall is None or recall >= min_recall:
             break
     else:
         raise RecallError(f"The graph search found only {recall:.1%} of the audited links.")
@@ -95,7 +102,7 @@ def embedding_groups(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),
         F.isnull("component").alias("kept"),
-        F.lit(round(recall, 6)).alias("audited_recall"),
+        F.round(F.lit(recall).cast("double"), 6).alias("audited_recall"),
     )
 
 
@@ -175,23 +182,40 @@ def _local_graph(members: pa.Table) -> np.ndarray:
     return padded_rows(sources[present], places[present], len(nodes))
 
 
-def _partners_by_brute_force(points: DataFrame, threshold: float, audit_size: int) -> DataFrame:
+def _audit_sample(points: DataFrame, threshold: float, size: int, min_audited: int) -> DataFrame:
     """How many partners are ``expected`` of each sampled ``point`` that has any. Hashes choose the sample."""
-    columns = points.select("point", "node", "family", "embedding")
-    sample = points.sparkSession.sparkContext.broadcast(columns.orderBy("node").limit(audit_size).toArrow())
+    waiting = columns = points.select("point", "node", "family", "embedding")
+    parts, audited = [points.selectExpr("point", "0L AS expected").limit(0)], 0
+    while len(block := waiting.orderBy("node").limit(size).toArrow()):
+        sample = points.sparkSession.sparkContext.broadcast(block)
+        expected = materialize(_partners_by_brute_force(columns, sample, threshold))
+        sample.destroy()
+        if count := expected.count():
+            parts.append(expected)
+            audited += count
+        if audited >= min_audited or len(block) < size:
+            break
+        waiting = columns.where(F.col("node") > pc.max(block["node"]).as_py())
+        size = max(size, min(2 * size, _LARGEST_AUDIT_BLOCK))
+    logger.info("The audit holds %d vectors with partners.", audited)
+    return reduce(DataFrame.union, parts)
+
+
+def _partners_by_brute_force(points: DataFrame, sample: Broadcast, threshold: float) -> DataFrame:
+    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch[start : start + 2048] for batch in batches for start in range(0, len(batch), 2048))
 
     def count_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (
-            batch[start : start + 2048] for batch in batches for start in range(0, len(batch), 2048)
-        ):
+        for block in pieces(batches):
             for family in np.intersect1d(block["family"], sample.value["family"]):
-                queries, others = (
+                sampled, others = (
                     rows.filter(pc.equal(rows["family"], family)) for rows in (sample.value, block)
                 )
-                linked = unit_matrix(queries) @ unit_matrix(others).T >= threshold
-                linked &= np.not_equal.outer(queries["node"].to_numpy(), others["node"].to_numpy())
-                counts = pa.table({"point": queries["point"], "count": linked.sum(axis=1)})
-                yield from counts.filter(linked.any(axis=1)).to_batches()
+                for queries in pieces(sampled.to_batches()):
+                    linked = unit_matrix(queries) @ unit_matrix(others).T >= threshold
+                    linked &= np.not_equal.outer(queries["node"].to_numpy(), others["node"].to_numpy())
+                    counts = pa.table({"point": queries["point"], "count": linked.sum(axis=1)})
+                    yield from counts.filter(linked.any(axis=1)).to_batches()
 
-    counted = columns.mapInArrow(count_partners, f"point {dict(points.dtypes)['point']}, count bigint")
+    counted = points.mapInArrow(count_partners, f"point {dict(points.dtypes)['point']}, count bigint")
     return counted.groupBy("point").agg(F.sum("count").alias("expected"))

@@ -104,6 +104,26 @@ def test_a_failed_audit_widens_the_search_or_stops_the_job(spark, monkeypatch):
     assert embedding_groups(documents(spark, rows, VECTORS), shard_size=80).first().audited_recall >= 0.95
 
 
+def test_the_audit_grows_until_it_meets_a_rare_pair(spark, monkeypatch):
+    class Blind(GraphSearch):
+        def range_search(self, vectors, graph, queries=None):
+            return np.zeros_like(super().range_search(vectors, graph, queries))
+
+    vectors = np.eye(60)
+    vectors[1] = vectors[0] + 0.1 * vectors[1]
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)]
+    monkeypatch.setattr(embedding_dedup, "GraphSearch", Blind)
+    with pytest.raises(RecallError):
+        embedding_groups(documents(spark, rows, VECTORS), audit_size=4)
+
+
+def test_the_recall_is_null_if_no_vector_has_a_partner(spark):
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(np.eye(6))]
+    result = embedding_groups(documents(spark, rows, VECTORS), audit_size=2)
+    assert dict(result.dtypes)["audited_recall"] == "double"
+    assert result.select("kept", "audited_recall").collect() == [(True, None)] * 6
+
+
 def test_the_job_equals_brute_force_on_the_sample(spark, sample_dir):
     table = spark.read.parquet(f"{sample_dir}/embeddings.parquet").toArrow()
     labels = table["label"].to_numpy()
