@@ -3,6 +3,7 @@
 Equal vectors are collapsed, and the rest is dealt into overlapping cluster shards. Each shard builds a
 robustly pruned graph, and a vector's adjacency lists from all of its shards are united. Every vector
 then searches that graph within each of its shards, and what it finds is verified in double precision.
+A pair that shares several shards is compared directly in the first of them, and counts only there.
 Tasks return link counts and a spanning forest, never pairs. Last, a sample of the vectors is compared
 with all rows by brute force, and the search is repeated more widely if it found too little.
 """
@@ -18,6 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlytics.functions.values import NEGLIGIBLE
 from postlytics.llm.arrays import list_array, spanning_links
 from postlytics.llm.proximity_graph import GraphSearch, padded_rows, paired_dots, true_cells
 from postlytics.llm.vector_shards import overlapping_shards, unit_matrix
@@ -130,6 +132,7 @@ def _search(members: DataFrame, search: GraphSearch) -> DataFrame:
     return (
         members.join(united, "point")
         .withColumn("earlier_shards", F.expr("filter(shards, other -> other < shard)"))
+        .withColumn("later_shards", F.expr("filter(shards, other -> other > shard)"))
         .withColumn("tile", F.expr(tiles))
         .groupBy("shard", "tile")
         .applyInArrow(
@@ -151,11 +154,13 @@ def _search_tile(tile: pa.Table, search: GraphSearch) -> pa.Table:
                 vectors[nodes], _local_graph(tile.take(nodes)), outside
             )
 
-    # A pair that shares several shards counts only in the first of them.
-    earlier = tile["earlier_shards"].combine_chunks()
-    shards, holders = earlier.flatten().to_numpy(), earlier.value_parent_indices().to_numpy()
-    for shard in np.unique(shards):
-        found[np.ix_(holders[shards == shard], holders[shards == shard])] = False
+    # A pair that shares several shards counts only in the first of them. That one cannot know what the
+    # later searches find, so it must miss none of these pairs.
+    for shared in _rows_by_shard(tile["later_shards"]):
+        ones, others = shared[slices[shared] == low], shared[slices[shared] == high]
+        found[np.ix_(ones, others)] |= exact[ones] @ exact[others].T >= search.threshold - NEGLIGIBLE
+    for shared in _rows_by_shard(tile["earlier_shards"]):
+        found[np.ix_(shared, shared)] = False
 
     left, right = true_cells(np.triu(found | found.T, 1))
     verified = paired_dots(exact, left, exact, right) >= search.threshold
@@ -173,6 +178,13 @@ def _search_tile(tile: pa.Table, search: GraphSearch) -> pa.Table:
     return pa.table(columns).filter(columns["partners"] > 0)
 
 
+def _rows_by_shard(lists: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """For each shard in these lists, the numbers of the rows that name it."""
+    lists = lists.combine_chunks()
+    shards, holders = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    return (holders[shards == shard] for shard in np.unique(shards))
+
+
 def _local_graph(members: pa.Table) -> np.ndarray:
     """The united adjacency lists among these members, which are sorted by ``node``, as row numbers."""
     nodes, lists = members["node"].to_numpy(), members["neighbours"].combine_chunks()

@@ -77,6 +77,24 @@ def test_overlapping_and_sliced_shards_agree_with_brute_force(spark, at_any_size
     )
 
 
+@pytest.mark.parametrize("slices", [1, 2])
+def test_a_link_that_only_a_later_search_finds_counts_once(spark, monkeypatch, slices):
+    class Misled(GraphSearch):
+        def range_search(self, vectors, graph, queries=None):
+            return super().range_search(vectors, graph, queries) & (vectors[:, 0] > 0).all()
+
+    def two_shards(points, *_):
+        first = points.selectExpr("*", "1L AS shard", f"{slices}L AS slices", f"vec_id % {slices} AS slice")
+        return first.union(points.where("vec_id < 4").selectExpr("*", "2L", "1L", "0L"))
+
+    near, misleading = [[1.0, 0.0], [1.0, 0.05], [1.0, 0.1], [1.0, 0.1]], [[-1.0, 0.0], [-1.0, 1.0]]
+    rows = [(n, vector, 0) for n, vector in enumerate(near + misleading)]
+    monkeypatch.setattr(embedding_dedup, "GraphSearch", Misled)
+    monkeypatch.setattr(embedding_dedup, "overlapping_shards", two_shards)
+    result = embedding_groups(documents(spark, rows, VECTORS)).orderBy("vec_id")
+    assert result.select("n_links", "component_id").collect() == [(3, 0)] * 4 + [(0, 4), (0, 5)]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(100 + n, vector, 1) for n, vector in enumerate(unusable)]
