@@ -14,23 +14,26 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.llm.arrays import bound_arrow_batches, list_array, text_slices
+from postlytics.llm.arrays import bound_arrow_batches, list_array, offsets_of, text_slices
 from postlytics.llm.expressions import document_key, let, packed
-from postlytics.llm.question_templates import LITERAL, NAME, NUMBER, Tokens, tokenize
+from postlytics.llm.question_templates import LITERAL, NAME, NUMBER, WHOLE_WORD, Tokens, tokenize
 from postlytics.operators.joins import lookup_join
 from postlytics.sources.workspace import materialize
 
-# An item with fewer words cannot be told from a chance phrase, and matches nothing.
+# An item with both fewer words and fewer letters cannot be told from a chance phrase, and matches nothing.
 SHORTEST_ITEM = 4
+SHORTEST_ITEM_LETTERS = 20
 
 # The Bloom filter has at most this many 64-bit words. A key sets the bits named by three of its slices.
 _MOST_FILTER_WORDS = 2**22
 _BIT_SLICES = (40, 46, 52)
 
-_WINDOW = "key bigint, position bigint, n_words bigint, values array<bigint>, kinds array<tinyint>"
+_WINDOW = """key bigint, position bigint, n_words bigint,
+    values array<bigint>, kinds array<tinyint>, shares array<tinyint>"""
 
 
 def benchmark_hits(
@@ -41,21 +44,24 @@ def benchmark_hits(
     ``matched_words`` of the item lie in consistent windows, which is a ``coverage`` of all its words.
     A hit needs ``min_words`` or ``min_coverage``. It is ``reparameterized`` if a slot has a new value, and
     starts at the document's ``first_word``. An item shorter than the window has to match whole.
+    In scripts without spaces, windows, positions and coverage go by characters, and ``matched_words`` by
+    the usual length of a word.
 
     Null and empty texts on either side match nothing. Null ids are ids like any other, rows equal in id
     and text count once, and other columns are ignored.
     """
     items = benchmark.selectExpr("item_id AS doc_id", "text").distinct()
     item_windows = materialize(_item_windows(items, window))
-    index = item_windows.selectExpr(
-        "key", "document AS item", "position AS item_position", "n_words", "values AS item_values", "kinds"
+    index = item_windows.withColumnsRenamed(
+        {"document": "item", "position": "item_position", "values": "item_values"}
     )
-    found = materialize(_likely_windows(docs, item_windows).drop("n_words", "kinds"))
+    found = materialize(_likely_windows(docs, item_windows).drop("n_words", "kinds", "shares"))
     filled = "transform(kinds, (kind, i) -> struct(kind AS kind, item_values[i] AS old, `values`[i] AS new))"
     slots = f"filter({filled}, slot -> slot.kind != {LITERAL})"
     places = "sequence(item_position, item_position + size(kinds) - 1)"
     literals = f"filter({places}, (place, i) -> kinds[i] = {LITERAL})"
-    matched = f"struct({places} AS places, {literals} AS literals, {slots} AS slots)"
+    matched = f"struct({places} AS places, shares, {literals} AS literals, {slots} AS slots)"
+    length = "aggregate(collect_set(struct(word, share)), 0L, (total, one) -> total + one.share)"
     alignments = (
         lookup_join(found, index, "key")
         .groupBy("document", "item", "n_words", F.expr("position - item_position AS shift"))
@@ -63,10 +69,11 @@ def benchmark_hits(
     )
     return (
         alignments.selectExpr("document", "item", "n_words", "shift", f"inline({_consistent_windows()})")
-        .withColumn("word", F.explode("places"))
+        .selectExpr("*", "inline(arrays_zip(places, shares)) AS (word, share)")
         .groupBy("document", "item", "n_words")
         .agg(
-            F.expr("bigint(size(collect_set(word))) AS matched_words"),
+            F.expr(f"ceil({length} / {WHOLE_WORD}) AS matched_words"),
+            F.expr("size(collect_set(word)) AS covered"),
             F.expr("bool_or(exists(slots, slot -> slot.old != slot.new)) AS reparameterized"),
             F.expr("min(word + shift) AS first_word"),
         )
@@ -74,7 +81,7 @@ def benchmark_hits(
             "document",
             "item.doc_id AS item_id",
             "matched_words",
-            "matched_words / n_words AS coverage",
+            "covered / n_words AS coverage",
             "reparameterized",
             "first_word",
         )
@@ -130,8 +137,8 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             tokens = tokenize(batch["text"])
-            sizes = np.diff(tokens.bounds)
-            widths = np.repeat(np.where(sizes < SHORTEST_ITEM, 0, np.minimum(sizes, window)), sizes)
+            sizes, too_short = np.diff(tokens.bounds), _too_short(batch["text"], tokens)
+            widths = np.repeat(np.where(too_short, 0, np.minimum(sizes, window)), sizes)
             for width in np.unique(widths[widths > 0]).tolist():
                 for keys, counts in tokens.window_keys(width):
                     yield _window_rows(batch, tokens, width, keys, counts & (widths[: len(keys)] == width))
@@ -139,6 +146,12 @@ def _item_windows(items: DataFrame, window: int) -> DataFrame:
     return _map_texts(items, cut)
 
 
+def _too_short(texts: pa.Array, tokens: Tokens) -> np.ndarray:
+    words = np.ceil(np.diff(offsets_of(tokens.shares)[tokens.bounds]) / WHOLE_WORD)
+    letters = pc.count_substring_regex(texts.fill_null(""), r"[\pL\pM]").to_numpy()
+    return (words < SHORTEST_ITEM) & (letters < SHORTEST_ITEM_LETTERS)
+
+
 def _likely_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
     """The windows of the corpus that pass a Bloom filter of the benchmark's."""
     count, widths = item_windows.selectExpr("count(*)", "collect_set(size(kinds))").first()
@@ -189,5 +202,6 @@ def _window_rows(
             "n_words": np.diff(tokens.bounds)[rows],
             "values": list_array(widths, tokens.values[words].view(np.int64)),
             "kinds": list_array(widths, tokens.kinds[words]),
+            "shares": list_array(widths, tokens.shares[words]),
         }
     )

@@ -22,6 +22,12 @@ foot feet ft yard mile mg kg milligram gram kilogram ounce oz pound lb ton tonne
 liter litre cup pint quart gallon second minute hour day week month year mph kph degree celsius fahrenheit
 kelvin cent dollar euro yen rupee usd eur percent byte kb mb gb tb""".split()
 
+# In scripts without spaces each character is a token, and a share of a word. Shares are in twelfths: a
+# word has about one and a half characters in Chinese and Japanese, and four in the scripts of Southeast Asia.
+WHOLE_WORD = 12
+_UNSPACED_SHARES = {r"\p{Han}\p{Hiragana}\p{Katakana}ー": 8, r"\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}": 3}
+_PUNCTUATION_OR_UNSPACED = rf"[^\x00-\x7F\pL\pM\pN]|([{''.join(_UNSPACED_SHARES)}])"
+
 _PLACEHOLDERS = scramble(np.arange(1, 5, dtype=np.uint64))
 
 # The class of each byte of UTF-8, once punctuation beyond ASCII has been blanked.
@@ -37,11 +43,13 @@ class Tokens:
     """The words of several texts in a row; those of text ``i`` lie from ``bounds[i]`` to ``bounds[i + 1]``.
 
     ``values`` are hashes of the lower-cased words, and ``kinds`` say which of them are slots.
+    ``shares`` say how much of a ``WHOLE_WORD`` each one counts for.
     """
 
     bounds: np.ndarray
     values: np.ndarray
     kinds: np.ndarray
+    shares: np.ndarray
 
     def window_keys(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each window's key and whether it counts, by position: first verbatim, then as a template.
@@ -60,9 +68,10 @@ def tokenize(texts: pa.Array) -> Tokens:
     """Cut texts into runs of letters and numbers such as ``1,250.5``. All punctuation is dropped.
 
     Every capitalised word is taken for a name, even at the start of a sentence. A word's kind then
-    does not depend on what precedes it, so a question has one template wherever it is pasted.
+    does not depend on what precedes it, so a question has one template wherever it is pasted. For the
+    same reason, scripts that put no spaces between words are cut into single characters.
     """
-    blanked = pc.replace_substring_regex(texts.fill_null(""), r"[^\x00-\x7F\pL\pM\pN]", " ")
+    blanked = pc.replace_substring_regex(texts.fill_null(""), _PUNCTUATION_OR_UNSPACED, r" \1 ")
     encoded = blanked.cast(pa.large_binary()).to_pylist()
     stream = b"\n".join([b"", *encoded, b""])
     data = np.frombuffer(stream, np.uint8)
@@ -78,7 +87,13 @@ def tokenize(texts: pa.Array) -> Tokens:
     values, kinds = _classify(words.dictionary)
     codes = words.indices.to_numpy()
     bounds = np.searchsorted(starts, offsets_of([len(text) + 1 for text in encoded]))
-    return Tokens(bounds, values[codes], kinds[codes])
+    return Tokens(bounds, values[codes], kinds[codes], _shares(words.dictionary)[codes])
+
+
+def _shares(words: pa.Array) -> np.ndarray:
+    matches = (pc.match_substring_regex(words, f"^[{scripts}]") for scripts in _UNSPACED_SHARES)
+    tests = [match.to_numpy(zero_copy_only=False) for match in matches]
+    return np.select(tests, list(_UNSPACED_SHARES.values()), WHOLE_WORD).astype(np.int8)
 
 
 def _classify(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
