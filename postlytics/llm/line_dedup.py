@@ -20,8 +20,8 @@ def deduplicate_lines(
 
     Adds the numbers of those lines, from 0, as ``removed_lines``. Lines end at a line feed and are
     compared whole, by a 64-bit hash, without the blanks at their ends. Two are similar if they are at
-    most ``max_edits`` apart and both have ``min_edited_length`` characters. Lines under ``min_length``
-    always stay, because blank lines, brackets and short answers repeat by nature.
+    most ``max_edits`` apart and both have ``min_edited_length`` characters. A line without any letter or
+    digit stays if it is under ``min_length``, because blank lines and brackets are layout, not content.
 
     The corpus is ordered by ``doc_id``, nulls first, and different texts under one id by their hash.
     Every row is returned. Rows equal in id and text are one document and get the same result. A null
@@ -33,9 +33,10 @@ def deduplicate_lines(
     raw = texts.selectExpr("document", f"posexplode(split(text, {_NEWLINE})) AS (number, raw)")
     trimmed = evaluated_once(F.btrim("raw", F.lit(_MARGINS)))
     lines = raw.select(F.struct("document", "number").alias("id"), trimmed.alias("line"))
-    removed = _later_copies(lines.where(_at_least(min_length)))
+    lines = lines.where(F.expr(_at_least(min_length)) | F.col("line").rlike(r"[\p{L}\p{N}]"))
+    removed = _later_copies(lines)
     if max_edits:
-        editable = lines.where(_at_least(max(min_length, min_edited_length)))
+        editable = lines.where(_at_least(min_edited_length))
         removed = removed.union(similar_pairs(editable, max_edits, every_pair=False).select("later"))
     cuts = removed.groupBy("id.document").agg(F.expr("sort_array(collect_set(id.number)) AS cuts"))
 
