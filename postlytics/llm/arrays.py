@@ -26,10 +26,10 @@ def bound_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
 
 
-def text_ranges(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive ranges of rows that hold about ``SLICE_BYTES`` of text. No text is cut."""
+def text_ranges(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Consecutive ranges of rows that hold about ``size`` bytes of text. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // size)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]) if stop > start)
 
 

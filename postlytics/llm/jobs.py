@@ -5,13 +5,18 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.llm import decontamination, language, mixing, secret_scan
+from postlytics.functions.values import constant
+from postlytics.llm import decontamination, language, mixing, secret_scan, vocabularies, whitening
 from postlytics.llm.embedding_dedup import embedding_groups
 from postlytics.llm.license_scan import scan_licenses
 from postlytics.llm.line_dedup import deduplicate_lines
 from postlytics.llm.near_duplicates import near_duplicate_groups
+from postlytics.llm.neighbours import nearest_neighbours
 from postlytics.llm.pseudonyms import pseudonymize
 from postlytics.llm.tables import read_benchmark, read_documents, read_embeddings
+from postlytics.llm.token_alignment import CorpusAlignment
+from postlytics.llm.vectors import IS_FINITE
+from postlytics.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -112,3 +117,62 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Say how many words of each document a mix takes in which the sources weigh 5, 2 and 1 in turn."""
     docs = read_documents(spark, input_dir)
     return mixing.mix_sources(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS)).usage()
+
+
+def whitened_embeddings(spark: SparkSession, input_dir: str, components: int = 4) -> DataFrame:
+    """Give each embedding's coordinates on the leading principal axes, scaled to a variance of one.
+
+    Vectors are first rounded down to whole 256ths, and the axes are fitted to the ``n`` distinct ones, so
+    that copies do not pull them. ``deviation`` is n squared times a vector's squared distance from their
+    mean. It is exact, and null where that takes more than 64 bits.
+    """
+    on_grid = "transform(embedding, x -> floor(256 * double(x))) AS embedding"
+    rows = read_embeddings(spark, input_dir).where(IS_FINITE).selectExpr("vec_id", on_grid)
+    distinct = materialize(rows.select("embedding").distinct())
+    model = whitening.fit_whitening(distinct).leading(components)
+
+    entries = distinct.where(F.size("embedding") == len(model.mean)).select(F.posexplode("embedding"))
+    totals = sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())
+    n, sums = F.lit(model.count).cast("bigint"), constant([total for _, total in totals], "array<bigint>")
+    offsets = F.zip_with("embedding", sums, lambda x, total: F.try_subtract(F.try_multiply(n, x), total))
+    deviation = F.aggregate(offsets, n * 0, lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    return (
+        whitening.whiten(rows, model)
+        .select("vec_id", "whitened", deviation.alias("deviation"))
+        .select("vec_id", "deviation", F.posexplode_outer("whitened"))
+        .where("pos IS NOT NULL")
+        .select(
+            "vec_id",
+            F.expr("pos + 1 AS component"),
+            n.alias("n"),
+            "deviation",
+            F.col("col").alias("whitened"),
+            F.get(constant(model.explained.tolist(), "array<double>"), "pos").alias("explained"),
+            F.lit(whitening.identity_error(distinct, model)).cast("double").alias("identity_error"),
+        )
+    )
+
+
+def embedding_neighbours(spark: SparkSession, input_dir: str, top: int = 20, every: int = 20) -> DataFrame:
+    """Find, for each embedding whose id is a multiple of 20, the 20 others with the largest inner product."""
+    embeddings = read_embeddings(spark, input_dir)
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % every == 0), top)
+
+
+def tokenizer_alignment(
+    spark: SparkSession,
+    input_dir: str,
+    byte_level: str = "byte_bpe_50k.json",
+    sentencepiece: str = "piece_bpe_32k.model",
+) -> DataFrame:
+    """Align each document's tokens under two tokenizers, and say how usual its links are in the corpus.
+
+    The tokenizers are paths, or names of files in the folder ``TOKENIZER_DIR``.
+    """
+    alignment = CorpusAlignment(
+        read_documents(spark, input_dir),
+        vocabularies.byte_level_vocabulary(byte_level),
+        vocabularies.sentencepiece_vocabulary(sentencepiece),
+    )
+    digest = F.expr("if(groups = '', '', sha2(groups, 256))")
+    return alignment.report().withColumn("groups_sha256", digest).drop("groups")
