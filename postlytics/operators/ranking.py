@@ -30,7 +30,8 @@ def ranked(rows: DataFrame, column: str, *, descending: bool = False) -> DataFra
     shuffled only by the final sort. ``rows`` is read more than once.
     """
     counts = rows.groupBy(column).agg(F.expr("count(*) AS _ties"))
-    values, size = _sorted_with_offsets(counts, [F.desc(column) if descending else column], "_ties")
+    in_order = sort_spreading_ties(counts, F.desc(column) if descending else column)
+    values, size = _stored_with_offsets(in_order, "_ties")
     earlier = Window.partitionBy("_offset").orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
     rank = F.col("_offset") + F.coalesce(F.sum("_ties").over(earlier), F.lit(0)) + 1
     # Structs are equal even where the values in them are null.
@@ -40,9 +41,17 @@ def ranked(rows: DataFrame, column: str, *, descending: bool = False) -> DataFra
     return sort_spreading_ties(with_rank.drop("_value"), "rank")
 
 
-def with_position(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """Number the rows from 0, without gaps, in the given order. Also returns how many there are."""
-    stored, size = _sorted_with_offsets(rows, order)
+    return with_row_number(sort_spreading_ties(rows, *order), name)
+
+
+def with_row_number(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """As :func:`with_position`, but in whatever order the rows lie, which takes no shuffle.
+
+    The numbers are stored with the rows, so every scan of the result gives a row the same one.
+    """
+    stored, size = _stored_with_offsets(rows)
     return stored.withColumn(name, F.expr("_offset + _place")).drop("_offset", "_place"), size
 
 
@@ -81,15 +90,12 @@ def top(rows: DataFrame, count: str, label: str, n: int) -> DataFrame:
     )
 
 
-def _sorted_with_offsets(
-    rows: DataFrame, order: Sequence[Column | str], weight: str = "1"
-) -> tuple[DataFrame, int]:
-    """Sort and store the rows, and count them.
+def _stored_with_offsets(rows: DataFrame, weight: str = "1") -> tuple[DataFrame, int]:
+    """Store the rows, and count them.
 
     Adds each row's ``_place`` in its partition, and as ``_offset`` the weight of the partitions before.
     """
-    in_order = sort_spreading_ties(rows, *order)
-    stored = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()))
+    stored = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
     partition = F.expr(f"int(shiftright(_place, {_ROW_BITS}))")
     totals = stored.groupBy(partition).agg(F.expr(f"sum({weight})"), F.expr("count(*)")).collect()
     weights = {index: total for index, total, _ in totals}

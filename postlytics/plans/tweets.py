@@ -8,7 +8,7 @@ from pyspark.sql.types import IntegralType
 
 from postlytics.operators import statistics, tweets
 from postlytics.operators.activity import COUNTERS
-from postlytics.operators.ranking import with_position
+from postlytics.operators.ranking import with_row_number
 from postlytics.sources.schemas import PROFILES, SchemaError
 from postlytics.sources.tables import publish_views, read_as_stored, read_tweets
 
@@ -52,17 +52,21 @@ def column_report(
     input_dir: str,
     table: str | None = None,
     columns: Sequence[str] = (),
-    threshold: int = 10,
+    threshold: int | None = None,
 ) -> DataFrame:
     """Give statistics, quartile bounds and the values above a threshold for integer columns of any table.
 
     Without ``columns``, all of the table's integer columns are taken. Without a ``table``, the report
-    covers the counts of the stored accounts and the counters of the later fetches.
+    covers the counts of the stored accounts and the counters of the later fetches. The threshold is 10
+    unless given, and 5 for the stored accounts of that default report.
     """
     if table is None:
-        return column_report(spark, input_dir, "tweet_user", _PROFILE_COUNTS, 5).union(
-            column_report(spark, input_dir, "tweet_updates", COUNTERS, threshold)
-        )
+        if columns:
+            raise SchemaError("Name the table whose columns are wanted.")
+        for_accounts = 5 if threshold is None else threshold
+        of_accounts = column_report(spark, input_dir, "tweet_user", _PROFILE_COUNTS, for_accounts)
+        return of_accounts.union(column_report(spark, input_dir, "tweet_updates", COUNTERS, threshold))
+    threshold = 10 if threshold is None else threshold
     rows = read_as_stored(spark, input_dir, table)
     integers = [field.name for field in rows.schema if isinstance(field.dataType, IntegralType)]
     if wrong := sorted(set(columns) - set(integers)):
@@ -80,8 +84,7 @@ def entity_sql_views(spark: SparkSession, input_dir: str) -> DataFrame:
     mention, and the same ``number`` for the same mention.
     """
     raw = read_tweets(spark, input_dir)
-    mentions = tweets.numbered_mentions(raw).select("screen_name", "name")
-    mentions, _ = with_position(mentions, mentions.columns, "position")
+    mentions, _ = with_row_number(tweets.numbered_mentions(raw).select("screen_name", "name"), "position")
     publish_views(
         entities=tweets.flatten_entities(raw),
         user_mentions=tweets.mention_arrays(raw),

@@ -294,6 +294,8 @@ def test_the_command_line_passes_a_jobs_parameters(spark, small_dir, folder):
     assert min(row.cnt for row in report if row.stat == "FREQUENT") > 50
     with pytest.raises(SystemExit):
         main(["column_report", small_dir, "--table", "tweets", "--columns", "text"])
+    with pytest.raises(SystemExit):
+        main(["column_report", small_dir, "--columns", "user_id"])
 
 
 def test_a_year_is_reported_from_its_own_stored_folder(spark, small_dir, folder):
