@@ -9,6 +9,9 @@ BROADCAST_ROWS = 1_000_000
 # The same bound for a table whose rows may be wide, as bytes of Parquet.
 BROADCAST_BYTES = 32_000_000
 
+# The 64-bit words, at most, of the Bloom filter that spares rows without a match the shuffle of a join.
+FILTER_WORDS = 2**21
+
 # A join key with more rows than this is split over several tasks.
 ROWS_PER_KEY_SLICE = 100_000
 
@@ -24,6 +27,9 @@ INLINE_WORDS = 50_000
 # Bytes of text times topics in one block of a topic fit. A task needs about 3 bytes for each.
 WORK_PER_BLOCK = 100_000_000
 
+# With more term blocks than this, the messages of a topic fit are bundled by relays.
+PEERS_PER_BLOCK = 256
+
 # Term pairs of a document with more distinct terms than this are counted by several tasks.
 TERMS_PER_TILE = 256
 

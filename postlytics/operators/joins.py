@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from postlytics import limits
 from postlytics.sources.workspace import cache_in_place, materialize, materialize_with_bytes
 
+# A Bloom filter with more keys than this for each of its words lets most rows pass.
+_MOST_KEYS_PER_WORD = 40
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", size: int | None = None
@@ -22,13 +25,39 @@ def lookup_join(
     ``size`` is a known bound on the rows of a narrow ``lookup``. Without it the table is stored, and
     both its rows and its bytes are checked.
     """
+    lookup, size, is_small = _measured(lookup, size)
+    return rows.join(F.broadcast(lookup), key, how) if is_small else salted_join(rows, lookup, key, how)
+
+
+def sparse_lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A :func:`lookup_join` for wide rows of which many have no match. The key has one type on both sides.
+
+    Beyond the size of a broadcast, a Bloom filter of the lookup's keys picks the rows that may match, and
+    only those are shuffled. The filter's size is bounded, so it is left out once it would be full.
+    """
+    lookup, size, is_small = _measured(lookup)
+    if is_small:
+        return rows.join(F.broadcast(lookup), key, how)
+    if size > _MOST_KEYS_PER_WORD * limits.FILTER_WORDS:
+        return salted_join(rows, lookup, key, how)
+    digest, words = f"xxhash64(`{key}`)", min(size // 4 + 1, limits.FILTER_WORDS)
+    word = F.expr(f"pmod({digest}, {words}) AS _word")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {shift}) & 63))" for shift in (46, 52, 58))
+    bloom = materialize(lookup.groupBy(word).agg(F.expr(f"bit_or({bits}) AS _bits")))
+    sieved = rows.select("*", word).join(F.broadcast(bloom), "_word", "left")
+    may_match = F.expr(f"({bits}) & ~coalesce(_bits, 0) = 0")
+    passed, rest = (sieved.where(side).drop("_word", "_bits") for side in (may_match, ~may_match))
+    joined = salted_join(passed, lookup, key, how)
+    return joined.unionByName(rest, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
+def _measured(lookup: DataFrame, size: int | None = None) -> tuple[DataFrame, int, bool]:
+    """The table, stored unless its ``size`` is known, its rows, and whether it may be broadcast."""
     stored_bytes = 0
     if size is None:
         lookup, stored_bytes = materialize_with_bytes(lookup)
         size = lookup.count()
-    if size <= limits.BROADCAST_ROWS and stored_bytes <= limits.BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), key, how)
-    return salted_join(rows, lookup, key, how)
+    return lookup, size, size <= limits.BROADCAST_ROWS and stored_bytes <= limits.BROADCAST_BYTES
 
 
 def salted_join(
