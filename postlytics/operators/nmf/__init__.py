@@ -9,10 +9,10 @@ An iteration shuffles only messages:
 2. A term block adds up the document blocks' parts of ``W'X``, one by one, and updates its columns of ``H``.
 
 A term costs one message entry per block however often it occurs, and a term block remembers nothing
-about the document blocks. So at a given vocabulary the exchange grows linearly with the documents.
+about the document blocks. So the entries grow linearly with the documents, also where the vocabulary does.
 
-:mod:`.factorization` is the Spark side. :mod:`.blocks`, :mod:`.steps` and :mod:`.solvers` are the
-NumPy that runs on one block, where a factor has a row per topic and a column per document or term.
+:mod:`.factorization` and :mod:`.exchange` are the Spark side. The other modules are the NumPy that runs
+on one block, where a factor has a row per topic and a column per document or term.
 """
 
 import sys

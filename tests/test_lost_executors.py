@@ -1,19 +1,40 @@
-"""Operators that spread rows by their partition give whole results when tasks are run again."""
+"""Operators give whole results when cached blocks and shuffle files vanish, and tasks are run again."""
 
+import numpy as np
 import pytest
 
+from postlytics import limits
 from postlytics.operators.joins import salted_join
-from postlytics.operators.ranking import ranked
+from postlytics.operators.nmf.exchange import Layout
+from postlytics.operators.nmf.factorization import BlockedMatrix, Factorization
+from postlytics.operators.nmf.solvers import AnchoredSolver
+from postlytics.operators.ranking import ranked, with_row_number
+from postlytics.sources.tables import small_table
+
+
+def lose_executors(spark):
+    """Drop every cached block and every shuffle file. Returns how many blocks went."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    blocks = environment.blockManager().master()
+
+    def cached():
+        return sum(status.rddBlocks().size() for status in blocks.getStorageStatus())
+
+    before = cached()
+    for number in context.getPersistentRDDs().keySet():
+        blocks.removeRdd(number, True)
+    return before - cached()
 
 
 def collect_with_a_loss_halfway(result):
-    """Read half of the partitions, lose every shuffle file, and then read the others."""
+    """Read half of the partitions, lose the executors, and then read the others."""
     context, rows = result.sparkSession.sparkContext, result.rdd
     partitions = range(rows.getNumPartitions())
     assert len(partitions) > 1
     before = context.runJob(rows, list, partitions[::2])
-    environment = context._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    lose_executors(result.sparkSession)
     return before + context.runJob(rows, list, partitions[1::2])
 
 
@@ -31,3 +52,43 @@ def test_a_salted_join_neither_loses_nor_repeats_rows(spark, skewed):
 def test_a_ranking_neither_loses_nor_repeats_rows(skewed):
     rows = collect_with_a_loss_halfway(ranked(skewed, "key"))
     assert sorted(row.id for row in rows) == list(range(3_000))
+
+
+def test_row_numbers_have_no_gaps_and_stay_with_their_rows(skewed):
+    numbered, size = with_row_number(skewed, "number")
+    rows = collect_with_a_loss_halfway(numbered)
+    assert sorted(row.number for row in rows) == list(range(size)) == list(range(3_000))
+    assert sorted(rows) == sorted(numbered.collect())
+
+
+def factors_of_a_fit(spark, between_calls=lambda: None):
+    """Both factors after three calls of two iterations. The second and third call write a checkpoint."""
+    terms = "concat_ws(' ', 'a' || id % 3, 'b' || id % 7, 'c' || id % 11, 'own' || id) AS terms"
+    bags = spark.range(0, 90, 1, 2).selectExpr("id % 2 AS matrix", "id", terms, "1 AS copies")
+    anchors = [(matrix, f"a{topic}", topic) for matrix in (0, 1) for topic in (1, 2)]
+    seeds = small_table(spark, anchors, "matrix int, term string, seed bigint")
+    with (
+        BlockedMatrix(bags, Layout(span=3, tasks=2)) as matrix,
+        Factorization(matrix, seeds, AnchoredSolver([2]), term_span=3) as fit,
+    ):
+        state = fit.start()
+        for _ in range(3):
+            state = fit.iterate(state, 2)
+            between_calls()
+        factors = fit.document_factor(state, slice(2)), fit.term_factor(state, slice(2))
+        return np.vstack([row.weights for factor in factors for row in sorted(factor.collect())])
+
+
+@pytest.fixture(scope="module")
+def undisturbed_factors(spark):
+    return factors_of_a_fit(spark)
+
+
+@pytest.mark.parametrize(("peers", "rounding"), [(3, 0), (2, 1e-12)], ids=["direct", "relayed"])
+def test_a_topic_fit_comes_to_the_same_factors(spark, monkeypatch, undisturbed_factors, peers, rounding):
+    """The losses come before any checkpoint, after one, and after a second one has replaced it."""
+    monkeypatch.setattr(limits, "PEERS_PER_BLOCK", peers)
+    lost_blocks = []
+    factors = factors_of_a_fit(spark, lambda: lost_blocks.append(lose_executors(spark)))
+    assert min(lost_blocks) > 0 < undisturbed_factors.max()
+    np.testing.assert_allclose(factors, undisturbed_factors, rtol=0, atol=rounding)

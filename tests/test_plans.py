@@ -2,17 +2,21 @@
 
 import pickle
 import re
+from unittest import mock
 
 import pytest
 from pyspark import RDD
 
+from postlytics import limits
 from postlytics.catalog import jobs
+from postlytics.operators import joins, ranking
 from postlytics.operators.joins import repeated_join
-from postlytics.operators.nmf.factorization import BlockedMatrix, Factorization, Layout
+from postlytics.operators.nmf.exchange import Layout
+from postlytics.operators.nmf.factorization import BlockedMatrix, Factorization
 from postlytics.operators.nmf.solvers import AnchoredSolver
 from postlytics.operators.tweets import tweets_in_year
 from postlytics.sources import tables
-from tests.compare import assert_as_defined, plan_of, shuffles_cached_rows
+from tests.compare import assert_as_defined, plan_of, rows_of, shuffles_cached_rows
 
 JOBS = jobs()
 
@@ -99,9 +103,28 @@ def test_a_repeated_join_leaves_its_large_side_in_place(spark, as_if_huge, full_
         assert joined.count() == 100
 
 
-def traffic_of_one_iteration(spark, monkeypatch, documents, blocks):
-    """The records and bytes that are shuffled, for documents that all draw on the same 40 terms."""
-    terms = "concat_ws(' ', transform(sequence(0, 39), n -> 'w' || n)) AS terms"
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sparse_lookup_shuffles_few_rows_beyond_those_that_match(spark, as_if_huge, how):
+    rows = spark.range(5_000).selectExpr("if(id % 1000 = 1, NULL, id) AS key", "'wide' AS text")
+    lookup = spark.range(0, 5_000, 20).selectExpr("id AS key", "-id AS value")
+    with mock.patch.object(joins, "salted_join", wraps=joins.salted_join) as shuffle:
+        assert rows_of(joins.sparse_lookup_join(rows, lookup, "key", how)) == rows_of(
+            rows.join(lookup, "key", how)
+        )
+    assert 250 <= shuffle.call_args.args[0].count() < 350
+
+
+def test_mentions_are_numbered_where_they_lie(spark, small_dir):
+    with mock.patch.object(ranking, "materialize", wraps=ranking.materialize) as store:
+        JOBS["entity_sql_views"](spark, small_dir)
+    plans = [store.call_args.args[0], spark.table("name"), spark.table("screen_name")]
+    assert store.call_count == 1 and not re.search("Exchange|Sort", "".join(map(plan_of, plans)))
+
+
+def traffic_of_one_iteration(spark, monkeypatch, documents, blocks, own_terms=0, term_blocks=None):
+    """The records and bytes that are shuffled, for documents of 40 terms of which some are theirs alone."""
+    term = f"'w' || n || if(n < {40 - own_terms}, '', '-' || id)"
+    terms = f"concat_ws(' ', transform(sequence(0, 39), n -> {term})) AS terms"
     bags = spark.range(documents).selectExpr("0 AS matrix", "id", terms, "1 AS copies")
     seeds = tables.small_table(spark, [(0, "w1", 1)], "matrix int, term string, seed bigint")
     shuffled, partition_by = [], RDD.partitionBy
@@ -111,8 +134,8 @@ def traffic_of_one_iteration(spark, monkeypatch, documents, blocks):
         return partition_by(records, *arguments)
 
     with (
-        BlockedMatrix(bags, Layout(span=blocks, tasks=blocks)) as matrix,
-        Factorization(matrix, seeds, AnchoredSolver([2])) as fit,
+        BlockedMatrix(bags, Layout(span=blocks, tasks=3)) as matrix,
+        Factorization(matrix, seeds, AnchoredSolver([2]), term_blocks) as fit,
         monkeypatch.context() as patch,
     ):
         state = fit.iterate(fit.start(), 1)
@@ -128,6 +151,19 @@ def test_a_topic_fit_moves_neither_matrix_nor_weights_and_its_messages_grow_line
     assert traffic_of_one_iteration(spark, monkeypatch, documents=200, blocks=6) == (2 * messages, 2 * size)
 
 
+def test_relays_bound_the_messages_of_a_vocabulary_that_grows_with_the_documents(spark, monkeypatch):
+    def traffic(blocks):
+        return traffic_of_one_iteration(
+            spark, monkeypatch, 200 * blocks, blocks, own_terms=20, term_blocks=blocks
+        )
+
+    assert traffic(9)[0] == 2 * 9 * 9
+    monkeypatch.setattr(limits, "PEERS_PER_BLOCK", 2)
+    (few, small), (many, large) = traffic(4), traffic(9)
+    assert (few, many) == (4 * 4 * 2, 4 * 9 * 3)
+    assert large / small == pytest.approx(9 / 4, rel=0.02)
+
+
 def test_a_preview_scores_only_the_rows_that_it_shows(spark, small_dir):
     assert spark.read.parquet(*JOBS["preview_scored_tweets"](spark, small_dir).inputFiles()).count() == 5
 
