@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 from postlytics.functions.dates import instant
 from postlytics.functions.text import display_text
 from postlytics.operators import classifier, regression, sentiment
+from postlytics.operators.lexicon import extended_lexicon
 from postlytics.operators.tweets import as_posts, preview
 from postlytics.sources.stored import StoredTable
-from postlytics.sources.tables import read_lexicon, read_ratings, read_tweets, read_tweets_for_text_work
+from postlytics.sources.tables import (
+    read_lexicon,
+    read_ratings,
+    read_stopwords,
+    read_tweets,
+    read_tweets_for_text_work,
+)
 from postlytics.sources.workspace import materialize, output_folder
 
 _log = logging.getLogger(__name__)
@@ -83,6 +90,22 @@ def lexicon_agreement(spark: SparkSession, input_dir: str) -> DataFrame:
     return classifier.lexicon_agreement(read_tweets(spark, input_dir), read_lexicon(spark, input_dir), labels)
 
 
+def extend_lexicon(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, min_evidence: int = 9
+) -> DataFrame:
+    """Add to the lexicon the words whose posts the raters find clearly more positive or negative than others.
+
+    Stores the result as ``extended_lexicon``, with the columns of ``sentiment_lexicon``, so that it can
+    take that table's place in the sentiment jobs.
+    """
+    lexicon = read_lexicon(spark, input_dir)
+    labels = classifier.consensus_labels(read_ratings(spark, input_dir))
+    tweets, stopwords = read_tweets(spark, input_dir), read_stopwords(spark, input_dir)
+    words = materialize(extended_lexicon(tweets, labels, lexicon, stopwords, min_evidence))
+    StoredTable(output_folder(spark, output_dir) / "extended_lexicon").replace(words.select(*lexicon.columns))
+    return words.withColumns({name: F.col(name).cast("double") for name in ("polarity", "intensity")})
+
+
 def sentiment_classifier(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn the tone of posts from hand ratings, and label every post.
 
