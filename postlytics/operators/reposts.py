@@ -1,10 +1,11 @@
 """Trace reposts to their originals, by an as-of join that no author or text can overload."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.functions import dates, handles
+from postlytics.functions import handles
 from postlytics.functions.text import display_text
+from postlytics.operators.as_of import with_latest_offer
 from postlytics.operators.joins import lookup_join
 from postlytics.sources.workspace import materialize
 
@@ -33,12 +34,8 @@ def repost_origins(tweets: DataFrame) -> DataFrame:
         .drop("body")
     )
     wordings = _wordings(tweets.where(text.isNotNull() & ~handles.is_retweet(text)), reposts)
-    moments = reposts.where("key IS NOT NULL").select("key", "created_at")
-    offers = lookup_join(wordings, moments.select("key").distinct(), "key", "left_semi")
-    origins = _latest_so_far(moments, offers).select(F.struct("key", "created_at").alias("moment"), "origin")
-    asking = reposts.withColumn("moment", F.struct("key", "created_at"))
-    return lookup_join(asking, origins, "moment", "left").selectExpr(
-        "id", "source", "origin.id AS origin_id", "created_at - origin.created_at AS delay_seconds"
+    return with_latest_offer(reposts, wordings.withColumnRenamed("id", "value")).selectExpr(
+        "id", "source", "offer.value AS origin_id", "created_at - offer.created_at AS delay_seconds"
     )
 
 
@@ -61,27 +58,5 @@ def _wordings(originals: DataFrame, reposts: DataFrame) -> DataFrame:
     return whole.union(cut).select(_key(F.col("screen_name"), F.col("body")).alias("key"), "created_at", "id")
 
 
-def _latest_so_far(moments: DataFrame, offers: DataFrame) -> DataFrame:
-    """For each distinct ``key`` and ``created_at`` of ``moments``, the latest offer up to then as ``origin``.
-
-    Rows are merged per second and scanned per day, and a scan over the days carries each one's last offer
-    forward. So the calendar bounds both windows, however many rows share a key.
-    """
-    events = offers.selectExpr("key", "created_at", "struct(created_at, id) AS origin").unionByName(
-        moments.withColumn("asked", F.lit(True)), allowMissingColumns=True
-    )
-    seconds = materialize(
-        events.groupBy("key", "created_at", dates.utc_day(F.col("created_at")).alias("day")).agg(
-            F.max("origin").alias("origin"), F.max("asked").alias("asked")
-        )
-    )
-    earlier_days = Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = seconds.groupBy("key", "day").agg(F.max("origin").alias("origin"))
-    carried = days.select("key", "day", F.max("origin").over(earlier_days).alias("carried"))
-    same_day = F.max("origin").over(Window.partitionBy("key", "day").orderBy("created_at"))
-    latest = F.coalesce(same_day, "carried")
-    return seconds.join(carried, ["key", "day"]).withColumn("origin", latest).where("asked")
-
-
 def _key(handle: Column, body: Column) -> Column:
     return F.unhex(F.sha2(F.concat_ws(":", F.length(handle), handle, body), 256))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlytics.operators import accounts, sketches
+from postlytics.operators import accounts, sketches, typed_handles
 from postlytics.operators.ranking import ranked
 from postlytics.operators.statistics import describe
 from postlytics.sources.tables import publish_views, read_profiles, read_tweets
@@ -88,6 +88,11 @@ def handle_history(spark: SparkSession, input_dir: str) -> DataFrame:
     return accounts.handle_history(read_tweets(spark, input_dir))
 
 
+def resolve_typed_handles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Link every handle typed in a post to the account that bore it then, and to its handle today."""
+    return typed_handles.resolve_typed_handles(read_tweets(spark, input_dir))
+
+
 def approx_mention_audience(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate how many authors mention each account, to tell wide notice from a few loud voices."""
     return sketches.mention_audience(read_tweets(spark, input_dir))
