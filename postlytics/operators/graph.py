@@ -128,3 +128,28 @@ def forest_roots(parents: DataFrame) -> DataFrame:
             )
         )
     return settled.union(latest).drop("done")
+
+
+@leaves_only_its_result
+def descendant_counts(parents: DataFrame) -> DataFrame:
+    """The number of ``descendants`` of each ``node`` of a forest that has any, given each one's ``parent``.
+
+    In step k a node knows the part of its subtree that is less than 2**k levels deep, and hands that count
+    to its ancestor 2**k levels up. Both distances double in each step. A node without so high an ancestor
+    drops out.
+    """
+    climbing = parents.selectExpr("node", "parent AS ancestor", "1L AS known")
+    handed = parents.selectExpr("node", "0L AS received").limit(0)
+    while size := climbing.count():
+        gains = materialize(
+            climbing.groupBy(F.expr("ancestor AS node")).agg(F.expr("sum(known) AS received"))
+        )
+        handed = handed.union(gains)
+        onward = climbing.selectExpr("node AS ancestor", "ancestor AS onward")
+        going_on = lookup_join(climbing, onward, "ancestor", size=size)
+        climbing = materialize(
+            lookup_join(going_on, gains, "node", "left", size).selectExpr(
+                "node", "onward AS ancestor", "known + coalesce(received, 0) AS known"
+            )
+        )
+    return handed.groupBy("node").agg(F.expr("sum(received) AS descendants"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postlytics.operators import accounts, network, reposts
+from postlytics.operators import accounts, diffusion, network, reposts
 from postlytics.sources.tables import read_tweets
 
 
@@ -41,3 +41,9 @@ def reply_delays(spark: SparkSession, input_dir: str) -> DataFrame:
 def repost_origins(spark: SparkSession, input_dir: str) -> DataFrame:
     """Trace each repost to the collected post that it repeats, also if cut short, and measure the delay."""
     return reposts.repost_origins(read_tweets(spark, input_dir))
+
+
+def hashtag_spread(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Trace how each hashtag passes along mentions, to show who starts a message and who carries it on."""
+    tweets = read_tweets(spark, input_dir)
+    return diffusion.cascades(diffusion.adoptions(tweets), diffusion.contacts(tweets))
