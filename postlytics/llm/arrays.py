@@ -33,9 +33,11 @@ def text_ranges(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(texts)]) if stop > start)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches that are bounded by the size of their ``text``."""
-    return (batch[rows] for batch in batches for rows in text_ranges(batch["text"]))
+def text_slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that are bounded by the size of one column."""
+    return (batch[rows] for batch in batches for rows in text_ranges(batch[column], size))
 
 
 def scramble(values: np.ndarray) -> np.ndarray:

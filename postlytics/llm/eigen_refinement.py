@@ -32,7 +32,7 @@ def single_precision_eigenvectors(matrix: np.ndarray) -> np.ndarray:
 
 
 def refinement_step(matrix: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], float]:
-    """Better eigenvectors, the clusters of columns that the step left mixed, and the size of its correction."""
+    """Better eigenvectors, the clusters of columns that are still mixed, and the size of the correction."""
     skew = np.eye(len(matrix)) - vectors.T @ vectors
     projected = _symmetric(vectors.T @ (matrix @ vectors))
     values = np.diag(projected) / (1 - np.diag(skew))

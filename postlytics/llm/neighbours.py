@@ -52,10 +52,11 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each query, the ``k`` candidates found with the largest inner product, or all if there are fewer.
 
-    Both tables have a ``vec_id`` and an ``embedding``. The result has ``query_id``, ``rank`` from 1, ``vec_id``
-    and the exact ``score`` in double precision. Ties go to the smaller id, and no query finds its own id.
-    ``audited_recall`` is the share of their true neighbours that was found for the half of ``audit_size``
-    sampled queries that tuning did not see. The search widens until that is at least ``min_recall``.
+    Both tables have a ``vec_id`` and an ``embedding``. The result has ``query_id``, ``rank`` from 1,
+    ``vec_id`` and the exact ``score`` in double precision. Ties go to the smaller id, and no query finds
+    its own id. ``audited_recall`` is the share of their true neighbours that was found for the half of
+    ``audit_size`` sampled queries that tuning did not see. The search widens until that is at least
+    ``min_recall``.
 
     A row takes no part if its id is null, or if its vector is null, zero, not of the candidates' commonest
     length, or has a null or non-finite component. Repeated rows count once, and of different vectors under
@@ -85,7 +86,7 @@ def nearest_neighbours(
 
 @dataclass(frozen=True)
 class _Index:
-    """The ``size`` stored vectors that can be among a query's best ``k``, and the ``longest`` one's length."""
+    """The ``size`` stored vectors that can be among a query's best ``k``, and the ``longest`` length."""
 
     vectors: DataFrame
     size: int
@@ -118,7 +119,9 @@ class _Index:
         self, queries: pa.Table, matches: pa.Table, tables: int, min_recall: float
     ) -> Iterator[Hashing]:
         """Settings that miss ever fewer of some queries' true matches, down to none at all."""
-        asking = queries["embedding"].take(pc.index_in(matches["query_id"], queries["vec_id"].combine_chunks()))
+        asking = queries["embedding"].take(
+            pc.index_in(matches["query_id"], queries["vec_id"].combine_chunks())
+        )
         # Only in a tiny index can one query have fewer matches than another; each match then stands alone.
         each = self.k if self.size > self.k else 1
         points = query_points(as_matrix(asking))[::each]
@@ -126,9 +129,10 @@ class _Index:
             indexed_points(as_matrix(rows["embedding"]), self.longest)
             for rows in (matches, _sample(self.vectors, _SAMPLE_VECTORS))
         )
+        neighbours = neighbours.reshape(len(points), each, -1)
         for share_of_misses in (0.5, 0.1):
             aim = 1 - share_of_misses * (1 - min_recall)
-            yield cheapest_hashing(points, neighbours.reshape(len(points), each, -1), sample, self.size, tables, aim)
+            yield cheapest_hashing(points, neighbours, sample, self.size, tables, aim)
         yield EXHAUSTIVE
 
     def search(self, queries: DataFrame, hashing: Hashing) -> DataFrame:
@@ -143,10 +147,14 @@ class _Index:
     def _probe(self, queries: DataFrame, hashing: Hashing) -> DataFrame:
         tile_rows, k = max(TILE_VALUES // self.dimensions, 1), self.k
         to_use_all_cores = 2 * queries.sparkSession.sparkContext.defaultParallelism / hashing.tables
-        router = _Router(hashing, self.longest, math.ceil(max(1.25 * self.size / tile_rows, to_use_all_cores)))
+        router = _Router(
+            hashing, self.longest, math.ceil(max(1.25 * self.size / tile_rows, to_use_all_cores))
+        )
 
         def routed(rows: DataFrame, route, more: str) -> DataFrame:
-            return rows.mapInArrow(route, f"vec_id bigint, embedding {dict(rows.dtypes)['embedding']}, {more}")
+            return rows.mapInArrow(
+                route, f"vec_id bigint, embedding {dict(rows.dtypes)['embedding']}, {more}"
+            )
 
         members = routed(self.vectors, router.place_vectors, "cell bigint, bucket bigint")
         visitors = routed(queries, router.send_queries, "cell bigint, buckets array<bigint>")
@@ -216,7 +224,9 @@ def _search_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
         return pa.table({"query_id": np.int64([]), "vec_id": np.int64([]), "score": np.float64([])})
     members, probes = members.sort_by("bucket"), queries["buckets"].combine_chunks()
     order = pc.sort_indices(probes.flatten())
-    probed, asking = (values.take(order).to_numpy() for values in (probes.flatten(), probes.value_parent_indices()))
+    probed, asking = (
+        values.take(order).to_numpy() for values in (probes.flatten(), probes.value_parent_indices())
+    )
     stored, shortlist = members["bucket"].to_numpy(), Shortlist(queries, members, k)
     shared = np.intersect1d(stored, probed)
     bounds = (np.searchsorted(keys, shared, side) for keys in (probed, stored) for side in ("left", "right"))
@@ -226,7 +236,7 @@ def _search_tile(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
 
 
 def _merged(matches: DataFrame, k: int) -> DataFrame:
-    """The best ``k`` of each query, ranked. Spark cuts each task's matches to those before it shuffles them."""
+    """The best ``k`` of each query, ranked. Spark cuts each task's matches before it shuffles them."""
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return matches.withColumn("rank", rank).where(F.col("rank") <= k).distinct()
 

@@ -47,7 +47,9 @@ class Shortlist:
     def matches(self) -> pa.Table:
         """The best so far as ``query_id``, ``vec_id`` and ``score``. Ties go to the smaller id."""
         query, member, scores = self._ranked()
-        return pa.table({"query_id": self._query_ids[query], "vec_id": self._member_ids[member], "score": scores})
+        return pa.table(
+            {"query_id": self._query_ids[query], "vec_id": self._member_ids[member], "score": scores}
+        )
 
     def _bar(self, queries: np.ndarray) -> np.ndarray:
         return self._leading[queries, 0] - self._rounding[queries]

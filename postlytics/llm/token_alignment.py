@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics import limits
-from postlytics.llm.arrays import bound_arrow_batches, list_array, offsets_of, text_ranges
+from postlytics.llm.arrays import bound_arrow_batches, list_array, offsets_of, text_slices
 from postlytics.llm.token_groups import Alignment, Stream, id_labels, tokenize
 from postlytics.llm.vocabularies import Vocabulary
 from postlytics.operators.joins import salted_join
@@ -43,7 +43,7 @@ class CorpusAlignment:
         vocabularies = self._context.broadcast([a, b])
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in (batch[rows] for batch in batches for rows in text_ranges(batch["text"], _TEXT_BYTES)):
+            for batch in text_slices(batches, "text", _TEXT_BYTES):
                 streams = tokenize(batch["text"], vocabularies.value)
                 yield pa.record_batch([batch["doc_id"], *map(Stream.pack, streams)], ["doc_id", "a", "b"])
 
@@ -54,17 +54,21 @@ class CorpusAlignment:
     def documents(self) -> DataFrame:
         """Each row's ``doc_id`` and tokens ``a_ids`` and ``b_ids``, with its groups and links.
 
-        Group ``g`` ends before the positions ``a_stops[g]`` and ``b_stops[g]``. Link ``n`` joins the tokens at
-        ``a_links[n]`` and ``b_links[n]``. Positions count from 0.
+        Group ``g`` ends before the positions ``a_stops[g]`` and ``b_stops[g]``. Link ``n`` joins the tokens
+        at ``a_links[n]`` and ``b_links[n]``. Positions count from 0.
         """
 
         def listed(batch: pa.RecordBatch, aligned: Alignment) -> dict:
             def per_text(positions: np.ndarray, bounds: np.ndarray, stream: Stream) -> pa.Array:
                 counts = np.diff(bounds)
-                return list_array(counts, (positions - np.repeat(stream.bounds[:-1], counts)).astype(np.int32))
+                return list_array(
+                    counts, (positions - np.repeat(stream.bounds[:-1], counts)).astype(np.int32)
+                )
 
             columns = {"doc_id": batch["doc_id"]}
-            sides = zip("ab", (aligned.a, aligned.b), (aligned.a_cuts, aligned.b_cuts), aligned.links(), strict=True)
+            sides = zip(
+                "ab", (aligned.a, aligned.b), (aligned.a_cuts, aligned.b_cuts), aligned.links(), strict=True
+            )
             for side, stream, cuts, links in sides:
                 columns[f"{side}_ids"] = list_array(np.diff(stream.bounds), stream.ids.astype(np.int32))
                 columns[f"{side}_stops"] = per_text(cuts[1:], aligned.group_bounds, stream)
@@ -85,7 +89,8 @@ class CorpusAlignment:
             pairs, counts = _linked_pairs(aligned, ids).value_counts().flatten()
             return {"pair": pairs, "count": counts}
 
-        totals = self._map(count, "pair bigint, count bigint").groupBy("pair").agg(F.expr("sum(count) AS count"))
+        parts = self._map(count, "pair bigint, count bigint")
+        totals = parts.groupBy("pair").agg(F.expr("sum(count) AS count"))
         pairs = totals.selectExpr(f"int(pair div {ids}) AS a_id", f"int(pair % {ids}) AS b_id", "count")
         return pairs.withColumn("best", F.col("count") == F.max("count").over(Window.partitionBy("b_id")))
 
@@ -112,7 +117,9 @@ class CorpusAlignment:
             places = np.searchsorted(keys, linked.dictionary.to_numpy())
 
             def total(values: np.ndarray) -> np.ndarray:
-                return np.diff(offsets_of(values[places].take(linked.indices.to_numpy()))[aligned.link_bounds])
+                return np.diff(
+                    offsets_of(values[places].take(linked.indices.to_numpy()))[aligned.link_bounds]
+                )
 
             return summarize(batch, aligned) | {"n_best": total(best), "count_sum": total(counts)}
 
@@ -133,7 +140,8 @@ class CorpusAlignment:
             F.expr("sum(if(best, count_all, 0)) AS n_best"), F.expr("sum(count_all * count) AS count_sum")
         )
         summaries = self._map(
-            lambda batch, aligned: summarize(batch, aligned) | {"row": batch["row"]}, f"{_SUMMARY}, row bigint"
+            lambda batch, aligned: summarize(batch, aligned) | {"row": batch["row"]},
+            f"{_SUMMARY}, row bigint",
         )
         return summaries.join(totals, "row", "left").fillna(0, ["n_best", "count_sum"])
 
@@ -154,7 +162,7 @@ class CorpusAlignment:
 
         def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             (a_type, a_lengths), (b_type, b_lengths) = shapes.value
-            for batch in (batch[rows] for batch in batches for rows in text_ranges(batch["a"], _ID_BYTES)):
+            for batch in text_slices(batches, "a", _ID_BYTES):
                 a, b = Stream.unpack(batch["a"], a_type), Stream.unpack(batch["b"], b_type)
                 aligned = Alignment(a, b, a_lengths.take(a.ids), b_lengths.take(b.ids))
                 yield pa.record_batch(columns_of(batch, aligned))

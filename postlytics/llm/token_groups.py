@@ -49,7 +49,8 @@ def tokenize(texts: pa.Array, vocabularies: Sequence[Vocabulary]) -> list[Stream
     numbers, first_words = numbers[np.repeat(sound, counts)], offsets_of(counts * sound)
     in_order = (ids.take(numbers) for ids in encoded)
     return [
-        Stream(ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)[first_words]) for ids in in_order
+        Stream(ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)[first_words])
+        for ids in in_order
     ]
 
 
@@ -112,7 +113,7 @@ def id_labels(count: int) -> pa.Array:
 
 
 def _words(stream: bytes, text_bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts that open with a space before the spaces that follow a word. Also gives each one's first word.
+    """Cut the texts before the spaces that follow a word. Also gives the number of each one's first word.
 
     Leaving out a cut is always safe. So none is made after what might be white space beyond ASCII, which
     starts with one of the bytes C2 and E1 to E3, nor before the last byte of a text.
@@ -126,4 +127,5 @@ def _words(stream: bytes, text_bounds: np.ndarray) -> tuple[pa.Array, np.ndarray
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(stream)]
-    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers), np.searchsorted(cuts, text_bounds)
+    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return words, np.searchsorted(cuts, text_bounds)

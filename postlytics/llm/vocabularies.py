@@ -24,9 +24,9 @@ from postlytics.llm.arrays import list_array
 # How byte-level BPE vocabularies of the GPT-2 family cut a text into pieces.
 PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
 
-# A long run of white space without its last character, which belongs to the next piece.
-_LONG_BLANK = 10_000
-_BLANK_PIECE = re.compile(rf"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{{{_LONG_BLANK},}}(?=[^\S\x1c-\x1f][\S\x1c-\x1f])")
+# White space as the encoder knows it, and a long run of it without the character that opens the next piece.
+_BLANK, _LONG_BLANK = r"[^\S\x1c-\x1f]", 10_000
+_BLANK_PIECE = re.compile(rf"{_BLANK}(?<!{_BLANK}{{2}}){_BLANK}{{{_LONG_BLANK},}}(?={_BLANK}[\S\x1c-\x1f])")
 
 
 def load_encoding(ranks_file: str, folder: str | None = None) -> tiktoken.Encoding:
@@ -84,7 +84,8 @@ def byte_level_vocabulary(json_file: str, folder: str | None = None) -> Vocabula
     described = json.loads(_read(json_file, folder))
     entries, special = described["model"]["vocab"], {token["id"] for token in described["added_tokens"]}
     merged = [entries["".join(merge).replace(" ", "")] for merge in described["model"]["merges"]]
-    if described["normalizer"] or described["pre_tokenizer"]["type"] != "ByteLevel" or merged != sorted(merged):
+    is_byte_level = described["pre_tokenizer"]["type"] == "ByteLevel" and not described["normalizer"]
+    if not is_byte_level or merged != sorted(merged):
         raise ValueError(f"{json_file} is not a byte-level BPE whose ids follow its merges.")
     # Visible Latin-1 characters stand for their own byte, and those from U+0100 on for the others in turn.
     hidden = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 32]

@@ -21,7 +21,7 @@ from postlytics.llm.vectors import IS_FINITE, as_matrix, commonest_length, row_s
 
 @dataclass(frozen=True)
 class Whitening:
-    """The ``mean`` of ``count`` vectors, their principal ``axes`` as columns, and the ``variances`` on those."""
+    """The ``mean`` of ``count`` vectors, their principal ``axes`` as columns, and their ``variances``."""
 
     count: int
     mean: np.ndarray

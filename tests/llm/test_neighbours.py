@@ -22,7 +22,9 @@ def inner_product(one, other):
 
 def brute_force(vectors, query_ids, k):
     def best(query):
-        scored = [(-inner_product(vectors[query], vectors[other]), other) for other in vectors if other != query]
+        scored = [
+            (-inner_product(vectors[query], vectors[other]), other) for other in vectors if other != query
+        ]
         return [(other, -negated) for negated, other in sorted(scored)[:k]]
 
     return {query: best(query) for query in query_ids}
@@ -40,7 +42,9 @@ def recall_of(found, vectors, query_ids, k):
     """The share of the true neighbours found, once the lists are known to be full, exact and in order."""
     assert found.keys() == set(query_ids)
     for query, matches in found.items():
-        exact = {(other, inner_product(vectors[query], vectors[other])) for other, _ in matches if other != query}
+        exact = {
+            (other, inner_product(vectors[query], vectors[other])) for other, _ in matches if other != query
+        }
         assert len(matches) == k and matches == sorted(exact, key=lambda match: (-match[1], match[0]))
     expected = brute_force(vectors, query_ids, k)
     return np.mean([len(set(found[query]) & set(expected[query])) / k for query in query_ids])
@@ -55,7 +59,9 @@ def clustered(count, clusters=60, dimensions=16):
     generator = np.random.default_rng(3)
     centres = generator.standard_normal((clusters, dimensions))
     centres /= np.linalg.norm(centres, axis=1, keepdims=True)
-    return centres[generator.integers(clusters, size=count)] + 0.02 * generator.standard_normal((count, dimensions))
+    return centres[
+        generator.integers(clusters, size=count)
+    ] + 0.02 * generator.standard_normal((count, dimensions))
 
 
 def test_buckets_are_probed_in_the_order_of_their_distance():
@@ -65,7 +71,8 @@ def test_buckets_are_probed_in_the_order_of_their_distance():
     steps = np.array(list(product([-1, 0, 1], repeat=4)))
     for place, sequence in zip(places, sequences, strict=True):
         costs = (np.select([steps < 0, steps > 0], [place % 1, 1 - place % 1]) ** 2).sum(axis=1)
-        assert sequence.tolist() == ((np.floor(place).astype(int) + steps[costs.argsort()]) @ weights).tolist()
+        slots = np.floor(place).astype(int) + steps[costs.argsort()]
+        assert sequence.tolist() == (slots @ weights).tolist()
 
 
 def test_distances_on_the_sphere_follow_inner_products():
@@ -77,7 +84,9 @@ def test_distances_on_the_sphere_follow_inner_products():
 
 def test_on_clustered_vectors_a_query_meets_a_small_share_of_them():
     vectors = clustered(20_000, clusters=400)
-    points, queries = indexed_points(vectors, np.linalg.norm(vectors, axis=1).max()), query_points(vectors[:100])
+    points, queries = indexed_points(
+        vectors, np.linalg.norm(vectors, axis=1).max()
+    ), query_points(vectors[:100])
     nearest = points[(-vectors[:100] @ vectors.T).argsort(axis=1)[:, :10]]
     hashing = cheapest_hashing(queries, nearest, points[:2_000], len(points), tables=3, recall=0.95)
     met = sum(
@@ -95,7 +104,9 @@ def test_a_shortlist_stays_exact_when_ties_overflow_it(monkeypatch):
     shortlist = reranking.Shortlist(rows[:10], rows, 7)
     for start in (80, 0, 40):
         shortlist.offer(np.arange(10), slice(start, start + 40))
-    expected = [(query, *match) for query, best in brute_force(vectors, range(10), 7).items() for match in best]
+    expected = [
+        (query, *match) for query, best in brute_force(vectors, range(10), 7).items() for match in best
+    ]
     assert [tuple(row.values()) for row in shortlist.matches().to_pylist()] == expected
 
 
@@ -109,10 +120,13 @@ def test_long_vectors_and_a_mass_of_copies_are_searched_in_tiles(spark, monkeypa
 
 
 def test_a_search_that_finds_too_little_widens_until_it_is_exact(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "cheapest_hashing", lambda *_: Hashing(1, functions=2, width=1.0, probes=1))
+    monkeypatch.setattr(
+        neighbours, "cheapest_hashing", lambda *_: Hashing(1, functions=2, width=1.0, probes=1)
+    )
     vectors = dict(enumerate(np.random.default_rng(5).standard_normal((300, 16)).tolist()))
     careless = search(spark, vectors, every=10, k=5, min_recall=0)
-    assert recall_of(lists_of(careless), vectors, range(0, 300, 10), 5) < 0.6 > careless.first().audited_recall
+    assert recall_of(lists_of(careless), vectors, range(0, 300, 10), 5) < 0.6
+    assert careless.first().audited_recall < 0.6
     assert lists_of(search(spark, vectors, every=10, k=5)) == brute_force(vectors, range(0, 300, 10), 5)
 
 
@@ -124,7 +138,9 @@ def test_odd_rows(spark):
     assert lists_of(nearest_neighbours(table, table)) == brute_force(usable, usable, 20)
 
 
-@pytest.mark.parametrize("vectors", [{}, {0: [1.0]}, {1: [1.0], 3: [2.0]}], ids=["empty", "alone", "no query"])
+@pytest.mark.parametrize(
+    "vectors", [{}, {0: [1.0]}, {1: [1.0], 3: [2.0]}], ids=["empty", "alone", "no query"]
+)
 def test_without_a_query_and_a_candidate_there_is_no_row(spark, vectors):
     result = search(spark, vectors, every=2)
     assert (result.columns, result.count()) == (["query_id", "rank", "vec_id", "score", "audited_recall"], 0)

@@ -18,7 +18,9 @@ from tests.llm.corpora import documents, prose
 
 A_FILE, B_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 FRAGMENTS = [*"ab1 \n\t.'é語😀▁\x00\x1c\x85\xa0 　。", "  ", " the", "'s", "<s>", "<|endoftext|>", "<0x41>"]
-ODD_TEXTS = [None, "", " ", "a ", "  two  gaps  ", "has ▁ inside", "<s><|endoftext|></s>", "東京 😀\n\tnaïve 12345"]
+ODD_TEXTS = [
+    None, "", " ", "a ", "  two  gaps  ", "has ▁ inside", "<s><|endoftext|></s>", "東京 😀\n\tnaïve 12345"
+]
 
 
 @pytest.fixture(scope="module")
@@ -68,11 +70,14 @@ def plain_report(rows, plain_tokens):
         highest[b_id] = max(highest[b_id], count)
     for (doc_id, _), (a, b), linked in zip(rows, tokens, links, strict=True):
         groups, best = plain_groups(a, b), sum(counts[link] == highest[link[1]] for link in linked)
-        yield doc_id, len(a), len(b), len(groups), len(linked), best, sum(map(counts.get, linked)), ";".join(groups)
+        count_sum = sum(map(counts.get, linked))
+        yield doc_id, len(a), len(b), len(groups), len(linked), best, count_sum, ";".join(groups)
 
 
 def test_a_worked_example():
-    a, b = Stream(np.array([1, 2, 3, 4]), np.array([0, 3, 3, 4])), Stream(np.arange(5, 10), np.array([0, 3, 3, 5]))
+    a, b = Stream(np.array([1, 2, 3, 4]), np.array([0, 3, 3, 4])), Stream(
+        np.arange(5, 10), np.array([0, 3, 3, 5])
+    )
     aligned = Alignment(a, b, a_lengths=np.array([2, 2, 1, 4]), b_lengths=np.array([1, 3, 1, 2, 2]))
     assert aligned.written_out(id_labels(10)).to_pylist() == ["1,2|5,6;3|7", "", "4|8,9"]
     assert list(zip(*aligned.links(), strict=True)) == [(0, 0), (0, 1), (1, 1), (2, 2), (3, 3), (3, 4)]
@@ -88,7 +93,8 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(pair, plain_tokens, t
 
 
 def test_documents_list_their_groups_and_links(spark, pair, plain_tokens):
-    rows = CorpusAlignment(documents(spark, [*ODD_TEXTS, prose(1)]), *pair).documents().orderBy("doc_id").collect()
+    alignment = CorpusAlignment(documents(spark, [*ODD_TEXTS, prose(1)]), *pair)
+    rows = alignment.documents().orderBy("doc_id").collect()
     for row, text in zip(rows, [*ODD_TEXTS, prose(1)], strict=True):
         a, b = plain_tokens(text)
         assert (row.a_ids, row.b_ids) == ([token[0] for token in a], [token[0] for token in b])
@@ -100,7 +106,9 @@ def test_documents_list_their_groups_and_links(spark, pair, plain_tokens):
 
 def test_odd_rows(spark, pair, plain_tokens, at_any_size):
     long_texts = [prose(2, 30_000), "x" * 30_000, f"a{' ' * 30_000}b\n{'\n' * 20_000} "]
-    rows = [*enumerate([*ODD_TEXTS, *long_texts]), (None, "no id"), (50, "twice"), (50, "twice"), (50, "other")]
+    rows = [
+        *enumerate([*ODD_TEXTS, *long_texts]), (None, "no id"), (50, "twice"), (50, "twice"), (50, "other")
+    ]
     docs = documents(spark, rows).selectExpr("*", "1 AS a", "2 AS groups")
     report = CorpusAlignment(docs, *pair).report().collect()
     assert Counter(map(tuple, report)) == Counter(plain_report(rows, plain_tokens))

@@ -71,7 +71,9 @@ def test_whitened_vectors_have_unit_covariance_also_far_from_the_origin(spark):
     points = 1e8 + generator.standard_normal((5_000, 6)) @ generator.standard_normal((6, 6))
     rows = documents(spark, list(enumerate(points.tolist())), VECTORS)
     model = fit_whitening(rows)
-    np.testing.assert_allclose(model.variances, np.linalg.eigvalsh(np.cov(points.T, bias=True))[::-1], rtol=1e-9)
+    np.testing.assert_allclose(
+        model.variances, np.linalg.eigvalsh(np.cov(points.T, bias=True))[::-1], rtol=1e-9
+    )
     whitened = np.array([row.whitened for row in whiten(rows, model).collect()])
     np.testing.assert_allclose(np.cov(whitened.T, bias=True), np.eye(6), atol=1e-9)
     assert identity_error(rows, model) < 1e-9 < 0.01 < identity_error(rows.where("vec_id < 100"), model)
@@ -80,12 +82,15 @@ def test_whitened_vectors_have_unit_covariance_also_far_from_the_origin(spark):
 def test_odd_rows(spark):
     cross = [(0, [1.0, 0, 7]), (1, [-1.0, 0, 7]), (2, [0, 1.0, 7]), (None, [0, -1.0, 7])]
     unusable = [None, [], [1.0], [1.0, None, 0], [math.nan, 0, 0], [math.inf, 0, 0], [1.0] * 50_000]
-    rows = documents(spark, [*cross, *cross, *enumerate(unusable, 10)], VECTORS).selectExpr("*", "1 AS whitened")
+    table = [*cross, *cross, *enumerate(unusable, 10)]
+    rows = documents(spark, table, VECTORS).selectExpr("*", "1 AS whitened")
     model = fit_whitening(rows)
     assert (model.count, model.variances.tolist(), model.explained.tolist()) == (8, [0.5] * 2, [0.5] * 2)
     result = whiten(rows, model)
     assert (result.columns, result.count()) == (["vec_id", "embedding", *CLASHING, "whitened"], 15)
-    lengths = {key: row.whitened and math.hypot(*row.whitened) for key, row in by_id(result, "vec_id").items()}
+    lengths = {
+        key: row.whitened and math.hypot(*row.whitened) for key, row in by_id(result, "vec_id").items()
+    }
     assert lengths == dict.fromkeys(range(10, 17)) | dict.fromkeys([0, 1, 2, None], pytest.approx(2**0.5))
 
 
