@@ -1,43 +1,53 @@
 """Find benchmark questions in a corpus, also where their numbers, names or units were changed.
 
-Both sides are reduced to templates with typed slots, and windows of those are hash-joined. Windows that
-line a document up with an item in the same way must then fill the slots consistently: what is one value
-in the item is one value in the document, and different names stay different. Together they must also
-share some wording with the item, as any list of names or numbers has the template of any other. Verbatim
-windows are joined too, which catches copies in another case.
-
-A Bloom filter of bounded size keeps almost all windows of the corpus from ever becoming rows, so the
-benchmark itself may be of any size.
+Both sides are reduced to templates with typed slots, and windows of those are hash-joined, as are verbatim
+windows, which catch copies in another case. Each match is a *seed*: it lines a document up with an item.
+:mod:`.template_alignment` then compares the two along that whole line. Slots must be filled consistently:
+what is one value in the item is one value in the document, and different names stay different.
+
+A window of slots alone is no seed, since any list of numbers has the template of any other. A Bloom filter
+of bounded size keeps almost all other windows of the corpus from ever becoming rows, so the benchmark itself
+may be of any size.
 """
 
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from postlytics.llm.arrays import bound_arrow_batches, list_array, offsets_of, text_slices
-from postlytics.llm.expressions import document_key, let, packed
-from postlytics.llm.question_templates import LITERAL, NAME, NUMBER, WHOLE_WORD, Tokens, tokenize
-from postlytics.operators.joins import lookup_join
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from postlytics.llm.arrays import bound_arrow_batches, text_slices
+from postlytics.llm.expressions import document_key, packed
+from postlytics.llm.question_templates import FUNCTION_WORDS, Tokens, tokenize, tokenize_items
+from postlytics.llm.template_alignment import Aligner
+from postlytics.operators.joins import lookup_join, sparse_lookup_join
 from postlytics.sources.workspace import materialize
 
-# An item with both fewer words and fewer letters cannot be told from a chance phrase, and matches nothing.
-SHORTEST_ITEM = 4
-SHORTEST_ITEM_LETTERS = 20
-
 # The Bloom filter has at most this many 64-bit words. A key sets the bits named by three of its slices.
 _MOST_FILTER_WORDS = 2**22
 _BIT_SLICES = (40, 46, 52)
 
-_WINDOW = """key bigint, position bigint, n_words bigint,
-    values array<bigint>, kinds array<tinyint>, shares array<tinyint>"""
+# A word that occurs less often than this is not common, however small the corpus.
+_FEWEST_COMMON_USES = 20
+
+# A document is compared with at most this many items in one go.
+_ITEMS_AT_ONCE = 1_000
+
+_MATCH = "matched_words bigint, coverage double, reparameterized boolean, first_word bigint"
 
 
 def benchmark_hits(
-    docs: DataFrame, benchmark: DataFrame, window: int = 8, min_words: int = 13, min_coverage: float = 0.8
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window: int = 8,
+    min_words: int = 13,
+    min_coverage: float = 0.8,
+    min_rare_words: int = 2,
+    common_share: float = 0.001,
 ) -> DataFrame:
     """One row for each ``document`` and each item ``(item_id, text)`` of the benchmark that it contains.
 
@@ -47,46 +57,39 @@ def benchmark_hits(
     In scripts without spaces, windows, positions and coverage go by characters, and ``matched_words`` by
     the usual length of a word.
 
-    Null and empty texts on either side match nothing. Null ids are ids like any other, rows equal in id
-    and text count once, and other columns are ignored.
+    Changed windows count only if their alignment keeps half a window of the item's wording, and in it
+    ``min_rare_words`` that are neither English function words nor over a ``common_share`` of the rest of the
+    corpus. So ``Who is the President of France?`` is found only verbatim.
+
+    No item is skipped. One that is terse, as :func:`~.question_templates.tokenize_items` defines it, is found
+    only verbatim and with its symbols, which then count as words.
+
+    Texts of any length are read whole, and null and empty ones on either side match nothing. Null ids are
+    ids like any other, rows equal in id and text count once, and other columns are ignored.
     """
-    items = benchmark.selectExpr("item_id AS doc_id", "text").distinct()
-    item_windows = materialize(_item_windows(items, window))
-    index = item_windows.withColumnsRenamed(
-        {"document": "item", "position": "item_position", "values": "item_values"}
-    )
-    found = materialize(_likely_windows(docs, item_windows).drop("n_words", "kinds", "shares"))
-    filled = "transform(kinds, (kind, i) -> struct(kind AS kind, item_values[i] AS old, `values`[i] AS new))"
-    slots = f"filter({filled}, slot -> slot.kind != {LITERAL})"
-    places = "sequence(item_position, item_position + size(kinds) - 1)"
-    literals = f"filter({places}, (place, i) -> kinds[i] = {LITERAL})"
-    matched = f"struct({places} AS places, shares, {literals} AS literals, {slots} AS slots)"
-    length = "aggregate(collect_set(struct(word, share)), 0L, (total, one) -> total + one.share)"
-    alignments = (
-        lookup_join(found, index, "key")
-        .groupBy("document", "item", "n_words", F.expr("position - item_position AS shift"))
-        .agg(F.expr(f"collect_set({matched}) AS windows"))
+    bound_arrow_batches(docs.sparkSession)
+    texts = docs.select(document_key(), "text")
+    items = benchmark.select("item_id", "text").distinct()
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()))
+    index = materialize(_item_keys(items, window))
+    found = materialize(_scan(texts, index))
+
+    seeds = index.where("width > 0").selectExpr("key", "item", "position AS item_position")
+    lined_up = (
+        lookup_join(found.where("uses IS NULL"), seeds, "key")
+        .groupBy("document", "item")
+        .agg(F.expr("collect_set(position - item_position) AS shifts"))
     )
-    return (
-        alignments.selectExpr("document", "item", "n_words", "shift", f"inline({_consistent_windows()})")
-        .selectExpr("*", "inline(arrays_zip(places, shares)) AS (word, share)")
-        .groupBy("document", "item", "n_words")
-        .agg(
-            F.expr(f"ceil({length} / {WHOLE_WORD}) AS matched_words"),
-            F.expr("size(collect_set(word)) AS covered"),
-            F.expr("bool_or(exists(slots, slot -> slot.old != slot.new)) AS reparameterized"),
-            F.expr("min(word + shift) AS first_word"),
-        )
-        .selectExpr(
-            "document",
-            "item.doc_id AS item_id",
-            "matched_words",
-            "covered / n_words AS coverage",
-            "reparameterized",
-            "first_word",
-        )
-        .where((F.col("matched_words") >= min_words) | (F.col("coverage") >= min_coverage))
+    suspects = (
+        lookup_join(materialize(lined_up), items, "item")
+        .groupBy("document", F.expr(f"item div {_ITEMS_AT_ONCE}"))
+        .agg(F.expr("collect_list(struct(item_id, text, shifts)) AS items"))
+        .select("document", "items")
     )
+    aligner = Aligner(window, min_rare_words, _common_words(found.where("uses IS NOT NULL"), common_share))
+    matches = _aligned(sparse_lookup_join(texts, suspects, "document"), aligner)
+    is_hit = (F.col("matched_words") >= min_words) | (F.col("coverage") >= min_coverage)
+    return matches.where(is_hit).distinct()
 
 
 def contamination_report(docs: DataFrame, hits: DataFrame) -> DataFrame:
@@ -109,66 +112,79 @@ def contamination_report(docs: DataFrame, hits: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, hits: DataFrame) -> DataFrame:
     """The unchanged rows of ``docs`` that have none of the :func:`benchmark_hits`, repeats included."""
-    rows = packed(docs, document_key())
-    return lookup_join(rows, hits.select("document").distinct(), "document", "left_anti").select("row.*")
-
+    rows, flagged = packed(docs, document_key()), hits.select("document").distinct()
+    return sparse_lookup_join(rows, flagged, "document", "left_anti").select("row.*")
 
-def _consistent_windows() -> str:
-    """SQL for the ``windows`` of one alignment that are verbatim, or have no contradicted slot.
-
-    The latter count if all of them together hold half a window of the item's wording: its literal words,
-    and once each the names and units that are unchanged. Numbers agree by chance too often to be wording.
-    """
-    contradicts = f"if(one.old = other.old, one.new != other.new, one.kind = {NAME} AND one.new = other.new)"
-    rivals = "if(one.old = one.new, changed, filled)"
-    verbatim = "NOT arrays_overlap(w.slots, changed)"
-    return let(
-        f"filter(consistent, w -> {verbatim} OR 2 * wording >= size(w.places))",
-        filled="array_distinct(flatten(windows.slots))",
-        changed="filter(filled, slot -> slot.old != slot.new)",
-        broken=f"filter(filled, one -> exists({rivals}, other -> {contradicts}))",
-        consistent=f"filter(windows, w -> {verbatim} OR NOT arrays_overlap(w.slots, broken))",
-        same=f"filter(flatten(consistent.slots), slot -> slot.old = slot.new AND slot.kind != {NUMBER})",
-        wording="size(array_distinct(flatten(consistent.literals))) + size(array_distinct(same))",
-    )
 
+def _item_keys(items: DataFrame, window: int) -> DataFrame:
+    """The ``key`` and ``position`` of each seed of each ``item``, and of its words with a ``width`` of 0."""
 
-def _item_windows(items: DataFrame, window: int) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            tokens = tokenize(batch["text"])
-            sizes, too_short = np.diff(tokens.bounds), _too_short(batch["text"], tokens)
-            widths = np.repeat(np.where(too_short, 0, np.minimum(sizes, window)), sizes)
-            for width in np.unique(widths[widths > 0]).tolist():
-                for keys, counts in tokens.window_keys(width):
-                    yield _window_rows(batch, tokens, width, keys, counts & (widths[: len(keys)] == width))
+            parts, sought = [], tokenize_items(batch["text"])
+            for item, (words, terse) in zip(batch["item"].to_pylist(), sought, strict=True):
+                width = max(min(len(words), window), 1)
+                verbatim, template = words.window_keys(width)
+                changeable = (width, template, words.mixed_windows(width) & (not terse))
+                for size, keys, counts in ((0, words.values, True), (width, verbatim, True), changeable):
+                    places = np.flatnonzero(np.broadcast_to(counts, len(keys)))
+                    parts.append(np.broadcast_arrays(item, keys[places].view(np.int64), places, size, terse))
+            columns = list(map(np.concatenate, zip(*parts, strict=True)))
+            yield pa.record_batch(columns, ["item", "key", "position", "width", "terse"])
 
-    return _map_texts(items, cut)
+    return items.mapInArrow(cut, "item bigint, key bigint, position bigint, width bigint, terse boolean")
 
 
-def _too_short(texts: pa.Array, tokens: Tokens) -> np.ndarray:
-    words = np.ceil(np.diff(offsets_of(tokens.shares)[tokens.bounds]) / WHOLE_WORD)
-    letters = pc.count_substring_regex(texts.fill_null(""), r"[\pL\pM]").to_numpy()
-    return (words < SHORTEST_ITEM) & (letters < SHORTEST_ITEM_LETTERS)
+def _scan(texts: DataFrame, index: DataFrame) -> DataFrame:
+    """What passes a Bloom filter of the index: seeds with their place, and words with their ``uses``.
 
-
-def _likely_windows(docs: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """The windows of the corpus that pass a Bloom filter of the benchmark's."""
-    count, widths = item_windows.selectExpr("count(*)", "collect_set(size(kinds))").first()
-    words = np.zeros(min(1 << (4 * count).bit_length(), _MOST_FILTER_WORDS), np.int64)
+    Uses within a seed are left out, so that many copies of an item cannot make its words look common. The
+    null key counts all words.
+    """
+    used = (f"collect_set(width) FILTER (WHERE width > 0 AND terse = {terse})" for terse in (False, True))
+    count, *widths = index.selectExpr("count(*)", *used).first()
+    filter_words = np.zeros(min(1 << (4 * count).bit_length(), _MOST_FILTER_WORDS), np.int64)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))" for shift in _BIT_SLICES)
-    filled = item_windows.groupBy(F.expr(f"key & {len(words) - 1}")).agg(F.expr(f"bit_or({bits})")).toArrow()
-    words[filled[0].to_numpy()] = filled[1].to_numpy()
-    bloom = docs.sparkSession.sparkContext.broadcast(words)
+    filled = index.groupBy(F.expr(f"key & {len(filter_words) - 1}")).agg(F.expr(f"bit_or({bits})")).toArrow()
+    filter_words[filled[0].to_numpy()] = filled[1].to_numpy()
+    bloom = texts.sparkSession.sparkContext.broadcast(filter_words)
+    schema = StructType(
+        [texts.schema["document"], *StructType.fromDDL("key bigint, position bigint, uses bigint")]
+    )
+    arrow_schema = to_arrow_schema(schema.toNullable())
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = Counter()
         for batch in text_slices(batches):
-            tokens = tokenize(batch["text"])
-            for width in widths:
-                for keys, counts in tokens.window_keys(width):
-                    yield _window_rows(batch, tokens, width, keys, counts & _may_hold(bloom.value, keys))
-
-    return _map_texts(docs, probe)
+            for symbols in (mode for mode in (False, True) if widths[mode]):
+                tokens = tokenize(batch["text"], symbols)
+                values, in_seed = tokens.words.values, np.zeros(len(tokens.words), bool)
+                for width in widths[symbols]:
+                    keys, starts, rows = _seeds(tokens, width, bloom.value)
+                    in_seed[np.add.outer(starts, np.arange(width))] = True
+                    places = batch["document"].take(rows), keys.view(np.int64), starts - tokens.bounds[rows]
+                    yield pa.record_batch([*places, pa.nulls(len(keys), pa.int64())], schema=arrow_schema)
+                if not symbols:
+                    known = np.unique_counts(values[_may_hold(bloom.value, values) & ~in_seed].view(np.int64))
+                    uses.update(dict(zip(*map(np.ndarray.tolist, known), strict=True)) | {None: len(values)})
+        yield pa.RecordBatch.from_pylist([{"key": key, "uses": n} for key, n in uses.items()], arrow_schema)
+
+    return texts.mapInArrow(probe, schema.toNullable())
+
+
+def _seeds(tokens: Tokens, width: int, bloom: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The key, start and text of the windows that may be seeds.
+
+    A verbatim window covers the same words of an item wherever it stands, so a text gives each only once.
+    """
+    verbatim, template = tokens.words.window_keys(width)
+    copies, holders = tokens.within_one_text(np.flatnonzero(_may_hold(bloom, verbatim)), width)
+    held = np.column_stack([holders, verbatim[copies].view(np.int64)])
+    _, first = np.unique(held, axis=0, return_index=True)
+    copies, holders = copies[first], holders[first]
+    mixed = np.flatnonzero(tokens.words.mixed_windows(width))
+    starts, rows = tokens.within_one_text(mixed[_may_hold(bloom, template[mixed])], width)
+    return np.append(verbatim[copies], template[starts]), np.append(copies, starts), np.append(holders, rows)
 
 
 def _may_hold(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -179,29 +195,31 @@ def _may_hold(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return present.astype(bool)
 
 
-def _map_texts(docs: DataFrame, windows_of: Callable) -> DataFrame:
-    bound_arrow_batches(docs.sparkSession)
-    texts = docs.select(document_key(), "text")
-    return texts.mapInArrow(windows_of, f"document {dict(texts.dtypes)['document']}, {_WINDOW}")
-
-
-def _window_rows(
-    batch: pa.RecordBatch, tokens: Tokens, width: int, keys: np.ndarray, chosen: np.ndarray
-) -> pa.RecordBatch:
-    """The chosen windows as rows, but for those that run from one text into the next."""
-    starts = np.flatnonzero(chosen)
-    rows = np.searchsorted(tokens.bounds, starts, "right") - 1
-    inside = starts + width <= tokens.bounds[rows + 1]
-    starts, rows = starts[inside], rows[inside]
-    words, widths = np.add.outer(starts, np.arange(width)).ravel(), np.full(len(starts), width)
-    return pa.record_batch(
-        {
-            "document": batch["document"].take(rows),
-            "key": keys[starts].view(np.int64),
-            "position": starts - tokens.bounds[rows],
-            "n_words": np.diff(tokens.bounds)[rows],
-            "values": list_array(widths, tokens.values[words].view(np.int64)),
-            "kinds": list_array(widths, tokens.kinds[words]),
-            "shares": list_array(widths, tokens.shares[words]),
-        }
-    )
+def _common_words(uses: DataFrame, share: float) -> frozenset[int]:
+    """The function words, and the benchmark's words that the corpus uses often: at most ``1 / share``."""
+    totals = uses.groupBy("key").agg(F.sum("uses").alias("uses"))
+    leading = dict(totals.orderBy(F.desc("uses"), "key").take(int(1 / share) + 1))
+    least = max(share * leading.pop(None, 0), _FEWEST_COMMON_USES)
+    listed = tokenize(pa.array(FUNCTION_WORDS)).words.values.tolist()
+    return frozenset([*listed, *(key % 2**64 for key, count in leading.items() if count > least)])
+
+
+def _aligned(suspects: DataFrame, aligner: Aligner) -> DataFrame:
+    """How far each ``document`` matches each of its ``items``."""
+    keys = suspects.schema["document"], suspects.schema["items"].dataType.elementType["item_id"]
+    schema = StructType([*keys, *StructType.fromDDL(_MATCH)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            items = tokenize_items(batch["items"].flatten().field("text"))
+            texts = {symbols: tokenize(batch["text"], symbols) for symbols in {terse for _, terse in items}}
+            waiting, matches = iter(items), []
+            for number, row in enumerate(batch.select(["document", "items"]).to_pylist()):
+                for item in row["items"]:
+                    words, terse = next(waiting)
+                    if match := aligner.match(words, texts[terse].of_text(number), item["shifts"], terse):
+                        matches.append(match | {"document": row["document"], "item_id": item["item_id"]})
+            yield pa.RecordBatch.from_pylist(matches, arrow_schema)
+
+    return suspects.mapInArrow(align, schema)

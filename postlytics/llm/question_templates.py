@@ -1,6 +1,5 @@
 """Reduce texts to templates, in which numbers, names and units are typed placeholders."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +10,12 @@ from postlytics.llm.arrays import hash_strings, offsets_of, scramble, window_has
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
 
+# English function words, which are no names even where they open a sentence.
+FUNCTION_WORDS = """a about after all an and any are as at be before between but by can could did do does
+each for from had has have he her here his how i if in into is it its many much my no not of on or our she
+should so some than that the their then there these they this those to was we were what when where which
+while who whom whose why with would you your""".split()
+
 # English number words.
 NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen
 fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred
@@ -27,6 +32,10 @@ kelvin cent dollar euro yen rupee usd eur percent byte kb mb gb tb""".split()
 WHOLE_WORD = 12
 _UNSPACED_SHARES = {r"\p{Han}\p{Hiragana}\p{Katakana}ー": 8, r"\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}": 3}
 _PUNCTUATION_OR_UNSPACED = rf"[^\x00-\x7F\pL\pM\pN]|([{''.join(_UNSPACED_SHARES)}])"
+_SYMBOL_OR_UNSPACED = rf"([\n\pP\pS{''.join(_UNSPACED_SHARES)}])|[^ \pL\pM\pN]"
+
+# An item is terse if it has fewer than all of these: words of letters, letters, and words of any kind.
+_FEW_WORDS, _FEW_LETTERS, _FEW_NUMBERS = 4, 20, 13
 
 _PLACEHOLDERS = scramble(np.arange(1, 5, dtype=np.uint64))
 
@@ -36,46 +45,116 @@ _BYTE_CLASSES = bytes(
     _LETTER if code > 127 or chr(code).isalpha() else _DIGIT if chr(code).isdigit() else _GAP
     for code in range(256)
 )
+# The same where symbols are words, once those have been set apart by spaces.
+_CLASSES_WITH_SYMBOLS = bytes(
+    _GAP if code == 32 else kind or _LETTER for code, kind in enumerate(_BYTE_CLASSES)
+)
 
 
 @dataclass(frozen=True)
-class Tokens:
-    """The words of several texts in a row; those of text ``i`` lie from ``bounds[i]`` to ``bounds[i + 1]``.
+class Words:
+    """Words in a row. ``values`` are hashes of their lower case, and ``kinds`` say which of them are slots.
 
-    ``values`` are hashes of the lower-cased words, and ``kinds`` say which of them are slots.
     ``shares`` say how much of a ``WHOLE_WORD`` each one counts for.
     """
 
-    bounds: np.ndarray
     values: np.ndarray
     kinds: np.ndarray
     shares: np.ndarray
 
-    def window_keys(self, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Each window's key and whether it counts, by position: first verbatim, then as a template.
+    def __len__(self) -> int:
+        return len(self.values)
+
+    def __getitem__(self, part: slice) -> "Words":
+        return Words(self.values[part], self.kinds[part], self.shares[part])
+
+    @property
+    def template(self) -> np.ndarray:
+        """The values, with the placeholder of its kind for each slot."""
+        return np.where(self.kinds == LITERAL, self.values, _PLACEHOLDERS[self.kinds])
+
+    def window_keys(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The key of each window by its start: verbatim, and as a template."""
+        return window_hashes(self.values, width), window_hashes(self.template, width)
+
+    def mixed_windows(self, width: int) -> np.ndarray:
+        """Whether each window has both a slot and a literal word."""
+        slots = window_sums(self.kinds != LITERAL, width)
+        return (slots > 0) & (slots < width)
+
+
+@dataclass(frozen=True)
+class Tokens:
+    """The ``words`` of several texts; those of text ``i`` lie from ``bounds[i]`` to ``bounds[i + 1]``."""
+
+    bounds: np.ndarray
+    words: Words
+
+    def of_text(self, number: int) -> Words:
+        """The words of one text."""
+        return self.words[self.bounds[number] : self.bounds[number + 1]]
+
+    def within_one_text(self, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The starts of the windows that do not run into the next text, and the number of their text."""
+        rows = np.searchsorted(self.bounds, starts, "right") - 1
+        inside = starts + width <= self.bounds[rows + 1]
+        return starts[inside], rows[inside]
+
+
+def window_sums(flags: np.ndarray, width: int) -> np.ndarray:
+    """How many flags are set in each window, by its start."""
+    before = offsets_of(flags)
+    return before[width:] - before[:-width]
+
+
+def covered_by(windows: np.ndarray, width: int, length: int) -> np.ndarray:
+    """Which of so many words lie in one of the flagged windows."""
+    starts = np.flatnonzero(windows)
+    edges = np.bincount(starts, minlength=length + 1) - np.bincount(starts + width, minlength=length + 1)
+    return np.cumsum(edges[:-1]) > 0
 
-        A template counts only if it has a slot, since it is otherwise the verbatim window again.
-        """
-        verbatim = window_hashes(self.values, width)
-        yield verbatim, np.ones(len(verbatim), bool)
-        slots_before = offsets_of(self.kinds != LITERAL)
-        slots = slots_before[width:] - slots_before[: len(verbatim)]
-        template = np.where(self.kinds == LITERAL, self.values, _PLACEHOLDERS[self.kinds])
-        yield window_hashes(template, width), slots > 0
 
+def tokenize_items(texts: pa.Array) -> list[tuple[Words, bool]]:
+    """The words by which each benchmark item is sought, and whether it is *terse*.
+
+    A terse item, such as ``12 + 35 = ?``, has under 13 words, under 4 of them of letters, and under 20
+    letters. Its words alone could be chance, so its symbols count too. If it has under 4 tokens even then,
+    so do the line breaks around it: it is found only as a line of its own.
+    """
+    plain, with_symbols = tokenize(texts), tokenize(texts, symbols=True)
+    letters = pc.count_substring_regex(texts.fill_null(""), r"[\pL\pM]").to_pylist()
+
+    def sought(number: int) -> tuple[Words, bool]:
+        words, line = plain.of_text(number), with_symbols.of_text(number)
+        lettered = words.shares[words.kinds != NUMBER].sum() / WHOLE_WORD
+        numerous = words.shares.sum() >= _FEW_NUMBERS * WHOLE_WORD
+        if np.ceil(lettered) >= _FEW_WORDS or letters[number] >= _FEW_LETTERS or numerous or len(line) == 2:
+            return words, False
+        return (line if len(line) - 2 < _FEW_WORDS else line[1:-1]), True
+
+    return list(map(sought, range(len(texts))))
 
-def tokenize(texts: pa.Array) -> Tokens:
-    """Cut texts into runs of letters and numbers such as ``1,250.5``. All punctuation is dropped.
 
-    Every capitalised word is taken for a name, even at the start of a sentence. A word's kind then
-    does not depend on what precedes it, so a question has one template wherever it is pasted. For the
-    same reason, scripts that put no spaces between words are cut into single characters.
+def tokenize(texts: pa.Array, symbols: bool = False) -> Tokens:
+    """Cut texts into runs of letters and numbers such as ``1,250.5``. Punctuation is dropped.
+
+    Every capitalised word but a function word is taken for a name, even at the start of a sentence. A word's
+    kind then does not depend on what precedes it, so a question has one template wherever it is pasted. For
+    the same reason, scripts that put no spaces between words are cut into single characters.
+
+    With ``symbols``, each symbol and line break is a word too, and a text opens and ends with a line break.
     """
-    blanked = pc.replace_substring_regex(texts.fill_null(""), _PUNCTUATION_OR_UNSPACED, r" \1 ")
+    texts = texts.cast(pa.string()).fill_null("")
+    if symbols:
+        texts = pc.binary_join_element_wise("", pc.utf8_trim_whitespace(texts), "", "\n")
+    blanked = pc.replace_substring_regex(
+        texts, _SYMBOL_OR_UNSPACED if symbols else _PUNCTUATION_OR_UNSPACED, r" \1 "
+    )
     encoded = blanked.cast(pa.large_binary()).to_pylist()
-    stream = b"\n".join([b"", *encoded, b""])
+    stream = b" ".join([b"", *encoded, b""])
     data = np.frombuffer(stream, np.uint8)
-    classes = np.frombuffer(stream.translate(_BYTE_CLASSES), np.uint8).copy()
+    table = _CLASSES_WITH_SYMBOLS if symbols else _BYTE_CLASSES
+    classes = np.frombuffer(stream.translate(table), np.uint8).copy()
     between_digits = np.flatnonzero((classes[:-2] == _DIGIT) & (classes[2:] == _DIGIT)) + 1
     classes[between_digits[np.isin(data[between_digits], list(b".,"))]] = _DIGIT
 
@@ -87,7 +166,7 @@ def tokenize(texts: pa.Array) -> Tokens:
     values, kinds = _classify(words.dictionary)
     codes = words.indices.to_numpy()
     bounds = np.searchsorted(starts, offsets_of([len(text) + 1 for text in encoded]))
-    return Tokens(bounds, values[codes], kinds[codes], _shares(words.dictionary)[codes])
+    return Tokens(bounds, Words(values[codes], kinds[codes], _shares(words.dictionary)[codes]))
 
 
 def _shares(words: pa.Array) -> np.ndarray:
