@@ -9,7 +9,9 @@ No lookup table or shuffle is needed.
 Pseudonyms are not anonymity: small domains such as dates stay open to frequency analysis.
 """
 
+import datetime
 import hashlib
+from collections import defaultdict
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +22,14 @@ from postlytics.llm.expressions import let
 
 ROUNDS = 12
 
+# A value is no part of a longer number. Letters may touch it, as some scripts have no spaces.
+_NUMBER_STARTS, _NUMBER_ENDS = r"(?<!\d)(?<!\d\.)", r"(?!\.?\d)"
+
+# Four or more groups of four digits, without the year of a date that follows them.
+_DIGIT_GROUPS = rf"\d{{4}}(?:[ -]\d{{4}}{_NUMBER_ENDS}(?![-/]\d\d[-/]\d)){{3,}}+"
+
+_MONTHS = "January February March April May June July August September October November December".split()
+
 
 @dataclass(frozen=True)
 class _Format:
@@ -46,13 +56,15 @@ def _refilled(replacements: str, places: str = "[0-9]") -> str:
 
 def _email() -> _Format:
     """Letters and digits before the ``@`` change within their class. Case and domain stay."""
+    in_name = "[A-Za-zÀ-ɏ0-9._%+-]"
+    domain = r"(?:[\p{L}\p{N}-]{1,63}+\.){1,8}(?:[A-Za-z]{2,63}|\p{L}{2,63})"
     name = "regexp_extract_all(substring_index(value, '@', 1), '[A-Za-z0-9]', 0)"
     first_of_class = "CASE WHEN c >= 'a' THEN 97 WHEN c >= 'A' THEN 65 ELSE 48 END"
     characters = "regexp_extract_all(value, '[A-Za-z0-9]', 0)"
     changed = f"zip_with({characters}, symbols, (c, s) -> coalesce(chr({first_of_class} + s), c))"
     return _Format(
         "email",
-        r"(?<![.%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,63}",
+        rf"(?<!{in_name}){in_name}{{1,64}}+@{domain}",
         symbols=f"transform({name}, c -> ascii(c) - {first_of_class})",
         radices=f"transform({name}, c -> if(c >= 'A', 26, 10))",
         written=_refilled(changed, "[A-Za-z0-9]"),
@@ -60,23 +72,58 @@ def _email() -> _Format:
     )
 
 
-def _card() -> _Format:
-    """The first digit, which names the network, stays. The Luhn digit is worked out anew."""
+def _luhn_sum(digits: str) -> str:
+    """The remainder by ten that Luhn's test wants to be 0."""
+    terms = f"transform(reverse({digits}), (d, i) -> if(i % 2 = 0, d, if(d > 4, 2 * d - 9, 2 * d)))"
+    return f"(aggregate({terms}, 0, (total, term) -> total + term) % 10)"
+
+
+def _digits(text: str) -> str:
+    return f"transform(regexp_extract_all({text}, '[0-9]', 0), d -> int(d))"
 
-    def check_digit(payload: str) -> str:
-        terms = f"transform(reverse({payload}), (d, i) -> if(i % 2 = 1, d, if(d > 4, 2 * d - 9, 2 * d)))"
-        return f"pmod(-aggregate({terms}, 0, (total, term) -> total + term), 10)"
 
-    completed = _refilled(f"array_append(payload, {check_digit('payload')})")
+def _card() -> _Format:
+    """The first digit, which names the network, stays. The last one is set so that the Luhn sum does too.
+
+    Sixteen digits keep the sum of each of their four groups in this way. Where a card stands among other
+    groups of digits, the same four then pass the test before and after, which :func:`_cut_at_cards` needs.
+    """
+    width = "if(size(digits) = 16, 4, size(digits))"
+    completed = let(
+        f"array_append(head, pmod({_luhn_sum('slice(digits, n * width + 1, width)')} - open, 10))",
+        head="slice(payload, n * (width - 1) + 1, width - 1)",
+        open=_luhn_sum("array_append(head, 0)"),
+    )
+    groups = f"flatten(transform(sequence(0, int(size(digits) div width) - 1), n -> {completed}))"
     return _Format(
         "card",
-        r"[2-6]\d{12,18}|\d{16}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{4,5}",
-        valid=f"{check_digit('slice(digits, 1, size(digits) - 1)')} = element_at(digits, -1)",
-        symbols="slice(digits, 2, size(digits) - 2)",
-        written=let(completed, payload="array_prepend(symbols, digits[0])"),
+        rf"(?<![A-Za-z])(?:[2-6]\d{{12,18}}|\d{{16}})|{_DIGIT_GROUPS}|3\d{{3}}[ -]\d{{6}}[ -]\d{{4,5}}",
+        valid=f"{_luhn_sum('digits')} = 0",
+        symbols=f"filter(digits, (d, i) -> i > 0 AND (i + 1) % {width} != 0)",
+        written=let(_refilled(groups), payload="array_prepend(symbols, digits[0])", width=width),
     )
 
 
+def _cut_at_cards(match: str) -> str:
+    """A match as a list of values. Only a run of over four groups of digits is cut: around its cards.
+
+    From left to right, any four groups that open with a network's digit and pass Luhn's test are a card.
+    """
+    four = [f"get({{0}}, i + {n})" for n in range(4)]
+    is_card = f"left(part, 1) BETWEEN '2' AND '6' AND ({' + '.join(four).format('sums')}) % 10 = 0"
+    card = let("array(left(card, 19), substr(card, 20))", card=f"concat({', '.join(four).format('groups')})")
+    piece = f"CASE roles[i] WHEN 'C' THEN {card} WHEN '-' THEN array(part) ELSE array() END"
+    cut = let(
+        f"flatten(transform(groups, (part, i) -> {piece}))",
+        groups=f"regexp_extract_all({match}, '[0-9]+.?', 0)",
+        sums=f"transform(groups, part -> {_luhn_sum(_digits('part'))})",
+        openings=f"array_join(transform(groups, (part, i) -> if({is_card}, 'C', '-')), '')",
+        roles="split(regexp_replace(openings, 'C...', 'Cxxx'), '')",
+    )
+    is_long_run = f"length({match}) > 19 AND {match} RLIKE {sql_string(f'^{_DIGIT_GROUPS}$')}"
+    return f"if({is_long_run}, {cut}, array({match}))"
+
+
 def _iban() -> _Format:
     """Letters stay. The two check digits are worked out anew, modulo 97."""
 
@@ -88,7 +135,8 @@ def _iban() -> _Format:
     draft = _refilled("concat(array(0, 0), symbols)")
     return _Format(
         "iban",
-        r"[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d[A-Z0-9]{0,2})?)(?![A-Za-z])",
+        r"(?<![A-Za-z])[A-Z]{2}\d{2}"
+        r"(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: \d[A-Z0-9]{0,2})?)(?![A-Za-z])",
         valid=f"{check_number('value')} = substr(value, 3, 2)",
         symbols="slice(digits, 3, size(digits))",
         written=let(f"overlay(draft PLACING {check_number('draft')} FROM 3)", draft=draft),
@@ -114,7 +162,8 @@ def _phone() -> _Format:
     kept = "CASE WHEN left(value, 1) != '+' THEN size(digits) - 10 WHEN digits[0] IN (1, 7) THEN 1 ELSE 2 END"
     return _Format(
         "phone",
-        r"(?:\+?1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}|\+[1-9](?:[ .()-]{0,2}\d){7,14}",
+        r"(?:\+?1[ .-])?(?:\(\d{3}\) ?\d{3}[ .-]|\d{3}[ .-]\d{3}[.-])\d{4}"
+        r"|\+[1-9](?:[ .()-]{0,2}\d){7,14}",
         symbols=f"slice(digits, {kept} + 1, size(digits))",
         written=_refilled(f"concat(slice(digits, 1, {kept}), symbols)"),
     )
@@ -134,44 +183,65 @@ def _ip_address() -> _Format:
     )
 
 
-def _date(pattern: str, layout: str) -> _Format:
-    """The years 1900 to 2099 have 17 x 4,297 days. A day has one pseudonym in every layout."""
-    day = f"datediff(try_to_date(value, '{layout}'), DATE'1900-01-01')"
+def _date_layouts(day_first: bool) -> dict[str, str]:
+    """Patterns with their layouts. Where two fit a date, the first counts."""
+    layouts = {
+        r"\d{4}-\d{2}-\d{2}": "yyyy-MM-dd",
+        r"\d{4}/\d{2}/\d{2}": "yyyy/MM/dd",
+        r"\d{2}\.\d{2}\.\d{4}": "dd.MM.yyyy",
+        r"\d{1,2}\.\d{1,2}\.\d{4}": "d.M.yyyy",
+        r"\d{2}/\d{2}/\d{4}": "dd/MM/yyyy" if day_first else "MM/dd/yyyy",
+        r"\d{1,2}/\d{1,2}/\d{4}": "d/M/yyyy" if day_first else "M/d/yyyy",
+    }
+    for month, names in (("MMMM", "|".join(_MONTHS)), ("MMM", "|".join(name[:3] for name in _MONTHS))):
+        for day, number in (("dd", r"0\d"), ("d", r"\d{1,2}")):
+            layouts[rf"(?<![A-Za-z])(?:{names}) {number}, \d{{4}}"] = f"{month} {day}, yyyy"
+            layouts[rf"{number} (?:{names}) \d{{4}}"] = f"{day} {month} yyyy"
+    return layouts
+
+
+def _date(day_first: bool) -> _Format:
+    """A day from 1900 to 2099 has one pseudonym in every layout.
+
+    Day and month keep their number of digits, and May, which has no short name, stays May. So a pseudonym
+    shows its layout as clearly as the date did. A leap day moves among the 7 x 7 leap years.
+    """
+    layouts, alike = _date_layouts(day_first), defaultdict(list)
+    for day in (datetime.date(1900, 1, 1) + datetime.timedelta(n) for n in range(365)):
+        alike[day.day < 10, day.month < 10, day.month == 5].append(100 * day.month + day.day)
+    classes = ", ".join(f"array{tuple(days)}" for days in alike.values())
+    cases = " ".join(f"WHEN value RLIKE {sql_string(f'^{each}$')} THEN '{layouts[each]}'" for each in layouts)
+
+    def parsed(body: str) -> str:
+        return let(
+            body,
+            layout=f"CASE {cases} END",
+            given="try_to_date(value, layout)",
+            in_year="100 * month(given) + day(given)",
+            peers=f"get(filter(array({classes}), days -> array_contains(days, in_year)), 0)",
+        )
+
+    ordinary = "array(year(given) - 1900, int(array_position(peers, in_year)) - 1)"
+    leap = let("array(int(n div 7), n % 7)", n="int((year(given) - 1904) div 4)")
+    moved = """if(peers IS NULL, make_date(1904 + 4 * (7 * symbols[0] + symbols[1]), 2, 29),
+        make_date(1900 + symbols[0], int(peers[symbols[1]] div 100), peers[symbols[1]] % 100))"""
     return _Format(
         "date",
-        pattern,
-        valid=let("n >= 0 AND n < 17 * 4297", n=day),
-        symbols=let("array(int(n div 4297), n % 4297)", n=day),
-        radices="array(17, 4297)",
-        written=f"date_format(date_add(DATE'1900-01-01', symbols[0] * 4297 + symbols[1]), '{layout}')",
+        "|".join(layouts),
+        valid=parsed("year(given) >= 1900 AND year(given) <= 2099"),
+        symbols=parsed(f"if(peers IS NULL, {leap}, {ordinary})"),
+        radices=parsed("if(peers IS NULL, array(7, 7), array(200, size(peers)))"),
+        written=parsed(f"date_format({moved}, layout)"),
     )
 
 
-def _formats(day_first: bool) -> list[_Format]:
-    month = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
-    return [
-        _email(),
-        _iban(),
-        _card(),
-        _social_security_number(),
-        _phone(),
-        _ip_address(),
-        _date(r"\d{4}-\d{2}-\d{2}", "yyyy-MM-dd"),
-        _date(r"\d{4}/\d{2}/\d{2}", "yyyy/MM/dd"),
-        _date(r"\d{2}\.\d{2}\.\d{4}", "dd.MM.yyyy"),
-        _date(r"\d{2}/\d{2}/\d{4}", "dd/MM/yyyy" if day_first else "MM/dd/yyyy"),
-        _date(r"\d{1,2}/\d{1,2}/\d{4}", "d/M/yyyy" if day_first else "M/d/yyyy"),
-        _date(rf"{month} \d{{1,2}}, \d{{4}}", "MMMM d, yyyy"),
-        _date(rf"\d{{1,2}} {month} \d{{4}}", "d MMMM yyyy"),
-    ]
-
-
 def pseudonymize(docs: DataFrame, key: str, *, day_first: bool = False) -> DataFrame:
     """Replace the personal data in ``text``, and list the ``pseudonyms`` as ``(kind, value)`` in order.
 
     Covered are payment cards (Luhn), IBANs (modulo 97), US social security numbers, phone numbers, IPv4
     addresses, calendar dates from 1900 to 2099, and the ASCII letters and digits in the name of an
     e-mail address. What fails validation is left alone. ``day_first`` says how to read ``01/02/2003``.
+    Values are found also where letters touch them, but for a bare run of digits after an ASCII letter.
 
     Each row is handled alone and whole, so repeated rows stay repeated. A null text stays null and has
     no pseudonyms. Other columns pass through, but one named ``pseudonyms`` is replaced.
@@ -182,28 +252,30 @@ def pseudonymize(docs: DataFrame, key: str, *, day_first: bool = False) -> DataF
 
 
 def restore(docs: DataFrame, key: str, *, day_first: bool = False) -> DataFrame:
-    """Undo :func:`pseudonymize`. A date with a one-digit part may come back padded differently."""
+    """Undo :func:`pseudonymize`. Only a date padded in part, such as ``05/1/1980``, comes back unpadded."""
     return _permute_texts(docs, key, day_first, direction=-1).drop("pseudonyms")
 
 
 def _permute_texts(docs: DataFrame, key: str, day_first: bool, direction: int) -> DataFrame:
     if not key:
         raise ValueError("Pseudonyms need a key.")
-    formats = _formats(day_first)
+    formats = [
+        _email(), _iban(), _card(), _social_security_number(), _phone(), _ip_address(), _date(day_first)
+    ]
     digest = hashlib.sha256(key.encode()).hexdigest()
-    anywhere = sql_string(
-        rf"(?<![\p{{L}}\p{{N}}_])(?<!\d\.)(?:{'|'.join(f.pattern for f in formats)})(?!\.?\d)"
-    )
+    email, *others = (f.pattern for f in formats)
+    # The look-ahead spares most positions a try of every format.
+    anywhere = sql_string(rf"{email}|(?=[0-9A-Z(+]){_NUMBER_STARTS}(?:{'|'.join(others)}){_NUMBER_ENDS}")
     cases = " ".join(
         f"WHEN value RLIKE {sql_string(f'^(?:{f.pattern})$')} THEN {_pseudonym(f, digest, direction)}"
         for f in formats
     )
-    digits = "transform(regexp_extract_all(value, '[0-9]', 0), d -> int(d))"
+    judged = let(f"struct(value AS old, CASE {cases} END AS new)", digits=_digits("value"))
     rewritten = let(
-        "struct(array_join(pieces, '') AS text, array_compact(changed) AS pseudonyms)",
+        "struct(array_join(pieces, '') AS text, array_compact(flatten(changed).new) AS pseudonyms)",
         matched=f"regexp_extract_all(text, {anywhere}, 0)",
-        changed=f"transform(matched, value -> {let(f'CASE {cases} END', digits=digits)})",
-        shown="zip_with(matched, changed, (old, new) -> coalesce(new.value, old))",
+        changed=f"transform(matched, found -> transform({_cut_at_cards('found')}, value -> {judged}))",
+        shown="transform(changed, parts -> transform(parts, part -> coalesce(part.new.value, part.old)))",
         pieces=f"zip_with(split(text, {anywhere}), shown, (gap, value) -> concat_ws('', gap, value))",
     )
     result = F.expr(f"if(text RLIKE '[0-9@]', {rewritten}, struct(text, array() AS pseudonyms))")

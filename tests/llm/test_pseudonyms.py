@@ -1,4 +1,6 @@
 import datetime
+import hashlib
+import random
 import re
 
 import pytest
@@ -18,12 +20,16 @@ VALUES = {
     "219-09-9999": "ssn",
     "+1 (555) 555-0123": "phone",
     "555.555.0188": "phone",
+    "(415) 555 2671": "phone",
     "+44 20 7946 0958": "phone",
     "192.0.2.17": "ipv4",
     "Jo.Doe-78@mail.example.com": "email",
     "2020-02-29": "date",
     "31.12.1999": "date",
     "07/04/1976": "date",
+    "5.1.1980": "date",
+    "Jan 5, 1980": "date",
+    "09 Nov 1989": "date",
 }
 
 
@@ -88,6 +94,99 @@ def test_the_key_restores_every_text(spark):
     assert [restored[number].text for number in range(len(texts))] == texts
 
 
+def plain_feistel(kind, symbols, radices):
+    def sha(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    state = list(symbols)
+    for turn in range(12):
+        seed = f"{sha(KEY)}:{kind}::{len(state)}:{turn}:{state[1 - turn % 2 :: 2]}"
+        for place in range(turn % 2, len(state), 2):
+            state[place] = (state[place] + int(sha(f"{seed}:{place}")[:15], 16)) % radices[place]
+    return state
+
+
+def plain_digits(kind, digits):
+    """The digits of the pseudonym of a card of 16 digits, a US phone number or a social security number."""
+    if kind == "phone":
+        return digits[:-10] + "".join(map(str, plain_feistel(kind, map(int, digits[-10:]), [10] * 10)))
+    if kind == "ssn":
+        areas = [area for area in range(1, 900) if area != 666]
+        symbols = [areas.index(int(digits[:3])), int(digits[3:5]) - 1, int(digits[5:]) - 1]
+        area, group, serial = plain_feistel(kind, symbols, [898, 99, 9999])
+        return f"{areas[area]:03d}{group + 1:02d}{serial + 1:04d}"
+    groups = re.findall("....", digits)
+    free = plain_feistel(kind, map(int, "".join(group[:3] for group in groups)[1:]), [10] * 11)
+    heads = re.findall("...", digits[0] + "".join(map(str, free)))
+    for n, head in enumerate(heads):
+        groups[n] = next(
+            head + d for d in "0123456789" if passes_luhn("".join([*groups[:n], head, d, *groups[n + 1 :]]))
+        )
+    return "".join(groups)
+
+
+def plain_scan(text):
+    """Walk through a text and try each layout, in which 9 stands for any digit, at each position."""
+    layouts = {
+        "9999999999999999": "card",
+        "9999 9999 9999 9999": "card",
+        "999-99-9999": "ssn",
+        "999-999-9999": "phone",
+        "(999) 999 9999": "phone",
+        "+99999999999": "phone",
+    }
+    shape, start = re.sub("[0-9]", "9", text), 0
+    while start < len(text):
+        for layout, kind in layouts.items():
+            end = start + len(layout)
+            digits = re.sub(r"\D", "", text[start:end])
+            alone = shape[start:end] == layout and "9" not in shape[start - 1 : start] + shape[end : end + 1]
+            if alone and (kind != "card" or digits[0] in "23456" and passes_luhn(digits)):
+                text = text[:start] + layout.replace("9", "{}").format(
+                    *plain_digits(kind, digits)
+                ) + text[end:]
+                start = end - 1
+                break
+        start += 1
+    return text
+
+
+def test_texts_equal_those_of_a_plain_scanner_whatever_surrounds_the_values(spark):
+    chance = random.Random(0)
+
+    def value():
+        payload = str(chance.randrange(3 * 10**14, 6 * 10**14))
+        card = next(filter(passes_luhn, (payload + digit for digit in "0123456789")))
+        before, after = ([str(chance.randrange(1990, 2030))] * chance.randrange(3) for _ in range(2))
+        among_years = " ".join([*before, *re.findall("....", card), *after])
+        a, b, c = chance.randrange(200, 600), chance.randrange(10, 99), chance.randrange(1000, 9999)
+        phones = [f"{a}-555-{c}", f"({a}) 555 {c}", f"tel+1{a}555{c}"]
+        return chance.choice([card, among_years, f"{a}-{b}-{c}", *phones])
+
+    gaps = ["卡号", "です", " ssn_", ", ", "\n", ": é", ") or (", "😀", "; №"]
+    texts = ["".join(chance.choice(gaps) + value() for _ in range(5)) for _ in range(60)]
+    texts += [
+        "卡号4111111111111111", "電話は415-555-2671です", "ssn_123-45-6789", "paid in 2024 4111 1111 1111 1111"
+    ]
+    hidden = [row.text for row in rewritten(spark, texts)]
+    assert hidden == list(map(plain_scan, texts)) and not set(hidden) & set(texts)
+    assert [row.text for row in restore(documents(spark, hidden), KEY).orderBy("doc_id").collect()] == texts
+
+
+def test_dates_come_back_in_their_own_layout(spark):
+    days = [datetime.date(1980, 1, 1) + datetime.timedelta(n) for n in range(366)]
+    texts = [f"{d.day}.{d.month}.1980 or {d:%d.%m.%Y}, {d:%b} {d.day}, 1980; {d:%d %B %Y}" for d in days]
+    hidden = pseudonymize(documents(spark, texts), KEY)
+    assert {len(row.pseudonyms) for row in hidden.collect()} == {4}
+    assert [row.text for row in restore(hidden, KEY).orderBy("doc_id").collect()] == texts
+
+
+def test_the_job_stores_nothing_under_the_public_key(spark, small_dir, tmp_path):
+    with pytest.raises(ValueError, match="secret"):
+        jobs.pseudonymized_texts(spark, small_dir, str(tmp_path))
+    assert not any(tmp_path.iterdir())
+
+
 def test_what_fails_validation_is_left_alone(spark):
     texts = [
         "4111111111111112 DE00370400440532013000 666-12-3456 123-00-4567",
