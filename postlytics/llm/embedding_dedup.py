@@ -3,41 +3,37 @@
 Equal vectors are collapsed, and the rest is dealt into overlapping cluster shards. Each shard builds a
 robustly pruned graph, and a vector's adjacency lists from all of its shards are united. Every vector
 then searches that graph within each of its shards, and what it finds is verified in double precision.
-A pair that shares several shards is compared directly in the first of them, and counts only there.
-Tasks return link counts and a spanning forest, never pairs. Last, a sample of the vectors is compared
-with all rows by brute force, and the search is repeated more widely if it found too little.
+Tasks return a spanning forest, link counts and a few partners per vector, never all pairs. Last, the
+:mod:`.recall_audit` judges the search. It is repeated more widely if it found too little, and the labels
+that fail even the widest are compared exactly, in tiles.
 """
 
 import logging
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.values import NEGLIGIBLE
 from postlytics.llm.arrays import list_array, spanning_links
 from postlytics.llm.proximity_graph import GraphSearch, padded_rows, paired_dots, true_cells
-from postlytics.llm.vector_shards import overlapping_shards, unit_matrix
+from postlytics.llm.recall_audit import RecallAudit
+from postlytics.llm.vector_shards import overlapping_shards, sliced, unit_matrix
+from postlytics.llm.vectors import IS_FINITE
 from postlytics.operators.graph import connected_components
-from postlytics.operators.joins import lookup_join
+from postlytics.operators.joins import lookup_join, with_group_size
 from postlytics.sources.workspace import leaves_only_its_result, materialize
 
 logger = logging.getLogger(__name__)
 
-# The shards per vector and the beam width of each attempt.
+# The most shards per vector and split, and the beam width, of each attempt.
 ATTEMPTS = ((2, 24), (3, 64), (4, 192))
 
-# The blocks of the audit double up to this many vectors, which bounds a broadcast but not the audit.
-_LARGEST_AUDIT_BLOCK = 16_384
-
-
-class RecallError(RuntimeError):
-    """Even the widest search found too few of the links that brute force finds."""
+# A tile names at most this many of the partners that it finds for one vector. It counts all of them.
+NAMED_PARTNERS = 16
 
 
 @leaves_only_its_result
@@ -48,16 +44,15 @@ def embedding_groups(
     shard_size: int = 2048,
     min_recall: float = 0.95,
     audit_size: int = 2000,
-    min_audited: int = 200,
+    probes: int = 500,
 ) -> DataFrame:
-    """Each row's ``vec_id``, ``n_links``, ``component_id`` and ``kept``, and the ``audited_recall``.
+    """Each row's ``vec_id``, ``n_links``, ``component_id`` and ``kept``, and two measures of recall.
 
     Rows are linked if their ``embedding`` has a cosine of at least ``threshold``, and if they agree in its
     length and in the column ``within``. No pair below the threshold is ever linked. ``component_id`` is the
-    smallest id that links lead to, and that vector is the one kept. The recall is the mean share of its
-    partners that each sampled vector found; :class:`RecallError` is raised if it stays below
-    ``min_recall``. The sample starts at ``audit_size`` distinct vectors, and grows until ``min_audited`` of
-    them have a partner or it is the whole table. The recall is null if no two distinct vectors are partners.
+    smallest id that links lead to, and that vector is the one kept. ``audited_recall`` is the mean share of
+    its partners that each of ``audit_size`` sampled vectors found, and null if none has any.
+    ``probe_recall`` is the same for so many planted ``probes``. Both are at least ``min_recall``.
 
     A row is linked with nothing and kept if its id or label is null, or if its vector is null, empty,
     zero, or has a null or non-finite component. There is one result per input row. Repeated rows count
@@ -65,11 +60,12 @@ def embedding_groups(
     """
     if not 0 < threshold < 1:
         raise ValueError("The cosine threshold must lie between 0 and 1.")
-    usable = """vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0)
-        AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
+    usable = f"vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0) AND {IS_FINITE}"
     label = F.col(within) if within else F.lit(0)
     fingerprint = "struct(xxhash64(label, embedding) AS node, hash(label, embedding) AS check)"
     rows = embeddings.select(F.col("vec_id").cast("bigint"), label.alias("label"), "embedding")
+    if dict(rows.dtypes)["embedding"] != "array<float>":
+        rows = rows.withColumn("embedding", F.col("embedding").cast("array<double>"))
     rows = rows.withColumn("point", F.expr(f"if({usable}, {fingerprint}, NULL)"))
     points = materialize(
         rows.where(usable)
@@ -78,18 +74,20 @@ def embedding_groups(
         .withColumn("node", F.col("point.node"))
     )
 
-    expected = _audit_sample(points, threshold, audit_size, min_audited)
+    audit = RecallAudit.of(points, threshold, audit_size, probes)
+    searched = points.unionByName(audit.probes)
     for overlap, beam in ATTEMPTS:
         search = GraphSearch(threshold, beam=beam)
-        found = materialize(_search(overlapping_shards(points, search, shard_size, overlap), search))
-        totals = found.groupBy("point").agg(F.sum("partners").alias("partners"), F.sum("rows").alias("rows"))
-        audit = expected.join(totals, "point", "left")
-        recall = audit.selectExpr("avg(least(coalesce(partners, 0) / expected, 1))").first()[0]
-        logger.info("Recall %s with %d shards per vector and a beam of %d.", recall, overlap, beam)
-        if recall is None or recall >= min_recall:
+        found = materialize(_search(overlapping_shards(searched, search, shard_size, overlap), search))
+        *recalls, failing = audit.judge(totals := materialize(_totals(found)), min_recall)
+        logger.info("Recalls %s with an overlap of %d and a beam of %d.", recalls, overlap, beam)
+        if not failing:
             break
     else:
-        raise RecallError(f"The graph search found only {recall:.1%} of the audited links.")
+        is_failing = F.col("family").isin(failing)
+        exact = _compare_exactly(searched.where(is_failing), threshold, shard_size)
+        found = materialize(found.where(~is_failing).union(exact))
+        *recalls, _ = audit.judge(totals := materialize(_totals(found)), min_recall)
 
     linked = (
         points.join(totals, "point", "left")
@@ -104,12 +102,13 @@ def embedding_groups(
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component", "vec_id").alias("component_id"),
         F.isnull("component").alias("kept"),
-        F.round(F.lit(recall).cast("double"), 6).alias("audited_recall"),
+        F.round(F.lit(recalls[0]).cast("double"), 6).alias("audited_recall"),
+        F.round(F.lit(recalls[1]).cast("double"), 6).alias("probe_recall"),
     )
 
 
 def _search(members: DataFrame, search: GraphSearch) -> DataFrame:
-    """For each ``point`` and tile: its ``partners``, the ``rows`` that they stand for, and one link."""
+    """Build the shards' graphs, unite them, and search. The result is that of :func:`_verified_finds`."""
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
@@ -127,25 +126,14 @@ def _search(members: DataFrame, search: GraphSearch) -> DataFrame:
             F.expr("collect_list(shard) AS shards"),
         )
     )
-    # In a shard of several slices, every two of them meet in one tile.
-    tiles = "explode(transform(sequence(0L, slices - 1), other -> sort_array(array(slice, other))))"
-    return (
-        members.join(united, "point")
-        .withColumn("earlier_shards", F.expr("filter(shards, other -> other < shard)"))
-        .withColumn("later_shards", F.expr("filter(shards, other -> other > shard)"))
-        .withColumn("tile", F.expr(tiles))
-        .groupBy("shard", "tile")
-        .applyInArrow(
-            lambda tile: _search_tile(tile.sort_by("node"), search),
-            f"{point}, partners bigint, rows bigint, source bigint, target bigint",
-        )
-    )
+    linked = members.join(united, "point")
+    linked = linked.withColumn("earlier_shards", F.expr("filter(shards, other -> other < shard)"))
+    return _in_tiles(linked, partial(_search_tile, search), search.threshold)
 
 
-def _search_tile(tile: pa.Table, search: GraphSearch) -> pa.Table:
-    exact, slices = unit_matrix(tile), tile["slice"].to_numpy()
-    vectors, found = exact.astype(np.float32), np.zeros((len(tile), len(tile)), bool)
-    low, high = tile["tile"][0].as_py()
+def _search_tile(search: GraphSearch, tile: pa.Table, exact: np.ndarray) -> np.ndarray:
+    vectors, slices = exact.astype(np.float32), tile["slice"].to_numpy()
+    found, (low, high) = np.zeros((len(tile), len(tile)), bool), tile["tile"][0].as_py()
     for searched, asking in {(low, high), (high, low)}:
         nodes, queries = np.flatnonzero(slices == searched), np.flatnonzero(slices == asking)
         if len(nodes):
@@ -153,31 +141,84 @@ def _search_tile(tile: pa.Table, search: GraphSearch) -> pa.Table:
             found[np.ix_(queries, nodes)] = search.range_search(
                 vectors[nodes], _local_graph(tile.take(nodes)), outside
             )
+    return found
+
+
+def _compare_exactly(points: DataFrame, threshold: float, shard_size: int) -> DataFrame:
+    """The last resort: each family is one shard, in whose tiles nothing is left to a search."""
+
+    def compare(tile: pa.Table, exact: np.ndarray) -> np.ndarray:
+        slices, (low, high) = tile["slice"].to_numpy(), tile["tile"][0].as_py()
+        in_this_tile = np.not_equal.outer(slices, slices) | (low == high)
+        return (exact @ exact.T >= threshold - NEGLIGIBLE) & in_this_tile
+
+    whole = {"shard": F.col("family"), "earlier_shards": F.array().cast("array<bigint>")}
+    members = sliced(with_group_size(points, "family", "size"), shard_size)
+    return _in_tiles(members.withColumns(whole), compare, threshold)
+
+
+def _in_tiles(
+    members: DataFrame, propose: Callable[[pa.Table, np.ndarray], np.ndarray], threshold: float
+) -> DataFrame:
+    """Let every two slices of a shard meet in one tile, and verify the pairs that are proposed there."""
+
+    def visit(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("node")
+        exact = unit_matrix(tile)
+        return _verified_finds(tile, exact, propose(tile, exact), threshold)
 
-    # A pair that shares several shards counts only in the first of them. That one cannot know what the
-    # later searches find, so it must miss none of these pairs.
-    for shared in _rows_by_shard(tile["later_shards"]):
-        ones, others = shared[slices[shared] == low], shared[slices[shared] == high]
-        found[np.ix_(ones, others)] |= exact[ones] @ exact[others].T >= search.threshold - NEGLIGIBLE
+    tiles = "explode(transform(sequence(0L, slices - 1), other -> sort_array(array(slice, other))))"
+    schema = f"""point {dict(members.dtypes)['point']}, family bigint, shard bigint,
+        source bigint, target bigint, partners bigint, rows bigint, new_partners bigint, new_rows bigint,
+        named array<struct<node: bigint, copies: bigint>>"""
+    return members.withColumn("tile", F.expr(tiles)).groupBy("shard", "tile").applyInArrow(visit, schema)
+
+
+def _verified_finds(tile: pa.Table, exact: np.ndarray, proposed: np.ndarray, threshold: float) -> pa.Table:
+    """For each linked ``point``: an edge of a spanning forest, its ``partners``, and their ``rows``.
+
+    The ``new`` ones share no earlier shard with it. A probe finds partners, but is nobody's partner.
+    """
+    left, right = true_cells(np.triu(proposed | proposed.T, 1))
+    verified = paired_dots(exact, left, exact, right) >= threshold
+    left, right, copies = left[verified], right[verified], tile["copies"].to_numpy()
+    linked, met_before = np.zeros((2, *proposed.shape), bool)
+    linked[left, right], linked[right, left] = copies[right] > 0, copies[left] > 0
     for shared in _rows_by_shard(tile["earlier_shards"]):
-        found[np.ix_(shared, shared)] = False
+        met_before[np.ix_(shared, shared)] = True
 
-    left, right = true_cells(np.triu(found | found.T, 1))
-    verified = paired_dots(exact, left, exact, right) >= search.threshold
-    left, right = left[verified], right[verified]
-    ends, others = np.concatenate([left, right]), np.concatenate([right, left])
-    root, (joined, roots) = np.arange(len(tile)), spanning_links(left, right)
+    real = (copies[left] > 0) & (copies[right] > 0)
+    root, (joined, roots) = np.arange(len(tile)), spanning_links(left[real], right[real])
     root[joined] = roots
-    columns = {
-        "point": tile["point"],
-        "partners": np.bincount(ends, minlength=len(tile)),
-        "rows": np.bincount(ends, tile["copies"].to_numpy()[others], len(tile)).astype(np.int64),
-        "source": tile["vec_id"],
-        "target": tile["vec_id"].take(root),
-    }
+    columns = {name: tile[name] for name in ("point", "family", "shard")}
+    columns |= {"source": tile["vec_id"], "target": tile["vec_id"].take(root)}
+    ends, others = true_cells(linked)
+    for prefix, counted in (("", slice(None)), ("new_", ~met_before[ends, others])):
+        columns[f"{prefix}partners"] = np.bincount(ends[counted], minlength=len(tile))
+        rows = np.bincount(ends[counted], copies[others[counted]], len(tile))
+        columns[f"{prefix}rows"] = rows.astype(np.int64)
+    first_few = others[np.arange(len(ends)) - np.searchsorted(ends, ends) < NAMED_PARTNERS]
+    named = pa.StructArray.from_arrays(
+        [tile["node"].to_numpy()[first_few], copies[first_few]], ["node", "copies"]
+    )
+    columns["named"] = list_array(np.minimum(columns["partners"], NAMED_PARTNERS), named)
     return pa.table(columns).filter(columns["partners"] > 0)
 
 
+def _totals(found: DataFrame) -> DataFrame:
+    """Each point's ``partners`` and their ``rows``, counting a partner once however many shards found it.
+
+    The named partners are merged. Naming all would be quadratic in a large family, so there the count is
+    that of the partners found in the first shard shared with each, or of any one shard if that found more.
+    """
+    merged = found.select("point", F.inline("named")).distinct()
+    named = merged.groupBy("point").agg(F.count("*"), F.sum("copies"))
+    in_first_shard = found.groupBy("point").sum("new_partners", "new_rows")
+    in_one_shard = found.groupBy("point", "shard").sum("partners", "rows").drop("shard")
+    counts = named.union(in_first_shard).union(in_one_shard).toDF("point", "partners", "rows")
+    return counts.groupBy("point").agg(F.max("partners").alias("partners"), F.max("rows").alias("rows"))
+
+
 def _rows_by_shard(lists: pa.ChunkedArray) -> Iterator[np.ndarray]:
     """For each shard in these lists, the numbers of the rows that name it."""
     lists = lists.combine_chunks()
@@ -192,42 +233,3 @@ def _local_graph(members: pa.Table) -> np.ndarray:
     places = np.searchsorted(nodes, targets) % len(nodes)
     present = nodes[places] == targets
     return padded_rows(sources[present], places[present], len(nodes))
-
-
-def _audit_sample(points: DataFrame, threshold: float, size: int, min_audited: int) -> DataFrame:
-    """How many partners are ``expected`` of each sampled ``point`` that has any. Hashes choose the sample."""
-    waiting = columns = points.select("point", "node", "family", "embedding")
-    parts, audited = [points.selectExpr("point", "0L AS expected").limit(0)], 0
-    while len(block := waiting.orderBy("node").limit(size).toArrow()):
-        sample = points.sparkSession.sparkContext.broadcast(block)
-        expected = materialize(_partners_by_brute_force(columns, sample, threshold))
-        sample.destroy()
-        if count := expected.count():
-            parts.append(expected)
-            audited += count
-        if audited >= min_audited or len(block) < size:
-            break
-        waiting = columns.where(F.col("node") > pc.max(block["node"]).as_py())
-        size = max(size, min(2 * size, _LARGEST_AUDIT_BLOCK))
-    logger.info("The audit holds %d vectors with partners.", audited)
-    return reduce(DataFrame.union, parts)
-
-
-def _partners_by_brute_force(points: DataFrame, sample: Broadcast, threshold: float) -> DataFrame:
-    def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch[start : start + 2048] for batch in batches for start in range(0, len(batch), 2048))
-
-    def count_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in pieces(batches):
-            for family in np.intersect1d(block["family"], sample.value["family"]):
-                sampled, others = (
-                    rows.filter(pc.equal(rows["family"], family)) for rows in (sample.value, block)
-                )
-                for queries in pieces(sampled.to_batches()):
-                    linked = unit_matrix(queries) @ unit_matrix(others).T >= threshold
-                    linked &= np.not_equal.outer(queries["node"].to_numpy(), others["node"].to_numpy())
-                    counts = pa.table({"point": queries["point"], "count": linked.sum(axis=1)})
-                    yield from counts.filter(linked.any(axis=1)).to_batches()
-
-    counted = points.mapInArrow(count_partners, f"point {dict(points.dtypes)['point']}, count bigint")
-    return counted.groupBy("point").agg(F.sum("count").alias("expected"))

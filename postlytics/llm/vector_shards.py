@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.llm.arrays import list_array
-from postlytics.llm.proximity_graph import GraphSearch, nearest, unit_rows
+from postlytics.llm.proximity_graph import GraphSearch, nearest
+from postlytics.llm.vectors import as_matrix, unit_rows
 from postlytics.operators.joins import lookup_join
 from postlytics.sources.workspace import materialize
 
@@ -19,18 +20,20 @@ SAMPLE_VECTORS = 16_384
 
 def unit_matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The ``embedding`` column, whose lists are equally long, as unit rows."""
-    values = pa.chunked_array(rows["embedding"]).combine_chunks().flatten()
-    return unit_rows(values.to_numpy().reshape(len(rows), -1))
+    return unit_rows(as_matrix(rows["embedding"]))
 
 
 def overlapping_shards(points: DataFrame, search: GraphSearch, shard_size: int, overlap: int) -> DataFrame:
     """One row for each point and each ``shard`` that it lies in, with its ``slice`` of ``slices``.
 
     Each ``family`` of comparable points starts as one cluster. A cluster above ``shard_size`` is split, and
-    each of its points goes to the ``overlap`` nearest new centres. One that splitting hardly shrinks, as
-    a mass of near copies, is cut into slices by hash instead.
+    each of its points goes to the nearest new centre. Near a border it is also copied, to at most ``overlap``
+    centres in all. Copies are not copied again, so the levels of splitting add to their number instead of
+    multiplying it. A cluster that splitting hardly shrinks, as a mass of near copies, is cut into slices by
+    hash.
     """
-    pending = points.withColumns({"shard": F.col("family"), "parent_size": F.lit(None).cast("bigint")})
+    start = {"shard": F.col("family"), "parent_size": F.lit(None).cast("bigint"), "is_copy": F.lit(False)}
+    pending = points.withColumns(start)
     worth_splitting = F.expr(f"size > {shard_size} AND coalesce(size < 0.75 * parent_size, true)")
     settled = []
     while True:
@@ -41,11 +44,14 @@ def overlapping_shards(points: DataFrame, search: GraphSearch, shard_size: int,
         pending = materialize(
             _split(large, search, shard_size, overlap).withColumnRenamed("size", "parent_size")
         )
-    return (
-        reduce(DataFrame.unionByName, settled)
-        .withColumn("slices", F.ceil(F.col("size") / shard_size))
-        .select(*points.columns, "shard", "slices", F.expr("pmod(node, slices) AS slice"))
-    )
+    members = sliced(reduce(DataFrame.unionByName, settled), shard_size)
+    return members.select(*points.columns, "shard", "slices", "slice")
+
+
+def sliced(members: DataFrame, shard_size: int) -> DataFrame:
+    """Add into how many ``slices`` a cluster of each row's ``size`` is cut, and the row's own ``slice``."""
+    counted = members.withColumn("slices", F.ceil(F.col("size") / shard_size))
+    return counted.withColumn("slice", F.pmod("node", "slices"))
 
 
 def _split(clusters: DataFrame, search: GraphSearch, shard_size: int, overlap: int) -> DataFrame:
@@ -59,10 +65,9 @@ def _split(clusters: DataFrame, search: GraphSearch, shard_size: int, overlap: i
     def assign(members: pa.Table, fitted: pa.Table) -> pa.Table:
         vectors = unit_matrix(members).astype(np.float32)
         centres = fitted["centres"][0].values.to_numpy().reshape(-1, vectors.shape[1])
-        chosen = nearest(vectors, centres, overlap)
-        return members.append_column(
-            "chosen", list_array(np.full(len(chosen), chosen.shape[1]), chosen.ravel())
-        )
+        chosen, wanted = _centres_in_reach(vectors, centres, search.threshold, overlap)
+        wanted[members["is_copy"].to_numpy(), 1:] = False
+        return members.append_column("chosen", list_array(wanted.sum(axis=1), chosen[wanted]))
 
     # A large cluster is assigned in parts, each with a copy of the centres. Its first part is the sample.
     parts = f"ceil(size / {SAMPLE_VECTORS})"
@@ -75,6 +80,24 @@ def _split(clusters: DataFrame, search: GraphSearch, shard_size: int, overlap: i
         members.groupBy("shard", "part")
         .cogroup(copies.groupBy("shard", "part"))
         .applyInArrow(assign, members.withColumn("chosen", F.lit(None).cast("array<bigint>")).schema)
-        .withColumn("shard", F.expr("explode(transform(chosen, centre -> xxhash64(shard, centre)))"))
-        .drop("part", "chosen")
+        .select("*", F.posexplode("chosen"))
+        .withColumns({"shard": F.xxhash64("shard", "col"), "is_copy": F.expr("is_copy OR pos > 0")})
+        .drop("part", "chosen", "pos", "col")
     )
+
+
+def _centres_in_reach(
+    vectors: np.ndarray, centres: np.ndarray, threshold: float, overlap: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest centres in order, and whether a partner of it may well be nearest to each.
+
+    In any one direction, a partner lies about the linking distance over the root of the dimension away. For
+    a pair that a border divides, it is enough that the vector nearer to the border is copied.
+    """
+    chosen = nearest(vectors, centres, overlap)
+    cosines = np.column_stack([np.einsum("ij,ij->i", vectors, centres[column]) for column in chosen.T])
+    order = np.argsort(-cosines, axis=1)
+    chosen, cosines = (np.take_along_axis(values, order, 1) for values in (chosen, cosines))
+    apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 0))[chosen[:, :1], chosen]
+    reach = 1.5 * (overlap - 1) * np.sqrt((2 - 2 * threshold) / vectors.shape[1])
+    return chosen, cosines[:, :1] - cosines <= reach * apart

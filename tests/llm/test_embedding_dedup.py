@@ -1,12 +1,14 @@
 import math
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from postlytics.llm import embedding_dedup, jobs
-from postlytics.llm.embedding_dedup import RecallError, embedding_groups
-from postlytics.llm.proximity_graph import GraphSearch, unit_rows
+from postlytics.llm import embedding_dedup, jobs, recall_audit
+from postlytics.llm.embedding_dedup import embedding_groups
+from postlytics.llm.proximity_graph import GraphSearch
+from postlytics.llm.vectors import unit_rows
 from tests.llm.corpora import by_id, documents, smallest_reachable
 
 VECTORS = "vec_id bigint, embedding array<float>, label int"
@@ -58,7 +60,19 @@ def test_no_edge_is_repeated_a_loop_or_occluded_by_a_shorter_one(size):
             assert search.alpha * distances[nearer, farther] >= distances[node, farther] - 1e-4
 
 
-def test_overlapping_and_sliced_shards_agree_with_brute_force(spark, at_any_size):
+@pytest.fixture
+def graph_alone(monkeypatch):
+    monkeypatch.setattr(
+        embedding_dedup, "_compare_exactly", mock.Mock(side_effect=AssertionError("Too few links."))
+    )
+
+
+class Blind(GraphSearch):
+    def range_search(self, vectors, graph, queries=None):
+        return np.zeros_like(super().range_search(vectors, graph, queries))
+
+
+def test_overlapping_and_sliced_shards_agree_with_brute_force(spark, at_any_size, graph_alone):
     vectors = clustered([500, 30, *[3] * 100, *[1] * 700])
     labels = (np.arange(len(vectors)) % 10 == 0).astype(int)
     expected = true_links(vectors) & np.equal.outer(labels, labels)
@@ -78,7 +92,7 @@ def test_overlapping_and_sliced_shards_agree_with_brute_force(spark, at_any_size
 
 
 @pytest.mark.parametrize("slices", [1, 2])
-def test_a_link_that_only_a_later_search_finds_counts_once(spark, monkeypatch, slices):
+def test_a_link_that_only_a_later_search_finds_counts_once(spark, monkeypatch, graph_alone, slices):
     class Misled(GraphSearch):
         def range_search(self, vectors, graph, queries=None):
             return super().range_search(vectors, graph, queries) & (vectors[:, 0] > 0).all()
@@ -91,7 +105,7 @@ def test_a_link_that_only_a_later_search_finds_counts_once(spark, monkeypatch, s
     rows = [(n, vector, 0) for n, vector in enumerate(near + misleading)]
     monkeypatch.setattr(embedding_dedup, "GraphSearch", Misled)
     monkeypatch.setattr(embedding_dedup, "overlapping_shards", two_shards)
-    result = embedding_groups(documents(spark, rows, VECTORS)).orderBy("vec_id")
+    result = embedding_groups(documents(spark, rows, VECTORS), probes=0).orderBy("vec_id")
     assert result.select("n_links", "component_id").collect() == [(3, 0)] * 4 + [(0, 4), (0, 5)]
 
 
@@ -113,38 +127,56 @@ def test_odd_rows(spark):
     assert embedding_groups(documents(spark, [], VECTORS)).collect() == []
 
 
-def test_a_failed_audit_widens_the_search_or_stops_the_job(spark, monkeypatch):
+def test_a_pair_exactly_at_the_threshold_is_linked(spark):
+    rows = [(0, [1.0, 0, 0, 0], 0), (1, [1.0, 1, 1, 1], 0), (2, [1.0, -1, -1, -1.0001], 0)]
+    result = embedding_groups(documents(spark, rows, VECTORS), threshold=0.5).orderBy("vec_id")
+    assert result.select("n_links", "component_id").collect() == [(1, 0), (1, 0), (0, 2)]
+
+
+def test_a_failed_audit_widens_the_search(spark, monkeypatch, graph_alone, caplog):
     rows = [(n, vector.tolist(), 0) for n, vector in enumerate(clustered([1] * 400, dimensions=3))]
-    monkeypatch.setattr(embedding_dedup, "ATTEMPTS", ((1, 24),))
-    with pytest.raises(RecallError):
-        embedding_groups(documents(spark, rows, VECTORS), shard_size=80)
     monkeypatch.setattr(embedding_dedup, "ATTEMPTS", ((1, 24), (3, 24)))
-    assert embedding_groups(documents(spark, rows, VECTORS), shard_size=80).first().audited_recall >= 0.95
+    with caplog.at_level("INFO", embedding_dedup.__name__):
+        assert embedding_groups(documents(spark, rows, VECTORS), shard_size=80).first().audited_recall >= 0.95
+    assert "overlap of 3" in caplog.text
 
 
-def test_the_audit_grows_until_it_meets_a_rare_pair(spark, monkeypatch):
-    class Blind(GraphSearch):
-        def range_search(self, vectors, graph, queries=None):
-            return np.zeros_like(super().range_search(vectors, graph, queries))
+def test_only_the_graph_search_finds_links_in_overlapping_shards(spark, monkeypatch):
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(clustered([2] * 150))]
+    monkeypatch.setattr(embedding_dedup, "GraphSearch", Blind)
+    result = embedding_groups(documents(spark, rows, VECTORS), shard_size=100, min_recall=0)
+    assert result.select("n_links", "audited_recall", "probe_recall").distinct().collect() == [(0, 0, 0)]
 
+
+def test_probes_expose_a_search_that_misses_a_rare_pair_and_exact_tiles_find_it(spark, monkeypatch):
     vectors = np.eye(60)
     vectors[1] = vectors[0] + 0.1 * vectors[1]
     rows = [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)]
     monkeypatch.setattr(embedding_dedup, "GraphSearch", Blind)
-    with pytest.raises(RecallError):
-        embedding_groups(documents(spark, rows, VECTORS), audit_size=4)
+    monkeypatch.setattr(embedding_dedup, "ATTEMPTS", ((2, 24),))
+    result = embedding_groups(documents(spark, rows, VECTORS), shard_size=40, audit_size=4)
+    assert sorted(result.where("n_links > 0").collect()) == [
+        (0, 1, 0, True, None, 1), (1, 1, 0, False, None, 1)
+    ]
 
 
-def test_the_recall_is_null_if_no_vector_has_a_partner(spark):
-    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(np.eye(6))]
-    result = embedding_groups(documents(spark, rows, VECTORS), audit_size=2)
+def test_without_duplicates_the_audit_stays_small_and_probes_give_the_recall(spark):
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(np.eye(30))]
+    with mock.patch.object(recall_audit, "_partners", wraps=recall_audit._partners) as brute_force:
+        result = embedding_groups(documents(spark, rows, VECTORS), audit_size=3, probes=2)
+    assert [len(call.args[1]) for call in brute_force.call_args_list] == [5]
     assert dict(result.dtypes)["audited_recall"] == "double"
-    assert result.select("kept", "audited_recall").collect() == [(True, None)] * 6
+    assert result.drop("vec_id", "component_id").collect() == [(0, True, None, 1)] * 30
 
 
-def test_the_job_equals_brute_force_on_the_sample(spark, sample_dir):
+def test_the_job_equals_brute_force_on_the_sample_with_planted_copies(spark, sample_dir, tmp_path):
     table = spark.read.parquet(f"{sample_dir}/embeddings.parquet").toArrow()
-    labels = table["label"].to_numpy()
-    expected = true_links(np.array(table["embedding"].to_pylist())) & np.equal.outer(labels, labels)
-    result = by_id(jobs.near_duplicate_embeddings(spark, sample_dir), "vec_id")
-    assert [result[vec_id].n_links for vec_id in table["vec_id"].to_pylist()] == expected.sum(axis=1).tolist()
+    given = np.array(table["embedding"].to_pylist(), np.float32)
+    vectors = np.vstack([given, given + np.float32(0.2) * clustered([1] * len(given), given.shape[1])])
+    labels = np.tile(table["label"].to_numpy(), 2)
+    rows = list(zip(range(len(vectors)), vectors.tolist(), labels, strict=True))
+    documents(spark, rows, VECTORS).write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = (true_links(vectors) & np.equal.outer(labels, labels)).sum(axis=1)
+    result = by_id(jobs.near_duplicate_embeddings(spark, str(tmp_path)), "vec_id")
+    assert [result[n].n_links for n in range(len(rows))] == expected.tolist()
+    assert 0.1 < expected.mean() < 0.9
