@@ -5,12 +5,9 @@ is the form in which trainers read a corpus. Tasks open the files through ``pyar
 lie on a shared disk, HDFS, S3 or GCS.
 """
 
-import base64
-import os
 import re
 from collections.abc import Iterator
-from itertools import chain, pairwise
-from pathlib import Path
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,30 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlytics.llm.arrays import bound_arrow_batches, text_slices
+from postlytics.llm.vocabularies import encode
 from postlytics.sources.locations import Location
 from postlytics.sources.workspace import materialize
 
-# How byte-level BPE vocabularies of the GPT-2 family cut a text into pieces.
-PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# Merging takes quadratic time in the length of a piece, so longer runs are encoded in parts.
-_LONGEST_RUN = 4096
-_LONG_RUN = re.compile(rf"(?<!\S)\S{{{_LONGEST_RUN},}}|(?<!\s)\s{{{_LONGEST_RUN},}}")
-
-
-def load_encoding(
-    ranks_file: str, folder: str | None = None, pattern: str = PIECE_PATTERN
-) -> tiktoken.Encoding:
-    """A byte-level BPE from a ``.tiktoken`` file. Its separator, ``eot_token``, is the first free id.
-
-    A relative ``ranks_file`` is looked up in ``folder``, by default the one that ``TOKENIZER_DIR`` names.
-    """
-    path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), ranks_file)
-    entries = map(bytes.split, path.read_bytes().splitlines())
-    ranks = {base64.b64decode(piece): int(rank) for piece, rank in entries}
-    separator = {"<|endoftext|>": max(ranks.values()) + 1}
-    return tiktoken.Encoding(path.stem, pat_str=pattern, mergeable_ranks=ranks, special_tokens=separator)
-
 
 def id_type(encoding: tiktoken.Encoding) -> str:
     """The narrowest NumPy type in which token files hold the ids of this vocabulary."""
@@ -57,6 +34,7 @@ def write_token_files(docs: DataFrame, folder: str, encoding: tiktoken.Encoding)
 
     Returns each row's ``doc_id``, its ``file`` and its ``ordinal`` there. Every row is written, also
     repeats and rows without id; a null text is an empty document. No text can produce the separator.
+    The ids are the encoder's own however long a text or a run in it is. Other columns are ignored.
 
     A file is named after its content and appears only when complete, so a repeated task writes the same
     one again. Only if ``docs`` comes in a changing order can a file be left that the result does not name.
@@ -64,7 +42,8 @@ def write_token_files(docs: DataFrame, folder: str, encoding: tiktoken.Encoding)
     spark = docs.sparkSession
     bound_arrow_batches(spark)
     uri = Location(spark, folder).make_folder().uri
-    vocabulary, ids_as = spark.sparkContext.broadcast(encoding), id_type(encoding)
+    vocabulary = spark.sparkContext.broadcast(encoding)
+    ids_as, separator = id_type(encoding), encoding.eot_token
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = text_slices(batches)
@@ -76,7 +55,8 @@ def write_token_files(docs: DataFrame, folder: str, encoding: tiktoken.Encoding)
         with files.open_output_stream(draft) as stream:
             for batch in chain([first], slices):
                 texts = batch["text"].fill_null("").to_pylist()
-                tokens = np.concatenate([np.array(_encode(text, vocabulary.value), ids_as) for text in texts])
+                ended = ([*encode(text, vocabulary.value), separator] for text in texts)
+                tokens = np.concatenate([np.array(ids, ids_as) for ids in ended])
                 stream.write(tokens)
                 digest.update(tokens)
                 doc_ids.append(pa.concat_arrays([batch["doc_id"]]))
@@ -151,14 +131,5 @@ def _stitch(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _encode(text: str, encoding: tiktoken.Encoding) -> list[int]:
-    runs = _LONG_RUN.finditer(text) if len(text) > _LONGEST_RUN else ()
-    cuts = [cut for run in runs for cut in range(run.start() + _LONGEST_RUN, run.end(), _LONGEST_RUN)]
-    tokens = []
-    for start, stop in pairwise([0, *cuts, len(text)]):
-        tokens += encoding.encode_ordinary(text[start:stop])
-    return [*tokens, encoding.eot_token]
-
-
 def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
