@@ -15,8 +15,10 @@ from postlytics.llm.neighbours import nearest_neighbours
 from postlytics.llm.pseudonyms import pseudonymize
 from postlytics.llm.tables import read_benchmark, read_documents, read_embeddings
 from postlytics.llm.token_alignment import CorpusAlignment
+from postlytics.llm.token_files import scan_token_files, write_token_files
 from postlytics.llm.vectors import IS_FINITE
-from postlytics.sources.workspace import materialize
+from postlytics.sources.stored import StoredTable
+from postlytics.sources.workspace import materialize, output_folder
 
 logger = logging.getLogger(__name__)
 
@@ -28,20 +30,26 @@ TRIAL_KEY = "public key for trials"
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
-def pseudonymized_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+def pseudonymized_texts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace cards, phone numbers, addresses and dates in every text by pseudonyms of the same format.
 
-    The key is the setting ``spark.postlytics.pseudonym.secret``. Without it a public trial key is used.
+    The key is the setting ``spark.postlytics.pseudonym.secret``. Without it a public trial key is used, and
+    the job refuses to store its result.
     """
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, TRIAL_KEY)
     if key == TRIAL_KEY:
+        if output_dir is not None:
+            raise ValueError(f"Set {PSEUDONYM_KEY_SETTING} before storing pseudonyms.")
         logger.warning("%s is not set, so anyone can undo these pseudonyms.", PSEUDONYM_KEY_SETTING)
-    return pseudonymize(read_documents(spark, input_dir).select("doc_id", "text"), key).selectExpr(
+    texts = pseudonymize(read_documents(spark, input_dir).select("doc_id", "text"), key).selectExpr(
         "doc_id",
         "text",
         "bigint(size(pseudonyms)) AS n_pseudonyms",
         "array_join(sort_array(array_distinct(pseudonyms.kind)), ',') AS kinds",
     )
+    if output_dir is None:
+        return texts
+    return StoredTable(output_folder(spark, output_dir) / "pseudonymized_texts").replace(texts)
 
 
 def near_duplicate_documents(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -57,14 +65,36 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     return language.with_language(docs.drop("lang"), model).drop("text")
 
 
-def document_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
+def export_tokens(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    vocabulary: str = "byte_bpe_multi_50k.tiktoken",
+) -> DataFrame:
+    """Write all documents as flat token files for a trainer, into the new folder ``tokens``.
+
+    Stores and returns ``token_order``: each document's file, and its ordinal there.
+    """
+    folder, encoding = output_folder(spark, output_dir), vocabularies.load_encoding(vocabulary)
+    order = write_token_files(read_documents(spark, input_dir), (folder / "tokens").path, encoding)
+    return StoredTable(folder / "token_order").replace(order)
+
+
+def token_counts(
+    spark: SparkSession, input_dir: str, separator: int = 50_256, id_bytes: int = 2
+) -> DataFrame:
+    """Count the tokens of every document in a folder of flat token files that have no index."""
+    return scan_token_files(spark, input_dir, separator, f"<u{id_bytes}")
+
+
+def document_secrets(spark: SparkSession, input_dir: str, min_length: int = 16) -> DataFrame:
     """List where each document holds credentials, with counts and a digest of what the fixed rules found."""
 
     def listed(spans: str) -> str:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     by_rule = f"filter(secrets, s -> s.kind IN {tuple(secret_scan.RULES)})"
-    return secret_scan.find_secrets(read_documents(spark, input_dir)).selectExpr(
+    return secret_scan.find_secrets(read_documents(spark, input_dir), min_length=min_length).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(secrets, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in secret_scan.RULES),
         f"sha2({listed(by_rule)}, 256) AS base_sha256",
@@ -88,7 +118,7 @@ def document_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
         "array_min(mentions.start) AS first_word",
         "array_max(mentions.start) AS last_word",
         f"{listed('mentions.label')} AS base_labels",
-        f"{listed('concat(mentions.label, filter(notices, n -> NOT n.outdone).label)')} AS labels",
+        f"{listed('concat(mentions.label, notices.label)')} AS labels",
         "coalesce(array_max(notices.containment), 0) AS score",
     )
 

@@ -1,5 +1,7 @@
 """What the licence scan looks for unless it is given other phrases and templates."""
 
+from collections.abc import Iterator
+
 # Names of licences that count wherever their words stand in a row, with their labels.
 PHRASES = {
     "mit license": "mit",
@@ -7,47 +9,50 @@ PHRASES = {
     "general public license": "gpl",
 }
 
+# The first words of SPDX identifiers, which are also the labels of their licences.
+_SPDX_FAMILIES = ("agpl", "apache", "bsd", "cc0", "epl", "gpl", "isc", "lgpl", "mit", "mpl", "unlicense")
+
+# The conditions of the Creative Commons licences, how they are combined, and what follows a licence's name.
+_CONDITIONS = {"by": "Attribution", "nc": "NonCommercial", "nd": "NoDerivatives", "sa": "ShareAlike"}
+_COMBINATIONS = ("by", "by-nc", "by-nc-nd", "by-nc-sa", "by-nd", "by-sa")
+_ENDINGS = ("1.0", "2.0", "2.5", "3.0", "4.0", "License", "Licence")
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    """Each licence's short and long name. One that also opens a longer name needs an ending."""
+    for code in _COMBINATIONS:
+        spelled = "-".join(_CONDITIONS[condition] for condition in code.split("-"))
+        endings = _ENDINGS if any(other.startswith(f"{code}-") for other in _COMBINATIONS) else [""]
+        for name in (f"CC {code.upper()}", f"Creative Commons {spelled}"):
+            yield from ((f"cc-{code}", f"{name} {ending}") for ending in endings)
+
+
 # Labels with the customary short notices and the characteristic sentences of widely used licences.
 TEMPLATES = (
     ("agpl", "GNU Affero General Public License"),
     ("all-rights-reserved", "All rights reserved"),
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("apache", "SPDX-License-Identifier: Apache-2.0"),
+    ("apache", "Apache License, Version 2.0"),
     (
         "apache",
         "Unless required by applicable law or agreed to in writing, software distributed under the License "
         'is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND',
     ),
-    ("bsd", "SPDX-License-Identifier: BSD Clause"),
     (
         "bsd",
         "Redistribution and use in source and binary forms, with or without modification, are permitted "
         "provided that the following conditions are met",
     ),
-    ("cc-by", "CC BY 4.0"),
-    ("cc-by", "Creative Commons Attribution License"),
-    ("cc-by-nc", "CC BY-NC 4.0"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial License"),
-    ("cc-by-nc-nd", "CC BY-NC-ND 4.0"),
-    ("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives License"),
-    ("cc-by-nc-sa", "CC BY-NC-SA 4.0"),
-    ("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike License"),
-    ("cc-by-nd", "CC BY-ND 4.0"),
-    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives License"),
-    ("cc-by-sa", "CC BY-SA 4.0"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike License"),
+    *_creative_commons(),
     ("cc0", "CC0 1.0 Universal"),
     ("epl", "under the terms of the Eclipse Public License"),
     ("gpl", "GNU General Public License"),
-    ("gpl", "SPDX-License-Identifier: GPL"),
     (
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
         "fee is hereby granted",
     ),
     ("lgpl", "GNU Lesser General Public License"),
-    ("mit", "Released under the MIT License"),
-    ("mit", "SPDX-License-Identifier: MIT"),
+    ("mit", "under the MIT License"),
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -55,4 +60,5 @@ TEMPLATES = (
     ),
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
+    *((label, f"SPDX-License-Identifier: {label}") for label in _SPDX_FAMILIES),
 )

@@ -2,11 +2,12 @@
 
 Blocks are windows of words that are twice as long as the longest template and overlap by half, so a
 notice lies wholly inside one however its lines are wrapped. A block matches a template if it contains
-at least a threshold share of the template's distinct words.
+at least a threshold share of the template's distinct tokens. A token is a pair of neighbouring words, so the
+words of a short notice prove nothing where they are merely scattered over a block.
 
-The join follows PPJoin (Xiao et al., WWW 2008). Words are ordered by their frequency in all blocks of
-the corpus, rarest first. A matching block must then hold one of the template's first few words, and
-enough words after it. Those filters lose no match, and the texts are read once and never shuffled.
+The join follows PPJoin (Xiao et al., WWW 2008). Tokens are ordered by their frequency in all blocks of
+the corpus, rarest first. A matching block must then hold one of the template's first few tokens, and
+enough tokens after it. Those filters lose no match, and the texts are read once and never shuffled.
 """
 
 import math
@@ -14,12 +15,12 @@ import re
 import string
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.values import constant, evaluated_once, sql_string
-from postlytics.llm.expressions import stretch
 from postlytics.llm.license_notices import PHRASES, TEMPLATES
 from postlytics.sources.tables import small_table
 from postlytics.sources.workspace import materialize
@@ -38,19 +39,19 @@ def scan_licenses(
     """Each row's ``doc_id``, ``n_words``, and the licence ``mentions`` and ``notices`` in its whole ``text``.
 
     ``mentions`` has a ``(start, label)`` for each place where the words of a phrase stand in a row.
-    ``notices`` has a ``(start, template, label, containment, outdone)`` for each block and each of the
-    ``(label, text)`` templates that it matches. A match is ``outdone`` if another one in the block covers
-    the same words and more, as CC BY-NC does CC BY; ties all stand. Words and templates count from 0.
+    ``notices`` has a ``(start, template, label, containment)`` for each block and each of the ``(label,
+    text)`` templates that it matches, so tied and overlapping matches all stand. Words and templates count
+    from 0.
 
     There is one result per input row, also for repeats and null ids. A null text is empty. Other
     columns are ignored.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The containment threshold must be above 0 and at most 1.")
-    labelled = [(label, _words(text)) for label, text in templates]
-    if not labelled or not all(words for _, words in labelled) or not all(map(_words, phrases)):
-        raise ValueError("The scan needs a template, and every template and phrase needs a word.")
-    vocabulary = {word for _, words in labelled for word in words}
+    labelled = [(label, list(map(" ".join, pairwise(_words(text))))) for label, text in templates]
+    if not labelled or not all(tokens for _, tokens in labelled) or not all(map(_words, phrases)):
+        raise ValueError("The scan needs a template. Every template needs two words, and every phrase one.")
+    vocabulary = {token for _, tokens in labelled for token in tokens}
     lowered = F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     words = evaluated_once(F.regexp_extract_all(lowered, F.lit(_WORD), 0))
     scanned = materialize(
@@ -59,13 +60,14 @@ def scan_licenses(
             "doc_id",
             "bigint(size(words)) AS n_words",
             f"{_mentions(phrases)} AS mentions",
-            f"{_blocks(vocabulary, stride=max(len(words) for _, words in labelled))} AS blocks",
+            f"{_known_tokens(vocabulary)} AS known",
         )
     )
-    matches = _containment_join(scanned.selectExpr("row", "inline(blocks)"), labelled, threshold)
+    blocks = materialize(_blocks(scanned, stride=max(len(tokens) + 1 for _, tokens in labelled)))
+    listed = F.expr("sort_array(collect_list(struct(start, template, label, containment))) AS notices")
     return (
-        scanned.drop("blocks")
-        .join(_notices(matches), "row", "left")
+        scanned.drop("known")
+        .join(_containment_join(blocks, labelled, threshold).groupBy("row").agg(listed), "row", "left")
         .selectExpr("doc_id", "n_words", "mentions", "coalesce(notices, array()) AS notices")
     )
 
@@ -89,26 +91,40 @@ def _mentions(phrases: Mapping[str, str]) -> str:
     return f"sort_array(concat({', '.join(places)}))"
 
 
-def _blocks(vocabulary: set[str], stride: int) -> str:
-    """SQL for the blocks of ``words``, without the words that no template has and so cannot share."""
-    known = f"filter({stretch('words', 'i', 2 * stride)}, w -> w IN ({_listed(sorted(vocabulary))}))"
-    starts = f"sequence(0, greatest(size(words) - {stride} - 1, 0), {stride})"
-    return f"transform({starts}, i -> struct(bigint(i) AS start, array_distinct({known}) AS tokens))"
+def _known_tokens(vocabulary: set[str]) -> str:
+    """SQL for each ``(place, token)`` of ``words`` whose token some template has."""
+    openers = sorted({token.split(" ")[0] for token in vocabulary})
+    token = "concat(get(words, i), ' ', get(words, i + 1))"
+    is_known = f"get(words, i) IN ({_listed(openers)}) AND {token} IN ({_listed(sorted(vocabulary))})"
+    places = f"filter(sequence(0, size(words) - 1), i -> {is_known})"
+    return f"transform({places}, i -> struct(i AS place, {token} AS token))"
+
+
+def _blocks(scanned: DataFrame, stride: int) -> DataFrame:
+    """The ``row``, ``start`` and distinct ``tokens`` of each block in which a known token begins."""
+    starts = f"explode(array(place div {stride} * {stride}, (place div {stride} - 1) * {stride})) AS start"
+    return (
+        scanned.selectExpr("row", "n_words", "inline(known)")
+        .selectExpr("*", starts)
+        .where(f"start = 0 OR start > 0 AND start < n_words - {stride}")
+        .groupBy("row", "start")
+        .agg(F.collect_set("token").alias("tokens"))
+    )
 
 
 def _containment_join(
     blocks: DataFrame, templates: list[tuple[str, list[str]]], threshold: float
 ) -> DataFrame:
-    """Every block and template that match, once, with the words that they have ``shared``."""
-    # One row per word of the templates at most.
+    """Every block and template that match, once, with the ``containment`` of the template."""
+    # One row per token of the templates at most.
     frequency = dict(blocks.selectExpr("explode(tokens) AS token").groupBy("token").count().collect())
 
-    def rarest_first(words: Iterable[str]) -> list[str]:
-        return sorted(set(words), key=lambda word: (frequency.get(word, 0), word))
+    def rarest_first(tokens: Iterable[str]) -> list[str]:
+        return sorted(set(tokens), key=lambda token: (frequency.get(token, 0), token))
 
     index = []
-    for number, (label, words) in enumerate(templates):
-        ordered = rarest_first(words)
+    for number, (label, tokens) in enumerate(templates):
+        ordered = rarest_first(tokens)
         needed = math.ceil(Fraction(str(threshold)) * len(ordered))
         prefix = ordered[: len(ordered) - needed + 1]
         index += [
@@ -131,21 +147,5 @@ def _containment_join(
         .where(f"{long_enough} AND {enough_to_come}")
         .withColumn("shared", F.array_intersect("tokens", "wanted"))
         .where("size(shared) >= needed AND get(shared, 0) = token")
-        .selectExpr(
-            "row", "start", "template", "label", "size(shared) / size(wanted) AS containment", "shared"
-        )
-    )
-
-
-def _notices(matches: DataFrame) -> DataFrame:
-    """The matches of each ``row`` as one sorted list."""
-    covers_more = "size(other.shared) > size(one.shared) AND size(array_except(one.shared, other.shared)) = 0"
-    outdone = f"exists(rivals, other -> {covers_more}) AS outdone"
-    judged = f"transform(rivals, one -> struct(start, one.template, one.label, one.containment, {outdone}))"
-    return (
-        matches.repartition("row")
-        .groupBy("row", "start")
-        .agg(F.expr("collect_list(struct(template, label, containment, shared)) AS rivals"))
-        .groupBy("row")
-        .agg(F.expr(f"sort_array(flatten(collect_list({judged}))) AS notices"))
+        .selectExpr("row", "start", "template", "label", "size(shared) / size(wanted) AS containment")
     )
