@@ -8,12 +8,14 @@ bit-parallel algorithm of Hyyrö (2003).
 Only hashes are shuffled for the many strings that meet no other.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions.values import evaluated_once
 from postlytics.llm.expressions import let
-from postlytics.operators.joins import lookup_join, salted_join
+from postlytics.operators.joins import lookup_join, salted_join, sparse_lookup_join
 from postlytics.sources.workspace import leaves_only_its_result, materialize
 
 # Strings on one side of a tile. A fuller bucket of the index is spread over several tasks.
@@ -25,13 +27,30 @@ MOST_EDITS = 30
 _FIRST_TRIES = 3
 
 
+@dataclass(frozen=True)
+class _EditBudget:
+    """The edits that a string allows: one for each so many of its characters, up to the ``most``."""
+
+    most: int
+    length_per_edit: int
+
+    def at(self, length: str) -> str:
+        """SQL for the edits at a length."""
+        if not self.length_per_edit:
+            return str(self.most)
+        return f"least({length} div {self.length_per_edit}, {self.most})"
+
+
 @leaves_only_its_result
-def similar_pairs(lines: DataFrame, max_edits: int, every_pair: bool = True) -> DataFrame:
+def similar_pairs(
+    lines: DataFrame, max_edits: int, every_pair: bool = True, length_per_edit: int = 0
+) -> DataFrame:
     """The pairs of different strings that are at most ``max_edits`` apart, with their ``distance``.
 
     ``lines`` has a string ``line`` and a unique, sortable ``id``, and is read twice. A string that
     repeats stands under its smallest id, and a pair's ids are ``earlier`` and ``later``. Null strings are
-    ignored. An edit inserts, deletes or replaces one code point.
+    ignored. An edit inserts, deletes or replaces one code point. For each of its edits, a pair's shorter
+    string must have ``length_per_edit`` characters.
 
     Without ``every_pair``, each string that has an earlier partner still occurs as ``later``, but it
     tries a few likely partners first, and the others only if those all fail. That spares the quadratic
@@ -40,9 +59,10 @@ def similar_pairs(lines: DataFrame, max_edits: int, every_pair: bool = True) ->
     if not 1 <= max_edits <= MOST_EDITS:
         raise ValueError(f"The number of edits must lie between 1 and {MOST_EDITS}.")
     lines = lines.where("line IS NOT NULL").select("id", "line", F.xxhash64("line").alias("digest"))
-    postings = materialize(_postings_that_meet(lines, max_edits))
+    budget = _EditBudget(max_edits, length_per_edit)
+    postings = materialize(_postings_that_meet(lines, budget))
     strings = materialize(
-        lookup_join(lines, postings.select("digest").distinct(), "digest")
+        sparse_lookup_join(lines, postings.select("digest").distinct(), "digest")
         .groupBy("digest", "line")
         .agg(F.min("id").alias("id"))
         .select("*", evaluated_once(F.expr(_code_points("line"))).alias("codes"))
@@ -50,13 +70,13 @@ def similar_pairs(lines: DataFrame, max_edits: int, every_pair: bool = True) ->
     )
     tiled = _tiled(postings.join(strings, "digest"))
     if every_pair:
-        return _verified(_candidates(tiled, max_edits).drop("gap").distinct(), strings, max_edits)
+        return _verified(_candidates(tiled, max_edits).drop("gap").distinct(), strings, budget)
     lots = _candidates(tiled, max_edits).groupBy("later", F.pmod("earlier", _FIRST_TRIES))
     likeliest = lots.agg(F.min_by("earlier", "gap").alias("earlier")).select("earlier", "later")
-    found = materialize(_verified(likeliest, strings, max_edits))
+    found = materialize(_verified(likeliest, strings, budget))
     settled = found.selectExpr("later AS id", "true AS settled").distinct()
     rest = _candidates(lookup_join(tiled.drop("settled"), settled, "id", "left", found.count()), max_edits)
-    return found.union(_verified(rest.drop("gap").distinct(), strings, max_edits))
+    return found.union(_verified(rest.drop("gap").distinct(), strings, budget))
 
 
 def banded_distance(one: str, other: str, max_edits: int) -> Column:
@@ -82,35 +102,41 @@ def banded_distance(one: str, other: str, max_edits: int) -> Column:
     return F.expr(let(f"{scan}.distance", a=_code_points(one), b=_code_points(other)))
 
 
-def _probes(max_edits: int) -> list[tuple[int, int, int]]:
-    """Each ``(shorter_by, segment, shift)`` at which a string looks for a segment; its own come first.
+def _probes(budgets: range) -> list[tuple[int, int, int, int]]:
+    """Each ``(edits, shorter_by, segment, shift)`` at which a string may probe; its own segments first.
 
     Some surviving segment has no more edits before it than segments, and likewise after it. That
     bounds its shift from both ends of the string.
     """
-    segments = range(max_edits + 1)
     probes = [
-        (shorter_by, segment, shift)
-        for shorter_by in segments
-        for segment in segments
+        (edits, shorter_by, segment, shift)
+        for edits in budgets
+        for shorter_by in range(edits + 1)
+        for segment in range(edits + 1)
         for shift in range(-segment, segment + 1)
-        if abs(shift - shorter_by) <= max_edits - segment
+        if abs(shift - shorter_by) <= edits - segment
     ]
-    return sorted(probes, key=lambda probe: (probe[0], probe[2]) != (0, 0))
+    return sorted(probes, key=lambda probe: (probe[1], probe[3]) != (0, 0))
 
 
-def _postings_that_meet(lines: DataFrame, max_edits: int) -> DataFrame:
-    """``(digest, key, indexed)`` for each key under which one string is indexed and a second one probes."""
+def _postings_that_meet(lines: DataFrame, budget: _EditBudget) -> DataFrame:
+    """``(digest, key, indexed)`` for each key under which one string is indexed and a second one probes.
 
-    def key(shorter_by: int, segment: int, shift: int) -> str:
-        length = f"(length - {shorter_by})"
-        start, stop = (f"int({length} * {edge}L div {max_edits + 1})" for edge in (segment, segment + 1))
-        return f"xxhash64({length}, {segment}, substr(line, {start} + {shift + 1}, {stop} - {start}))"
+    The index of each length has the segments that the edits of that length call for.
+    """
 
-    keys = f"array({', '.join(key(*probe) for probe in _probes(max_edits))}) AS keys"
-    keyed = materialize(lines.withColumn("length", F.length("line")).selectExpr("digest", keys).distinct())
-    postings = keyed.selectExpr("digest", "posexplode(keys) AS (probe, key)").selectExpr(
-        "digest", "key", f"probe <= {max_edits} AS indexed"
+    def key(edits: int, shorter_by: int, segment: int, shift: int) -> str:
+        length = f"(length - {shorter_by})"
+        start, stop = (f"int({length} * {edge}L div {edits + 1})" for edge in (segment, segment + 1))
+        hashed = f"xxhash64({length}, {segment}, substr(line, {start} + {shift + 1}, {stop} - {start}))"
+        return f"if({budget.at(length)} = {edits}, {hashed}, NULL)"
+
+    probes = _probes(range(1 if budget.length_per_edit else budget.most, budget.most + 1))
+    keys = f"array_compact(array({', '.join(key(*probe) for probe in probes)})) AS keys"
+    measured = lines.withColumn("length", F.length("line"))
+    keyed = materialize(measured.selectExpr("digest", f"{budget.at('length')} AS edits", keys).distinct())
+    postings = keyed.selectExpr("digest", "edits", "posexplode(keys) AS (probe, key)").selectExpr(
+        "digest", "key", "probe <= edits AS indexed"
     )
     met = postings.groupBy("key").agg(F.expr("bool_or(indexed) AND count(*) > 1 AS met")).where("met")
     return lookup_join(postings, met.select("key"), "key")
@@ -163,15 +189,16 @@ def _candidates(tiled: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _verified(candidates: DataFrame, strings: DataFrame, max_edits: int) -> DataFrame:
+def _verified(candidates: DataFrame, strings: DataFrame, budget: _EditBudget) -> DataFrame:
     """The pairs of digests whose strings are within the edits, as pairs of ids."""
     pairs = candidates = materialize(candidates)
     for side in ("earlier", "later"):
         texts = strings.selectExpr(f"digest AS {side}", f"id AS {side}_id", f"line AS {side}_line")
         pairs = salted_join(pairs, texts, side, counts=candidates.groupBy(side).count())
-    distance = evaluated_once(banded_distance("earlier_line", "later_line", max_edits)).alias("distance")
-    measured = pairs.select(F.col("earlier_id").alias("earlier"), F.col("later_id").alias("later"), distance)
-    return measured.where(f"distance <= {max_edits}")
+    distance = evaluated_once(banded_distance("earlier_line", "later_line", budget.most)).alias("distance")
+    allowed = budget.at("least(length(earlier_line), length(later_line))")
+    near = pairs.select("*", distance).where(f"distance <= {allowed}")
+    return near.selectExpr("earlier_id AS earlier", "later_id AS later", "distance")
 
 
 def _projections(max_edits: int) -> Column:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.operators.joins import lookup_join
+from postlytics.operators.joins import sparse_lookup_join
 
 
 def let(body: str, /, **bindings: str) -> str:
@@ -40,6 +40,6 @@ def without_repeats(docs: DataFrame, keys: DataFrame) -> DataFrame:
     Only the rows that do repeat are shuffled.
     """
     repeated = keys.groupBy("document").count().where("count > 1")
-    rows = lookup_join(packed(docs, document_key()), repeated, "document", "left")
+    rows = sparse_lookup_join(packed(docs, document_key()), repeated, "document", "left")
     once_each = rows.where("count > 1").dropDuplicates(["document"])
     return rows.where("count IS NULL").union(once_each).select("row.*")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postlytics.functions.values import evaluated_once, sql_string
 from postlytics.llm.edit_join import similar_pairs
 from postlytics.llm.expressions import document_key, let, packed
-from postlytics.operators.joins import lookup_join
+from postlytics.operators.joins import lookup_join, sparse_lookup_join
 from postlytics.sources.workspace import materialize
 
 _NEWLINE = sql_string("\n")
@@ -14,14 +14,14 @@ _MARGINS = " \t\r"
 
 
 def deduplicate_lines(
-    docs: DataFrame, max_edits: int = 2, min_length: int = 10, min_edited_length: int = 20
+    docs: DataFrame, max_edits: int = 2, min_length: int = 10, length_per_edit: int = 10
 ) -> DataFrame:
     """Cut from each ``text`` the lines for which an equal or similar line stands earlier in the corpus.
 
     Adds the numbers of those lines, from 0, as ``removed_lines``. Lines end at a line feed and are
-    compared whole, by a 64-bit hash, without the blanks at their ends. Two are similar if they are at
-    most ``max_edits`` apart and both have ``min_edited_length`` characters. A line without any letter or
-    digit stays if it is under ``min_length``, because blank lines and brackets are layout, not content.
+    compared whole, by a 128-bit hash, without the blanks at their ends. Two are similar if they are at most
+    ``max_edits`` apart, and the shorter has ``length_per_edit`` characters for each edit. A line without any
+    letter or digit stays if it is under ``min_length``, because blank lines and brackets are layout.
 
     The corpus is ordered by ``doc_id``, nulls first, and different texts under one id by their hash.
     Every row is returned. Rows equal in id and text are one document and get the same result. A null
@@ -36,8 +36,8 @@ def deduplicate_lines(
     lines = lines.where(F.expr(_at_least(min_length)) | F.col("line").rlike(r"[\p{L}\p{N}]"))
     removed = _later_copies(lines)
     if max_edits:
-        editable = lines.where(_at_least(min_edited_length))
-        removed = removed.union(similar_pairs(editable, max_edits, every_pair=False).select("later"))
+        similar = similar_pairs(lines, max_edits, every_pair=False, length_per_edit=length_per_edit)
+        removed = removed.union(similar.select("later"))
     cuts = removed.groupBy("id.document").agg(F.expr("sort_array(collect_set(id.number)) AS cuts"))
 
     remaining = let(
@@ -46,13 +46,13 @@ def deduplicate_lines(
     )
     row = F.col("row").withField("text", F.expr(f"if(cuts IS NULL, row.text, {remaining})"))
     row = row.withField("removed_lines", F.expr("coalesce(cuts, array())"))
-    rows = lookup_join(packed(docs, document_key()), cuts, "document", "left")
+    rows = sparse_lookup_join(packed(docs, document_key()), cuts, "document", "left")
     return rows.select(row.alias("row")).select("row.*")
 
 
 def _later_copies(lines: DataFrame) -> DataFrame:
     """The ``id`` of every occurrence of a line but its first."""
-    places = materialize(lines.select("id", F.xxhash64("line").alias("digest")))
+    places = materialize(lines.selectExpr("id", "struct(xxhash64(line), xxhash64(1, line)) AS digest"))
     firsts = places.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     return lookup_join(places, firsts.drop("n"), "digest").where("id != first").select("id")
 

@@ -50,14 +50,22 @@ def test_the_banded_distance_is_exact_within_its_band(spark, strings, distances,
         assert min(found, max_edits + 1) == min(expected, max_edits + 1)
 
 
-@pytest.mark.parametrize(("max_edits", "huge"), [(1, False), (2, True), (4, False)])
-def test_the_join_equals_all_pairs(request, spark, monkeypatch, strings, distances, max_edits, huge):
+@pytest.mark.parametrize(
+    ("max_edits", "per_edit", "huge"), [(1, 0, False), (2, 0, True), (4, 0, False), (3, 4, False)]
+)
+def test_the_join_equals_all_pairs(
+    request, spark, monkeypatch, strings, distances, max_edits, per_edit, huge
+):
     if huge:
         request.getfixturevalue("as_if_huge")
         monkeypatch.setattr(edit_join, "TILE_STRINGS", 4)
     lines = small_table(spark, list(enumerate([*strings, *strings[:20], None])), "id int, line string")
-    expected = [(*pair, distance) for pair, distance in distances.items() if distance <= max_edits]
-    assert sorted(similar_pairs(lines, max_edits).collect()) == expected
+    expected = [
+        (i, j, distance)
+        for (i, j), distance in distances.items()
+        if distance <= max_edits and distance * per_edit <= min(len(strings[i]), len(strings[j]))
+    ]
+    assert sorted(similar_pairs(lines, max_edits, length_per_edit=per_edit).collect()) == expected
 
 
 def test_one_partner_suffices_and_no_string_that_has_one_is_missed(spark, strings, distances):
@@ -74,7 +82,7 @@ def test_only_the_first_of_similar_lines_stays(spark, at_any_size):
     long_line = prose("long", 4_000)
     rows = [
         (None, f"}}\n\n{footer}\nShort line 1"),
-        (1, f"{own[0]}\n  {footer}\r\n}}\n\n{own[0]}\nShort line 1\nShort line 2\n"),
+        (1, f"{own[0]}\n  {footer}\r\n}}\n\n{own[0]}\nShort line 1\nShort line 2\nShort line 34\n"),
         (2, f"Subscribe to your newsletter today!\n{own[1]}\nSubscribe to a newsletter today"),
         (3, footer),
         (4, f"{own[2]}\n{long_line}"),
@@ -87,7 +95,7 @@ def test_only_the_first_of_similar_lines_stays(spark, at_any_size):
     assert result.columns == ["doc_id", "text", *CLASHING, "removed_lines"]
     assert result.orderBy("doc_id").select("text", "removed_lines").collect() == [
         (rows[0][1], []),
-        (f"{own[0]}\n}}\n\nShort line 2\n", [1, 4, 5]),
+        (f"{own[0]}\n}}\n\nShort line 34\n", [1, 4, 5, 6]),
         (f"{own[1]}\nSubscribe to a newsletter today", [0]),
         ("", [0]),
         *[(rows[4][1], [])] * 2,
@@ -121,3 +129,22 @@ def test_the_job_leaves_no_line_twice_and_keeps_the_unique_ones(spark, small_dir
     assert len(after) == len(set(after)) == len(before) - sum(row.n_removed_lines for row in result.values())
     for lost in set(before) - set(after):
         assert any(0 < edit_distance(lost, line) <= 2 for line in before if abs(len(line) - len(lost)) <= 2)
+
+
+def test_the_job_equals_comparing_each_line_with_all_earlier_ones(spark, tmp_path):
+    generator = random.Random(1)
+    lines = [
+        mutated(prose(seed := generator.randrange(9), seed % 4 + 1), n % 3, generator).strip()
+        for n in range(120)
+    ]
+    documents(spark, ["\n".join(lines[n : n + 4]) for n in range(0, 120, 4)]).write.parquet(
+        str(tmp_path / "documents.parquet")
+    )
+    expected = [
+        line
+        for n, line in enumerate(lines)
+        if all(edit_distance(line, other) > min(2, len(line) // 10, len(other) // 10) for other in lines[:n])
+    ]
+    result = jobs.deduplicated_lines(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [line for row in result for line in row.text.splitlines()] == expected
+    assert len(expected) < len(set(lines)) - 10
