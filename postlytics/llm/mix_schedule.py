@@ -3,7 +3,7 @@
 All randomness is a function of a seed and a position, so any task can work out any part of the schedule.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import islice
@@ -16,18 +16,22 @@ from postlytics.llm.arrays import offsets_of, scramble
 # Shards are drawn in runs of this many. Runs are drawn in the same way, and then worked out in parallel.
 SHARDS_PER_RUN = 256
 
+# The draws of one source are worked out in parts of this many.
+DRAWS_AT_ONCE = 2**16
 
-def capped_targets(
-    sizes: Sequence[int], weights: Sequence[float], total: float, max_epochs: int
-) -> list[Fraction]:
-    """Share ``total`` by weight, and reshare what exceeds ``max_epochs`` times a source's size."""
-    targets, budget = [Fraction(0)] * len(sizes), Fraction(total)
-    wanted = {number: Fraction(weight) for number, weight in enumerate(weights) if weight > 0}
-    weight_left = sum(wanted.values())
-    for number in sorted(wanted, key=lambda number: sizes[number] / wanted[number]):
-        targets[number] = min(budget * wanted[number] / weight_left, Fraction(max_epochs * sizes[number]))
-        budget, weight_left = budget - targets[number], weight_left - wanted[number]
-    return targets
+
+def tokens_per_weight(total: Fraction, capped_at: Callable[[float], tuple[int, Fraction]]) -> float:
+    """The tokens for each unit of weight, once what exceeds the sources' caps has been reshared.
+
+    For such a rate, ``capped_at`` gives the sum of the caps that it exceeds and the weight of all other
+    sources. This is Newton's method on a concave, piecewise linear function, so it needs few steps.
+    """
+    rate = 0.0
+    while True:
+        capped, weight_left = capped_at(rate)
+        if not weight_left or (reshared := float((total - capped) / weight_left)) <= rate:
+            return rate
+        rate = reshared
 
 
 def multinomial_parts(
@@ -67,27 +71,47 @@ def permute(indexes: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.ndar
     return values.astype(np.int64)
 
 
+def drawn_blocks(batches: Iterator[pa.RecordBatch], block_tokens: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """The source, ``block`` and ``length`` that each ``draw`` from each ``pool`` takes.
+
+    An input row stands for the draws of one source from ``start`` on. In each epoch a source gives its full
+    blocks in a new permutation, and then its short one.
+    """
+    for batch in batches:
+        counts = np.minimum(batch["draws"].to_numpy() - batch["start"].to_numpy(), DRAWS_AT_ONCE)
+        bounds = offsets_of(counts)
+        for first in range(0, bounds[-1], DRAWS_AT_ONCE):
+            numbers = np.arange(first, min(first + DRAWS_AT_ONCE, bounds[-1]))
+            rows = np.searchsorted(bounds, numbers, "right") - 1
+            of = {name: batch[name].to_numpy()[rows] for name in batch.column_names}
+            draw, size = of["start"] + numbers - bounds[rows], of["source_size"]
+            epoch, place = np.divmod(draw, -(-size // block_tokens))
+            keys = scramble(scramble((of["source_number"] << 20 | epoch).astype(np.uint64)) + np.uint64(seed))
+            in_epoch = np.minimum(size, of["wanted"] - epoch * size)
+            yield pa.record_batch(
+                {
+                    "pool": of["pool"],
+                    "draw": of["draws_before"] + draw,
+                    "source_number": of["source_number"],
+                    "block": permute(place, size // block_tokens, keys),
+                    "length": np.minimum(in_epoch - place * block_tokens, block_tokens),
+                }
+            )
+
+
 @dataclass(frozen=True)
 class Schedule:
-    """Takes ``wanted`` tokens from sources of the given ``sizes``, in blocks, and deals them into shards."""
+    """Deals so many ``draws`` from each pool of ``pool_size`` sources to the slots of the shards.
 
-    sizes: np.ndarray
-    wanted: np.ndarray
-    block_tokens: int
+    A pool of several sources takes its draws in a pseudorandom order, which divides its count in a shard
+    among them as further multinomial draws from their quotas would.
+    """
+
+    draws: np.ndarray
+    pool_size: int
     shard_blocks: int
     seed: int
 
-    @property
-    def blocks(self) -> np.ndarray:
-        """How many blocks each source has. Its last one may be short."""
-        return -(-self.sizes // self.block_tokens)
-
-    @property
-    def draws(self) -> np.ndarray:
-        """How many slots each source fills."""
-        epochs, rest = np.divmod(self.wanted, np.maximum(self.sizes, 1))
-        return epochs * self.blocks - (-rest // self.block_tokens)
-
     @property
     def runs(self) -> int:
         """How many runs of shards there are."""
@@ -104,19 +128,9 @@ class Schedule:
                     yield self._shard(shard, before_run + before, counts)
 
     def _shard(self, shard: int, before: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        """In each epoch a source gives its full blocks in a new permutation, and then its short one."""
-        source = np.repeat(np.arange(len(counts)), counts)
-        draw = before[source] + np.arange(len(source)) - offsets_of(counts)[source]
-        epoch, place = np.divmod(draw, self.blocks[source])
-        size = self.sizes[source]
-        keys = scramble(scramble((source << 32 | epoch).astype(np.uint64)) + np.uint64(self.seed))
-        in_epoch = np.minimum(size, self.wanted[source] - epoch * size)
-        return pa.record_batch(
-            {
-                "shard": np.full(len(source), shard),
-                "slot": np.random.default_rng([self.seed, 2, shard]).permutation(len(source)),
-                "source_number": source,
-                "block": permute(place, size // self.block_tokens, keys),
-                "length": np.minimum(in_epoch - place * self.block_tokens, self.block_tokens),
-            }
-        )
+        pool = np.repeat(np.arange(len(counts)), counts)
+        draw = before[pool] + np.arange(len(pool)) - offsets_of(counts)[pool]
+        if self.pool_size > 1:
+            draw = permute(draw, self.draws[pool], scramble(~pool.astype(np.uint64)) + np.uint64(self.seed))
+        slot = np.random.default_rng([self.seed, 2, shard]).permutation(len(pool))
+        return pa.record_batch({"shard": np.full(len(pool), shard), "slot": slot, "pool": pool, "draw": draw})

@@ -1,28 +1,31 @@
 """Mix the sources of a corpus to target weights, as shards of fixed-length blocks of tokens.
 
 Each source's documents are shuffled and laid end to end, and that stream is cut into blocks. A
-:class:`~.mix_schedule.Schedule` names the source and the block index for every slot of every shard, and
-a join on the index fills the slots. All of this runs on sizes alone; texts move once, at the very end.
+``Schedule`` draws a source for every slot of every shard, :func:`~.mix_schedule.drawn_blocks` names the block
+index of every draw, and a join on the index fills the slots. All of this runs on sizes alone; texts move
+once, at the very end. Sources stay in a table, so there may be as many as there are hosts on the web.
 Tokens are words here: runs of anything but ASCII white space.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import cycle
+from fractions import Fraction
+from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postlytics.functions.values import sql_string
+from postlytics.functions.values import constant, sql_string
 from postlytics.llm.expressions import document_key, let, stretch, without_repeats
-from postlytics.llm.mix_schedule import Schedule, capped_targets
+from postlytics.llm.mix_schedule import DRAWS_AT_ONCE, Schedule, drawn_blocks, tokens_per_weight
 from postlytics.operators.joins import lookup_join
+from postlytics.operators.ranking import with_position
 from postlytics.sources.tables import small_table
 from postlytics.sources.workspace import materialize
 
-# Bounds the table of sources, which is collected and broadcast.
-MOST_SOURCES = 100_000
+# A shard draws from at most this many pools, whose quotas are collected. Further sources share a pool.
+POOLS = 4_096
 
 # A word with the white space after it, so that tokens put together again keep the text's layout.
 _TOKEN = sql_string(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*")
@@ -80,7 +83,7 @@ class Mix:
 
 def mix_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, float],
+    weights: Mapping[str | None, float] | DataFrame,
     share: float = 1.0,
     max_epochs: int = 3,
     block_tokens: int = 2048,
@@ -89,6 +92,7 @@ def mix_sources(
 ) -> Mix:
     """Plan a mix of ``share`` times all tokens, in which each ``source`` has its weight.
 
+    ``weights`` is a mapping, or a table of ``source`` and ``weight``; they count to 18 decimal places.
     No source is used more than ``max_epochs`` times; what that leaves over is reshared by weight. Each
     source meets its target to the token, and its tokens are all used equally often, give or take once.
     Only a source's last block, and the last one taken from it, can be short. The result depends on the
@@ -97,9 +101,12 @@ def mix_sources(
     The null source is a source like any other, and one without a weight is not used. A null text has
     size 0. Every row counts, also repeats and rows without id. Other columns are ignored.
     """
-    if min(max_epochs, block_tokens, shard_blocks) < 1 or min([share, seed, *weights.values()]) < 0:
-        raise ValueError("Sizes and epochs must be positive, and share, seed and weights not negative.")
     spark = docs.sparkSession
+    if isinstance(weights, Mapping):
+        weights = small_table(spark, list(weights.items()), "source string, weight double")
+    is_negative = min(share, seed) < 0 or not weights.where("weight < 0").isEmpty()
+    if min(max_epochs, block_tokens, shard_blocks) < 1 or is_negative:
+        raise ValueError("Sizes and epochs must be positive, and share, seed and weights not negative.")
     sized = materialize(
         docs.select(
             document_key(), F.col("source").cast("string"), F.expr(f"bigint(size({_TOKENS})) AS size")
@@ -107,25 +114,10 @@ def mix_sources(
         .groupBy("document", "source", "size", F.spark_partition_id().alias("partition"))
         .agg(F.count("*").alias("copies"))
     )
-    sources = _in_order(
-        sized.groupBy("source").agg(F.expr("sum(size * copies) AS size"), F.expr("sum(copies) AS n"))
-    )
-    sizes = [row.size for row in sources]
-    targets = capped_targets(
-        sizes, [weights.get(row.source, 0) for row in sources], share * sum(sizes), max_epochs
-    )
-    plan = small_table(
-        spark,
-        [(row.source, number, row.size, float(targets[number]), row.n) for number, row in enumerate(sources)],
-        "name string, source_number bigint, source_size bigint, target double, source_rows bigint",
-    )
-    layout = materialize(_lay_out(sized.join(F.broadcast(plan), F.expr("source <=> name")), seed))
-
-    wanted = np.array([round(target) for target in targets], np.int64)
-    schedule = Schedule(np.array(sizes, np.int64), wanted, block_tokens, shard_blocks, seed)
-    slots = spark.range(schedule.runs).mapInArrow(
-        schedule.slots, "shard bigint, slot bigint, source_number bigint, block bigint, length bigint"
-    )
+    plan, sources = _targets(sized, weights, share, max_epochs)
+    keyed = sized.withColumn("name", F.struct("source"))
+    layout = materialize(_lay_out(lookup_join(keyed, plan, "name", size=sources), seed))
+    slots = _slots(plan, -(-sources // POOLS), block_tokens, shard_blocks, seed)
     covered = f"explode(sequence(offset div {block_tokens}, (offset + size - 1) div {block_tokens}))"
     placements = (
         layout.where("size > 0")
@@ -139,17 +131,79 @@ def mix_sources(
     return Mix(layout, placements)
 
 
-def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> dict[str | None, float]:
-    """Give the sources, by code point and with null last, the weights of a repeating pattern."""
-    sources = _in_order(docs.select(F.col("source").cast("string")).distinct())
-    return {row.source: weight for row, weight in zip(sources, cycle(pattern))}
+def repeating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
+    """Give each ``source``, by code point and with null last, its ``weight`` from a repeating pattern."""
+    sources, _ = _numbered(docs.select(F.col("source").cast("string")).distinct())
+    weight = F.get(
+        constant(list(pattern), "array<double>"), (F.col("source_number") % len(pattern)).cast("int")
+    )
+    return sources.select("source", weight.alias("weight"))
+
+
+def _numbered(sources: DataFrame) -> tuple[DataFrame, int]:
+    return with_position(sources, [F.asc_nulls_last("source")], "source_number")
+
+
+def _targets(sized: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> tuple[DataFrame, int]:
+    """Each source's number, size, rows and ``target``, under a non-null ``name``, and their count."""
+    weighted = sized.unionByName(
+        weights.selectExpr("string(source) AS source", "weight"), allowMissingColumns=True
+    )
+    measured = weighted.groupBy("source").agg(
+        F.expr("sum(size * copies) AS source_size"),
+        F.expr("sum(copies) AS source_rows"),
+        # Decimals add up alike in any order, so reruns agree.
+        F.expr("coalesce(sum(CAST(weight AS decimal(38, 18))), 0) AS weight"),
+    )
+    sources, count = _numbered(measured.where("source_rows > 0"))
+    cap = F.col("source_size") * max_epochs
+
+    def capped_at(rate: float) -> tuple[int, Fraction]:
+        over = F.col("weight") * rate > cap
+        sums = F.sum(F.when(over, cap)), F.sum(F.when(~over, F.col("weight")))
+        capped, weight_left = sources.select(*sums).first()
+        return capped or 0, Fraction(weight_left or 0)
 
+    total = Fraction(share) * (sources.select(F.sum("source_size")).first()[0] or 0)
+    target = F.least(F.col("weight") * tokens_per_weight(total, capped_at), cap).alias("target")
+    name = F.struct("source").alias("name")
+    return sources.select(name, "source_number", "source_size", "source_rows", target), count
 
-def _in_order(sources: DataFrame) -> list[Row]:
-    rows = sources.limit(MOST_SOURCES + 1).collect()
-    if len(rows) > MOST_SOURCES:
-        raise ValueError(f"A mix takes at most {MOST_SOURCES} sources.")
-    return sorted(rows, key=lambda row: (row.source is None, row.source))
+
+def _slots(plan: DataFrame, pool_size: int, block_tokens: int, shard_blocks: int, seed: int) -> DataFrame:
+    """The ``source_number``, ``block`` and ``length`` for each ``slot`` of each ``shard``."""
+
+    def blocks(tokens: str) -> str:
+        return f"(({tokens} + {block_tokens - 1}) div {block_tokens})"
+
+    needed = f"wanted div source_size * {blocks('source_size')} + {blocks('wanted % source_size')}"
+    quotas = (
+        plan.selectExpr("source_number", "source_size", "bigint(rint(target)) AS wanted")
+        .where("wanted > 0")
+        .withColumn("draws", F.expr(needed))
+        .withColumn("pool", F.expr(f"source_number div {max(pool_size, 1)}"))
+    )
+    of_pools = dict(quotas.groupBy("pool").sum("draws").collect())
+    draws = np.array([of_pools.get(pool, 0) for pool in range(max(of_pools, default=0) + 1)])
+    schedule = Schedule(draws, pool_size, shard_blocks, seed)
+    slots = plan.sparkSession.range(schedule.runs).mapInArrow(
+        schedule.slots, "shard bigint, slot bigint, pool bigint, draw bigint"
+    )
+    taken = (
+        quotas.withColumn("draws_before", _total_before("draws", ["pool"], "source_number"))
+        .withColumn("start", F.expr(f"explode(sequence(0L, draws - 1, {DRAWS_AT_ONCE}))"))
+        .repartition(plan.sparkSession.sparkContext.defaultParallelism, "source_number", "start")
+        .mapInArrow(
+            partial(drawn_blocks, block_tokens=block_tokens, seed=seed),
+            "pool bigint, draw bigint, source_number bigint, block bigint, length bigint",
+        )
+    )
+    return slots.hint("merge").join(taken, ["pool", "draw"]).drop("pool", "draw")
+
+
+def _total_before(column: str, group: Sequence[str], *order: str) -> Column:
+    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(column).over(earlier), F.lit(0))
 
 
 def _lay_out(sized: DataFrame, seed: int) -> DataFrame:
@@ -158,13 +212,8 @@ def _lay_out(sized: DataFrame, seed: int) -> DataFrame:
     A source of n rows is dealt into the square root of n buckets, so neither the running sum within a
     bucket nor the one over the buckets grows large.
     """
-
-    def total_before(column: str, group: Sequence[str], *order: str):
-        earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(column).over(earlier), F.lit(0))
-
     rows = (
-        sized.withColumn("first_copy", total_before("copies", ["document", "source_number"], "partition"))
+        sized.withColumn("first_copy", _total_before("copies", ["document", "source_number"], "partition"))
         .repartition("document", "partition")
         .withColumn("copy", F.expr("explode(sequence(first_copy, first_copy + copies - 1))"))
         .withColumn("lot", F.xxhash64("document", "copy", F.lit(seed)))
@@ -172,8 +221,8 @@ def _lay_out(sized: DataFrame, seed: int) -> DataFrame:
     )
     bucket = ["source_number", "bucket"]
     buckets = rows.groupBy(*bucket).agg(F.sum("size").alias("size"))
-    starts = buckets.select(*bucket, total_before("size", ["source_number"], "bucket").alias("start"))
-    offset = F.col("start") + total_before("size", bucket, "lot", "document", "copy")
+    starts = buckets.select(*bucket, _total_before("size", ["source_number"], "bucket").alias("start"))
+    offset = F.col("start") + _total_before("size", bucket, "lot", "document", "copy")
     return rows.join(starts, bucket).select(
         "document", "size", "source", "source_number", "source_size", "target", offset.alias("offset")
     )

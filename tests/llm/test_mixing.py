@@ -1,4 +1,5 @@
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -6,8 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from postlytics.llm import jobs, tables
-from postlytics.llm.mix_schedule import Schedule, capped_targets, multinomial_parts, permute
+from postlytics.llm import jobs, mixing, tables
+from postlytics.llm.mix_schedule import Schedule, drawn_blocks, multinomial_parts, permute, tokens_per_weight
 from postlytics.llm.mixing import mix_sources, repeating_weights
 from tests.compare import rows_of
 from tests.llm.corpora import documents
@@ -29,9 +30,15 @@ def by_resharing(sizes, weights):
 @given(st.lists(st.tuples(st.integers(0, 1000), st.integers(1, 9)), min_size=1))
 def test_targets_equal_repeated_resharing(sources):
     sizes, weights = zip(*sources, strict=True)
-    assert list(
-        map(float, capped_targets(sizes, weights, sum(sizes), 3))
-    ) == pytest.approx(by_resharing(sizes, weights))
+
+    def capped_at(rate):
+        capped = sum(3 * size for size, weight in sources if rate * weight > 3 * size)
+        return capped, sum(weight for size, weight in sources if rate * weight <= 3 * size)
+
+    rate = tokens_per_weight(Fraction(sum(sizes)), capped_at)
+    assert [
+        min(rate * weight, 3 * size) for size, weight in sources
+    ] == pytest.approx(by_resharing(sizes, weights))
 
 
 @settings(deadline=None)
@@ -51,9 +58,12 @@ def test_parts_vary_as_multinomial_draws_but_add_up_exactly():
 
 
 def test_runs_worked_out_apart_fit_together():
-    schedule = Schedule(np.array([1003, 0, 4000]), np.array([3009, 0, 1001]), 2, 3, seed=1)
+    schedule = Schedule(np.array([1506, 0, 501]), pool_size=1, shard_blocks=3, seed=1)
     runs = [pa.record_batch({"id": [run]}) for run in range(schedule.runs)]
-    slots = pa.Table.from_batches(schedule.slots(iter(runs))).to_pandas()
+    quotas = {"source_size": [1003, 4000], "wanted": [3009, 1001], "draws": [1506, 501]}
+    places = {"source_number": [0, 2], "pool": [0, 2], "draws_before": [0, 0], "start": [0, 0]}
+    blocks = pa.Table.from_batches(drawn_blocks([pa.record_batch(quotas | places)], block_tokens=2, seed=1))
+    slots = pa.Table.from_batches(schedule.slots(iter(runs))).join(blocks, ["pool", "draw"]).to_pandas()
     assert len(runs) > 2
     assert not slots.duplicated(["shard", "slot"]).any()
     assert slots.groupby("source_number")["length"].sum().to_dict() == {0: 3009, 2: 1001}
@@ -76,7 +86,11 @@ def rows():
 WEIGHTS = {"big": 1, "long": 2, "tiny": 5, None: 1, "blank": 1}
 
 
-def test_sources_meet_their_targets_and_blocks_hold_the_words(spark, rows, at_any_size):
+@pytest.mark.parametrize("huge", [False, True])
+def test_sources_meet_their_targets_and_blocks_hold_the_words(request, spark, monkeypatch, rows, huge):
+    if huge:
+        request.getfixturevalue("as_if_huge")
+        monkeypatch.setattr(mixing, "POOLS", 2)
     docs = documents(spark, rows, SOURCED)
     mix = mix_sources(docs, WEIGHTS, block_tokens=16, shard_blocks=10)
     usage, blocks = mix.usage().collect(), mix.blocks(docs).collect()
@@ -114,7 +128,18 @@ def test_only_the_seed_changes_a_mix(spark, rows):
 
 def test_weights_repeat_by_code_point_with_null_last(spark):
     docs = documents(spark, [(0, "", source) for source in (None, "a", "😀", "Z", "￿", "a")], SOURCED)
-    assert repeating_weights(docs, (5, 2, 1)) == {"Z": 5, "a": 2, "￿": 1, "😀": 5, None: 2}
+    assert dict(repeating_weights(docs, (5, 2, 1)).collect()) == {"Z": 5, "a": 2, "￿": 1, "😀": 5, None: 2}
+
+
+def test_every_one_of_very_many_sources_meets_its_target(spark):
+    sources = 100_001
+    docs = spark.range(sources).selectExpr(
+        "id AS doc_id", "repeat('w ', id % 7 + 1) AS text", "lpad(id, 6, '0') AS source"
+    )
+    usage = mix_sources(docs, repeating_weights(docs, (5, 2, 1))).usage().toArrow().sort_by("doc_id")
+    targets = by_resharing([n % 7 + 1 for n in range(sources)], [5, 2, 1] * sources)
+    np.testing.assert_allclose(usage["target"], targets)
+    assert usage["taken"].to_pylist() == list(map(round, targets))
 
 
 def test_an_empty_table(spark):
