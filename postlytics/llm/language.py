@@ -6,7 +6,7 @@ per language, Spark sums the vectors, and the matrix of log-probabilities is bro
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -73,13 +73,13 @@ class LanguageModel:
 def train(docs: DataFrame, features: Features = Features(), smoothing: float = 0.1) -> LanguageModel:
     """Learn from the whole ``text`` of every row that has both a text and a ``lang``, repeats included.
 
-    Without such rows the model knows no language. More than ``MOST_WEIGHTS`` weights are refused.
+    Without such rows the model knows no language. With so many languages that it would have over
+    ``MOST_WEIGHTS`` weights, it gets fewer buckets than ``features`` asks for.
     """
     examples = docs.select(F.col("lang").cast("string"), "text").dropna()
-    most_languages = MOST_WEIGHTS // features.buckets
-    sizes = dict(sorted(examples.groupBy("lang").count().limit(most_languages + 1).collect()))
-    if len(sizes) > most_languages:
-        raise ValueError(f"A model of {features.bits} bits holds at most {most_languages} languages.")
+    sizes = dict(sorted(examples.groupBy("lang").count().collect()))
+    affordable_bits = (MOST_WEIGHTS // max(len(sizes), 1)).bit_length() - 1
+    features = replace(features, bits=max(min(features.bits, affordable_bits), 1))
     numbers = {language: number for number, language in enumerate(sizes)}
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
