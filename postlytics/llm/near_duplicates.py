@@ -24,7 +24,7 @@ from postlytics.llm.arrays import bound_arrow_batches
 from postlytics.llm.expressions import document_key, let, packed, without_repeats
 from postlytics.llm.shingles import Shingling
 from postlytics.operators.graph import connected_components, forest_roots
-from postlytics.operators.joins import lookup_join, salted_join
+from postlytics.operators.joins import lookup_join, salted_join, sparse_lookup_join
 from postlytics.sources.workspace import leaves_only_its_result, materialize
 
 # The chance that the sketches hide a pair which is exactly at the threshold. It falls fast above it.
@@ -56,13 +56,47 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, sketch_size: int = 128
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.8,
+    sketch_size: int = 128,
+    uncut: DataFrame | None = None,
 ) -> DataFrame:
-    """The unchanged rows that :func:`near_duplicate_groups` keeps. Rows equal in id and text stay once."""
-    groups = _groups(docs, shingle_words, threshold, sketch_size)
+    """The unchanged rows that :func:`near_duplicate_groups` keeps. Rows equal in id and text stay once.
+
+    Removing repeated lines leaves of a near copy just the lines in which it differs. If ``docs`` has been
+    through that, give the corpus as it was before as ``uncut``: rows whose whole texts were in one group
+    there are then in one group too, of which the smallest id in ``docs`` stays.
+    """
+    settings = shingle_words, threshold, sketch_size
+    known = None if uncut is None else _links_before_cuts(docs, uncut, _groups(uncut, *settings))
+    groups = _groups(docs, *settings, known)
     dropped = groups.where("NOT kept").select("doc_id").distinct()
-    kept = lookup_join(packed(docs, "doc_id"), dropped, "doc_id", "left_anti").select("row.*")
-    return without_repeats(kept, groups.where("kept"))
+    kept = sparse_lookup_join(
+        packed(docs, F.expr("bigint(doc_id) AS doc_id")), dropped, "doc_id", "left_anti"
+    )
+    return without_repeats(kept.select("row.*"), groups.where("kept"))
+
+
+def _links_before_cuts(docs: DataFrame, uncut: DataFrame, groups: DataFrame) -> DataFrame:
+    """Link the rows of ``docs`` that were cut from texts of one group.
+
+    A row counts as cut from a text if it has that text's id, and opens with one of its lines.
+    """
+    members = groups.where("NOT kept").withColumn("doc_id", F.explode(F.array("doc_id", "component_id")))
+    hashed = "transform(split(text, chr(10)), line -> xxhash64(line)) AS lines"
+    texts = uncut.selectExpr("bigint(doc_id) AS doc_id", hashed)
+    origins = (
+        sparse_lookup_join(texts, members.select("doc_id", "component_id").distinct(), "doc_id")
+        .selectExpr("*", "explode(lines) AS line")
+        .selectExpr("struct(doc_id, line) AS opening", "component_id")
+    )
+    first_line = "xxhash64(substring_index(text, chr(10), 1)) AS line"
+    openings = docs.selectExpr(f"struct(bigint(doc_id) AS doc_id, {first_line}) AS opening")
+    matched = lookup_join(origins, openings.distinct(), "opening")
+    present = materialize(matched.select("opening.doc_id", "component_id"))
+    firsts = present.groupBy("component_id").agg(F.min("doc_id").alias("target"))
+    return lookup_join(present, firsts, "component_id").selectExpr("doc_id AS source", "target")
 
 
 def least_shared(sketch_size: int, threshold: float) -> int:
@@ -73,7 +107,9 @@ def least_shared(sketch_size: int, threshold: float) -> int:
 
 
 @leaves_only_its_result
-def _groups(docs: DataFrame, shingle_words: int, threshold: float, sketch_size: int) -> DataFrame:
+def _groups(
+    docs: DataFrame, shingle_words: int, threshold: float, sketch_size: int, known: DataFrame | None = None
+) -> DataFrame:
     if shingle_words < 1 or not 0 < threshold <= 1 or not least_shared(sketch_size, threshold):
         raise ValueError("Shingles need a word, and the sketch must be large enough for the threshold.")
     shingling = Shingling(shingle_words, Fraction(threshold).limit_denominator(10_000), sketch_size)
@@ -103,6 +139,7 @@ def _groups(docs: DataFrame, shingle_words: int, threshold: float, sketch_size:
     verified = materialize(_verified(candidates, involved, shingling))
     members = _members(crowds, verified, involved, shingling)
     links = verified.select("source", "target").union(_links_of_strays(members, shingling))
+    links = links if known is None else links.union(known)
 
     components = connected_components(links.union(copies)).withColumnRenamed("node", "doc_id")
     rows = sketched.select("document", "doc_id", "n_shingles")
@@ -219,7 +256,7 @@ def _pairs_across_crowds(prefixes: DataFrame, crowds: DataFrame, main_crowds: Da
 def _involved(candidates: DataFrame, sketched: DataFrame, texts: DataFrame) -> DataFrame:
     """The sketch and the text of each row that is part of a candidate pair."""
     rows = lookup_join(sketched, candidates.selectExpr("explode(array(row, other)) AS row").distinct(), "row")
-    found = lookup_join(texts, rows.select("document", "row"), "document").select("row", "text")
+    found = sparse_lookup_join(texts, rows.select("document", "row"), "document").select("row", "text")
     return rows.select("row", "doc_id", "n_shingles", "sketch").join(found.dropDuplicates(["row"]), "row")
 
 

@@ -8,6 +8,7 @@ from tests.llm.corpora import documents, prose
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 FOOTER, ITEM = prose("footer", 10), prose("item", 20)
+LINES = [prose(f"line {n}", 20) for n in range(6)]
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +24,10 @@ def corpus_dir(spark, tmp_path_factory):
         7: prose(2, 20_000) + " and a few more words",
         8: f"{prose(8)} {ITEM}",
         None: prose(9),
+        11: "\n".join(LINES),
+        12: "\n".join([*LINES[:5], f"{LINES[5]} with a change"]),
+        13: "\n".join([f"Another opening {LINES[0]}", *LINES[1:]]),
+        14: f"{LINES[0]}\n{prose(14)}",
     }
     rows = [(doc_id, text, "xx", "web", len(text or "")) for doc_id, text in texts.items()]
     rows += [(10, prose(10), None, None, None)] * 2
@@ -41,10 +46,10 @@ def test_each_stage_takes_effect(spark, corpus_dir):
         assert docs.dtypes == original.dtypes
         kept.append([row.doc_id for row in docs.orderBy("doc_id").collect()])
     assert kept == [
-        [None, 0, 1, 2, 6, 7, 8, 10, 10],
-        [None, 0, 1, 2, 7, 8, 10, 10],
-        [None, 0, 1, 2, 8, 10],
-        [None, 0, 1, 2, 10],
+        [None, 0, 1, 2, 6, 7, 8, 10, 10, 11, 12, 13, 14],
+        [None, 0, 1, 2, 7, 8, 10, 10, 11, 12, 13, 14],
+        [None, 0, 1, 2, 8, 10, 11, 14],
+        [None, 0, 1, 2, 10, 11, 14],
     ]
     changed = docs.where("doc_id = 1").select("text", "n_chars", "score", "removed_lines").first()
     assert changed == (prose(1), len(prose(1)), 1, 2)
@@ -52,11 +57,23 @@ def test_each_stage_takes_effect(spark, corpus_dir):
 
 def test_a_run_ends_in_blocks_of_the_kept_documents(spark, corpus_dir):
     blocks = corpus_pipeline.run(spark, corpus_dir).collect()
-    assert {2, 10} <= {doc_id for block in blocks for doc_id in block.doc_ids} <= {None, 0, 1, 2, 10}
-    assert sum(block.n_tokens for block in blocks) == 20_000 + 4 * 60 + 10
+    assert {2, 10} <= {doc_id for block in blocks for doc_id in block.doc_ids} <= {None, 0, 1, 2, 10, 11, 14}
+    assert sum(block.n_tokens for block in blocks) == 20_000 + 7 * 60 + 10
     assert sum(block.n_tokens for block in blocks if block.source is None) == 3 * 60
 
 
+def test_every_stage_takes_null_and_empty_texts_and_rows_from_elsewhere(spark, corpus_dir, caplog):
+    rows = [(None,) * 5, (1, "", None, None, 0), *((n, prose(-n - 50), None, None, None) for n in (11, 12))]
+    *filters, mix = (
+        stage(spark, documents(spark, rows, DOCUMENTS), corpus_dir) for _, stage in corpus_pipeline.STAGES
+    )
+    assert [
+        [row[:5] for row in kept.orderBy("doc_id").collect()] for kept in filters
+    ] == [rows[2:], *[rows] * 3]
+    assert [sorted(block.doc_ids) for block in mix.collect()] == [[11, 12]]
+    assert "language label" in caplog.text
+
+
 def test_every_stage_takes_an_empty_table(spark, corpus_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, documents(spark, [], DOCUMENTS), corpus_dir).collect() == []
