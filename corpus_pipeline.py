@@ -1,10 +1,12 @@
 """From raw documents to training blocks: ``spark-submit corpus_pipeline.py INPUT_DIR OUTPUT_DIR``.
 
 Each stage takes all that the one before it kept. All but the last return the columns that they were
-given, whatever those are, and every stage turns an empty table into an empty one.
+given, whatever those are, and every stage turns an empty table into an empty one. Texts of any length are
+read whole.
 """
 
 import argparse
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,20 +19,28 @@ from postlytics.llm.near_duplicates import drop_near_duplicates
 from postlytics.llm.tables import read_benchmark, read_documents
 from postlytics.sources.workspace import LoopState
 
+logger = logging.getLogger(__name__)
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Learn the languages from the rows with a ``lang``, and keep the texts that clearly have one.
 
-    Null texts, texts without letters, ambiguous ones and those in an unknown script go. So does
-    everything if no row is labelled. Repeated rows are judged alike.
+    Null and empty texts, texts without letters, tied or ambiguous ones and those in an unknown script go. A
+    long text is judged by all of its n-grams, and repeated rows alike. If no row is labelled there is nothing
+    to judge by, so the stage warns and keeps every text that has a letter.
     """
-    return language.keep_identified(docs, language.train(docs))
+    model = language.train(docs)
+    if not model.languages:
+        logger.warning("No document has a language label, so none is rejected for its language.")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    return language.keep_identified(docs, model)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Keep only the first of equal or nearly equal lines, and drop the documents that this leaves blank.
 
     ``n_chars`` follows a changed text. Rows that lose nothing stay as they are, also null and empty ones.
+    Lines of any length are compared whole. The smallest id is first, and repeated rows are cut alike.
     """
     rows = deduplicate_lines(packed(docs, "doc_id").withColumn("text", F.col("row.text")))
     changed = F.size("removed_lines") > 0
@@ -43,13 +53,18 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, input_dir: str)
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Keep the smallest id of each group that shares 80% of its five-word shingles.
 
-    A repeated row stays once. Rows without id or without words belong to no group and stay.
+    The stage before leaves of a near copy only the lines in which it differs, so texts are compared both as
+    they are now and as they stand in the ``documents`` table, by all of their shingles. A repeated row stays
+    once. Rows without id, and null or empty texts, belong to no group and stay.
     """
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
+    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8, uncut=read_documents(spark, input_dir))
 
 
 def remove_benchmark_items(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """Drop every row that contains an item of the ``benchmark`` table. Null and empty texts stay."""
+    """Drop every row that contains an item of the ``benchmark`` table, anywhere in however long a text.
+
+    Null and empty texts stay, and repeated rows are judged alike.
+    """
     hits = decontamination.benchmark_hits(docs, read_benchmark(spark, input_dir))
     return decontamination.drop_contaminated(docs, hits)
 
@@ -57,7 +72,8 @@ def remove_benchmark_items(spark: SparkSession, docs: DataFrame, input_dir: str)
 def mix_into_blocks(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Pack the words into blocks, and deal those into shards in which the sources weigh 5, 2 and 1 in turn.
 
-    The null source comes last. Every row counts, and one without words fills no block.
+    The null source comes last. Every row counts, and one without words fills no block. A long text
+    runs on through as many blocks as it needs.
     """
     return mixing.mix_sources(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS)).blocks(docs)
 
