@@ -132,11 +132,13 @@ def _postings_that_meet(lines: DataFrame, budget: _EditBudget) -> DataFrame:
         return f"if({budget.at(length)} = {edits}, {hashed}, NULL)"
 
     probes = _probes(range(1 if budget.length_per_edit else budget.most, budget.most + 1))
-    keys = f"array_compact(array({', '.join(key(*probe) for probe in probes)})) AS keys"
-    measured = lines.withColumn("length", F.length("line"))
-    keyed = materialize(measured.selectExpr("digest", f"{budget.at('length')} AS edits", keys).distinct())
-    postings = keyed.selectExpr("digest", "edits", "posexplode(keys) AS (probe, key)").selectExpr(
-        "digest", "key", "probe <= edits AS indexed"
+    own = sum(shorter_by == shift == 0 for _, shorter_by, _, shift in probes)
+    keys = f"array({', '.join(key(*probe) for probe in probes)}) AS keys"
+    keyed = materialize(lines.withColumn("length", F.length("line")).selectExpr("digest", keys).distinct())
+    postings = (
+        keyed.selectExpr("digest", "posexplode(keys) AS (probe, key)")
+        .where("key IS NOT NULL")
+        .selectExpr("digest", "key", f"probe < {own} AS indexed")
     )
     met = postings.groupBy("key").agg(F.expr("bool_or(indexed) AND count(*) > 1 AS met")).where("met")
     return lookup_join(postings, met.select("key"), "key")
