@@ -127,9 +127,13 @@ def _postings_that_meet(lines: DataFrame, budget: _EditBudget) -> DataFrame:
 
     def key(edits: int, shorter_by: int, segment: int, shift: int) -> str:
         length = f"(length - {shorter_by})"
-        start, stop = (f"int({length} * {edge}L div {edits + 1})" for edge in (segment, segment + 1))
-        hashed = f"xxhash64({length}, {segment}, substr(line, {start} + {shift + 1}, {stop} - {start}))"
-        return f"if({budget.at(length)} = {edits}, {hashed}, NULL)"
+        inner = (f"int({length} * {edge}L div {edits + 1})" for edge in range(1, edits + 1))
+        start, stop = ["0", *inner, length][segment : segment + 2]
+        size = f"{stop} - {start}" if segment else stop
+        hashed = f"xxhash64({length}, {segment}, substr(line, {start} + {shift + 1}, {size}))"
+        shortest = edits * budget.length_per_edit + shorter_by
+        below_next = "true" if edits == budget.most else f"length < {shortest + budget.length_per_edit}"
+        return f"if(length >= {shortest} AND {below_next}, {hashed}, NULL)"
 
     probes = _probes(range(1 if budget.length_per_edit else budget.most, budget.most + 1))
     own = sum(shorter_by == shift == 0 for _, shorter_by, _, shift in probes)
