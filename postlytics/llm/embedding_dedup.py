@@ -3,13 +3,14 @@
 Equal vectors are collapsed, and the rest is dealt into overlapping cluster shards. Each shard builds a
 robustly pruned graph, and a vector's adjacency lists from all of its shards are united. Every vector
 then searches that graph within each of its shards, and what it finds is verified in double precision.
-Tasks return a spanning forest, link counts and a few partners per vector, never all pairs. Last, the
-:mod:`.recall_audit` judges the search. It is repeated more widely if it found too little, and the labels
-that fail even the widest are compared exactly, in tiles.
+Tasks return a spanning forest and link counts instead of pairs. Only the links that another shard may find
+too are passed on, as bit masks, whose union counts each once. Last, the :mod:`.recall_audit` judges the
+search. It is repeated more widely if it found too little, and the labels that fail even the widest are
+compared exactly, in tiles.
 """
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -32,9 +33,6 @@ logger = logging.getLogger(__name__)
 # The most shards per vector and split, and the beam width, of each attempt.
 ATTEMPTS = ((2, 24), (3, 64), (4, 192))
 
-# A tile names at most this many of the partners that it finds for one vector. It counts all of them.
-NAMED_PARTNERS = 16
-
 
 @leaves_only_its_result
 def embedding_groups(
@@ -50,9 +48,10 @@ def embedding_groups(
 
     Rows are linked if their ``embedding`` has a cosine of at least ``threshold``, and if they agree in its
     length and in the column ``within``. No pair below the threshold is ever linked. ``component_id`` is the
-    smallest id that links lead to, and that vector is the one kept. ``audited_recall`` is the mean share of
-    its partners that each of ``audit_size`` sampled vectors found, and null if none has any.
-    ``probe_recall`` is the same for so many planted ``probes``. Both are at least ``min_recall``.
+    smallest id that links lead to, and that vector is the one kept. ``n_links`` counts each partner once,
+    whichever shards found it. ``audited_recall`` is the mean share of its partners that each of
+    ``audit_size`` sampled vectors found, and null if none has any. ``probe_recall`` is the same for so many
+    planted ``probes``. Both are at least ``min_recall``.
 
     A row is linked with nothing and kept if its id or label is null, or if its vector is null, empty,
     zero, or has a null or non-finite component. There is one result per input row. Repeated rows count
@@ -108,26 +107,33 @@ def embedding_groups(
 
 
 def _search(members: DataFrame, search: GraphSearch) -> DataFrame:
-    """Build the shards' graphs, unite them, and search. The result is that of :func:`_verified_finds`."""
+    """Build the shards' graphs, unite them, and search. The result is that of :func:`_verified_finds`.
+
+    A point's row in its first shard gives it one ``bit`` of one ``word``, by which all shards know it. The
+    partners of a point mostly share that shard, so few words hold them all.
+    """
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("node")
         graph = search.build(unit_matrix(shard).astype(np.float32))
         neighbours = list_array((graph >= 0).sum(axis=1), shard["node"].to_numpy()[graph[graph >= 0]])
-        return shard.select(["point", "shard"]).append_column("neighbours", neighbours)
+        placed = shard.select(["point", "shard", "slice"]).append_column("row", [np.arange(len(shard))])
+        return placed.append_column("neighbours", neighbours)
 
     point = f"point {dict(members.dtypes)['point']}"
     united = (
         members.groupBy("shard", "slice")
-        .applyInArrow(build, f"{point}, shard bigint, neighbours array<bigint>")
+        .applyInArrow(build, f"{point}, shard bigint, slice bigint, row bigint, neighbours array<bigint>")
         .groupBy("point")
         .agg(
             F.expr("sort_array(array_distinct(flatten(collect_list(neighbours)))) AS neighbours"),
-            F.expr("collect_list(shard) AS shards"),
+            F.expr("count(*) > 1 AS in_overlap"),
+            F.expr("min_by(xxhash64(shard, slice, row div 64), shard) AS word"),
+            F.expr("min_by(tinyint(row % 64), shard) AS bit"),
         )
     )
-    linked = members.join(united, "point")
-    linked = linked.withColumn("earlier_shards", F.expr("filter(shards, other -> other < shard)"))
+    # Points with different numbers of copies get different words, so that the bits of one word weigh alike.
+    linked = members.join(united, "point").withColumn("word", F.xxhash64("word", "copies"))
     return _in_tiles(linked, partial(_search_tile, search), search.threshold)
 
 
@@ -152,9 +158,9 @@ def _compare_exactly(points: DataFrame, threshold: float, shard_size: int) -> Da
         in_this_tile = np.not_equal.outer(slices, slices) | (low == high)
         return (exact @ exact.T >= threshold - NEGLIGIBLE) & in_this_tile
 
-    whole = {"shard": F.col("family"), "earlier_shards": F.array().cast("array<bigint>")}
     members = sliced(with_group_size(points, "family", "size"), shard_size)
-    return _in_tiles(members.withColumns(whole), compare, threshold)
+    whole = members.selectExpr("*", "family AS shard", "false AS in_overlap", "0L AS word", "0Y AS bit")
+    return _in_tiles(whole, compare, threshold)
 
 
 def _in_tiles(
@@ -168,62 +174,68 @@ def _in_tiles(
         return _verified_finds(tile, exact, propose(tile, exact), threshold)
 
     tiles = "explode(transform(sequence(0L, slices - 1), other -> sort_array(array(slice, other))))"
-    schema = f"""point {dict(members.dtypes)['point']}, family bigint, shard bigint,
-        source bigint, target bigint, partners bigint, rows bigint, new_partners bigint, new_rows bigint,
-        named array<struct<node: bigint, copies: bigint>>"""
+    schema = f"""point {dict(members.dtypes)['point']}, family bigint, source bigint, target bigint,
+        partners bigint, rows bigint, masks array<struct<word: bigint, copies: bigint, bits: bigint>>"""
     return members.withColumn("tile", F.expr(tiles)).groupBy("shard", "tile").applyInArrow(visit, schema)
 
 
 def _verified_finds(tile: pa.Table, exact: np.ndarray, proposed: np.ndarray, threshold: float) -> pa.Table:
-    """For each linked ``point``: an edge of a spanning forest, its ``partners``, and their ``rows``.
+    """For each linked ``point``: an edge of a spanning forest, and its partners in this tile.
 
-    The ``new`` ones share no earlier shard with it. A probe finds partners, but is nobody's partner.
+    Those that only this tile can find are counted as ``partners`` and their ``rows``. The others are bits
+    of its ``masks``. A probe finds partners, but is nobody's partner.
     """
     left, right = true_cells(np.triu(proposed | proposed.T, 1))
     verified = paired_dots(exact, left, exact, right) >= threshold
     left, right, copies = left[verified], right[verified], tile["copies"].to_numpy()
-    linked, met_before = np.zeros((2, *proposed.shape), bool)
+    linked = np.zeros(proposed.shape, bool)
     linked[left, right], linked[right, left] = copies[right] > 0, copies[left] > 0
-    for shared in _rows_by_shard(tile["earlier_shards"]):
-        met_before[np.ix_(shared, shared)] = True
 
     real = (copies[left] > 0) & (copies[right] > 0)
     root, (joined, roots) = np.arange(len(tile)), spanning_links(left[real], right[real])
     root[joined] = roots
-    columns = {name: tile[name] for name in ("point", "family", "shard")}
-    columns |= {"source": tile["vec_id"], "target": tile["vec_id"].take(root)}
-    ends, others = true_cells(linked)
-    for prefix, counted in (("", slice(None)), ("new_", ~met_before[ends, others])):
-        columns[f"{prefix}partners"] = np.bincount(ends[counted], minlength=len(tile))
-        rows = np.bincount(ends[counted], copies[others[counted]], len(tile))
-        columns[f"{prefix}rows"] = rows.astype(np.int64)
-    first_few = others[np.arange(len(ends)) - np.searchsorted(ends, ends) < NAMED_PARTNERS]
-    named = pa.StructArray.from_arrays(
-        [tile["node"].to_numpy()[first_few], copies[first_few]], ["node", "copies"]
+    in_overlap = tile["in_overlap"].to_numpy()
+    may_repeat = np.outer(in_overlap, in_overlap)
+    ends, others = true_cells(linked & ~may_repeat)
+    columns = {
+        "point": tile["point"],
+        "family": tile["family"],
+        "source": tile["vec_id"],
+        "target": tile["vec_id"].take(root),
+        "partners": np.bincount(ends, minlength=len(tile)),
+        "rows": np.bincount(ends, copies[others], len(tile)).astype(np.int64),
+        "masks": _masks(tile, linked & may_repeat),
+    }
+    return pa.table(columns).filter(linked.any(axis=1))
+
+
+def _masks(tile: pa.Table, linked: np.ndarray) -> pa.ListArray:
+    """For each row of the tile, the words that hold its partners, with the ``bits`` of those partners set."""
+    words, bits, copies = (tile[name].to_numpy() for name in ("word", "bit", "copies"))
+    partners = np.flatnonzero(linked.any(axis=0))
+    partners = partners[np.argsort(words[partners])]
+    ends, columns = true_cells(linked.take(partners, axis=1))
+    others = partners[columns]
+    opens_mask = np.ones(len(ends), bool)
+    opens_mask[1:] = (np.diff(ends) != 0) | (np.diff(words[others]) != 0)
+    starts = np.flatnonzero(opens_mask)
+    united = np.bitwise_or.reduceat(np.int64(1) << bits[others], starts)
+    masks = pa.StructArray.from_arrays(
+        [words[others[starts]], copies[others[starts]], united], ["word", "copies", "bits"]
     )
-    columns["named"] = list_array(np.minimum(columns["partners"], NAMED_PARTNERS), named)
-    return pa.table(columns).filter(columns["partners"] > 0)
+    return list_array(np.bincount(ends[starts], minlength=len(tile)), masks)
 
 
 def _totals(found: DataFrame) -> DataFrame:
-    """Each point's ``partners`` and their ``rows``, counting a partner once however many shards found it.
-
-    The named partners are merged. Naming all would be quadratic in a large family, so there the count is
-    that of the partners found in the first shard shared with each, or of any one shard if that found more.
-    """
-    merged = found.select("point", F.inline("named")).distinct()
-    named = merged.groupBy("point").agg(F.count("*"), F.sum("copies"))
-    in_first_shard = found.groupBy("point").sum("new_partners", "new_rows")
-    in_one_shard = found.groupBy("point", "shard").sum("partners", "rows").drop("shard")
-    counts = named.union(in_first_shard).union(in_one_shard).toDF("point", "partners", "rows")
-    return counts.groupBy("point").agg(F.max("partners").alias("partners"), F.max("rows").alias("rows"))
-
-
-def _rows_by_shard(lists: pa.ChunkedArray) -> Iterator[np.ndarray]:
-    """For each shard in these lists, the numbers of the rows that name it."""
-    lists = lists.combine_chunks()
-    shards, holders = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
-    return (holders[shards == shard] for shard in np.unique(shards))
+    """Each point's ``partners`` and their ``rows``, counting a partner once however many shards found it."""
+    merged = (
+        found.select("point", F.inline("masks"))
+        .groupBy("point", "word", "copies")
+        .agg(F.expr("bigint(bit_count(bit_or(bits))) AS partners"))
+        .selectExpr("point", "partners", "partners * copies")
+    )
+    counts = found.select("point", "partners", "rows").union(merged)
+    return counts.groupBy("point").agg(F.sum("partners").alias("partners"), F.sum("rows").alias("rows"))
 
 
 def _local_graph(members: pa.Table) -> np.ndarray:

@@ -49,9 +49,13 @@ def overlapping_shards(points: DataFrame, search: GraphSearch, shard_size: int,
 
 
 def sliced(members: DataFrame, shard_size: int) -> DataFrame:
-    """Add into how many ``slices`` a cluster of each row's ``size`` is cut, and the row's own ``slice``."""
+    """Add into how many ``slices`` a cluster of each row's ``size`` is cut, and the row's own ``slice``.
+
+    A slice is a range of the hash ``node``, so rows that are next to each other in one cluster stay together
+    in another that is cut differently.
+    """
     counted = members.withColumn("slices", F.ceil(F.col("size") / shard_size))
-    return counted.withColumn("slice", F.pmod("node", "slices"))
+    return counted.withColumn("slice", F.shiftright((F.shiftright("node", 32) + 2**31) * F.col("slices"), 32))
 
 
 def _split(clusters: DataFrame, search: GraphSearch, shard_size: int, overlap: int) -> DataFrame:

@@ -3,11 +3,13 @@ from itertools import combinations
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from postlytics.llm import embedding_dedup, jobs, recall_audit
 from postlytics.llm.embedding_dedup import embedding_groups
 from postlytics.llm.proximity_graph import GraphSearch
+from postlytics.llm.vector_shards import sliced
 from postlytics.llm.vectors import unit_rows
 from tests.llm.corpora import by_id, documents, smallest_reachable
 
@@ -109,6 +111,43 @@ def test_a_link_that_only_a_later_search_finds_counts_once(spark, monkeypatch, g
     assert result.select("n_links", "component_id").collect() == [(3, 0)] * 4 + [(0, 4), (0, 5)]
 
 
+def test_the_partial_finds_of_several_shards_add_up_exactly_in_a_large_family(
+    spark, monkeypatch, graph_alone
+):
+    def is_found(one, other, shard):
+        return (np.multiply.outer(one, other) + np.add.outer(one, other)) % (shard + 2) == 0
+
+    def find_some(_, tile, exact):
+        ids, slices, (low, high) = tile["vec_id"].to_numpy(), tile["slice"].to_numpy(), tile["tile"][0]
+        in_this_tile = np.not_equal.outer(slices, slices) | (low == high)
+        return is_found(ids, ids, tile["shard"][0].as_py()) & in_this_tile
+
+    def three_shards(points, *_):
+        members = points.selectExpr("*", "explode(sequence(1L, 3L)) AS shard")
+        return sliced(members.where("vec_id % 5 >= shard - 1").selectExpr("*", "4 - shard AS size"), 1)
+
+    ids = np.arange(400)
+    copies = 1 + (ids % 7 == 0) + (ids % 50 == 0)
+    rows = documents(spark, [(n, [1.0, n / 10_000], 0) for n in np.repeat(ids, copies).tolist()], VECTORS)
+    monkeypatch.setattr(embedding_dedup, "_search_tile", find_some)
+    monkeypatch.setattr(embedding_dedup, "overlapping_shards", three_shards)
+    result = by_id(embedding_groups(rows, min_recall=0, probes=0).distinct(), "vec_id")
+
+    found = np.zeros((len(ids), len(ids)), bool)
+    for shard in (1, 2, 3):
+        found |= is_found(ids, ids, shard) & np.outer(*[ids % 5 >= shard - 1] * 2)
+    np.fill_diagonal(found, False)
+    assert [result[n].n_links for n in ids] == (found @ copies + copies - 1).tolist()
+
+
+def test_the_links_of_a_dense_family_fill_their_masks():
+    rows = np.arange(640)
+    tile = pa.table({"word": rows // 64, "bit": np.int8(rows % 64), "copies": np.ones_like(rows)})
+    masks = embedding_dedup._masks(tile, ~np.eye(len(rows), dtype=bool))
+    assert masks.value_lengths().to_pylist() == [10] * len(rows)
+    assert np.bitwise_count(masks.flatten().field("bits").to_numpy().view(np.uint64)).sum() == 640 * 639
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     rows = [(100 + n, vector, 1) for n, vector in enumerate(unusable)]
