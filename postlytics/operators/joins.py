@@ -74,6 +74,21 @@ def salted_join(
     return with_salt(rows, hot, key).join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def grid_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    The slices of a key's left rows are the lines of a grid, and those of its right rows the columns. Each
+    slice is copied along its line or column, so every two slices meet in exactly one cell, and no cell
+    holds a whole side of a hot key. Other keys have a single cell. Both sides are read twice.
+    """
+    lines, columns = hot_keys(left, key), hot_keys(right, key)
+    in_own_line = with_salt(left, lines, key).withColumnRenamed("_salt", "_line")
+    in_own_column = with_salt(right, columns, key).withColumnRenamed("_salt", "_column")
+    left = with_every_salt(in_own_line, columns, key).withColumnRenamed("_salt", "_column")
+    right = with_every_salt(in_own_column, lines, key).withColumnRenamed("_salt", "_line")
+    return left.join(right, [key, "_line", "_column"]).drop("_line", "_column")
+
+
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The ``_slices`` that keys with too many rows for one task need, by the key's hash ``_bucket``.
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postlytics.operators.communities import louvain
 from postlytics.operators.graph import connected_components, forest_roots, pagerank
-from postlytics.operators.joins import lookup_join, salted_join
+from postlytics.operators.joins import grid_join, lookup_join, salted_join
 from postlytics.operators.ranking import with_position
 from postlytics.operators.statistics import summarize
 from postlytics.sources.workspace import materialize
@@ -100,7 +100,7 @@ def reply_delays(tweets: DataFrame) -> DataFrame:
         "in_reply_to_status_id AS id", "user_id AS replier", "created_at AS replied_at"
     )
     delays = (
-        salted_join(replies, posts, "id")
+        grid_join(replies, posts, "id")
         .where("replier != user_id AND replied_at >= created_at")
         .selectExpr("user_id", "replied_at - created_at AS delay")
     )

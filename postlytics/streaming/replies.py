@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlytics.functions import dates
-from postlytics.operators.joins import lookup_join, salted_join
+from postlytics.operators.joins import grid_join, lookup_join
 from postlytics.operators.statistics import union_distinct
 from postlytics.sources.locations import Location
 from postlytics.sources.workspace import LoopState
@@ -27,7 +27,7 @@ def reply_matches(replies: DataFrame, parents: DataFrame, within: int = dates.DA
     )
     answered = parents.selectExpr("id AS parent_id", "user_id AS parent_user_id", "created_at AS posted_at")
     return (
-        salted_join(answers, answered, "parent_id")
+        grid_join(answers, answered, "parent_id")
         .withColumn("delay_seconds", F.expr("created_at - posted_at"))
         .where(f"delay_seconds BETWEEN 0 AND {within}")
         .select(*MATCH_COLUMNS)
