@@ -71,9 +71,9 @@ def merge_fetches(table: StoredTable, harvest: DataFrame, updates: DataFrame, la
     arrivals = judged.where("action != 'none'")
     if not (size := arrivals.count()):
         return stored
+    # These names are part of the file listing that Spark already holds for any scan of the table.
     touched = {row.file for row in places.where(outdated).select("file").distinct().collect()}
-    neighbours = stored.where(F.col("_metadata.file_name").isin(touched))
-    neighbours = lookup_join(neighbours, arrivals.select("id"), "id", "left_anti", size)
+    neighbours = lookup_join(table.read_files(touched), arrivals.select("id"), "id", "left_anti", size)
     rows = stored.limit(0).unionByName(neighbours).unionByName(arrivals, allowMissingColumns=True)
     return table.replace_files(touched, sort_spreading_ties(rows, "id"))
 

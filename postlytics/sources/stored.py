@@ -72,8 +72,7 @@ class StoredTable:
 
     def replace_files(self, file_names: Collection[str], rows: DataFrame) -> DataFrame:
         """Put ``rows`` in the place of some files of an unpartitioned table. The others stay as they are."""
-        files = ("/".join(path.split("/")[-2:]) for path in self.read().inputFiles())
-        kept = sorted(file for file in files if file.partition("/")[2] not in file_names)
+        kept = [file for file in self._files() if file.partition("/")[2] not in file_names]
         self._written.append(commit_folder(rows, self._next_version(self.label()), kept_files=kept))
         return read_folders(self._written[-1])
 
@@ -99,6 +98,12 @@ class StoredTable:
             raise FileNotFoundError(f"No finished table in {self.folder.path}")
         return read_folders(current)
 
+    def read_files(self, file_names: Collection[str]) -> DataFrame:
+        """Scan some files of an unpartitioned table, by their paths. Without any, there are no rows."""
+        whole = self.read()
+        paths = [(self.folder / file).path for file in self._files() if file.partition("/")[2] in file_names]
+        return self.folder.spark.read.schema(whole.schema).parquet(*paths) if paths else whole.limit(0)
+
     def current(self) -> Location | None:
         """The current version's plain Parquet folder, if a write has ever finished.
 
@@ -118,6 +123,10 @@ class StoredTable:
         used = {file.partition("/")[0] for file in _kept_files(current)}
         return [old for old in self._versions() if old.name < current.name and old.name not in used]
 
+    def _files(self) -> list[str]:
+        """The current version's data files, as ``folder/file``."""
+        return sorted("/".join(path.split("/")[-2:]) for path in self.read().inputFiles())
+
     def _next_version(self, label: str) -> Location:
         versions = self._versions()
         number = int(_VERSION_NAME.fullmatch(versions[-1].name)["number"]) + 1 if versions else 1

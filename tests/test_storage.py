@@ -72,6 +72,18 @@ def test_a_table_discards_only_versions_that_it_wrote_itself(spark, folder):
     assert [version.name for version in folder.children()] == ["v000001", "v000003"]
 
 
+def test_single_files_are_read_from_whichever_version_holds_them(spark, folder):
+    def file_names():
+        return dict(table.read().select("id", "_metadata.file_name").collect())
+
+    table = StoredTable(folder)
+    table.replace(spark.range(3, numPartitions=3))
+    replaced = file_names()[1]
+    table.replace_files({replaced}, spark.range(7, 8, numPartitions=1))
+    assert rows_of(table.read_files({file_names()[0], file_names()[7], replaced})) == [(0,), (7,)]
+    assert (table.read_files(set()).columns, table.read_files(set()).count()) == (["id"], 0)
+
+
 def test_a_loop_keeps_only_its_newest_state(spark):
     state = LoopState()
     first = state.advance(spark.range(3, numPartitions=1))
