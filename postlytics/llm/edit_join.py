@@ -145,7 +145,7 @@ def _postings_that_meet(lines: DataFrame, budget: _EditBudget) -> DataFrame:
         .selectExpr("digest", "key", f"probe < {own} AS indexed")
     )
     met = postings.groupBy("key").agg(F.expr("bool_or(indexed) AND count(*) > 1 AS met")).where("met")
-    return lookup_join(postings, met.select("key"), "key")
+    return sparse_lookup_join(postings, met.select("key"), "key")
 
 
 def _tiled(postings: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postlytics.functions.values import evaluated_once, sql_string
 from postlytics.llm.edit_join import similar_pairs
 from postlytics.llm.expressions import document_key, let, packed
-from postlytics.operators.joins import lookup_join, sparse_lookup_join
+from postlytics.operators.joins import sparse_lookup_join
 from postlytics.sources.workspace import materialize
 
 _NEWLINE = sql_string("\n")
@@ -54,7 +54,7 @@ def _later_copies(lines: DataFrame) -> DataFrame:
     """The ``id`` of every occurrence of a line but its first."""
     places = materialize(lines.selectExpr("id", "struct(xxhash64(line), xxhash64(1, line)) AS digest"))
     firsts = places.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    return lookup_join(places, firsts.drop("n"), "digest").where("id != first").select("id")
+    return sparse_lookup_join(places, firsts.drop("n"), "digest").where("id != first").select("id")
 
 
 def _at_least(characters: int) -> str:
