@@ -127,7 +127,7 @@ def _groups(
     originals = linkable.groupBy("fingerprint").agg(
         F.expr("min(struct(doc_id, row)) AS original"), F.count("*").alias("n")
     )
-    linkable = lookup_join(linkable, originals.where("n > 1").drop("n"), "fingerprint", "left")
+    linkable = sparse_lookup_join(linkable, originals.where("n > 1").drop("n"), "fingerprint", "left")
     copies = linkable.where("row != original.row").selectExpr("doc_id AS source", "original.doc_id AS target")
     distinct_sets = linkable.where("original IS NULL OR row = original.row")
 
@@ -255,7 +255,8 @@ def _pairs_across_crowds(prefixes: DataFrame, crowds: DataFrame, main_crowds: Da
 
 def _involved(candidates: DataFrame, sketched: DataFrame, texts: DataFrame) -> DataFrame:
     """The sketch and the text of each row that is part of a candidate pair."""
-    rows = lookup_join(sketched, candidates.selectExpr("explode(array(row, other)) AS row").distinct(), "row")
+    paired = candidates.selectExpr("explode(array(row, other)) AS row").distinct()
+    rows = sparse_lookup_join(sketched, paired, "row")
     found = sparse_lookup_join(texts, rows.select("document", "row"), "document").select("row", "text")
     return rows.select("row", "doc_id", "n_shingles", "sketch").join(found.dropDuplicates(["row"]), "row")
 
