@@ -10,6 +10,7 @@ An iteration shuffles only messages:
 
 A term costs one message entry per block however often it occurs, and a term block remembers nothing
 about the document blocks. So the entries grow linearly with the documents, also where the vocabulary does.
+A document with too many terms for one block is spread over several, as :mod:`.pieces`.
 
 :mod:`.factorization` and :mod:`.exchange` are the Spark side. The other modules are the NumPy that runs
 on one block, where a factor has a row per topic and a column per document or term.

@@ -7,6 +7,7 @@ from postlytics import limits
 from postlytics.operators.joins import salted_join
 from postlytics.operators.nmf.exchange import Layout
 from postlytics.operators.nmf.factorization import BlockedMatrix, Factorization
+from postlytics.operators.nmf.pieces import with_piece
 from postlytics.operators.nmf.solvers import AnchoredSolver
 from postlytics.operators.ranking import ranked, with_row_number
 from postlytics.sources.tables import small_table
@@ -61,14 +62,19 @@ def test_row_numbers_have_no_gaps_and_stay_with_their_rows(skewed):
     assert sorted(rows) == sorted(numbered.collect())
 
 
-def factors_of_a_fit(spark, between_calls=lambda: None):
+def factors_of_a_fit(spark, between_calls=lambda: None, piece_bytes=None):
     """Both factors after three calls of two iterations. The second and third call write a checkpoint."""
     terms = "concat_ws(' ', 'a' || id % 3, 'b' || id % 7, 'c' || id % 11, 'own' || id) AS terms"
     bags = spark.range(0, 90, 1, 2).selectExpr("id % 2 AS matrix", "id", terms, "1 AS copies")
     anchors = [(matrix, f"a{topic}", topic) for matrix in (0, 1) for topic in (1, 2)]
     seeds = small_table(spark, anchors, "matrix int, term string, seed bigint")
+    cut = None
+    if piece_bytes:
+        single_terms = bags.selectExpr("matrix", "id", "explode(split(terms, ' ')) AS terms", "copies")
+        cells = with_piece(single_terms, piece_bytes, most_pieces=3)
+        bags, cut = cells.where("piece IS NULL"), cells.where("piece IS NOT NULL")
     with (
-        BlockedMatrix(bags, Layout(span=3, tasks=2)) as matrix,
+        BlockedMatrix(bags, Layout(span=3, tasks=2), cut) as matrix,
         Factorization(matrix, seeds, AnchoredSolver([2]), term_span=3) as fit,
     ):
         state = fit.start()
@@ -84,11 +90,17 @@ def undisturbed_factors(spark):
     return factors_of_a_fit(spark)
 
 
-@pytest.mark.parametrize(("peers", "rounding"), [(3, 0), (2, 1e-12)], ids=["direct", "relayed"])
-def test_a_topic_fit_comes_to_the_same_factors(spark, monkeypatch, undisturbed_factors, peers, rounding):
+@pytest.mark.parametrize(
+    ("peers", "piece_bytes", "rounding"),
+    [(3, None, 0), (2, None, 1e-12), (3, 10, 1e-12)],
+    ids=["direct", "relayed", "in pieces"],
+)
+def test_a_topic_fit_comes_to_the_same_factors(
+    spark, monkeypatch, undisturbed_factors, peers, piece_bytes, rounding
+):
     """The losses come before any checkpoint, after one, and after a second one has replaced it."""
     monkeypatch.setattr(limits, "PEERS_PER_BLOCK", peers)
     lost_blocks = []
-    factors = factors_of_a_fit(spark, lambda: lost_blocks.append(lose_executors(spark)))
+    factors = factors_of_a_fit(spark, lambda: lost_blocks.append(lose_executors(spark)), piece_bytes)
     assert min(lost_blocks) > 0 < undisturbed_factors.max()
     np.testing.assert_allclose(factors, undisturbed_factors, rtol=0, atol=rounding)
