@@ -5,6 +5,9 @@ a query travels once to each cell in which it probes a bucket. There it is compa
 buckets, and only its best matches go on to be merged with those of the other cells and tables. A cell with
 too many vectors or queries, as around a mass of near copies, is cut into tiles of bounded size.
 
+Vectors are scaled by the longest before they are hashed, so a single huge one would crowd all others into
+one bucket. The few that are far longer than the rest therefore share a bucket that every query probes.
+
 A bounded sample of the queries is answered by brute force. Half of it chooses the hash functions and the
 number of probes, and the other half measures the recall of the search.
 """
@@ -37,6 +40,11 @@ TILE_VALUES = 2**20
 # Vectors from which tuning estimates how full the buckets are.
 _SAMPLE_VECTORS = 2_048
 
+# At most so many vectors, and one in a hundred, are overlong: so many times as long as the next in length.
+_MOST_OVERLONG = 1_024
+_OVERLONG_FACTOR = 1.1
+_OVERLONG_CELL = "-1L AS cell"
+
 _MATCH = "query_id bigint, vec_id bigint, score double"
 _RESULT = "query_id bigint, rank int, vec_id bigint, score double, audited_recall double"
 
@@ -86,12 +94,16 @@ def nearest_neighbours(
 
 @dataclass(frozen=True)
 class _Index:
-    """The ``size`` stored vectors that can be among a query's best ``k``, and the ``longest`` length."""
+    """The ``size`` stored vectors that can be among a query's best ``k``.
+
+    Those beyond the length ``longest`` are marked as ``overlong``.
+    """
 
     vectors: DataFrame
     size: int
     dimensions: int
     longest: float
+    has_overlong: bool
     k: int
 
     @classmethod
@@ -99,8 +111,16 @@ class _Index:
         # Equal vectors tie, so only the k smallest ids of each, and one more for a query among them, can win.
         numbered = top_per_group(candidates, ["squares", "embedding"], ["vec_id"], k + 1)
         vectors = materialize(numbered.drop("rank"))
-        size, longest = vectors.selectExpr("count(*)", "sqrt(max(squares))").first()
-        return cls(vectors.drop("squares"), size, dimensions, longest, k)
+        size, by_length = vectors.count(), vectors.select("squares").orderBy(F.desc("squares"))
+        leading = [row.squares for row in by_length.take(min(size // 100, _MOST_OVERLONG) + 1)] or [0.0]
+        bound = min(leading[0], leading[-1] * _OVERLONG_FACTOR**2)
+        marked = vectors.select("vec_id", "embedding", (F.col("squares") > bound).alias("overlong"))
+        return cls(marked, size, dimensions, math.sqrt(bound), bound < leading[0], k)
+
+    @property
+    def hashed(self) -> DataFrame:
+        """The vectors that are not overlong."""
+        return self.vectors.where("NOT overlong").drop("overlong")
 
     def brute_force(self, queries: pa.Table) -> pa.Table:
         """The true matches of a few queries, with the ``embedding`` of each match."""
@@ -125,14 +145,13 @@ class _Index:
         # Only in a tiny index can one query have fewer matches than another; each match then stands alone.
         each = self.k if self.size > self.k else 1
         points = query_points(as_matrix(asking))[::each]
-        neighbours, sample = (
-            indexed_points(as_matrix(rows["embedding"]), self.longest)
-            for rows in (matches, _sample(self.vectors, _SAMPLE_VECTORS))
-        )
-        neighbours = neighbours.reshape(len(points), each, -1)
+        overlong = matches["overlong"].to_numpy()
+        neighbours = indexed_points(as_matrix(matches["embedding"]) * ~overlong[:, None], self.longest)
+        neighbours, certain = neighbours.reshape(len(points), each, -1), overlong.reshape(len(points), each)
+        sample = indexed_points(as_matrix(_sample(self.hashed, _SAMPLE_VECTORS)["embedding"]), self.longest)
         for share_of_misses in (0.5, 0.1):
             aim = 1 - share_of_misses * (1 - min_recall)
-            yield cheapest_hashing(points, neighbours, sample, self.size, tables, aim)
+            yield cheapest_hashing(points, neighbours, sample, self.size, tables, aim, certain)
         yield EXHAUSTIVE
 
     def search(self, queries: DataFrame, hashing: Hashing) -> DataFrame:
@@ -156,8 +175,12 @@ class _Index:
                 route, f"vec_id bigint, embedding {dict(rows.dtypes)['embedding']}, {more}"
             )
 
-        members = routed(self.vectors, router.place_vectors, "cell bigint, bucket bigint")
+        members = routed(self.hashed, router.place_vectors, "cell bigint, bucket bigint")
         visitors = routed(queries, router.send_queries, "cell bigint, buckets array<bigint>")
+        if self.has_overlong:
+            overlong = self.vectors.where("overlong")
+            members = members.union(overlong.selectExpr("vec_id", "embedding", _OVERLONG_CELL, "0L"))
+            visitors = visitors.union(queries.selectExpr("vec_id", "embedding", _OVERLONG_CELL, "array(0L)"))
         sides = members.selectExpr("cell", "true AS is_member").union(visitors.selectExpr("cell", "false"))
         cuts = sides.groupBy("cell").agg(
             F.expr(f"ceil(count_if(is_member) / {tile_rows}) AS columns"),
@@ -167,7 +190,7 @@ class _Index:
 
         def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
             return (
-                lookup_join(rows, cuts, "cell", size=hashing.tables * router.cells)
+                lookup_join(rows, cuts, "cell", size=hashing.tables * router.cells + 1)
                 .withColumn(own, F.expr(f"pmod(xxhash64(vec_id), {own}s)"))
                 .withColumn(other, F.expr(f"explode(sequence(0L, {other}s - 1))"))
                 .drop("columns", "lines")

@@ -87,19 +87,28 @@ EXHAUSTIVE = Hashing(tables=1, functions=0, width=1.0, probes=1)
 
 
 def cheapest_hashing(
-    queries: np.ndarray, neighbours: np.ndarray, sample: np.ndarray, size: int, tables: int, recall: float
+    queries: np.ndarray,
+    neighbours: np.ndarray,
+    sample: np.ndarray,
+    size: int,
+    tables: int,
+    recall: float,
+    certain: np.ndarray | bool = False,
 ) -> Hashing:
     """The setting that finds a share ``recall`` of the queries' known neighbours with the least work.
 
     ``neighbours`` has a matrix of points for each query point. The work is estimated from a ``sample`` of
-    the ``size`` indexed points. If no setting finds enough, the answer is ``EXHAUSTIVE``.
+    the ``size`` indexed points. If no setting finds enough, the answer is ``EXHAUSTIVE``. ``certain`` marks
+    the neighbours that a query meets whichever buckets it probes.
     """
-    radius = max(np.quantile(np.linalg.norm(neighbours - queries[:, None], axis=2), 0.9), 1e-6)
+    distances = np.linalg.norm(neighbours - queries[:, None], axis=2)
+    certain = np.broadcast_to(certain, distances.shape)
+    radius = max(0 if certain.all() else np.quantile(distances[~certain], 0.9), 1e-6)
     options = {EXHAUSTIVE: np.inf}
     for width, functions in product(_WIDTHS, _FUNCTIONS):
         widest = Hashing(tables, functions, float(width * radius), RANKED_PROBES)
         sequences = list(widest.probe_sequences(queries))
-        needed = np.full(neighbours.shape[:2], np.inf)
+        needed = np.where(certain, 1, np.inf)
         for table, keys in enumerate(sequences):
             homes = widest.buckets(np.vstack(neighbours), table).reshape(needed.shape)
             hits = homes[:, :, None] == keys[:, None, :]
