@@ -183,6 +183,24 @@ def whitened_embeddings(spark: SparkSession, input_dir: str, components: int = 4
     )
 
 
+def export_whitened(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, components: int | None = None
+) -> DataFrame:
+    """Store the embeddings with their whitened vectors, on all principal axes or the leading ones.
+
+    The first run that finds an axis stores its ``whitening_model``. Later runs into the same folder use that
+    model, so that new embeddings and search queries land in the same space as the earlier ones.
+    """
+    folder, embeddings = output_folder(spark, output_dir), read_embeddings(spark, input_dir)
+    stored = StoredTable(folder / "whitening_model")
+    if stored.current() is not None:
+        model = whitening.Whitening.load(stored)
+    elif len((model := whitening.fit_whitening(embeddings)).variances):
+        model.save(stored)
+    whitened = whitening.whiten(embeddings, model if components is None else model.leading(components))
+    return StoredTable(folder / "whitened").replace(whitened)
+
+
 def embedding_neighbours(spark: SparkSession, input_dir: str, top: int = 20, every: int = 20) -> DataFrame:
     """Find, for each embedding whose id is a multiple of 20, the 20 others with the largest inner product."""
     embeddings = read_embeddings(spark, input_dir)

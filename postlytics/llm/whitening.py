@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.llm.arrays import offsets_of
+from postlytics.llm.arrays import list_array, offsets_of
 from postlytics.llm.eigen_refinement import eigenpairs
 from postlytics.llm.vectors import IS_FINITE, as_matrix, commonest_length, row_slices
+from postlytics.sources.stored import StoredTable
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,24 @@ class Whitening:
         """The whitened coordinates of each row."""
         return (vectors - self.mean) @ self.axes / np.sqrt(self.variances)
 
+    def save(self, table: StoredTable) -> None:
+        """Store one row for each ``component`` from 1. Component 0 has the mean and the total variance."""
+        vectors = np.vstack([self.mean, self.axes.T])
+        rows = {
+            "component": np.arange(len(vectors)),
+            "count": np.full(len(vectors), self.count),
+            "variance": np.append(self.total_variance, self.variances),
+            "vector": list_array(np.full(len(vectors), len(self.mean)), vectors.ravel()),
+        }
+        table.replace(table.folder.spark.createDataFrame(pa.table(rows)).coalesce(1))
+
+    @classmethod
+    def load(cls, table: StoredTable) -> Self:
+        """The model that was last stored in the table, bit for bit."""
+        rows = table.read().toArrow().sort_by("component")
+        vectors, variances = as_matrix(rows["vector"]), rows["variance"].to_numpy()
+        return cls(rows["count"][0].as_py(), vectors[0], vectors[1:].T, variances[1:], float(variances[0]))
+
 
 def fit_whitening(rows: DataFrame) -> Whitening:
     """Fit a model to the ``embedding`` of all rows, repeats included. The covariance has the divisor n.

@@ -5,7 +5,8 @@ import pytest
 
 from postlytics.llm import eigen_refinement, jobs, tables
 from postlytics.llm.eigen_refinement import eigenpairs, refinement_step, single_precision_eigenvectors
-from postlytics.llm.whitening import fit_whitening, identity_error, whiten
+from postlytics.llm.whitening import Whitening, fit_whitening, identity_error, whiten
+from postlytics.sources.stored import StoredTable
 from tests.llm.corpora import CLASHING, by_id, documents
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -104,6 +105,27 @@ def test_without_variance_there_are_no_axes(spark, tmp_path, vectors):
     assert jobs.whitened_embeddings(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("vectors", [[], [[1.0, 2]], [[1.0, 2, 3], [0, 5.0, 1], [7.0, 7, 2]]], ids=str)
+def test_a_stored_model_is_read_back_exactly(spark, folder, vectors):
+    model = fit_whitening(documents(spark, list(enumerate(vectors)), VECTORS))
+    model.save(StoredTable(folder))
+    np.testing.assert_equal(vars(Whitening.load(StoredTable(folder))), vars(model))
+
+
+def test_later_exports_land_in_the_space_of_the_first(spark, tmp_path, folder):
+    def export(name, vectors, **options):
+        rows = documents(spark, list(enumerate(vectors)), VECTORS)
+        rows.write.parquet(str(tmp_path / name / "embeddings.parquet"))
+        stored = jobs.export_whitened(spark, str(tmp_path / name), folder.path, **options)
+        return np.array([row.whitened for row in stored.orderBy("vec_id").collect()])
+
+    vectors = np.random.default_rng(3).standard_normal((50, 4)).tolist()
+    assert len(export("empty", [])) == 0
+    first = export("first", vectors)
+    np.testing.assert_allclose(np.cov(first.T, bias=True), np.eye(4), atol=1e-12)
+    np.testing.assert_allclose(export("later", vectors[:3], components=2), first[:3, :2], atol=1e-12)
+
+
 def assert_job_equals_dense_version(spark, input_dir):
     grid = {
         row.vec_id: tuple(math.floor(256 * x) for x in row.embedding)
