@@ -3,6 +3,11 @@
 None has a watermark: posts arrive years late and must still count.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,10 +31,25 @@ def distinct_posts(tweets: DataFrame) -> DataFrame:
     spelled = f"concat_ws(':', id, user_id, unix_seconds(created_at), {', '.join([*lengths, *texts])})"
     digest = f"unhex(sha2({spelled}, 256)) AS _digest"
     posts = prepare(tweets, "user_id").selectExpr(*POST_COLUMNS, digest)
-    # Streaming de-duplication has no map-side step, so each input partition's copies are dropped first.
-    # Otherwise all copies of a post would meet in one task.
-    posts = posts.withColumn("_origin", F.spark_partition_id()).dropDuplicates(["_digest", "_origin"])
-    return posts.dropDuplicates(["_digest"]).select(*POST_COLUMNS)
+    return without_nearby_copies(posts, "_digest").dropDuplicates(["_digest"]).select(*POST_COLUMNS)
+
+
+def without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Drop each row whose ``key`` stands earlier in its Arrow batch, or in the batch before.
+
+    Streaming de-duplication has no map-side step, so all copies of a row would meet in one task. After this
+    a frequent key leaves each input partition only once. It takes neither a shuffle nor stored state.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earlier = []
+        for batch in batches:
+            known = pa.concat_arrays([*earlier, batch[key]])
+            own_places = np.arange(len(known) - len(batch), len(known))
+            yield batch.filter(pc.index_in(batch[key], known).to_numpy() == own_places)
+            earlier = [batch[key]]
+
+    return rows.mapInArrow(thin_out, rows.schema)
 
 
 def hourly_volume(tweets: DataFrame) -> DataFrame:
