@@ -7,25 +7,13 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import SparkSession
 
 # Text handled at once. Working arrays take some tens of times as much.
 SLICE_BYTES = 500_000
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
-def bound_arrow_batches(spark: SparkSession) -> None:
-    """Have Spark send Python a few slices at a time, unless the session has chosen a size itself.
-
-    A default batch holds up to 64 MB of text, of which JVM and worker keep several copies off the heap.
-    The setting stays, since results are computed after their operator has returned.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
-
-
 def text_ranges(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows that hold about ``size`` bytes of text. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()

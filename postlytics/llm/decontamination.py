@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from postlytics.llm.arrays import bound_arrow_batches, text_slices
+from postlytics.llm.arrays import text_slices
 from postlytics.llm.expressions import document_key, packed
 from postlytics.llm.question_templates import FUNCTION_WORDS, Tokens, tokenize, tokenize_items
 from postlytics.llm.template_alignment import Aligner
 from postlytics.operators.joins import lookup_join, sparse_lookup_join
-from postlytics.sources.workspace import materialize
+from postlytics.sources.workspace import bound_arrow_batches, materialize
 
 # The Bloom filter has at most this many 64-bit words. A key sets the bits named by three of its slices.
 _MOST_FILTER_WORDS = 2**22

@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlytics.llm.arrays import bound_arrow_batches, offsets_of, text_ranges, text_slices
+from postlytics.llm.arrays import offsets_of, text_ranges, text_slices
+from postlytics.sources.workspace import bound_arrow_batches
 
 UNDETERMINED = "und"
 

@@ -20,12 +20,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.llm.arrays import bound_arrow_batches
 from postlytics.llm.expressions import document_key, let, packed, without_repeats
 from postlytics.llm.shingles import Shingling
 from postlytics.operators.graph import connected_components, forest_roots
 from postlytics.operators.joins import lookup_join, salted_join, sparse_lookup_join
-from postlytics.sources.workspace import leaves_only_its_result, materialize
+from postlytics.sources.workspace import bound_arrow_batches, leaves_only_its_result, materialize
 
 # The chance that the sketches hide a pair which is exactly at the threshold. It falls fast above it.
 MISS_CHANCE = 1e-6

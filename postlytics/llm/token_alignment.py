@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postlytics import limits
-from postlytics.llm.arrays import bound_arrow_batches, list_array, offsets_of, text_slices
+from postlytics.llm.arrays import list_array, offsets_of, text_slices
 from postlytics.llm.token_groups import Alignment, Stream, id_labels, tokenize
 from postlytics.llm.vocabularies import Vocabulary
 from postlytics.operators.joins import salted_join
-from postlytics.sources.workspace import materialize
+from postlytics.sources.workspace import bound_arrow_batches, materialize
 
 # Text that is tokenised at once: the more, the more words repeat. Ids that are aligned at once fit a cache.
 _TEXT_BYTES = 4_000_000

@@ -18,10 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postlytics.llm.arrays import bound_arrow_batches, text_slices
+from postlytics.llm.arrays import text_slices
 from postlytics.llm.vocabularies import encode
 from postlytics.sources.locations import Location
-from postlytics.sources.workspace import materialize
+from postlytics.sources.workspace import bound_arrow_batches, materialize
 
 
 def id_type(encoding: tiktoken.Encoding) -> str:
