@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postlytics.functions.text import display_text
 from postlytics.operators.joins import lookup_join
-from postlytics.operators.terms import doc_term_matrix, term_occurrences
+from postlytics.operators.terms import term_bags, term_occurrences
 from postlytics.operators.tweets import as_posts
 from postlytics.sources.locations import Location
 from postlytics.sources.stored import StoredTable
@@ -21,18 +21,30 @@ def postings(tweets: DataFrame, stopwords: DataFrame) -> DataFrame:
     """The count ``cnt`` of each ``term`` in each document, with its ``id``, ``user_id`` and ``length``.
 
     A document pools the distinct display texts of one id, and belongs to the smallest of its authors.
+    Only the terms of documents with several texts are shuffled to be counted.
     """
-    texts = materialize(
-        tweets.groupBy("id", display_text().alias("just_text")).agg(F.min("user_id").alias("user_id"))
+    texts = tweets.groupBy("id", display_text().alias("just_text")).agg(F.min("user_id").alias("user_id"))
+    in_order = F.expr("sort_array(array_remove(split(coalesce(terms, ''), ' '), ''))")
+    bags = materialize(term_bags(as_posts(texts), stopwords, ["user_id"]).withColumn("terms", in_order))
+    documents = bags.groupBy("id").agg(
+        F.expr("count(*) AS texts"), F.expr("min(user_id) AS author"), F.expr("sum(size(terms)) AS length")
     )
-    counts = materialize(doc_term_matrix(as_posts(texts), stopwords))
-    documents = (
-        counts.select("id", "cnt")
-        .unionByName(texts.select("id", "user_id"), allowMissingColumns=True)
-        .groupBy("id")
-        .agg(F.min("user_id").alias("user_id"), F.sum("cnt").alias("length"))
+    marked = lookup_join(bags.where("size(terms) > 0"), documents.where("texts > 1"), "id", "left")
+    pooled = (
+        _term_runs(marked.where("texts > 1").selectExpr("id", "author AS user_id", "length", "terms"))
+        .groupBy("id", "term", "user_id", "length")
+        .agg(F.expr("sum(cnt) AS cnt"))
     )
-    return lookup_join(counts, documents, "id", size=texts.count())
+    alone = marked.where("texts IS NULL").withColumn("length", F.size("terms").cast("bigint"))
+    return _term_runs(alone).unionByName(pooled)
+
+
+def _term_runs(bags: DataFrame) -> DataFrame:
+    """Count the runs in each row's sorted ``terms``, where the row lies."""
+    starts = "filter(sequence(0, size(terms) - 1), i -> i = 0 OR terms[i] != terms[i - 1]) AS starts"
+    runs = bags.selectExpr("*", starts).selectExpr("*", "posexplode_outer(starts) AS (run, start)")
+    count = "bigint(coalesce(get(starts, run + 1), size(terms)) - start) AS cnt"
+    return runs.selectExpr("id", "terms[start] AS term", count, "user_id", "length")
 
 
 @dataclass(frozen=True)
@@ -53,10 +65,12 @@ class SearchIndex:
         stored = StoredTable(folder / "postings").read_or_build(
             label, lambda: postings(tweets, stopwords).orderBy("term", "id")
         )
+        # The counts of a document add up to its length, which gives their number without a shuffle of ids.
+        by_length = stored.groupBy("length").agg(F.expr("sum(cnt) AS cnt"))
         totals = StoredTable(folder / "totals").read_or_build(
             label,
-            lambda: stored.selectExpr(
-                "count(DISTINCT id) AS documents", "coalesce(sum(cnt), 0) AS occurrences"
+            lambda: by_length.selectExpr(
+                "coalesce(sum(cnt div length), 0) AS documents", "coalesce(sum(cnt), 0) AS occurrences"
             ),
         )
         return cls(stored, *totals.first())
