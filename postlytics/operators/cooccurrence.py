@@ -7,6 +7,9 @@ The work of such a product is quadratic in a document's length, so it is cut dow
   their own. Up to that many giant documents are set aside and never paired up. Each term's code
   carries one bit for each of them, and a pair found elsewhere adds the bits that its codes share.
 * Any other long document is cut into tiles of bounded size, which different tasks work on.
+
+Most pairs occur once, so summing them before a shuffle saves little. That is done only for the few pairs of
+two common terms. Any other term gets its commoner partners as one list per document, and counts them itself.
 """
 
 from pyspark.sql import DataFrame
@@ -24,7 +27,8 @@ _ASIDE_BITS = 16
 # A document of fewer parts is cheap enough to pair up.
 _PARTS_TO_SET_ASIDE = 8
 
-_TILES_PER_TASK = 32
+_TILES_PER_TASK = 64
+_PAIRS_PER_TASK = 3_000_000
 
 
 def term_pairs(matrix: DataFrame, threshold: int = 10) -> DataFrame:
@@ -42,10 +46,11 @@ def term_pairs(matrix: DataFrame, threshold: int = 10) -> DataFrame:
     per_term = entries.groupBy("term").agg(
         F.expr("count(*) AS own_docs"), F.expr("bit_or(if(bit > 0, shiftleft(1L, int(bit) - 1), 0)) AS bits")
     )
-    terms, size = with_position(per_term.where(f"own_docs > {threshold}"), ["term"], "code")
+    terms, size = with_position(per_term.where(f"own_docs > {threshold}"), ["own_docs", "term"], "code")
     terms = terms.withColumn("code", F.expr(f"shiftleft(code, {_ASIDE_BITS}) | bits"))
     coded = lookup_join(entries.where("bit = 0"), terms.select("term", "code"), "term", size=size)
-    counted = _count_pairs(coded.select("id", "code"), documents.where("parts > 1"))
+    first_common = (size - limits.COMMON_TERMS) << _ASIDE_BITS
+    counted = _count_pairs(coded.select("id", "code"), documents.where("parts > 1"), first_common)
 
     docs = f"count + bit_count(code_a & code_b & {(1 << _ASIDE_BITS) - 1}) AS docs"
     pairs = materialize(counted.selectExpr("code_a", "code_b", docs).where(f"docs > {threshold}"))
@@ -53,11 +58,12 @@ def term_pairs(matrix: DataFrame, threshold: int = 10) -> DataFrame:
         details = terms.selectExpr(f"code AS code_{side}", f"struct(term, own_docs) AS {side}")
         pairs = lookup_join(pairs, details, f"code_{side}", size=size)
     lift = f"docs * {documents.count()}D / (double(a.own_docs) * b.own_docs) AS lift"
-    return pairs.selectExpr("a.term AS term_a", "b.term AS term_b", "docs", lift)
+    in_order = "least(a.term, b.term) AS term_a", "greatest(a.term, b.term) AS term_b"
+    return pairs.selectExpr(*in_order, "docs", lift)
 
 
-def _count_pairs(coded: DataFrame, long_documents: DataFrame) -> DataFrame:
-    """The ``count`` of documents for each ``code_a`` below ``code_b``, summed before the shuffle."""
+def _count_pairs(coded: DataFrame, long_documents: DataFrame, first_common: int) -> DataFrame:
+    """The ``count`` of documents for each ``code_a`` below ``code_b``. Codes rise with frequency."""
     parts = materialize(
         lookup_join(coded, long_documents, "id", "left", long_documents.count())
         .fillna({"parts": 1})
@@ -65,16 +71,24 @@ def _count_pairs(coded: DataFrame, long_documents: DataFrame) -> DataFrame:
         .agg(F.expr("sort_array(collect_list(code)) AS codes"))
     )
     within_parts = parts.selectExpr("codes", "posexplode(codes) AS (pos, code_a)").selectExpr(
-        "code_a", "explode(slice(codes, pos + 2, size(codes))) AS code_b"
+        "code_a", "slice(codes, pos + 2, size(codes)) AS partners"
     )
     split = parts.where("parts > 1")
     tiles = salted_join(split, split.selectExpr("id", "part AS other_part", "codes AS others"), "id")
-    tile_count = split.selectExpr("coalesce(sum(parts - 1) div 2, 0)").first()[0]
+    tile_count, pair_count = parts.selectExpr(
+        "coalesce(sum(parts - 1), 0)", "coalesce(sum(parts * size(codes) * size(codes)) div 2, 0)"
+    ).first()
     across_parts = (
-        tiles.where("part < other_part")
+        tiles.where("part != other_part")
         .repartition(tile_count // _TILES_PER_TASK + 1, "id", "part", "other_part")
-        .selectExpr("explode(codes) AS code", "others")
-        .selectExpr("code", "explode(others) AS other")
-        .selectExpr("least(code, other) AS code_a", "greatest(code, other) AS code_b")
+        .selectExpr("explode(codes) AS code_a", "others")
+        .selectExpr("code_a", "filter(others, other -> other > code_a) AS partners")
     )
-    return within_parts.union(across_parts).groupBy("code_a", "code_b").count()
+
+    def counted(lists: DataFrame) -> DataFrame:
+        return lists.selectExpr("code_a", "explode(partners) AS code_b").groupBy("code_a", "code_b").count()
+
+    lists, is_common = within_parts.union(across_parts), F.col("code_a") >= first_common
+    tasks = max(pair_count // _PAIRS_PER_TASK, coded.sparkSession.sparkContext.defaultParallelism)
+    at_rarer_term = lists.where(~is_common).repartition(tasks, "code_a")
+    return counted(lists.where(is_common)).union(counted(at_rarer_term))
