@@ -10,7 +10,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlytics.operators.joins import lookup_join, repeated_join
+from postlytics import limits
+from postlytics.operators.joins import lookup_join, repeated_join, salted_join
 from postlytics.sources.workspace import LoopState, leaves_only_its_result, materialize
 
 # In each sweep one node in this many stays put, so that neighbours do not swap places forever.
@@ -19,6 +20,9 @@ _RESTING_ONE_IN = 3
 # Simultaneous moves can cancel out, so the gain counts as settled only after this many idle sweeps.
 _IDLE_SWEEPS = 2
 
+# Every sweep would broadcast the labels anew, so a node counts as so many rows against the limit.
+_ROWS_PER_NODE = 10
+
 
 @leaves_only_its_result
 def louvain(edges: DataFrame, tolerance: float = 0.001) -> DataFrame:
@@ -58,18 +62,19 @@ class _Graph:
         modularity = "sum(inside) / sum(degree) - sum(pow(degree, 2)) / pow(sum(degree), 2)"
         measures = self.nodes.selectExpr("count(*)", "sum(degree)", modularity).first()
         self.size, self.total_weight, self.modularity = measures
+        self._lookup_rows = self.size * _ROWS_PER_NODE
 
     def move_nodes(self, sweeps: Iterator[int], tolerance: float) -> DataFrame:
         """Let each node join the neighbouring community, its ``label``, that gains most modularity."""
         degrees, saved = self.nodes.select("source", "degree"), LoopState()
         labels = degrees.withColumn("label", F.col("source"))
-        weighted = materialize(lookup_join(self.edges, degrees, "source", size=self.size))
+        weighted = materialize(self._join(self.edges, degrees, "source"))
         best, idle = float("-inf"), 0
-        with repeated_join(weighted, "target", self.size) as look_around:
+        with repeated_join(weighted, "target", self._lookup_rows) as look_around:
             while idle < _IDLE_SWEEPS:
                 volumes = labels.groupBy("label").agg(F.expr("sum(degree) AS volume"))
                 members = labels.selectExpr("source AS target", "label")
-                seen = look_around(lookup_join(members, volumes, "label", size=self.size))
+                seen = look_around(self._join(members, volumes, "label"))
                 labels = saved.advance(self._sweep(seen, next(sweeps)))
                 # The first sum is the modularity before this sweep, but for a constant.
                 reached, offered = labels.selectExpr("sum(present)", "2 * sum(possible - present)").first()
@@ -82,10 +87,15 @@ class _Graph:
         """Replace the nodes in the columns by their labels."""
         for column in columns:
             lookup = labels.select(F.col("source").alias(column), "label")
-            labelled = lookup_join(rows, lookup, column, size=self.size)
+            labelled = self._join(rows, lookup, column)
             rows = labelled.drop(column).withColumnRenamed("label", column)
         return rows
 
+    def _join(self, rows: DataFrame, of_nodes: DataFrame, key: str) -> DataFrame:
+        if self._lookup_rows <= limits.BROADCAST_ROWS:
+            return lookup_join(rows, of_nodes, key, size=self.size)
+        return salted_join(rows, of_nodes, key, may_broadcast=False)
+
     def _sweep(self, neighbours: DataFrame, number: int) -> DataFrame:
         """Each node's next ``label``, and its ``present`` and best ``possible`` part of the modularity."""
         total = f"{self.total_weight}D"
