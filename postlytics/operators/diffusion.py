@@ -36,9 +36,9 @@ def cascades(adopted: DataFrame, known: DataFrame) -> DataFrame:
     """
     adopted = materialize(adopted.selectExpr("struct(tag, user_id) AS node", "adopted_at"))
     parents = materialize(_sources(adopted, known))
-    size = parents.count()
+    # A node has one row at most on every side, so no key is hot and the adoptions are shuffled only once.
     for facts in (parents, forest_roots(parents), descendant_counts(parents)):
-        adopted = lookup_join(adopted, facts, "node", "left", size)
+        adopted = adopted.join(facts, "node", "left")
     return adopted.select(
         "node.*",
         instant("adopted_at").alias("adopted_at"),
@@ -65,15 +65,34 @@ def tags_to_compare(adopted: DataFrame, known: DataFrame) -> DataFrame:
     return lookup_join(listing, tags, "listed")
 
 
+def _probes(adopted: DataFrame, known: DataFrame) -> DataFrame:
+    """What each ``listed`` author asks about a contact's adoption of a tag, the ``node``.
+
+    An author who ``follows`` the contact asks if it came before ``listed_at``, but not for tags adopted
+    before the first mention. Any other asks if it came later, and no earlier than a ``late_mention``.
+    """
+    compared = tags_to_compare(adopted, known).withColumn("follows", F.expr("listed = user_id"))
+    return compared.where("if(follows, known_since <= adopted_at, known_since IS NOT NULL)").selectExpr(
+        "struct(tag, if(follows, other, user_id) AS user_id) AS node",
+        "listed",
+        "follows",
+        "adopted_at AS listed_at",
+        "if(known_since > adopted_at, known_since, NULL) AS late_mention",
+    )
+
+
 def _sources(adopted: DataFrame, known: DataFrame) -> DataFrame:
     """The ``parent`` of each ``node`` that has a source."""
-    probes = tags_to_compare(adopted, known).withColumnRenamed("adopted_at", "listed_at")
-    opposite = F.expr("struct(tag, if(listed = user_id, other, user_id) AS user_id)")
     return (
-        lookup_join(probes.withColumn("node", opposite), adopted, "node")
-        .withColumn("own_at", F.expr("if(listed = user_id, listed_at, adopted_at)"))
-        .withColumn("other_at", F.expr("if(listed = user_id, adopted_at, listed_at)"))
-        .where("other_at < own_at AND known_since <= own_at")
+        lookup_join(_probes(adopted, known), adopted, "node")
+        .where("if(follows, adopted_at < listed_at, adopted_at > listed_at)")
+        .where("late_mention IS NULL OR late_mention <= adopted_at")
+        .selectExpr(
+            "node.tag",
+            "if(follows, listed, node.user_id) AS user_id",
+            "if(follows, node.user_id, listed) AS other",
+            "if(follows, adopted_at, listed_at) AS other_at",
+        )
         .groupBy("tag", "user_id")
         .agg(F.expr("min(struct(~other_at, other)).other AS source"))
         .selectExpr("struct(tag, user_id) AS node", "struct(tag, source AS user_id) AS parent")

@@ -1,10 +1,12 @@
 import random
 from collections import Counter
+from unittest import mock
 
+from postlytics.operators import diffusion
 from postlytics.operators.diffusion import tags_to_compare
 from postlytics.operators.graph import descendant_counts
 from postlytics.plans.network import hashtag_spread
-from postlytics.sources.tables import small_table
+from postlytics.sources.tables import read_tweets, small_table
 from tests.archives import tweet, write_archive
 from tests.compare import assert_as_defined
 
@@ -67,3 +69,12 @@ def test_a_hub_does_not_multiply_its_tags_by_its_contacts(spark):
     to_hub = spark.range(300).selectExpr("id AS user_id", "-1L AS other", "0L AS known_since")
     known = to_hub.union(to_hub.select("other", "user_id", "known_since"))
     assert tags_to_compare(of_hub.union(of_others), known).count() == 600
+
+
+def test_tags_adopted_before_a_mention_are_not_sent_to_the_contact(spark, tmp_path):
+    posts = [post(1, 10, "abcdef"), post(2, 20, "abcd"), post(2, 30, "e", [1])]
+    with mock.patch.object(diffusion, "lookup_join", wraps=diffusion.lookup_join) as join:
+        tweets = read_tweets(spark, write_archive(tmp_path, tweets=posts))
+        found = diffusion.cascades.__wrapped__(diffusion.adoptions(tweets), diffusion.contacts(tweets))
+    assert [call.args[0].count() for call in join.call_args_list if call.args[2] == "node"] == [1]
+    assert found.where("depth > 0").select("tag", "user_id", "source_user_id").collect() == [("e", 2, 1)]
