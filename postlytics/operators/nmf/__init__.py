@@ -14,7 +14,7 @@ about the document blocks. So the entries grow linearly with the documents, also
 Blocks are large, so that few of them repeat the common terms, but a task computes only one small strip of
 a block's documents at a time. A block of several strips also keeps the columns of ``H`` for its *own* terms,
 those that no other block has, and these never travel. A document with too many terms for one strip is spread
-over several, as :mod:`.pieces`.
+over several, as :mod:`.pieces`. What a task needs only for other strips waits on disk, in a :mod:`.spool`.
 
 :mod:`.factorization` and :mod:`.exchange` are the Spark side. The other modules are the NumPy that runs
 on one block, where a factor has a row per topic and a column per document or term.
